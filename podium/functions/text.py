@@ -1,7 +1,8 @@
 """Trimming and parsing of untrusted text. Bad values become null and never raise."""
 
 import math
-from collections.abc import Mapping
+import string
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,14 +33,23 @@ def without_white_space(text: Column | str) -> Column:
     return F.regexp_replace(text, WHITE_SPACE_PATTERN, "")
 
 
-def parse_number(text: Column | str, padding: str = WHITE_SPACE_PATTERN) -> Column:
-    """A finite ASCII decimal as a double, else null. `padding` matches what may surround it."""
-    digits = F.regexp_extract(text, rf"\A{padding}*+({_DECIMAL_PATTERN}){padding}*+\z", 1)
-    return finite_or_null(digits.try_cast("double"))
+def parse_numbers(names: Sequence[str], padding: str = WHITE_SPACE_PATTERN) -> Column:
+    """The named text columns as an array of doubles, with null for all but finite ASCII decimals.
+
+    `padding` matches a character that may surround a number.
+    """
+    pattern = rf"\A{padding}*+({_DECIMAL_PATTERN}){padding}*+\z"
+
+    def parse(text: Column) -> Column:
+        # Most values are bare digits and need no pattern matching.
+        only_digits = F.ltrim(text, F.lit(string.digits)) == ""
+        return F.when(only_digits, text).otherwise(F.regexp_extract(text, pattern, 1)).try_cast("double")
+
+    return F.transform(F.transform(F.array(*names), parse), finite_or_null)
 
 
 def finite_or_null(number: Column) -> Column:
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def two_digit_whole(number: Column) -> Column:

@@ -79,7 +79,11 @@ def trial_by_trial(fit_and_score: Callable[[DataFrame, Trial], DataFrame]) -> Cl
 
 @dataclass(frozen=True)
 class Design:
-    """Rows prepared once for all models, versions and folds that are to be compared."""
+    """Rows prepared once for all models, versions and folds that are to be compared.
+
+    Each row has a unique `row_id`, and a `row_hash` that does not depend on the order of the rows
+    and is therefore the source of all per-row randomness.
+    """
 
     rows: DataFrame
     folds: CheckedFolds
@@ -92,9 +96,8 @@ class Design:
     ) -> "Design":
         """A feature is prepared alike in every version, so versions are just subsets of columns."""
         preparation = Preparation.fit(rows, FeatureSet.union(versions.values()), folds.folds)
-        prepared = materialize(
-            preparation.apply(rows).withColumn("row_id", F.monotonically_increasing_id())
-        )
+        handles = {"row_id": F.monotonically_increasing_id(), "row_hash": F.xxhash64(*RUNNER_KEY)}
+        prepared = materialize(preparation.apply(rows).withColumns(handles))
         trials = [
             _trial(version, features, folds.descriptions[fold.number], preparation)
             for version, features in versions.items()

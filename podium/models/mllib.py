@@ -15,7 +15,10 @@ from podium.functions.racing import probability_of
 from podium.models.design import Classifier, Trial, trial_by_trial
 
 MAX_ITERATIONS = 1500
-TOLERANCE = 1e-11
+
+# The solver stops at a gradient of this over the root of the row count. A category with a single
+# row moves the gradient on that scale, so its weight is as precise in a large table as in a small.
+TOLERANCE = 2e-5
 
 # Below this many rows per task, an iteration spends longer on scheduling than on arithmetic.
 MIN_ROWS_PER_TASK = 100_000
@@ -67,7 +70,7 @@ def fit_logistic(rows: DataFrame, trial: Trial) -> LogisticFit:
         regParam=1 / n,
         standardization=False,
         maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
+        tol=TOLERANCE / math.sqrt(n),
     ).fit(with_feature_vector(training.withColumn("class_weight", weight), trial))
 
     sizes = [len(trial.cuts), *trial.category_counts.values()]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.racing import compose_race_id
-from podium.functions.text import parse_number, relabel, strip_to_null, two_digit_whole
+from podium.functions.text import parse_numbers, relabel, strip_to_null, two_digit_whole
 from podium.operators.validation import require_columns
 from podium.schema import FEED_FIELDS, IDENTITY_COLUMNS
 
@@ -22,7 +22,10 @@ FULL_LABELS = {
 _TEXT_FIELDS = ("racecourse", "race_class_name", "horse_id", "horse_name", "jockey_id", *FULL_LABELS)
 _DATE_FIELDS = ("year_2digit", "month", "day")
 _WHOLE_FIELDS = (*_DATE_FIELDS, "meeting_round", "meeting_day", "race_number", "finish_position")
-_MEASURED_FIELDS = ("age", "distance_m", "horse_number", "carried_weight", "horse_weight", "field_size")
+_NUMBER_FIELDS = (
+    *("age", "distance_m", "horse_number", "carried_weight", "horse_weight"),
+    *("field_size", "race_status_code"),
+)
 _FILTERED_COLUMNS = (*IDENTITY_COLUMNS, "racecourse", "valid_result")
 
 CLEAN_COLUMNS = [
@@ -45,15 +48,18 @@ def clean_lines(feed: DataFrame, keep: Sequence[str] = ("source_row",)) -> DataF
     A value that cannot be understood becomes null. The columns in `keep` pass through.
     """
     require_columns(feed, [*keep, *FEED_FIELDS], "the result feed")
-    numbers = (*_WHOLE_FIELDS, *_MEASURED_FIELDS, "race_status_code")
+    # Numbers are parsed in loops. Spelled out per field, the generated code grows too large for
+    # the JVM to compile, and runs several times slower.
     parsed = feed.select(
         *keep,
         *[strip_to_null(name).alias(name) for name in _TEXT_FIELDS],
-        *[parse_number(name).alias(name) for name in numbers],
+        F.transform(parse_numbers(_WHOLE_FIELDS), two_digit_whole).alias("wholes"),
+        parse_numbers(_NUMBER_FIELDS).alias("numbers"),
     )
-    typed = parsed.withColumns(
+    fields = {"wholes": _WHOLE_FIELDS, "numbers": _NUMBER_FIELDS}
+    named = [f"{kind}[{i}] AS {name}" for kind in fields for i, name in enumerate(fields[kind])]
+    typed = parsed.selectExpr(*keep, *_TEXT_FIELDS, *named).withColumns(
         {
-            **{name: two_digit_whole(F.col(name)) for name in _WHOLE_FIELDS},
             **{name: relabel(F.col(name), labels) for name, labels in FULL_LABELS.items()},
             "gate_number": F.col("horse_number"),
             # The feed reports a horse that was not weighed as 0 kg.

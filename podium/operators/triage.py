@@ -40,7 +40,7 @@ def attributable_lines(lines: DataFrame) -> DataFrame:
 
 
 def group_by_runner(lines: DataFrame, line_id: Sequence[str] = ("source_row",)) -> DataFrame:
-    """One row per runner: the values of one of its lines, and whether it is `duplicated`.
+    """One row per runner: its first line, and whether it is `duplicated`.
 
     Exact repeats share their line id, so this single aggregation both absorbs them and finds the
     runners that came on several lines. Any number of either shrinks to one row per map task.
@@ -51,7 +51,7 @@ def group_by_runner(lines: DataFrame, line_id: Sequence[str] = ("source_row",))
         .groupBy(*RUNNER_KEY)
         .agg(
             (F.min(line) != F.max(line)).alias("duplicated"),
-            F.min_by(F.struct(*_VALUES), line).alias("values"),
+            F.min_by(F.struct(*line_id, *_VALUES), line).alias("values"),
         )
         .select(*RUNNER_KEY, "values.*", "duplicated")
     )

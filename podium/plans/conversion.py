@@ -11,7 +11,12 @@ from podium.operators import triage
 from podium.operators.cleaning import clean_lines, with_raw_fields
 from podium.operators.conditions import bad_field_size, conditions_of_runs
 from podium.operators.history import model_ready
-from podium.operators.validation import any_not_finite, check_feature_table, check_runner_rows
+from podium.operators.validation import (
+    any_not_finite,
+    check_feature_table,
+    check_runner_rows,
+    require_columns,
+)
 from podium.schema import BASE_FEATURES, RUNNER_KEY
 from podium.session import broadcast_if_small, concurrently, materialize, spread
 from podium.sources import result_files
@@ -31,6 +36,8 @@ class TriagedFeed:
 
     @classmethod
     def of(cls, feed: DataFrame, line_id: Sequence[str] = ("source_row",)) -> "TriagedFeed":
+        require_columns(feed, line_id, "the result feed")
+        feed = spread(feed, *line_id)
         runners = triage.group_by_runner(clean_lines(feed, line_id), line_id)
         return cls(feed, line_id, materialize(runners))
 
@@ -45,8 +52,8 @@ class TriagedFeed:
     def quarantine(self, output: str, judged: DataFrame | None = None) -> DataFrame:
         """Store each line that was not accepted once, with its raw fields and its verdict."""
         rejected = (judged or self.judged_lines()).where(F.col("verdict") != triage.ACCEPTED)
-        lines = rejected.select(*self.line_id, "verdict", "raw.*").distinct()
-        return write_table(lines, f"{output}/quarantine")
+        lines = rejected.select(*self.line_id, *RUNNER_KEY, "verdict", "raw")
+        return write_table(lines.dropDuplicates(list(self.line_id)), f"{output}/quarantine")
 
 
 def summarize_conversion(converted: DataFrame, input_rows: int) -> DataFrame:
@@ -79,9 +86,8 @@ def triage_feed(spark: SparkSession, feed: Source, output: str) -> DataFrame:
     Writes `quarantine`.
     """
     triaged = TriagedFeed.of(open_input(spark, feed, output))
-    judged = triaged.judged_lines()
-    triaged.quarantine(output, judged)
-    return judged.select("source_row", *RUNNER_KEY, "verdict").distinct()
+    accepted = triaged.runs().select("source_row", *RUNNER_KEY, F.lit(triage.ACCEPTED))
+    return triaged.quarantine(output).drop("raw").union(accepted)
 
 
 def convert_feed(spark: SparkSession, feed: Source, output: str) -> DataFrame:
@@ -157,7 +163,7 @@ def convert_result_files(spark: SparkSession, files: str, output: str) -> DataFr
 
 def _store_records(spark: SparkSession, files: str, output: str) -> tuple[DataFrame, DataFrame]:
     refuse_overlap(spark, output, files)
-    delivered = spread(read_delivered_files(spark, files))
+    delivered = read_delivered_files(spark, files)
     manifest = write_table(result_files.file_manifest(delivered), f"{output}/manifest")
     records, _ = concurrently(
         spark,

@@ -19,7 +19,7 @@ from podium.schema import (
     FeatureSet,
     named_feature_set,
 )
-from podium.session import concurrently, materialize, spread
+from podium.session import concurrently, materialize
 from podium.sources import feature_files
 from podium.sources.delivered import read_delivered_files
 from podium.sources.tables import Source, open_input, refuse_overlap, write_result, write_table
@@ -36,7 +36,7 @@ def load_feature_files(
     """
     refuse_overlap(spark, output, files)
     features = named_feature_set(feature_set)
-    delivered = spread(read_delivered_files(spark, files))
+    delivered = read_delivered_files(spark, files)
     refused = feature_files.check_files(delivered, features).where(F.col("status") != "ok")
     records, _ = concurrently(
         spark,

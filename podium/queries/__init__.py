@@ -7,7 +7,7 @@ outputs in a new place in the session's shared folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.operators.conditions import match_cards, matched_rows
-from podium.session import materialize
+from podium.session import materialize, spread
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -18,6 +18,10 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(data_dir, name))
 
 
+def result_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(table(spark, data_dir, "race_results"), "source_row")
+
+
 def card_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_cards(table(spark, data_dir, "runner_features"), table(spark, data_dir, "race_cards"))
 

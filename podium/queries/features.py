@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from podium.operators import conditions, history, profiles, triage
 from podium.operators.splits import races_across_blocks
 from podium.plans import features, profiling
-from podium.queries import card_matches, table, table_location
+from podium.queries import card_matches, result_feed, table, table_location
 from podium.schema import BASE_FEATURES, RUNNER_KEY
-from podium.session import concurrently, materialize, scratch_location, spread
+from podium.session import concurrently, materialize, scratch_location
 from podium.sources.feature_files import (
     check_files,
     compare_with_baselines,
@@ -35,7 +35,7 @@ def baseline_preserved(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         [
             lambda: materialize(check_files(files).select("file_id", "baseline_file_id", "status")),
-            lambda: materialize(usable_records(typed_records(spread(files)))),
+            lambda: materialize(usable_records(typed_records(files))),
         ],
     )
     return compare_with_baselines(checked, records)
@@ -43,7 +43,7 @@ def baseline_preserved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_leak_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The races in the model-ready files that would lie on both sides of a split."""
-    records = usable_records(typed_records(spread(table(spark, data_dir, "feature_files"))))
+    records = usable_records(typed_records(table(spark, data_dir, "feature_files")))
     return races_across_blocks(materialize(records.select("race_id", "race_date")))
 
 
@@ -97,13 +97,13 @@ def distance_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def race_condition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of the four race conditions in the feed."""
-    feed = table_location(data_dir, "race_results")
+    feed = result_feed(spark, data_dir)
     return profiling.race_condition_stats(spark, feed, scratch_location(spark, "profile"))
 
 
 def race_condition_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's runners per racecourse and per race class."""
-    rows = conditions.conditions_of_runs(triage.runs_of_feed(table(spark, data_dir, "race_results")))
+    rows = conditions.conditions_of_runs(triage.runs_of_feed(result_feed(spark, data_dir)))
     return profiling.race_condition_category_counts(spark, rows, scratch_location(spark, "profile"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from podium.operators import history, triage
 from podium.operators.cleaning import clean_lines
 from podium.plans import conversion, incremental
-from podium.queries import table, table_location
+from podium.queries import result_feed, table, table_location
 from podium.schema import CONDITION_RATES, FORM_FEATURES, RUNNER_KEY
 from podium.session import scratch_location
 from podium.sources.result_files import file_manifest
@@ -33,7 +33,7 @@ def convert_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct feed line, typed and with its race date and key."""
-    return clean_lines(table(spark, data_dir, "race_results")).distinct()
+    return clean_lines(result_feed(spark, data_dir)).distinct()
 
 
 def triage_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def triage_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_runner_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runners that the feed delivers on more than one line."""
-    return triage.describe_duplicates(clean_lines(table(spark, data_dir, "race_results")))
+    return triage.describe_duplicates(clean_lines(result_feed(spark, data_dir)))
 
 
 def horse_recent_form(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,7 +111,7 @@ def decision_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_nearest_runners(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the five most similar older runners of every newer runner, and their vote."""
     design = _base_design(spark, data_dir)
-    return neighbours.list_neighbours(design.rows, design.trials[0], neighbours.APPROXIMATE_REACH)
+    return neighbours.list_neighbours(design.rows, design.trials[0], neighbours.APPROXIMATE_RECALL)
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,10 +58,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of stored rows that are few in bytes but costly to process."""
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Give every core a share of a small stored table whose rows are costly to process.
+
+    A Parquet row group is read by one task, however many partitions its file is cut into.
+    A table with more partitions than there are cores is left as it is.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, *key) if rows.rdd.getNumPartitions() <= cores else rows
 
 
 def broadcast_if_small(keys: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
-from podium.operators.ordering import with_position
+from podium.session import local_table, spread
 from podium.sources.tables import current_folder, matching_paths
 
 RECORDS_PER_BATCH = 10_000
@@ -47,10 +47,14 @@ def read_delivered_files(spark: SparkSession, location: str) -> DataFrame:
     """
     folder = current_folder(spark, location)
     if folder.endswith(".parquet") or matching_paths(spark, f"{folder}/*.parquet"):
-        return spark.read.parquet(folder)
+        return spread(spark.read.parquet(folder), "file_id")
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    numbers = with_position(files.select("path"), [], ["path"], "file_id")
-    return files.join(numbers, "path").select("file_id", F.col("path").alias("file_name"), "content")
+    names = enumerate(sorted(files.inputFiles()), start=1)
+    listed = local_table(spark, names, "file_id bigint, file_name string")
+    contents = files.select(F.input_file_name().alias("file_name"), "content")
+    # A file without a single byte is listed, but the scan yields no row for it.
+    blank = listed.join(contents, "file_name", "left_anti")
+    return listed.join(contents, "file_name").unionByName(blank, allowMissingColumns=True)
 
 
 def file_bytes() -> Column:

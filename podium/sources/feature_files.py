@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.racing import target
-from podium.functions.text import parse_iso_date, parse_number, two_digit_whole
+from podium.functions.text import parse_iso_date, parse_numbers, two_digit_whole
 from podium.operators.cleaning import evaluated_once
 from podium.operators.validation import require_columns
 from podium.schema import BASE_FEATURES, MODEL_READY_COLUMNS, FeatureSet
@@ -59,13 +59,12 @@ def typed_records(files: DataFrame, features: FeatureSet = BASE_FEATURES) -> Dat
 
     numbers = [*features.numeric, "finish_position"]
     filled_numbers = F.size(F.array_compact(F.array(*features.numeric)))
-    typed = texts.withColumns(
-        {
-            **{name: parse_number(name, padding=" ") for name in numbers},
-            "race_date": parse_iso_date("race_date"),
-            "numbers_given": filled_numbers,
-        }
-    ).withColumn("finish_position", two_digit_whole(F.col("finish_position")))
+    typed = (
+        texts.withColumns({"numbers": parse_numbers(numbers, " "), "numbers_given": filled_numbers})
+        .withColumns({name: F.expr(f"numbers[{place}]") for place, name in enumerate(numbers)})
+        .withColumn("finish_position", two_digit_whole(F.col("finish_position")))
+        .withColumn("race_date", parse_iso_date("race_date"))
+    )
     fault = (
         F.when(F.col("race_date").isNull(), "bad_date")
         .when(F.col("finish_position").isNull(), "bad_finish")

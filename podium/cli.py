@@ -20,6 +20,7 @@ from podium.plans import (
     publishing,
     training,
 )
+from podium.queries.by_name import query
 from podium.reporting.published import published_metrics
 from podium.reporting.service import Connector
 from podium.session import build_session
@@ -64,6 +65,7 @@ JOBS = (
     streams.stream_history_state,
     streams.stream_scores,
     streams.stream_daily_metrics,
+    query,
 )
 
 # How options are read, by the annotation of their parameter. Anything else is text.
@@ -78,12 +80,16 @@ _OPTION_STYLES = {
 
 
 def argument_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="podium", description="Spark jobs for horse race results.")
+    parser = argparse.ArgumentParser(
+        prog="podium", description="Spark jobs for horse race results."
+    )
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         description = inspect.getdoc(job)
         command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
+            job.__name__.replace(
+                "_", "-"
+            ), help=description.splitlines()[0], description=description
         )
         command.set_defaults(job=job)
         _, *parameters = inspect.signature(job).parameters.values()

@@ -27,7 +27,7 @@ def percent(probability: Column) -> Column:
 
 
 def fill_template(template: str, **values: Column | str) -> Column:
-    """A text with its `{name}` places filled from `values`, or else from the column of that name."""
+    """A text with its `{name}` places filled from `values`, or else from that column."""
     pieces = []
     for text, name, _, _ in Formatter().parse(template):
         pieces.append(F.lit(text))

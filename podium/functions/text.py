@@ -43,7 +43,9 @@ def parse_numbers(names: Sequence[str], padding: str = WHITE_SPACE_PATTERN) -> C
     def parse(text: Column) -> Column:
         # Most values are bare digits and need no pattern matching.
         only_digits = F.ltrim(text, F.lit(string.digits)) == ""
-        return F.when(only_digits, text).otherwise(F.regexp_extract(text, pattern, 1)).try_cast("double")
+        return F.when(only_digits, text).otherwise(
+            F.regexp_extract(text, pattern, 1)
+        ).try_cast("double")
 
     return F.transform(F.transform(F.array(*names), parse), finite_or_null)
 

@@ -9,13 +9,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from podium.errors import ModelError
 from podium.models.preparation import Preparation, index_column
 from podium.operators.splits import CheckedFolds
 from podium.schema import RUNNER_KEY, FeatureSet
-from podium.session import concurrently, materialize
+from podium.session import BROADCAST_BYTES, concurrently, materialize
 
 SEED = 42
 
+# Every task gets a copy of the model, which has about one number per prepared column.
+MAX_PREPARED_COLUMNS = BROADCAST_BYTES // 8
+
 SCORED_ROW = ["fold", *RUNNER_KEY, "is_train", "target"]
 
 
@@ -35,6 +39,15 @@ class Trial:
     cuts: Mapping[str, np.ndarray]
     category_counts: Mapping[str, int]
 
+    def __post_init__(self):
+        if not 0 < self.width <= MAX_PREPARED_COLUMNS:
+            raise ModelError(f"a model takes 1 to {MAX_PREPARED_COLUMNS} columns, not {self.width}")
+
+    @property
+    def width(self) -> int:
+        """The number of prepared columns: the numbers, and one indicator per category."""
+        return len(self.cuts) + sum(self.category_counts.values())
+
     @property
     def columns(self) -> list[str]:
         return [*self.cuts, *self.category_counts]
@@ -42,7 +55,9 @@ class Trial:
     @property
     def code_counts(self) -> list[int]:
         """How many different codes each column has. A category's last code means 'unseen'."""
-        return [size + 1 for size in (*map(len, self.cuts.values()), *self.category_counts.values())]
+        return [
+            size + 1 for size in (*map(len, self.cuts.values()), *self.category_counts.values())
+        ]
 
     @property
     def code_type(self) -> np.dtype:

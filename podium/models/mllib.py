@@ -53,7 +53,8 @@ def with_feature_vector(rows: DataFrame, trial: Trial) -> DataFrame:
     if slots:
         rows = rows.select("*", *slots.values())
         rows = OneHotEncoder(inputCols=list(slots), outputCols=indicators).fit(rows).transform(rows)
-    return VectorAssembler(inputCols=[*trial.cuts, *indicators], outputCol="features").transform(rows)
+    assembler = VectorAssembler(inputCols=[*trial.cuts, *indicators], outputCol="features")
+    return assembler.transform(rows)
 
 
 def fit_logistic(rows: DataFrame, trial: Trial) -> LogisticFit:
@@ -62,7 +63,8 @@ def fit_logistic(rows: DataFrame, trial: Trial) -> LogisticFit:
     The weights sum to the number of rows n, so this is MLlib's objective with a penalty of 1/n.
     """
     n, positives = trial.train_rows, trial.train_positives
-    weight = n / (2 * F.when(F.col("target") == 1, float(positives)).otherwise(float(n - positives)))
+    class_rows = F.when(F.col("target") == 1, positives).otherwise(n - positives)
+    weight = n / 2 / class_rows
     training = rows.where("is_train").coalesce(math.ceil(n / MIN_ROWS_PER_TASK))
     model = LogisticRegression(
         labelCol="target",
@@ -95,7 +97,8 @@ def mllib_classifier(estimator: Estimator) -> Classifier:
 
     def fit_and_score(rows: DataFrame, trial: Trial) -> DataFrame:
         vectors = with_feature_vector(rows, trial).withColumn("label", F.col("target"))
-        scored = estimator.copy().fit(vectors.where("is_train")).transform(vectors.where("is_scored"))
+        model = estimator.copy().fit(vectors.where("is_train"))
+        scored = model.transform(vectors.where("is_scored"))
         return trial.scores(scored, vector_to_array(F.col("probability"))[1])
 
     return trial_by_trial(fit_and_score)

@@ -19,10 +19,11 @@ from podium.session import BROADCAST_BYTES, materialize
 
 # Trees may split a number at this many quantiles of its rows and of its distinct values.
 CUT_QUANTILES = 32
+MAX_CUTS = 2 * CUT_QUANTILES
 
 STATISTICS = [
-    *("feature", "kind", "fill_number", "mean_value", "scale_value"),
-    *("fill_category", "category_count"),
+    "feature", "kind", "fill_number", "mean_value", "scale_value",
+    "fill_category", "category_count",
 ]
 
 
@@ -46,7 +47,9 @@ class Preparation:
     @classmethod
     def fit(cls, rows: DataFrame, features: FeatureSet, folds: Sequence[Fold]) -> "Preparation":
         values = materialize(training_values(rows, features, folds))
-        learned = {(row.fold, row.feature): row for row in describe_values(values, features).collect()}
+        learned = {
+            (row.fold, row.feature): row for row in describe_values(values, features).collect()
+        }
         categories = values.where(F.col("category").isNotNull()).select(
             "fold", "feature", "category", F.col("values_before").cast("int").alias("index")
         )
@@ -58,24 +61,25 @@ class Preparation:
         Numbers are filled and standardised. A category is filled and replaced by its position among
         the training categories, which is null if training never saw it.
         """
-        numbers = [
-            (
-                (F.coalesce(name, self._per_fold(name, "fill_number")) - self._per_fold(name, "mean_value"))
-                / self._per_fold(name, "scale_value")
-            ).alias(name)
-            for name in self.features.numeric
-        ]
+        numbers = [self._standardised(name).alias(name) for name in self.features.numeric]
         filled = [
             F.coalesce(name, self._per_fold(name, "fill_category")).alias(name)
             for name in self.features.categorical
         ]
         kept = ["fold", "is_train", *RUNNER_KEY]
-        prepared = per_fold(rows, self.folds).select(*kept, target().alias("target"), *numbers, *filled)
+        prepared = per_fold(rows, self.folds).select(
+            *kept, target().alias("target"), *numbers, *filled
+        )
         for name in self.features.categorical:
             prepared = prepared.join(self._indexes(name), ["fold", name], "left")
         indexes = map(index_column, self.features.categorical)
         return prepared.select(*kept, "target", *self.features.numeric, *indexes)
 
+    def _standardised(self, feature: str) -> Column:
+        filled = F.coalesce(feature, self._per_fold(feature, "fill_number"))
+        centred = filled - self._per_fold(feature, "mean_value")
+        return centred / self._per_fold(feature, "scale_value")
+
     def _per_fold(self, feature: str, figure: str) -> Column:
         value = F.lit(self.learned[self.folds[0].number, feature][figure])
         for fold in self.folds[1:]:
@@ -101,7 +105,8 @@ def training_values(rows: DataFrame, features: FeatureSet, folds: Sequence[Fold]
     periods = rows.where(F.col("race_date") <= F.lit(ends[-1])).withColumn("race_date", period_end)
     counts = count_values(periods, features.numeric, features.categorical, ["race_date"])
     in_folds = per_fold(counts, folds).where("is_train")
-    return rank_values(in_folds.groupBy("fold", *VALUE).agg(F.sum("count").alias("count")), ["fold"])
+    totals = in_folds.groupBy("fold", *VALUE).agg(F.sum("count").alias("count"))
+    return rank_values(totals, ["fold"])
 
 
 def describe_values(values: DataFrame, features: FeatureSet) -> DataFrame:
@@ -141,10 +146,11 @@ def describe_values(values: DataFrame, features: FeatureSet) -> DataFrame:
 def unseen_categories(rows: DataFrame, features: FeatureSet, split: Fold) -> DataFrame:
     """The categories that occur only after the training period, and how much they matter there."""
     names = list(features.categorical)
-    cells = rows.unpivot(["race_id", "race_date"], names, "feature", "category").dropna(subset="category")
+    cells = rows.unpivot(["race_id", "race_date"], names, "feature", "category")
     in_test = ~split.trains_on()
     return (
-        cells.groupBy("feature", "category")
+        cells.dropna(subset="category")
+        .groupBy("feature", "category")
         .agg(
             F.count("*").alias("test_rows"),
             F.count_distinct(F.when(in_test, F.col("race_id"))).alias("test_races"),

@@ -39,12 +39,14 @@ SPLIT_RECORD = {
     "evaluation_end": "validation_end_date",
 }
 MODEL_COLUMNS = [
-    *("model_id", "feature_columns", *SPLIT_RECORD),
-    *("intercept", "numeric_terms", "category_terms"),
+    "model_id", "feature_columns", *SPLIT_RECORD,
+    "intercept", "numeric_terms", "category_terms",
 ]
 
 
-def as_saved_model(model_id: int, fit: LogisticFit, preparation: Preparation, split: Row) -> DataFrame:
+def as_saved_model(
+    model_id: int, fit: LogisticFit, preparation: Preparation, split: Row
+) -> DataFrame:
     """A model fitted on the fixed split, whose description is `split`, as a one-row table."""
     learned = {name: preparation.learned[FIXED_SPLIT, name] for name in preparation.features.names}
     numeric_terms = [
@@ -94,7 +96,9 @@ def list_coefficients(models: DataFrame) -> DataFrame:
     terms = F.concat(
         F.array(term(F.lit("intercept"), F.col("intercept"))),
         F.transform("numeric_terms", lambda t: term(t.feature, t.weight)),
-        F.transform("category_terms", lambda t: term(F.concat_ws("=", t.feature, t.category), t.weight)),
+        F.transform(
+            "category_terms", lambda t: term(F.concat_ws("=", t.feature, t.category), t.weight)
+        ),
     )
     return models.select(F.inline(terms), *SPLIT_RECORD)
 
@@ -106,7 +110,8 @@ def has_final_features() -> Column:
 def compare_with_split(models: DataFrame, split: Row) -> DataFrame:
     """For each model, the fields that disagree with the final features and the described split."""
     agrees = {"feature_columns": has_final_features()}
-    agrees.update({f: F.col(f).eqNullSafe(F.lit(split[figure])) for f, figure in SPLIT_RECORD.items()})
+    for field, figure in SPLIT_RECORD.items():
+        agrees[field] = F.col(field).eqNullSafe(F.lit(split[figure]))
     mismatches = F.array_compact(F.array(*[F.when(~same, field) for field, same in agrees.items()]))
     return models.select(
         "model_id",
@@ -144,7 +149,7 @@ class Scorer:
         """Take the models that have exactly the final features; the others are reported."""
         require_columns(saved_models, MODEL_COLUMNS, "the saved models")
         listed = saved_models.select(
-            *("model_id", "intercept", "numeric_terms"),
+            "model_id", "intercept", "numeric_terms",
             F.filter("category_terms", lambda term: term.is_mode).alias("modes"),
             F.octet_length(F.to_json("category_terms")).alias("category_bytes"),
             has_final_features().alias("usable"),

@@ -19,20 +19,27 @@ FULL_LABELS = {
     "track_condition": {"稍": "稍重", "不": "不良"},
 }
 
-_TEXT_FIELDS = ("racecourse", "race_class_name", "horse_id", "horse_name", "jockey_id", *FULL_LABELS)
+_TEXT_FIELDS = (
+    "racecourse",
+    "race_class_name",
+    "horse_id",
+    "horse_name",
+    "jockey_id",
+    *FULL_LABELS,
+)
 _DATE_FIELDS = ("year_2digit", "month", "day")
 _WHOLE_FIELDS = (*_DATE_FIELDS, "meeting_round", "meeting_day", "race_number", "finish_position")
 _NUMBER_FIELDS = (
-    *("age", "distance_m", "horse_number", "carried_weight", "horse_weight"),
-    *("field_size", "race_status_code"),
+    "age", "distance_m", "horse_number", "carried_weight", "horse_weight",
+    "field_size", "race_status_code",
 )
 _FILTERED_COLUMNS = (*IDENTITY_COLUMNS, "racecourse", "valid_result")
 
 CLEAN_COLUMNS = [
-    *("race_id", "race_date", "racecourse", "meeting_round", "meeting_day", "race_number"),
-    *("race_class_name", "horse_id", "horse_name", "jockey_id", "sex", "surface", "track_condition"),
-    *("age", "distance_m", "gate_number", "carried_weight", "horse_weight", "field_size"),
-    *("finish_position", "valid_result"),
+    "race_id", "race_date", "racecourse", "meeting_round", "meeting_day", "race_number",
+    "race_class_name", "horse_id", "horse_name", "jockey_id", "sex", "surface", "track_condition",
+    "age", "distance_m", "gate_number", "carried_weight", "horse_weight", "field_size",
+    "finish_position", "valid_result",
 ]
 
 

@@ -28,7 +28,9 @@ AUC_SKETCH_ACCURACY = 10_000
 def usable_trial_scores(trial_scores: DataFrame) -> DataFrame:
     """Stored scores as scored rows, without failed scorings and with repeats counted once."""
     scored = trial_scores.where(F.col("top3_probability").isNotNull())
-    return scored.select(*TRIAL, *RUNNER_KEY, target().alias("target"), "top3_probability").distinct()
+    return scored.select(
+        *TRIAL, *RUNNER_KEY, target().alias("target"), "top3_probability"
+    ).distinct()
 
 
 def confusion_metrics(scored: DataFrame, group: Sequence[str]) -> DataFrame:

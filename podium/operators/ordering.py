@@ -6,7 +6,7 @@ ranges, or discard the losers before the shuffle, so one huge race or model is n
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from podium.session import materialize
@@ -28,41 +28,19 @@ def with_running_totals(
     ranged = materialize(
         rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     )
-    piece = ["_range", *group]
-    earlier = (Window.unboundedPreceding, -1)
-
-    pieces = Window.partitionBy(F.struct(*group))
-    carried = (
-        ranged.groupBy(*piece)
-        .agg(*[F.sum(amount).alias(f"_{name}") for name, amount in amounts.items()])
-        .select(
-            F.struct(*piece).alias("_piece"),
-            F.count("*").over(pieces).alias("_pieces"),
-            *[
-                F.struct(
-                    F.sum(f"_{name}").over(pieces.orderBy("_range").rowsBetween(*earlier)).alias("before"),
-                    F.sum(f"_{name}").over(pieces).alias("total"),
-                ).alias(f"_{name}")
-                for name in amounts
-            ],
-        )
-        .where(F.col("_pieces") > 1)
-    )
-
-    within = Window.partitionBy(*piece).orderBy(*order)
-    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
+    within = Window.partitionBy("_range", *group).orderBy(*order)
     local, combined = {}, {}
     for name, amount in amounts.items():
         before, total = f"{name}_before", f"{name}_total"
-        local[before] = F.sum(amount).over(within.rowsBetween(*earlier))
-        local[total] = F.sum(amount).over(within.rowsBetween(*everything))
-        combined[before] = F.zeroifnull(before) + F.zeroifnull(f"_{name}.before")
-        combined[total] = F.coalesce(f"_{name}.total", total)
+        local[before], local[total] = _before_and_total(amount, within)
+        combined[before] = F.zeroifnull(before) + F.zeroifnull(f"_{before}")
+        combined[total] = F.coalesce(f"_{total}", total)
     # Only a range's first and last group can cross a border: at most two rows per partition.
+    carried = F.broadcast(_sums_across_ranges(ranged, group, amounts))
     return (
         ranged.withColumns(local)
-        .withColumn("_piece", F.struct(*piece))
-        .join(F.broadcast(carried), "_piece", "left")
+        .withColumn("_piece", F.struct("_range", *group))
+        .join(carried, "_piece", "left")
         .withColumns(combined)
         .select(*rows.columns, *combined)
     )
@@ -79,7 +57,9 @@ def with_position(
     return counted.select(*rows.columns, (F.col(f"{name}_before") + 1).alias(name))
 
 
-def first_rows(rows: DataFrame, group: Sequence[str], order: Order, count: int, name: str) -> DataFrame:
+def first_rows(
+    rows: DataFrame, group: Sequence[str], order: Order, count: int, name: str
+) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in the column `name`.
 
     Spark applies such a limit in every map task, so a group brings at most `count` rows per task
@@ -92,3 +72,25 @@ def first_rows(rows: DataFrame, group: Sequence[str], order: Order, count: int,
 def newest_per_key(rows: DataFrame, key: Sequence[str], newest: Sequence[str]) -> DataFrame:
     """The row of each key that is highest in the `newest` columns."""
     return first_rows(rows, key, [F.desc(name) for name in newest], 1, "_age").drop("_age")
+
+
+def _sums_across_ranges(
+    ranged: DataFrame, group: Sequence[str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """For each piece of a group that spans ranges, the sums of the earlier and of all pieces."""
+    pieces = ranged.groupBy("_range", *group).agg(
+        *[F.sum(amount).alias(f"_{name}") for name, amount in amounts.items()]
+    )
+    in_order = Window.partitionBy(F.struct(*group)).orderBy("_range")
+    _, piece_count = _before_and_total(F.lit(1), in_order)
+    columns = [F.struct("_range", *group).alias("_piece"), piece_count.alias("_piece_count")]
+    for name in amounts:
+        before, total = _before_and_total(F.col(f"_{name}"), in_order)
+        columns += [before.alias(f"_{name}_before"), total.alias(f"_{name}_total")]
+    return pieces.select(*columns).where(F.col("_piece_count") > 1)
+
+
+def _before_and_total(amount: Column, window: WindowSpec) -> tuple[Column, Column]:
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.sum(amount).over(earlier), F.sum(amount).over(everything)

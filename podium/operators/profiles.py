@@ -92,7 +92,7 @@ def distance_rate_stats(banded: DataFrame) -> DataFrame:
     )
     return both.select(F.inline("features"), "existing_rate").select(
         F.when(existing, "Existing").otherwise("Experimental").alias("version"),
-        *("feature", *_CENTRE, "missing_count", "missing_rate"),
+        "feature", *_CENTRE, "missing_count", "missing_rate",
         (F.col("existing_rate") - F.col("missing_rate")).alias("missing_rate_improvement_points"),
     )
 
@@ -182,7 +182,9 @@ def approximate_profile(rows: DataFrame, numeric: Sequence[str], text: Sequence[
     def figures(name: str) -> Column:
         value = F.col(name)
         number = value.cast("double") if name in numeric else F.lit(None).cast("double")
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS)
+        sketch = F.hll_sketch_agg(
+            F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS
+        )
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count_if(value.isNull()).alias("missing_count"),

@@ -1,4 +1,4 @@
-"""Per-race views of a prediction table: index, ranking, misses and leaders.
+"""Per-race views of a prediction table: index, overview, ranking, misses and leaders.
 
 Stored predictions may hold exact repeats, so every view counts a runner once.
 """
@@ -23,6 +23,11 @@ from podium.schema import IDENTITY_COLUMNS, RUNNER_KEY
 
 HIGH_BUT_MISSED, LOW_BUT_PLACED = "high_but_missed", "low_but_placed"
 
+RACE_FACTS = [
+    "race_date", "racecourse", "distance_m", "surface",
+    "track_condition", "race_class_name", "field_size",
+]
+
 LEADERS = 3
 LEADER_FEATURES = (
     "gate_number",
@@ -62,7 +67,7 @@ def rank_runners(predictions: DataFrame) -> DataFrame:
     """Every runner with its rank in its race, beside its actual finish."""
     return with_race_rank(distinct_runners(predictions, *IDENTITY_COLUMNS)).select(
         *IDENTITY_COLUMNS,
-        *("gate_number", "top3_probability", "finish_position"),
+        "gate_number", "top3_probability", "finish_position",
         target().alias("target"),
         predicted_target().alias("predicted_target"),
         "race_rank",
@@ -90,12 +95,24 @@ def race_index(predictions: DataFrame) -> DataFrame:
     shown = [or_unknown(F.col(name)) for name in (*meeting, "race_number", "race_class_name")]
     order = [F.asc_nulls_last("race_number"), F.asc("race_id")]
     return with_position(races, meeting, order, "list_position").select(
-        *(*meeting, "race_id", "race_number", "race_class_name"),
+        *meeting, "race_id", "race_number", "race_class_name",
         F.format_string("%s｜%s｜%sR｜%s", *shown).alias("label"),
         F.col("list_position").cast("int"),
     )
 
 
+def race_overviews(predictions: DataFrame) -> DataFrame:
+    """Each race's facts, as its highest-rated runner has them, and how that runner finished."""
+    return best_rated(distinct_runners(predictions, "horse_name", *RACE_FACTS), 1).select(
+        "race_id",
+        race_number_of("race_id").alias("race_number"),
+        *RACE_FACTS,
+        F.col("horse_name").alias("leader_name"),
+        F.col("top3_probability").alias("leader_probability"),
+        F.col("finish_position").alias("leader_finish"),
+    )
+
+
 def miss_kind(threshold: float = DECISION_THRESHOLD) -> Column:
     """How the rating contradicts the result, or null. A rating at the threshold counts as high."""
     high = F.col("top3_probability") >= threshold
@@ -108,9 +125,9 @@ def list_misses(predictions: DataFrame, threshold: float = DECISION_THRESHOLD) -
     runners = distinct_runners(misses, "horse_name", "miss_kind")
     listed = with_position(runners, ["race_id", "miss_kind"], best_rated_first(), "list_position")
     return listed.select(
-        *(*RUNNER_KEY, "miss_kind"),
+        *RUNNER_KEY, "miss_kind",
         F.col("list_position").cast("int"),
-        *("horse_name", "top3_probability", "finish_position"),
+        "horse_name", "top3_probability", "finish_position",
     )
 
 
@@ -131,12 +148,13 @@ def leader_profiles(predictions: DataFrame) -> DataFrame:
     """Feature means and track conditions of each race's three highest-rated runners."""
     runners = distinct_runners(predictions, *LEADER_FEATURES, "track_condition")
     conditions = F.array_distinct(in_rank_order(F.col("track_condition")))
+    listed = F.when(F.size(conditions) > 0, F.array_join(conditions, "・"))
     return (
         best_rated(runners, LEADERS)
         .groupBy("race_id")
         .agg(
             F.count("*").cast("int").alias("leader_count"),
             *[F.avg(name).alias(f"mean_{name}") for name in LEADER_FEATURES],
-            F.when(F.size(conditions) > 0, F.array_join(conditions, "・")).alias("track_conditions"),
+            listed.alias("track_conditions"),
         )
     )

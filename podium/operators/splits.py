@@ -22,8 +22,8 @@ MIN_TRAIN_ROWS = 10
 FIXED_SPLIT = 0
 
 FOLD_COLUMNS = [
-    *("fold", "train_start_date", "train_end_date", "validation_start_date", "validation_end_date"),
-    *("train_rows", "validation_rows", "train_races", "validation_races"),
+    "fold", "train_start_date", "train_end_date", "validation_start_date", "validation_end_date",
+    "train_rows", "validation_rows", "train_races", "validation_races",
     "validation_positive_rate",
 ]
 
@@ -45,7 +45,7 @@ class Fold:
 
 @dataclass(frozen=True)
 class CheckedFolds:
-    """Folds that passed `check_folds`, with their rows of `describe_folds` by number and as a table."""
+    """Folds that passed `check_folds`, with their descriptions by number and as a table."""
 
     folds: Sequence[Fold]
     descriptions: Mapping[int, Row]
@@ -72,7 +72,7 @@ def training_days(days: Sequence[date], split: Fold) -> list[date]:
 
 
 def expanding_folds(days: Sequence[date], fold_count: int = FOLD_COUNT) -> list[Fold]:
-    """Cut the race days into `fold_count` + 1 blocks; fold i validates on the block after the i-th."""
+    """Cut the race days into `fold_count` + 1 blocks; fold i validates on block i + 1."""
     if fold_count < 2:
         raise PodiumError("cross-validation needs at least two folds")
     if len(days) <= fold_count:
@@ -142,14 +142,16 @@ def summarize_fixed_split(description: DataFrame) -> DataFrame:
         *[name.replace("validation_", "test_") for name in description.columns]
     )
     return renamed.select(
-        *("train_start_date", "train_end_date", "test_start_date", "test_end_date"),
-        *("train_rows", "test_rows", "train_races", "test_races"),
-        *("train_positive_rate", "test_positive_rate", "race_id_overlap"),
+        "train_start_date", "train_end_date", "test_start_date", "test_end_date",
+        "train_rows", "test_rows", "train_races", "test_races",
+        "train_positive_rate", "test_positive_rate", "race_id_overlap",
         F.col("in_order").alias("train_before_test"),
     )
 
 
-def check_folds(rows: DataFrame, folds: Sequence[Fold], held_out: Fold | None = None) -> CheckedFolds:
+def check_folds(
+    rows: DataFrame, folds: Sequence[Fold], held_out: Fold | None = None
+) -> CheckedFolds:
     """Describe the folds, and refuse any that leaks or that nothing can be learned from.
 
     No fold may touch a date of the test period of `held_out`. That split is checked too, so no
@@ -184,7 +186,7 @@ def checked_fixed_split(rows: DataFrame, train_ratio: float = TRAIN_RATIO) -> Ch
 def checked_expanding_folds(
     rows: DataFrame, fold_count: int = FOLD_COUNT, train_ratio: float | None = None
 ) -> CheckedFolds:
-    """Folds over all race days or, given a `train_ratio`, over that split's training period only."""
+    """Folds over all race days or, given a `train_ratio`, over that split's training period."""
     days = race_days(rows)
     if train_ratio is None:
         return check_folds(rows, expanding_folds(days, fold_count))

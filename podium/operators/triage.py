@@ -59,7 +59,9 @@ def group_by_runner(lines: DataFrame, line_id: Sequence[str] = ("source_row",))
 
 def accepted_runs(runners: DataFrame) -> DataFrame:
     """The runners of `group_by_runner` that came once, with a name and a regular result."""
-    return runners.where(verdict(F.col("duplicated")) == ACCEPTED).drop("duplicated", "valid_result")
+    return runners.where(verdict(F.col("duplicated")) == ACCEPTED).drop(
+        "duplicated", "valid_result"
+    )
 
 
 def runs_of_feed(feed: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from podium.sources.tables import Source, latest_version, open_input, read_table
 
 _RANKED_COLUMNS = [
     *IDENTITY_COLUMNS,
-    *("finish_position", "target", "top3_probability", "predicted_target", "race_rank"),
+    "finish_position", "target", "top3_probability", "predicted_target", "race_rank",
 ]
 
 

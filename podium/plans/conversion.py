@@ -11,12 +11,7 @@ from podium.operators import triage
 from podium.operators.cleaning import clean_lines, with_raw_fields
 from podium.operators.conditions import bad_field_size, conditions_of_runs
 from podium.operators.history import model_ready
-from podium.operators.validation import (
-    any_not_finite,
-    check_feature_table,
-    check_runner_rows,
-    require_columns,
-)
+from podium.operators.validation import any_not_finite, check_feature_table, check_runner_rows
 from podium.schema import BASE_FEATURES, RUNNER_KEY
 from podium.session import broadcast_if_small, concurrently, materialize, spread
 from podium.sources import result_files
@@ -28,32 +23,37 @@ FILE_LINE_ID = ("file_id", "record_number")
 
 @dataclass(frozen=True)
 class TriagedFeed:
-    """A feed and its runners, which are grouped once for all that a job derives from them."""
+    """A feed, cleaned and grouped by runner, once for all that a job derives from it."""
 
     feed: DataFrame
-    line_id: Sequence[str]
+    line_id: list[str]
+    lines: DataFrame
     runners: DataFrame
 
     @classmethod
     def of(cls, feed: DataFrame, line_id: Sequence[str] = ("source_row",)) -> "TriagedFeed":
-        require_columns(feed, line_id, "the result feed")
-        feed = spread(feed, *line_id)
-        runners = triage.group_by_runner(clean_lines(feed, line_id), line_id)
-        return cls(feed, line_id, materialize(runners))
+        lines = materialize(clean_lines(spread(feed), line_id))
+        return cls(feed, list(line_id), lines, materialize(triage.group_by_runner(lines, line_id)))
 
     def runs(self) -> DataFrame:
         return triage.accepted_runs(self.runners)
 
     def judged_lines(self) -> DataFrame:
-        """Every delivered line, repeats included: cleaned, with its `raw` fields and `verdict`."""
-        lines = clean_lines(with_raw_fields(self.feed), [*self.line_id, "raw"])
-        return triage.with_verdict(lines, broadcast_if_small(triage.duplicated_keys(self.runners)))
+        """Every cleaned line, repeats included, with its `verdict`."""
+        duplicates = broadcast_if_small(triage.duplicated_keys(self.runners))
+        return triage.with_verdict(self.lines, duplicates)
 
     def quarantine(self, output: str, judged: DataFrame | None = None) -> DataFrame:
-        """Store each line that was not accepted once, with its raw fields and its verdict."""
+        """Store each line that was not accepted once, with its `verdict` and its `raw` fields."""
         rejected = (judged or self.judged_lines()).where(F.col("verdict") != triage.ACCEPTED)
-        lines = rejected.select(*self.line_id, *RUNNER_KEY, "verdict", "raw")
-        return write_table(lines.dropDuplicates(list(self.line_id)), f"{output}/quarantine")
+        reasons = materialize(rejected.select(*self.line_id, *RUNNER_KEY, "verdict").distinct())
+        raw = with_raw_fields(self.feed).select(*self.line_id, "raw")
+        lines = (
+            raw.join(broadcast_if_small(reasons), self.line_id)
+            .groupBy(F.struct(*reasons.columns).alias("reason"))
+            .agg(F.any_value("raw").alias("raw"))
+        )
+        return write_table(lines.select("reason.*", "raw"), f"{output}/quarantine")
 
 
 def summarize_conversion(converted: DataFrame, input_rows: int) -> DataFrame:
@@ -95,13 +95,10 @@ def convert_feed(spark: SparkSession, feed: Source, output: str) -> DataFrame:
 
     Writes `model_ready` and `quarantine`.
     """
-    return store_model_ready(TriagedFeed.of(open_input(spark, feed, output)), output)
-
-
-def store_model_ready(triaged: TriagedFeed, output: str) -> DataFrame:
+    triaged = TriagedFeed.of(open_input(spark, feed, output))
     check = partial(check_feature_table, features=BASE_FEATURES)
     converted, _ = concurrently(
-        triaged.feed.sparkSession,
+        spark,
         [
             lambda: write_table(model_ready(triaged.runs()), f"{output}/model_ready", check=check),
             lambda: triaged.quarantine(output),
@@ -118,14 +115,19 @@ def extract_conditions(spark: SparkSession, feed: Source, output: str) -> DataFr
     triaged = TriagedFeed.of(open_input(spark, feed, output))
     impossible = (F.col("verdict") == triage.ACCEPTED) & bad_field_size()
     verdict = F.when(impossible, "bad_field_size").otherwise(F.col("verdict"))
-    faults = {"a number that is not finite": any_not_finite(["field_size", "relative_horse_number"])}
-    check = partial(check_runner_rows, subject="the race conditions", faults=faults, allow_empty=True)
+    judged = triaged.judged_lines().withColumn("verdict", verdict)
     conditions = conditions_of_runs(triaged.runs())
+
+    def check(stored: DataFrame) -> None:
+        not_finite = any_not_finite(["field_size", "relative_horse_number"])
+        faults = {"a number that is not finite": not_finite}
+        check_runner_rows(stored, "the race conditions", faults, allow_empty=True)
+
     stored, _ = concurrently(
         spark,
         [
             lambda: write_table(conditions, f"{output}/race_conditions", check=check),
-            lambda: triaged.quarantine(output, triaged.judged_lines().withColumn("verdict", verdict)),
+            lambda: triaged.quarantine(output, judged),
         ],
     )
     return stored
@@ -148,7 +150,8 @@ def convert_result_files(spark: SparkSession, files: str, output: str) -> DataFr
     manifest, records = _store_records(spark, files, output)
     triaged = TriagedFeed.of(records, FILE_LINE_ID)
     converted, _ = concurrently(
-        spark, [lambda: materialize(model_ready(triaged.runs())), lambda: triaged.quarantine(output)]
+        spark,
+        [lambda: materialize(model_ready(triaged.runs())), lambda: triaged.quarantine(output)],
     )
 
     def check(stored: DataFrame) -> None:
@@ -165,10 +168,11 @@ def _store_records(spark: SparkSession, files: str, output: str) -> tuple[DataFr
     refuse_overlap(spark, output, files)
     delivered = read_delivered_files(spark, files)
     manifest = write_table(result_files.file_manifest(delivered), f"{output}/manifest")
+    accepted = result_files.accepted_records(delivered, manifest)
     records, _ = concurrently(
         spark,
         [
-            lambda: write_table(result_files.accepted_records(delivered, manifest), f"{output}/records"),
+            lambda: write_table(accepted, f"{output}/records"),
             lambda: write_table(result_files.refused_files(manifest), f"{output}/refused_files"),
         ],
     )

@@ -1,7 +1,8 @@
-"""Jobs that load model-ready files and derive the experiments' tables from the model-ready table."""
+"""Jobs that load model-ready files and derive the experiments' tables."""
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,17 +46,9 @@ def load_feature_files(
             lambda: write_table(refused.drop("content"), f"{output}/refused_files"),
         ],
     )
-
-    def check(stored: DataFrame) -> None:
-        validation.check_training_input(stored, features)
-
-    return concurrently(
-        spark,
-        [
-            lambda: write_table(feature_files.usable_records(records), f"{output}/rows", check=check),
-            lambda: write_table(feature_files.unusable_records(records), f"{output}/quarantine"),
-        ],
-    )[0]
+    write_table(feature_files.unusable_records(records), f"{output}/quarantine")
+    check = partial(validation.check_training_input, features=features)
+    return write_table(feature_files.usable_records(records), f"{output}/rows", check=check)
 
 
 def add_history_counts(spark: SparkSession, data: Source, output: str) -> DataFrame:
@@ -65,7 +58,7 @@ def add_history_counts(spark: SparkSession, data: Source, output: str) -> DataFr
     """
     baseline = _open_baseline(spark, data, output)
     faults = {
-        f"{flag} contradicting {count}": ~F.col(flag).eqNullSafe(F.signum(count)) | (F.col(count) < 0)
+        f"{flag} contradicting {count}": ~F.col(flag).eqNullSafe(F.signum(count))
         for flag, count in zip(HISTORY_FLAGS, HISTORY_COUNTS)
     }
     extended, left_out = history.with_history_counts(baseline), history.rows_without_slot(baseline)
@@ -83,7 +76,8 @@ def add_distance_band_rate(spark: SparkSession, data: Source, output: str) -> Da
     """
     baseline = _open_baseline(spark, data, output)
     faults = {"a rate outside 0 to 1": ~F.col("distance_band_top3_rate").between(0, 1)}
-    extended, left_out = history.with_distance_band_rate(baseline), history.rows_without_slot(baseline)
+    extended = history.with_distance_band_rate(baseline)
+    left_out = history.rows_without_slot(baseline)
     return _store(baseline, extended, left_out, DISTANCE_BAND_FEATURES, faults, output)
 
 

@@ -18,7 +18,7 @@ from podium.operators.cleaning import CLEAN_COLUMNS, clean_lines, with_raw_field
 from podium.operators.ordering import newest_per_key
 from podium.operators.triage import ACCEPTED
 from podium.schema import BASE_FEATURES, MODEL_READY_COLUMNS, RUNNER_KEY, SLOT
-from podium.session import broadcast_if_small, concurrently, materialize
+from podium.session import broadcast_if_small, concurrently, materialize, spread
 from podium.sources.batches import KeyedTable, read_batches
 from podium.sources.tables import Source, latest_version, open_input, write_table
 
@@ -48,7 +48,7 @@ class Ledger:
         """Enter the lines that are new, and the known lines that they turn into duplicates."""
         rejected = triage.verdict(F.lit(False)) != ACCEPTED
         lines = materialize(
-            clean_lines(with_raw_fields(feed), ["source_row", "raw"]).withColumns(
+            clean_lines(with_raw_fields(spread(feed)), ["source_row", "raw"]).withColumns(
                 {
                     "raw": F.when(rejected, F.col("raw")),
                     "known_verdict": F.lit(None).cast("string"),
@@ -80,7 +80,7 @@ class Ledger:
         return self._entries(after).where((F.col("verdict") == ACCEPTED) | F.col("withdrawn"))
 
     def rejected_lines(self, after: int) -> DataFrame:
-        """The rejections in the batches numbered above `after`. Faulty lines have their `raw` fields."""
+        """The rejections in the batches above `after`. Faulty lines have their `raw` fields."""
         return self._entries(after).where(F.col("verdict") != ACCEPTED).drop("withdrawn")
 
     def _entries(self, after: int = 0) -> DataFrame:
@@ -127,7 +127,9 @@ def catch_up_model_ready(ledger: Ledger) -> None:
                 lambda: table.read(broadcast_if_small(keys)),
             ],
         )
-        fresh = history.with_jockey_record(history.with_horse_history(affected, horse_runs), jockey_runs)
+        fresh = history.with_jockey_record(
+            history.with_horse_history(affected, horse_runs), jockey_runs
+        )
         changes = _differences(stored, fresh)
     else:
         changes = history.model_ready(runs).withColumn("change", F.lit("inserted"))
@@ -150,11 +152,11 @@ def catch_up_history_state(ledger: Ledger) -> None:
 
 
 def refresh_model_ready(spark: SparkSession, feed: Source, store: str) -> DataFrame:
-    """Bring the stored model-ready table up to date with new and late lines; the first run builds it.
+    """Build the stored model-ready table, or bring it up to date with new and late lines.
 
-    Afterwards the table equals a full conversion of all lines ever given. The result lists its rows,
-    and those just removed, with their `change`: 'inserted', 'updated', 'deleted' or 'unchanged'.
-    Maintains `ledger`, `model_ready` and `quarantine`.
+    Afterwards the table equals a full conversion of all lines ever given. The result lists its
+    rows, and those just removed, with their `change`: 'inserted', 'updated', 'deleted' or
+    'unchanged'. Maintains `ledger`, `model_ready` and `quarantine`.
     """
     ledger = Ledger(spark, store)
     ledger.record(open_input(spark, feed, store))
@@ -171,9 +173,8 @@ def merge_deliveries(spark: SparkSession, feed: Source, store: str) -> DataFrame
     This resolves the duplicates that conversion refuses; `raw.*` of the result is a feed without
     them. Maintains `current_lines`, and `unusable_lines` for those without a runner key.
     """
-    lines = materialize(
-        clean_lines(with_raw_fields(open_input(spark, feed, store)), [*DELIVERY_ORDER, "raw"])
-    )
+    delivered = spread(open_input(spark, feed, store))
+    lines = materialize(clean_lines(with_raw_fields(delivered), [*DELIVERY_ORDER, "raw"]))
     winners = newest_per_key(triage.attributable_lines(lines), RUNNER_KEY, DELIVERY_ORDER)
     unusable = lines.select(*DELIVERY_ORDER, triage.key_fault().alias("verdict"), "raw.*")
     current = KeyedTable(spark, f"{store}/current_lines", RUNNER_KEY, DELIVERY_ORDER)
@@ -196,7 +197,7 @@ def _matching(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFra
 
 
 def _from_first_change(runs: DataFrame, changed: DataFrame) -> DataFrame:
-    """The runs that are not earlier than the first changed run of their horse or of their jockey."""
+    """The runs that are not earlier than the first changed run of their horse or jockey."""
     slot, marked = F.struct(*SLOT), runs
     for entity in ("horse_id", "jockey_id"):
         first = changed.groupBy(entity).agg(F.min(slot).alias(f"{entity}_since"))

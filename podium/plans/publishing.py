@@ -45,7 +45,8 @@ def explain_races(
     """Explain every scored race, by a text service if one is given and else by the local text.
 
     Failed, empty and prohibited answers fall back to the local text too. A race that already has an
-    accepted answer is not sent again. Writes `drafts` and `explanations`; maintains `current_drafts`.
+    accepted answer is not sent again.
+    Writes `drafts` and `explanations`; maintains `current_drafts`.
     """
     scored = open_input(spark, predictions, store)
     if service:

@@ -1,4 +1,4 @@
-"""Jobs that train, apply and measure the two logistic models: the official one and its yardstick."""
+"""Jobs that train, apply and measure the official logistic model and its yardstick."""
 
 from collections.abc import Sequence
 
@@ -26,7 +26,10 @@ from podium.sources.tables import Source, latest_version, open_input, write_resu
 
 def checked_split(rows: DataFrame, features: FeatureSet, train_ratio: float) -> CheckedFolds:
     """Check that the rows can be learned from, and return their checked fixed split."""
-    steps = [lambda: check_training_input(rows, features), lambda: checked_fixed_split(rows, train_ratio)]
+    steps = [
+        lambda: check_training_input(rows, features),
+        lambda: checked_fixed_split(rows, train_ratio),
+    ]
     return concurrently(rows.sparkSession, steps)[1]
 
 
@@ -86,7 +89,9 @@ def evaluate_final_model(
 
     Writes `predictions` and `evaluation`.
     """
-    predictions, split = _score_held_out(open_input(spark, data, output), model, output, train_ratio)
+    predictions, split = _score_held_out(
+        open_input(spark, data, output), model, output, train_ratio
+    )
     return write_result(_measure_against_baseline(predictions, split), f"{output}/evaluation")
 
 

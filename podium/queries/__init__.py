@@ -19,11 +19,13 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def result_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(table(spark, data_dir, "race_results"), "source_row")
+    return spread(table(spark, data_dir, "race_results"))
 
 
 def card_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return match_cards(table(spark, data_dir, "runner_features"), table(spark, data_dir, "race_cards"))
+    return match_cards(
+        table(spark, data_dir, "runner_features"), table(spark, data_dir, "race_cards")
+    )
 
 
 def final_rows(spark: SparkSession, data_dir: str) -> DataFrame:

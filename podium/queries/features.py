@@ -12,6 +12,7 @@ from podium.sources.feature_files import (
     check_files,
     compare_with_baselines,
     typed_records,
+    unusable_records,
     usable_records,
 )
 
@@ -28,6 +29,11 @@ def load_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.load_feature_files(spark, files, scratch_location(spark, "loaded"))
 
 
+def unusable_feature_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that loading leaves out, each with its fault and its text, ready to be mended."""
+    return unusable_records(typed_records(table(spark, data_dir, "feature_files")))
+
+
 def baseline_preserved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each experiment's file still holds exactly its baseline's rows."""
     files = table(spark, data_dir, "feature_files")
@@ -61,7 +67,8 @@ def add_distance_band_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_race_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model-ready rows that have exactly one usable race card, with its conditions."""
-    data, cards = table_location(data_dir, "runner_features"), table_location(data_dir, "race_cards")
+    data = table_location(data_dir, "runner_features")
+    cards = table_location(data_dir, "race_cards")
     return features.add_race_conditions(spark, data, cards, scratch_location(spark, "final"))
 
 

@@ -8,7 +8,7 @@ from podium.operators.cleaning import clean_lines
 from podium.plans import conversion, incremental
 from podium.queries import result_feed, table, table_location
 from podium.schema import CONDITION_RATES, FORM_FEATURES, RUNNER_KEY
-from podium.session import scratch_location
+from podium.session import materialize, scratch_location
 from podium.sources.result_files import file_manifest
 
 REFRESH_DAYS = 30
@@ -91,8 +91,8 @@ def merge_result_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     older, recent = _older_and_recent(table(spark, data_dir, "race_results"))
     incremental.merge_deliveries(spark, older, store)
     return incremental.merge_deliveries(spark, recent, store).select(
-        *(*RUNNER_KEY, "source_row", "race_date", "jockey_id"),
-        *("horse_weight", "finish_position", "valid_result"),
+        *RUNNER_KEY, "source_row", "race_date", "jockey_id",
+        "horse_weight", "finish_position", "valid_result",
     )
 
 
@@ -105,7 +105,7 @@ def refresh_model_ready(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conversion.TriagedFeed.of(table(spark, data_dir, "race_results")).runs()
+    return materialize(triage.runs_of_feed(result_feed(spark, data_dir)))
 
 
 def _older_and_recent(feed: DataFrame) -> tuple[DataFrame, DataFrame]:

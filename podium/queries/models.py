@@ -17,15 +17,17 @@ from podium.session import materialize, scratch_location
 
 def train_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients and split record of the official 20-feature model."""
-    return training.train_final_model(spark, final_rows(spark, data_dir), scratch_location(spark, "model"))
+    return training.train_final_model(
+        spark, final_rows(spark, data_dir), scratch_location(spark, "model")
+    )
 
 
 def score_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out runners' scores from the official model, as saved and loaded again."""
     rows, model = _rows_and_saved_model(spark, data_dir)
     return training.score_final_model(spark, rows, model, _results(spark)).select(
-        *(*IDENTITY_COLUMNS, "finish_position", "target"),
-        *("predicted_target", "baseline_predicted_target", "top3_probability"),
+        *IDENTITY_COLUMNS, "finish_position", "target",
+        "predicted_target", "baseline_predicted_target", "top3_probability",
     )
 
 
@@ -67,7 +69,8 @@ def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     is_train = splits.fixed_split(splits.race_days(rows)).trains_on()
     train_rows, positives = rows.where(is_train).agg(F.count("*"), F.sum("target")).first()
     majority = F.lit(splits.majority_class(train_rows, positives))
-    return confusion_metrics(rows.where(~is_train).withColumn("top3_probability", majority), []).select(
+    tested = rows.where(~is_train).withColumn("top3_probability", majority)
+    return confusion_metrics(tested, []).select(
         majority.alias("majority_class"), F.lit(train_rows).cast("bigint").alias("train_rows"), "*"
     )
 
@@ -103,7 +106,7 @@ def decision_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(
         *RUNNER_KEY,
         splits.side_name(F.col("is_train")).alias("split"),
-        *("target", "top3_probability"),
+        "target", "top3_probability",
         predicted_target().alias("predicted_target"),
     )
 

@@ -34,7 +34,10 @@ def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
         folds = splits.checked_expanding_folds(rows, train_ratio=train_ratio)
         return folds.table.select(F.lit(scope).alias("scope"), *splits.FOLD_COLUMNS)
 
-    scopes = [lambda: described("all_dates", None), lambda: described("training_period", splits.TRAIN_RATIO)]
+    scopes = [
+        lambda: described("all_dates", None),
+        lambda: described("training_period", splits.TRAIN_RATIO),
+    ]
     return DataFrame.union(*concurrently(spark, scopes))
 
 
@@ -67,4 +70,6 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test period's categories that the official model never saw and so cannot use."""
     rows = final_rows(spark, data_dir)
-    return preparation.unseen_categories(rows, FINAL_FEATURES, splits.fixed_split(splits.race_days(rows)))
+    return preparation.unseen_categories(
+        rows, FINAL_FEATURES, splits.fixed_split(splits.race_days(rows))
+    )

@@ -14,6 +14,11 @@ def race_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return race_views.race_index(_predictions(spark, data_dir))
 
 
+def race_overviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The basic facts of every scored race, and how its highest-rated runner finished."""
+    return race_views.race_overviews(_predictions(spark, data_dir))
+
+
 def ranked_race_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every race's runners ranked by estimated top-3 probability."""
     return race_views.rank_runners(_predictions(spark, data_dir))

@@ -14,7 +14,7 @@ def statement(name: str) -> str:
 
 
 def with_definitions(sql: str) -> str:
-    """`sql` preceded by the statements that it uses, directly or not, as common table expressions."""
+    """`sql` preceded by all the statements that it builds on, as common table expressions."""
     definitions: dict[str, str] = {}
 
     def define_used(text: str) -> None:

@@ -12,8 +12,12 @@ from podium.streaming.landing import replay
 def stream_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned records of each distinct readable result file."""
     landing, files = replay(table(spark, data_dir, "result_files"), ["received_at", "file_id"])
-    records = jobs.stream_result_files(spark, landing, _store(spark), packed=True, files_per_batch=files)
-    return records.select("sha256", "record_number", *IDENTITY_COLUMNS, "finish_position", "valid_result")
+    records = jobs.stream_result_files(
+        spark, landing, _store(spark), packed=True, files_per_batch=files
+    )
+    return records.select(
+        "sha256", "record_number", *IDENTITY_COLUMNS, "finish_position", "valid_result"
+    )
 
 
 def stream_model_ready(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,10 +25,15 @@ def overall_figures(predictions: DataFrame) -> dict[str, str]:
     runners = race_views.distinct_runners(labelled, "missing", "target")
     measured, (row_count, missing_cells) = concurrently(
         predictions.sparkSession,
-        [lambda: all_metrics(runners, []).first(), runners.agg(F.count("*"), F.sum("missing")).first],
+        [
+            lambda: all_metrics(runners, []).first(),
+            runners.agg(F.count("*"), F.sum("missing")).first,
+        ],
     )
     return {
-        **{name: UNKNOWN if measured[name] is None else f"{measured[name]:.3f}" for name in METRICS},
+        **{
+            name: UNKNOWN if measured[name] is None else f"{measured[name]:.3f}" for name in METRICS
+        },
         "evaluation_rows": str(row_count),
         "missing_cells": str(missing_cells or 0),
         "feature_names": "、".join(FINAL_FEATURES.names),
@@ -59,7 +64,7 @@ def race_digests(predictions: DataFrame) -> DataFrame:
         for name, wording in templates.LEADER_MEANS.items()
     ]
     leaders = race_views.leader_profiles(predictions).select(
-        *("race_id", "leader_count", "track_conditions"),
+        "race_id", "leader_count", "track_conditions",
         F.nullif(F.concat_ws("、", *means), F.lit("")).alias("leader_means"),
     )
     return _join_lines(ranked, lines).fillna(templates.EMPTY_LIST, kinds).join(leaders, "race_id")
@@ -82,6 +87,9 @@ def _join_lines(ranked: DataFrame, lines: Mapping[str, Column]) -> DataFrame:
     )
     return pages.groupBy("race_id").agg(
         F.min("race_date").alias("race_date"),
-        *[F.sum(name).alias(name) for name in ("runner_count", "false_negatives", "false_positives")],
+        *[
+            F.sum(name).alias(name)
+            for name in ("runner_count", "false_negatives", "false_positives")
+        ],
         *[joined(F.col(name), "page").alias(name) for name in lines],
     )

@@ -16,22 +16,17 @@ LISTED_RUNNERS = 8
 
 # Betting and money terms that an explanation must not use.
 PROHIBITED_TERMS = (
-    *("馬券", "賭け", "購入", "金額", "買い目"),
-    *("オッズ", "利益", "買うべき", "本命", "おすすめ"),
+    "馬券", "賭け", "購入", "金額", "買い目",
+    "オッズ", "利益", "買うべき", "本命", "おすすめ",
 )
 
 # A race's drafts from oldest to newest.
 DRAFT_ORDER = ["requested_at", "draft_id"]
 
-_RACE_FACTS = [
-    *("race_date", "racecourse", "distance_m", "surface"),
-    *("track_condition", "race_class_name", "field_size"),
-]
-
 
 def service_requests(predictions: DataFrame) -> DataFrame:
-    """Per race, the `prompt` for a text service: the race's facts and its eight best-rated runners."""
-    runners = race_views.distinct_runners(predictions, "horse_name", *_RACE_FACTS)
+    """Per race, the `prompt` for a text service: its facts and its eight best-rated runners."""
+    runners = race_views.distinct_runners(predictions, "horse_name", *race_views.RACE_FACTS)
     line = fill_template(
         templates.REQUEST_LINE,
         gate=whole_part(F.col("gate_number")),
@@ -48,7 +43,7 @@ def service_requests(predictions: DataFrame) -> DataFrame:
         race_views.best_rated(runners, LISTED_RUNNERS)
         .groupBy("race_id")
         .agg(
-            F.min_by(F.struct(*_RACE_FACTS), "race_rank").alias("facts"),
+            F.min_by(F.struct(*race_views.RACE_FACTS), "race_rank").alias("facts"),
             F.max("race_rank").alias("listed_runners"),
             F.array_join(race_views.in_rank_order(line), "\n").alias("runner_lines"),
         )
@@ -61,7 +56,7 @@ def local_explanations(predictions: DataFrame) -> DataFrame:
     """Per race, a five-section `explanation` and a `miss_review`, written without any service."""
     figures = overall_figures(predictions)
     return race_digests(predictions).select(
-        *("race_id", "runner_count", "false_negatives", "false_positives"),
+        "race_id", "runner_count", "false_negatives", "false_positives",
         fill_template(templates.LOCAL_EXPLANATION, **figures).alias("explanation"),
         fill_template(templates.MISS_REVIEW, **figures).alias("miss_review"),
     )
@@ -100,6 +95,6 @@ def newest_drafts(drafts: DataFrame) -> DataFrame:
 
 
 def with_current_draft(races: DataFrame, newest: DataFrame) -> DataFrame:
-    """Add to one row per race its row of `newest_drafts`, and the `source` that this leaves it with."""
+    """Add each race's row of `newest_drafts`, and the `source` of its explanation."""
     source = F.when(F.col("body").isNotNull(), "service").otherwise("local")
     return races.join(newest, "race_id", "left").withColumn("source", source)

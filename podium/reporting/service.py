@@ -29,7 +29,9 @@ def request_drafts(
             for batch in batches:
                 answers = [ask and _attempt(ask, prompt) for prompt in batch["prompt"].to_pylist()]
                 texts = [answer if isinstance(answer, str) else None for answer in answers]
-                yield batch.select(["race_id"]).append_column("response_text", pa.array(texts, "str"))
+                yield batch.select(["race_id"]).append_column(
+                    "response_text", pa.array(texts, "str")
+                )
         finally:
             with suppress(Exception):
                 connection.close()

@@ -101,10 +101,10 @@ class FeatureSet:
 
 BASE_FEATURES = FeatureSet(
     names=(
-        *("age", "distance_m", "gate_number", "carried_weight", "horse_weight"),
+        "age", "distance_m", "gate_number", "carried_weight", "horse_weight",
         *FORM_FEATURES,
         *CONDITION_RATES,
-        *("jockey_top3_rate", "sex", "surface", "track_condition"),
+        "jockey_top3_rate", "sex", "surface", "track_condition",
     ),
     categorical=("sex", "surface", "track_condition"),
 )

@@ -1,5 +1,6 @@
 """The Spark session, its shared working folder, and small helpers for running jobs on it."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -26,6 +27,9 @@ def build_session(
     defaults = {
         "spark.ui.enabled": False,
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+        # Streams and folds run the same plans again and again; keep their generated code.
+        "spark.sql.codegen.cache.maxEntries": 2000,
         "spark.cleaner.referenceTracking.cleanCheckpoints": True,
         "spark.python.sql.dataFrameDebugging.enabled": False,
     }
@@ -36,17 +40,24 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave the setting out; it gets a temporary folder.
+    Only a single-machine session may leave the setting out; it gets a temporary folder that lasts
+    as long as the process.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder and context.master.partition("[")[0] != "local":
             raise LocationError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="podium-"))
+        context.setCheckpointDir(folder or _temporary_folder())
     return context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="podium-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def scratch_location(spark: SparkSession, purpose: str) -> str:
     """A new, unused location in the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
@@ -58,27 +69,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Give every core a share of a small stored table whose rows are costly to process.
-
-    A Parquet row group is read by one task, however many partitions its file is cut into.
-    A table with more partitions than there are cores is left as it is.
-    """
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a small stored table, if most cores would otherwise be idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *key) if rows.rdd.getNumPartitions() <= cores else rows
+    busy = rows.rdd.getNumPartitions()
+    if cores / 2 < busy <= cores:
+        # A Parquet row group is read by one task, however many partitions its file is cut into.
+        busy = rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(cores) if busy <= cores / 2 else rows
 
 
-def broadcast_if_small(keys: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure a narrow join side, and ask for a broadcast only if it is under `limit` bytes.
+def broadcast_if_small(side: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a join side, and broadcast it only if it is under `limit` bytes.
 
-    This spares the other side its shuffle. A larger side gets an ordinary shuffle join.
+    This spares the other side its shuffle. A larger side is stored and joined by shuffle: adaptive
+    execution splits a hot key only if both sides come straight from a shuffle of their own.
     """
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + 16 * len(keys.columns)
-    size = keys.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(keys) if size <= limit else keys
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 16 * len(side.columns)
+    size = side.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(side) if size <= limit else materialize(side)
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A handful of settings or figures as a table whose exact size the optimizer knows."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]

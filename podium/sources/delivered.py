@@ -1,11 +1,15 @@
-"""Delivered CSV files, one per row of a table, split into records inside Spark tasks.
+"""Delivered CSV files, one per row of a table, and their records.
 
-Spark's CSV reader judges records one by one and repairs bad bytes silently. A delivery is
-accepted or refused as a whole, with a reason, and its records keep their position, so the files
-are read as binary content and each task tokenises its own files.
+Spark's CSV reader judges records one by one and repairs bad bytes silently, whereas a delivery is
+accepted or refused as a whole, with a reason, and its records keep their position. So files are
+read as binary content. The task that holds a file does only what must be done in order: decoding it
+and finding where its records end. The records are then spread over the cluster and split into
+fields there, so that one huge file does not hold up the job.
+
+A record ends at LF, CRLF or the end of the file, and empty lines are no records. A field that
+starts with a double quote may hold commas, line breaks and doubled quotes.
 """
 
-import csv
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -14,21 +18,18 @@ from itertools import islice
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
-from podium.session import local_table, spread
+from podium.session import local_table
 from podium.sources.tables import current_folder, matching_paths
 
 RECORDS_PER_BATCH = 10_000
 
-# Lone surrogates never come out of a decoder, so they cannot collide with the content.
-_END_MARK = "\ud800"
-_BARE_RETURN_MARK = "\ud801"
+# One field, in a syntax that Python and Java share.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+'
 
-_LAYOUT_SCHEMA = "fault string, header array<string>, record_count bigint"
-_LAYOUT_TYPE = pa.struct(
-    [("fault", pa.string()), ("header", pa.list_(pa.string())), ("record_count", pa.int64())]
-)
+_LAYOUT_SCHEMA = "fault string, header string, record_count bigint"
+_LAYOUT_TYPE = pa.struct({"fault": pa.string(), "header": pa.string(), "record_count": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ def read_delivered_files(spark: SparkSession, location: str) -> DataFrame:
     """
     folder = current_folder(spark, location)
     if folder.endswith(".parquet") or matching_paths(spark, f"{folder}/*.parquet"):
-        return spread(spark.read.parquet(folder), "file_id")
+        return spark.read.parquet(folder)
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     names = enumerate(sorted(files.inputFiles()), start=1)
     listed = local_table(spark, names, "file_id bigint, file_name string")
@@ -63,75 +64,87 @@ def file_bytes() -> Column:
 
 
 def layout_of(content: Column, csv_format: CsvFormat) -> Column:
-    """A struct with the `fault` that makes a file unreadable, or its `header` and `record_count`."""
+    """A struct of the `fault` that makes a file unreadable, or its `header` and `record_count`."""
 
     @F.arrow_udf(_LAYOUT_SCHEMA)
     def inspect(contents: pa.Array) -> pa.Array:
         return pa.array([_layout(file.as_py(), csv_format) for file in contents], _LAYOUT_TYPE)
 
-    # The flag keeps the optimizer from copying the call into filters and parsing files twice.
+    # The flag keeps the optimizer from copying the call into filters and scanning files twice.
     return inspect.asNondeterministic()(content)
 
 
+def fields_of(record: Column) -> Column:
+    """The fields of a record, without enclosing quotes and with doubled quotes made single."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.regexp_replace(F.substr(field, F.lit(2)), '"("?)', "$1")
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    plain = F.when(~record.contains('"'), F.split(record, ","))
+    return plain.otherwise(F.transform(matched, unquoted))
+
+
 def split_records(files: DataFrame, csv_format: CsvFormat) -> DataFrame:
     """Replace the `content` of readable files by a `record_number` and `fields` per data record."""
-    carried = [field for field in files.schema if field.name != "content"]
-    schema = StructType(carried).add("record_number", LongType())
-    header_records = 0 if csv_format.field_count else 1
+    carried = StructType([field for field in files.schema if field.name != "content"])
+    schema = carried.add("record_number", LongType()).add("record", StringType())
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def data_records(content: bytes) -> Iterator[str]:
+        records = _records(content.decode(csv_format.encoding))
+        return records if csv_format.field_count else islice(records, 1, None)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             records = (
-                (row, number, fields)
+                (row, number, record)
                 for row, file in enumerate(batch["content"])
-                for number, fields in enumerate(
-                    islice(_records(file.as_py(), csv_format), header_records, None), start=1
-                )
+                for number, record in enumerate(data_records(file.as_py()), start=1)
             )
             while chunk := list(islice(records, RECORDS_PER_BATCH)):
-                rows, numbers, fields = zip(*chunk)
+                rows, numbers, texts = zip(*chunk)
                 yield (
                     batch.drop_columns("content")
                     .take(pa.array(rows))
                     .append_column("record_number", pa.array(numbers, pa.int64()))
-                    .append_column("fields", pa.array(fields, pa.list_(pa.string())))
+                    .append_column("record", pa.array(texts, pa.string()))
                 )
 
-    return files.mapInArrow(split, schema.add("fields", ArrayType(StringType())))
+    records = files.mapInArrow(cut, schema).hint("rebalance")
+    return records.withColumn("fields", fields_of(F.col("record"))).drop("record")
+
+
+class _BadLayout(Exception):
+    """A quote is never closed, or a record has the wrong number of fields."""
 
 
 def _layout(content: bytes, csv_format: CsvFormat) -> dict:
     try:
-        records = _records(content, csv_format)
-        first = next(records, None)
+        text = content.decode(csv_format.encoding)
+        first = next(_records(text), None)
         if first is None:
             return {"fault": "empty"}
-        widths, count = {len(first), csv_format.field_count or len(first)}, 0
-        for record in records:
-            widths.add(len(record))
-            count += 1
+        field_count = csv_format.field_count or len(re.findall(f"{_FIELD},", f"{first},"))
+        record_count = sum(1 for _ in _records(text, field_count))
     except UnicodeDecodeError:
         return {"fault": "bad_encoding"}
-    except csv.Error:
-        return {"fault": "bad_layout"}
-    if len(widths) > 1:
+    except _BadLayout:
         return {"fault": "bad_layout"}
     if csv_format.field_count:
-        return {"record_count": count + 1}
-    return {"header": first, "record_count": count}
-
-
-def _records(content: bytes, csv_format: CsvFormat) -> Iterator[list[str]]:
-    """The records of one file. Only LF and CRLF end a record, and empty lines are skipped."""
-    text, bare_returns = re.subn("\r(?!\n)", _BARE_RETURN_MARK, content.decode(csv_format.encoding))
-    csv.field_size_limit(2**31 - 1)
-    # An unclosed quote swallows the closing mark, which is how a cut-off file shows.
-    lines = re.finditer("[^\n]*\n", f"{text}\n{_END_MARK}\n")
-    for fields in csv.reader(line.group() for line in lines):
-        if fields == [_END_MARK]:
-            return
-        if bare_returns:
-            fields = [field.replace(_BARE_RETURN_MARK, "\r") for field in fields]
-        if fields:
-            yield fields
-    raise csv.Error("a quoted field is never closed")
+        return {"record_count": record_count}
+    return {"header": first, "record_count": record_count - 1}
+
+
+def _records(text: str, field_count: int | None = None) -> Iterator[str]:
+    """The records of a text, which must all have `field_count` fields if that is given."""
+    more_fields = f"{{{field_count - 1}}}" if field_count else "*"
+    line = re.compile(rf"\r?\n|{_FIELD}(?:,{_FIELD}){more_fields}+(?:\n|\Z)")
+    position = 0
+    while position < len(text):
+        match = line.match(text, position)
+        if match is None:
+            raise _BadLayout
+        position = match.end()
+        if record := match[0].removesuffix("\r\n").removesuffix("\n"):
+            yield record

@@ -8,7 +8,7 @@ from podium.functions.text import parse_iso_date, parse_numbers, two_digit_whole
 from podium.operators.cleaning import evaluated_once
 from podium.operators.validation import require_columns
 from podium.schema import BASE_FEATURES, MODEL_READY_COLUMNS, FeatureSet
-from podium.sources.delivered import CsvFormat, file_bytes, layout_of, split_records
+from podium.sources.delivered import CsvFormat, fields_of, file_bytes, layout_of, split_records
 
 FEATURE_FILE_FORMAT = CsvFormat("utf-8-sig")
 
@@ -22,19 +22,20 @@ def check_files(files: DataFrame, features: FeatureSet = BASE_FEATURES) -> DataF
     The status is 'bad_encoding', 'empty', 'bad_layout', 'missing_columns', 'no_rows' or 'ok'.
     """
     require_columns(files, ["file_id", "content"], "the feature files")
-    missing = F.array_except(F.lit(sorted(features.table_columns)), "layout.header")
+    missing = F.array_except(F.lit(sorted(features.table_columns)), "header")
     status = (
         F.when(F.col("layout.fault").isNotNull(), F.col("layout.fault"))
         .when(F.size(missing) > 0, "missing_columns")
         .when(F.col("layout.record_count") == 0, "no_rows")
         .otherwise("ok")
     )
-    return files.withColumn("layout", layout_of(file_bytes(), FEATURE_FILE_FORMAT)).select(
+    inspected = files.withColumn("layout", layout_of(file_bytes(), FEATURE_FILE_FORMAT))
+    return inspected.withColumn("header", fields_of(F.col("layout.header"))).select(
         *files.columns,
         status.alias("status"),
         missing.alias("missing_columns"),
         "layout.record_count",
-        "layout.header",
+        "header",
     )
 
 
@@ -96,7 +97,9 @@ def compare_with_baselines(checked: DataFrame, records: DataFrame) -> DataFrame:
     experiment looks up its count in the baseline, so a baseline that many experiments share is
     never copied once per experiment.
     """
-    pairs = checked.where(F.col("baseline_file_id").isNotNull()).select("file_id", "baseline_file_id")
+    pairs = checked.where(F.col("baseline_file_id").isNotNull()).select(
+        "file_id", "baseline_file_id"
+    )
     tallies = records.groupBy("file_id", F.struct(*MODEL_READY_COLUMNS).alias("row")).count()
     baseline_tallies = tallies.toDF("baseline_file_id", "row", "baseline_count")
     shared = (

@@ -30,9 +30,11 @@ def file_manifest(files: DataFrame) -> DataFrame:
         fingerprint().alias("sha256"),
         layout_of(file_bytes(), RESULT_FILE_FORMAT).alias("layout"),
     )
-    originals = files.groupBy(fingerprint().alias("sha256")).agg(F.min("file_id").alias("original"))
-    repeat = F.when(F.col("file_id") > F.col("original"), "repeat")
-    return described.join(originals, "sha256").select(
+    originals = files.groupBy(fingerprint().alias("first_with")).agg(
+        F.min("file_id").alias("file_id")
+    )
+    repeat = F.when(F.col("first_with").isNull(), "repeat")
+    return described.join(originals, "file_id", "left").select(
         "file_id",
         "file_name",
         "byte_count",
@@ -54,7 +56,7 @@ def feed_records(readable_files: DataFrame) -> DataFrame:
 
 
 def accepted_records(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The records, keyed by file_id and record_number, of the files that the manifest rates 'ok'."""
+    """The records of the files that the manifest rates 'ok', by file_id and record_number."""
     refused = broadcast_if_small(refused_files(manifest).select("file_id"))
     return feed_records(files.select("file_id", "content").join(refused, "file_id", "left_anti"))
 

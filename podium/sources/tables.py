@@ -56,17 +56,20 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
-def refuse_overlap(spark: SparkSession, output: str, *inputs: str) -> None:
-    """Refuse an output location that is an input or lies inside one."""
-    written = _resolve(spark, output)[1].toString() + "/"
-    for location in inputs:
-        if written.startswith(_resolve(spark, location)[1].toString() + "/"):
-            raise LocationError(f"the output {output} must lie outside the input {location}")
+def refuse_overlap(spark: SparkSession, output: str, source: str) -> None:
+    """Refuse an output location that is the input, lies inside it or contains it."""
+    written, read = (
+        _resolve(spark, location)[1].toString().rstrip("/") + "/" for location in (output, source)
+    )
+    if written.startswith(read) or read.startswith(written):
+        raise LocationError(f"the output {output} must lie outside the input {source}")
 
 
 def versions(spark: SparkSession, location: str) -> list[Version]:
     """The complete versions at a location, oldest first."""
-    folders = [path.rpartition("/")[0] for path in matching_paths(spark, f"{location}/v*/{_MARKER}")]
+    folders = [
+        path.rpartition("/")[0] for path in matching_paths(spark, f"{location}/v*/{_MARKER}")
+    ]
     numbered = {int(folder.rpartition("/v")[2].partition("-")[0]): folder for folder in folders}
     return [Version(number, numbered[number]) for number in sorted(numbered)]
 

@@ -145,7 +145,9 @@ def stream_scores(
 
     def score(rows: DataFrame, batch: int) -> None:
         races = broadcast_if_small(rows.select("race_id").distinct())
-        matches = materialize(conditions.match_cards(rows, all_cards.join(races, "race_id", "left_semi")))
+        matches = materialize(
+            conditions.match_cards(rows, all_cards.join(races, "race_id", "left_semi"))
+        )
         scores = scorer.score(conditions.matched_rows(matches)).select(
             *RUNNER_KEY, "race_date", "model_id", "top3_probability", "predicted_target"
         )
@@ -153,11 +155,15 @@ def stream_scores(
             spark,
             [
                 lambda: append_once(scores, f"{store}/predictions", batch),
-                lambda: append_once(conditions.unmatched_rows(matches), f"{store}/quarantine", batch),
+                lambda: append_once(
+                    conditions.unmatched_rows(matches), f"{store}/quarantine", batch
+                ),
             ],
         )
 
-    pace.run(pace.read(spark, landing, BASE_FEATURES.table_schema), f"{store}/_progress/scores", score)
+    pace.run(
+        pace.read(spark, landing, BASE_FEATURES.table_schema), f"{store}/_progress/scores", score
+    )
     return read_batches(spark, f"{store}/predictions")
 
 

@@ -23,19 +23,21 @@ CARD_SCHEMA = (
 
 def table_of(spark, records, schema):
     fields = StructType.fromDDL(schema)
-    return local_table(spark, [[record.get(name) for name in fields.names] for record in records], fields)
+    return local_table(
+        spark, [[record.get(name) for name in fields.names] for record in records], fields
+    )
 
 
 def line(on=0, **fields):
     """A regular feed line of the race day `on` days after the first."""
     day = FIRST_DAY + timedelta(on)
     usual = {
-        **{"year_2digit": day.year % 100, "month": day.month, "day": day.day},
-        **{"meeting_round": 1, "racecourse": "東京", "meeting_day": 1, "race_number": 1},
-        **{"race_class_name": "未勝利", "surface": "芝", "distance_m": 1600, "track_condition": "良"},
-        **{"horse_name": "アオバ", "sex": "牡", "age": 3, "carried_weight": 55, "field_size": 10},
-        **{"horse_number": 1, "finish_position": 1, "race_status_code": 0, "horse_weight": 480},
-        **{"horse_id": "001", "jockey_id": "01"},
+        "year_2digit": day.year % 100, "month": day.month, "day": day.day,
+        "meeting_round": 1, "racecourse": "東京", "meeting_day": 1, "race_number": 1,
+        "race_class_name": "未勝利", "surface": "芝", "distance_m": 1600, "track_condition": "良",
+        "horse_name": "アオバ", "sex": "牡", "age": 3, "carried_weight": 55, "field_size": 10,
+        "horse_number": 1, "finish_position": 1, "race_status_code": 0, "horse_weight": 480,
+        "horse_id": "001", "jockey_id": "01",
     }
     merged = {**dict.fromkeys(FEED_FIELDS, ""), **usual, **fields}
     return {
@@ -94,15 +96,15 @@ def runner(on=0, race=1, horse="001", **values):
     day = FIRST_DAY + timedelta(on)
     return {
         **dict.fromkeys(BASE_FEATURES.numeric, 1.0),
-        **{"race_id": f"R{day:%Y%m%d}_東京_01_01_{race:02d}", "race_date": day, "horse_id": horse},
-        **{"horse_name": f"馬{horse}", "jockey_id": "01", "finish_position": 1},
-        **{"sex": "牡", "surface": "芝", "track_condition": "良"},
+        "race_id": f"R{day:%Y%m%d}_東京_01_01_{race:02d}", "race_date": day, "horse_id": horse,
+        "horse_name": f"馬{horse}", "jockey_id": "01", "finish_position": 1,
+        "sex": "牡", "surface": "芝", "track_condition": "良",
         **values,
     }
 
 
 def learnable_runners(count=480, days=12, seed=5):
-    """Rows whose finish depends on their form, with nulls, few distinct values and a late category."""
+    """Rows whose finish depends on form, with nulls, few distinct values and a late category."""
     rng = random.Random(seed)
     rows = []
     for number in range(count):
@@ -142,7 +144,9 @@ def predictions_of(spark, rows):
 
 def column(frame, name, by):
     """One column's values in the order of the columns `by`."""
-    return [row[name] for row in sorted(frame.collect(), key=lambda row: [row[n] for n in by.split()])]
+    return [
+        row[name] for row in sorted(frame.collect(), key=lambda row: [row[n] for n in by.split()])
+    ]
 
 
 def probabilities(scores):
@@ -172,5 +176,7 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         if got != wanted:
-            close = [pytest.approx(v, rel=1e-9, abs=1e-10) if isinstance(v, float) else v for v in wanted]
+            close = [
+                pytest.approx(v, rel=1e-9, abs=1e-10) if isinstance(v, float) else v for v in wanted
+            ]
             assert list(got) == close

@@ -18,7 +18,19 @@ def cleaned(spark, field, texts, name=None):
 def test_only_finite_ascii_decimals_are_numbers(spark):
     numbers = {" 7": 7, "07": 7, "7.": 7, "+7": 7, "　-.5\n": -0.5, "1.6E3": 1600, "1e-999": 0}
     # Deliberately corrupted values, made up for this test.
-    others = ["55d", "1f", "1,600", "４８０", "inf", "NaN", "0x10", "1e999", "9" * 400, "1 2", "7\x01"]
+    others = [
+        "55d",
+        "1f",
+        "1,600",
+        "４８０",
+        "inf",
+        "NaN",
+        "0x10",
+        "1e999",
+        "9" * 400,
+        "1 2",
+        "7\x01",
+    ]
     blanks = [".", "-", "e1", "", None]
     expected = [*numbers.values(), *[None] * len(others + blanks)]
     assert cleaned(spark, "age", [*numbers, *others, *blanks]) == expected
@@ -52,7 +64,12 @@ def test_race_date_and_key_need_all_their_pieces(spark):
         line(meeting_day=""),
     ]
     result = clean_lines(feed_of(spark, lines))
-    assert column(result, "race_date", "source_row") == [date(2000, 2, 29), None, None, date(2020, 1, 1)]
+    assert column(result, "race_date", "source_row") == [
+        date(2000, 2, 29),
+        None,
+        None,
+        date(2020, 1, 1),
+    ]
     assert column(result, "race_id", "source_row") == ["R20000229_中山_01_01_11", None, None, None]
 
 
@@ -93,7 +110,9 @@ def test_duplicates_tell_whether_their_lines_disagree(spark):
 
 def test_conditions_keep_nulls_and_quarantine_impossible_field_sizes(spark, output):
     sizes = {"a": "4", "b": "", "c": "0", "d": "-1", "e": "1e-320"}
-    feed = feed_of(spark, [line(horse_id=h, field_size=n, horse_number=6) for h, n in sizes.items()])
+    feed = feed_of(
+        spark, [line(horse_id=h, field_size=n, horse_number=6) for h, n in sizes.items()]
+    )
     conditions = extract_conditions(spark, feed, output)
     assert column(conditions, "relative_horse_number", "horse_id") == [1.5, None, None]
     quarantine = read_table(spark, f"{output}/quarantine").select("horse_id", "verdict")

@@ -15,7 +15,9 @@ def test_every_job_explains_itself(job, capsys):
 
 def test_options_get_the_types_of_their_parameters():
     parse = cli.argument_parser().parse_args
-    options = parse(["cross-validate", "in", "out", "--models", "KNN", "Extra Trees", "--folds", "3"])
+    options = parse(
+        ["cross-validate", "in", "out", "--models", "KNN", "Extra Trees", "--folds", "3"]
+    )
     assert (options.data, options.models, options.folds) == ("in", ["KNN", "Extra Trees"], 3)
     options = parse(["explain-races", "in", "out", "--service", "json:loads", "--connections", "2"])
     assert (options.service, options.connections) == (json.loads, 2)
@@ -30,3 +32,10 @@ def test_a_job_runs_from_its_locations(spark, tiny_data, output, capsys):
 def test_a_refusal_is_a_message_and_an_exit_code(spark, output, capsys):
     assert cli.main(["convert-feed", f"{output}-absent", output]) == 1
     assert "no complete table" in capsys.readouterr().err
+
+
+def test_a_ready_made_query_runs_by_name(spark, tiny_data, output, capsys):
+    assert cli.main(["query", "missing_feature_cells", tiny_data, "--output", output]) == 0
+    assert read_table(spark, output).count() == 17
+    assert cli.main(["query", "table", tiny_data]) == 1
+    assert "race_lookup" in capsys.readouterr().err

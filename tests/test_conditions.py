@@ -17,14 +17,16 @@ def test_each_row_is_either_matched_once_or_quarantined_with_its_fault(spark, ou
     horses = ["repeated", "absent", "revised", "blank", "empty field", "moved"]
     rows = [*[runner(horse=horse) for horse in horses], runner(horse="no gate", gate_number=None)]
     cards = [
-        *[card("repeated"), card("repeated"), card("repeated", racecourse="　東京 ")],
-        *[card("revised"), card("revised", race_class_name="g1")],
+        card("repeated"), card("repeated"), card("repeated", racecourse="　東京 "),
+        card("revised"), card("revised", race_class_name="g1"),
         card("blank", race_class_name=" ", field_size=0),
         card("empty field", field_size=0, horse_number=2),
-        *[card("moved", horse_number=2), card("no gate"), card("never ran"), card(None)],
+        card("moved", horse_number=2), card("no gate"), card("never ran"), card(None),
     ]
 
-    matched = add_race_conditions(spark, runners_of(spark, rows), table_of(spark, cards, CARD_SCHEMA), output)
+    matched = add_race_conditions(
+        spark, runners_of(spark, rows), table_of(spark, cards, CARD_SCHEMA), output
+    )
 
     assert matched.select("horse_id", "racecourse", "relative_horse_number").collect() == [
         ("repeated", "東京", 0.25)
@@ -52,6 +54,8 @@ def test_each_row_is_either_matched_once_or_quarantined_with_its_fault(spark, ou
 )
 def test_any_change_to_the_baseline_is_noticed(spark, damage):
     baseline = runners_of(spark, [runner(horse="a", age=None), runner(horse="b")])
-    check_baseline_kept(baseline, [baseline.where("horse_id = 'a'"), baseline.where("horse_id = 'b'")])
+    check_baseline_kept(
+        baseline, [baseline.where("horse_id = 'a'"), baseline.where("horse_id = 'b'")]
+    )
     with pytest.raises(DataError, match="baseline rows"):
         check_baseline_kept(baseline, [damage(baseline)])

@@ -13,7 +13,12 @@ from podium.plans.features import load_feature_files
 from podium.queries import features
 from podium.schema import BASE_FEATURES, FINAL_FEATURES, MODEL_READY_COLUMNS
 from podium.session import local_table
-from podium.sources.feature_files import check_files, compare_with_baselines, typed_records, usable_records
+from podium.sources.feature_files import (
+    check_files,
+    compare_with_baselines,
+    typed_records,
+    usable_records,
+)
 from podium.sources.tables import read_table
 from tests.helpers import assert_same_rows, column, csv_bytes, prediction, runner
 
@@ -40,18 +45,28 @@ def test_each_file_gets_the_first_status_that_applies(spark):
         (export([]), "no_rows", [], 0),
     ]
     checked = sorted(check_files(files_of(spark, [case[0] for case in expected])).collect())
-    assert [(r.status, r.missing_columns, r.record_count) for r in checked] == [c[1:] for c in expected]
+    assert [(r.status, r.missing_columns, r.record_count) for r in checked] == [
+        c[1:] for c in expected
+    ]
 
 
 def test_records_are_typed_strictly(spark):
     expected = [
-        (runner(age=" +3e0 ", sex="NA", horse_name=" x ", horse_weight="NaN", finish_position="4.0"), None),
+        (
+            runner(
+                age=" +3e0 ", sex="NA", horse_name=" x ", horse_weight="NaN", finish_position="4.0"
+            ),
+            None,
+        ),
         (runner(race_date="2020-1-01"), "bad_date"),
         (runner(race_date="2019-02-29"), "bad_date"),
         (runner(race_date=" 2020-01-01"), "bad_date"),
         (runner(finish_position="NA"), "bad_finish"),
         (runner(finish_position=100), "bad_finish"),
-        *[(runner(age=text), "bad_number") for text in ("inf", "nan", " ", "\t3", "three", "1e999")],
+        *[
+            (runner(age=text), "bad_number")
+            for text in ("inf", "nan", " ", "\t3", "three", "1e999")
+        ],
     ]
     header = ["target", *MODEL_READY_COLUMNS[::-1]]
     content = export([{**row, "target": 1} for row, _ in expected], header)
@@ -59,13 +74,15 @@ def test_records_are_typed_strictly(spark):
     assert [record.fault for record in records] == [fault for _, fault in expected]
     good = records[0]
     assert (good.age, good.sex, good.horse_name, good.horse_weight) == (3, None, " x ", None)
-    assert (good.horse_id, good.finish_position, good.target, good.raw_fields) == ("001", 4, 0, None)
+    assert (good.horse_id, good.finish_position, good.target) == ("001", 4, 0)
+    assert good.raw_fields is None
 
 
 def test_the_first_of_two_equally_named_columns_counts(spark):
     row = [runner(age=5)[name] for name in MODEL_READY_COLUMNS]
     content = csv_bytes([[*MODEL_READY_COLUMNS, "age"], [*row, "junk"]], "utf-8")
-    assert column(usable_records(typed_records(files_of(spark, [content]))), "age", "file_id") == [5]
+    (record,) = usable_records(typed_records(files_of(spark, [content]))).collect()
+    assert record.age == 5
 
 
 def test_baselines_are_compared_as_typed_multisets(spark):
@@ -90,13 +107,18 @@ def test_baselines_are_compared_as_typed_multisets(spark):
 
 
 def test_a_single_final_feature_file_loads_with_its_quarantine(spark, tmp_path, output):
-    rows = [prediction("a", 0), prediction("b", 0, finish_position=5), prediction("c", 0, field_size="x")]
+    rows = [
+        prediction("a", 0),
+        prediction("b", 0, finish_position=5),
+        prediction("c", 0, field_size="x"),
+    ]
     path = tmp_path / "final.csv"
     path.write_bytes(export(rows, FINAL_FEATURES.table_columns))
     loaded = load_feature_files(spark, str(path), output, feature_set="race_conditions")
     assert column(loaded, "field_size", "record_number") == [8, 8]
     (unusable,) = read_table(spark, f"{output}/quarantine").collect()
-    assert (unusable.record_number, unusable.fault, "x" in unusable.raw_fields) == (3, "bad_number", True)
+    assert (unusable.record_number, unusable.fault) == (3, "bad_number")
+    assert "x" in unusable.raw_fields
 
 
 def test_files_that_nothing_can_be_learned_from_are_refused(spark, tmp_path, output):
@@ -107,7 +129,10 @@ def test_files_that_nothing_can_be_learned_from_are_refused(spark, tmp_path, out
 
 
 def typed_by_hand(fields: dict) -> tuple | None:
-    values = {name: None if fields[name] in ("", "NA", "NaN") else fields[name] for name in MODEL_READY_COLUMNS}
+    values = {
+        name: None if fields[name] in ("", "NA", "NaN") else fields[name]
+        for name in MODEL_READY_COLUMNS
+    }
     try:
         for name in (*BASE_FEATURES.numeric, "finish_position"):
             if values[name] is not None:
@@ -121,7 +146,7 @@ def typed_by_hand(fields: dict) -> tuple | None:
 
 @pytest.fixture(scope="module")
 def exported(small_data):
-    """The files table, and the typed records (None if unusable) of each file that is fit for use."""
+    """The files table, and the typed records (None if unusable) of each readable file."""
     files, records = pd.read_parquet(f"{small_data}/feature_files.parquet"), {}
     for file in files.itertuples():
         try:
@@ -130,14 +155,18 @@ def exported(small_data):
         except (ValueError, csv.Error):
             continue
         if {len(row) for row in rows} == {len(header)} and set(header) >= set(MODEL_READY_COLUMNS):
-            records[file.file_id] = [typed_by_hand(dict(zip(header[::-1], row[::-1]))) for row in rows]
+            records[file.file_id] = [
+                typed_by_hand(dict(zip(header[::-1], row[::-1]))) for row in rows
+            ]
     return files, records
 
 
 def test_the_exported_files_load_in_full(spark, small_data, exported):
     _, records = exported
     fit = features.feature_file_checks(spark, small_data).where("status = 'ok'").collect()
-    assert {row.file_id: row.record_count for row in fit} == {n: len(rows) for n, rows in records.items()}
+    assert {row.file_id: row.record_count for row in fit} == {
+        n: len(rows) for n, rows in records.items()
+    }
     expected = [
         (file_id, number, *row[:-1], int(row[-1]), int(row[-1] <= 3))
         for file_id, rows in records.items()
@@ -145,6 +174,9 @@ def test_the_exported_files_load_in_full(spark, small_data, exported):
         if row
     ]
     assert_same_rows(features.load_feature_files(spark, small_data).collect(), expected)
+    left_out = features.unusable_feature_records(spark, small_data).collect()
+    assert len(left_out) + len(expected) == sum(map(len, records.values()))
+    assert {records[row.file_id][row.record_number - 1] for row in left_out} == {None}
 
 
 def test_the_exported_experiments_are_compared_row_by_row(spark, small_data, exported):
@@ -166,7 +198,9 @@ def test_exported_races_with_dates_in_several_blocks_are_found(spark, small_data
             dates[race_id].append(day)
     days = sorted(set(sum(dates.values(), [])))
     blocks = np.array_split(days[: 3 * len(days) // 4], 6)
-    block_of = defaultdict(lambda: 7, {day: n for n, block in enumerate(blocks, 1) for day in block})
+    block_of = defaultdict(
+        lambda: 7, {day: n for n, block in enumerate(blocks, 1) for day in block}
+    )
     expected = [
         (race_id, len(seen), min(seen), max(seen), first, last, last == 7)
         for race_id, seen in dates.items()

@@ -37,11 +37,16 @@ def careers(spark):
         "veteran": [line(day, finish_position=day + 1) for day in range(7)],
         "unknown going": [line(day, distance_m="", surface="") for day in (0, 1)],
         "crowded slot": [
-            *[line(racecourse=f"c{n}", finish_position=n, horse_weight=400 + n) for n in range(1, 9)],
+            *[
+                line(racecourse=f"c{n}", finish_position=n, horse_weight=400 + n)
+                for n in range(1, 9)
+            ],
             line(1),
         ],
     }
-    named = [{**run, "horse_id": horse, "jockey_id": horse} for horse in lines for run in lines[horse]]
+    named = [
+        {**run, "horse_id": horse, "jockey_id": horse} for horse in lines for run in lines[horse]
+    ]
     rows = sorted(convert(spark, named).collect(), key=lambda row: row.race_id)
     return {horse: [row for row in rows if row.horse_id == horse] for horse in lines}
 
@@ -111,7 +116,9 @@ def test_results_never_affect_features_of_their_own_or_an_earlier_slot(spark):
         for fields in lines
     ]
     assert flipped != lines
-    before, after = (convert(spark, feed).drop("finish_position").collect() for feed in (lines, flipped))
+    before, after = (
+        convert(spark, feed).drop("finish_position").collect() for feed in (lines, flipped)
+    )
     assert_same_rows(after, before)
 
 
@@ -132,20 +139,45 @@ def test_counts_order_races_by_number_and_leave_out_those_without(spark, output)
     assert column(counted, "jockey_history_count", "race_id") == [0, 1, 1, 3]
     assert column(counted, "has_distance_history", "race_id") == [0, 1, 1, 1]
     assert column(counted, "surface_history_count", "race_id") == [0, 0, 0, 0]
-    assert column(read_table(spark, f"{output}/quarantine"), "race_id", "race_id") == sorted(race_ids[4:])
-    audit = read_csv_table(spark, f"{output}/history_audit", "check_name string, mismatch_count int")
+    quarantine = read_table(spark, f"{output}/quarantine")
+    assert column(quarantine, "race_id", "race_id") == sorted(race_ids[4:])
+    audit = read_csv_table(
+        spark, f"{output}/history_audit", "check_name string, mismatch_count int"
+    )
     assert dict(audit.collect())["surface_history_mismatch"] == 4
 
 
 def test_a_cut_belongs_to_the_distance_band_above_it(spark, output):
-    starts = [(999.0, 1), (1000.0, 9), (1199.5, 1), (1100.0, 1), (1200.0, 1), (-5.0, 1), (None, 1), (None, 1)]
-    rows = [runner(on, distance_m=m, finish_position=finish) for on, (m, finish) in enumerate(starts)]
+    starts = [
+        (999.0, 1),
+        (1000.0, 9),
+        (1199.5, 1),
+        (1100.0, 1),
+        (1200.0, 1),
+        (-5.0, 1),
+        (None, 1),
+        (None, 1),
+    ]
+    rows = [
+        runner(on, distance_m=m, finish_position=finish) for on, (m, finish) in enumerate(starts)
+    ]
     banded = features.add_distance_band_rate(spark, runners_of(spark, rows), output)
-    assert column(banded, "distance_band_top3_rate", "race_id") == [None, None, 0, 0.5, None, 1, None, None]
+    assert column(banded, "distance_band_top3_rate", "race_id") == [
+        None,
+        None,
+        0,
+        0.5,
+        None,
+        1,
+        None,
+        None,
+    ]
 
 
 def test_experiments_refuse_an_empty_or_incomplete_baseline(spark, output):
     with pytest.raises(DataError, match="no rows"):
         features.add_history_counts(spark, runners_of(spark, []), output)
     with pytest.raises(DataError, match="missing columns surface"):
-        features.add_distance_band_rate(spark, runners_of(spark, [runner()]).drop("surface"), output)
+        features.add_distance_band_rate(
+            spark, runners_of(spark, [runner()]).drop("surface"), output
+        )

@@ -23,7 +23,9 @@ def frame_of(connection, name):
 @pytest.fixture(scope="module")
 def optimum(small_data):
     """The 20-feature rows prepared by hand, with the optimal coefficients and test scores."""
-    data = brute_force.prepare(frame_of(duckdb_over(small_data), "add_race_conditions"), FINAL_FEATURES)
+    data = brute_force.prepare(
+        frame_of(duckdb_over(small_data), "add_race_conditions"), FINAL_FEATURES
+    )
     return data, *brute_force.logistic(data)
 
 
@@ -68,7 +70,9 @@ def test_a_saved_model_scores_the_same_in_another_session(spark, trained, output
     rows, model = trained
     write_table(rows, f"{output}/data")
     here = training.score_final_model(spark, rows, model, f"{output}/here")
-    there = training.score_final_model(spark.newSession(), f"{output}/data", model, f"{output}/there")
+    there = training.score_final_model(
+        spark.newSession(), f"{output}/data", model, f"{output}/there"
+    )
     assert probabilities(there) == probabilities(here)
     assert set(FINAL_FEATURES.names) < set(there.columns)
 
@@ -96,7 +100,9 @@ def test_without_a_usable_model_there_are_no_scores(spark, tiny_data, trained, c
     assert "refused saved models" in caplog.text
 
 
-def test_the_chain_resumes_after_a_stop_and_ranks_like_the_optimum(spark, tiny_data, output, monkeypatch):
+def test_the_chain_resumes_after_a_stop_and_ranks_like_the_optimum(
+    spark, tiny_data, output, monkeypatch
+):
     def stop(*_, **__):
         raise InterruptedError
 
@@ -111,9 +117,13 @@ def test_the_chain_resumes_after_a_stop_and_ranks_like_the_optimum(spark, tiny_d
     stages = ["quarantine", "model_ready", "final_features", "model", "predictions", "ranking"]
     assert [len(versions(spark, f"{output}/{stage}")) for stage in stages] == [1] * 6
     connection = duckdb_over(tiny_data)
-    rows = frame_of(connection, "model_ready").merge(frame_of(connection, "extract_race_conditions").dropna())
+    rows = frame_of(connection, "model_ready").merge(
+        frame_of(connection, "extract_race_conditions").dropna()
+    )
     data = brute_force.prepare(rows, FINAL_FEATURES)
-    assert probabilities(ranked) == pytest.approx(data.by_key(brute_force.logistic(data)[1]), rel=1e-3)
+    assert probabilities(ranked) == pytest.approx(
+        data.by_key(brute_force.logistic(data)[1]), rel=1e-3
+    )
     for _, race in ranked.toPandas().sort_values("race_rank").groupby("race_id"):
         assert list(race.race_rank) == list(range(1, len(race) + 1))
         assert race.top3_probability.is_monotonic_decreasing

@@ -36,9 +36,12 @@ def test_roc_auc_is_the_share_of_pairs_won(spark, awkward_scores, many_ranges):
 
 
 def test_the_estimate_stays_within_its_stated_error(spark, awkward_scores):
-    estimated = metrics.approximate_roc_auc(scores_of(spark, awkward_scores).repartition(7), ["model"])
+    estimated = metrics.approximate_roc_auc(
+        scores_of(spark, awkward_scores).repartition(7), ["model"]
+    )
     expected = {name: brute_force.roc_auc(*pairs) for name, pairs in awkward_scores.items()}
-    assert {row.model: row.roc_auc for row in estimated.collect()} == pytest.approx(expected, abs=0.002)
+    estimates = {row.model: row.roc_auc for row in estimated.collect()}
+    assert estimates == pytest.approx(expected, abs=0.002)
 
 
 def test_the_estimate_holds_for_every_stored_trial(spark, small_data):
@@ -51,18 +54,21 @@ def test_the_estimate_holds_for_every_stored_trial(spark, small_data):
 def test_one_class_gives_zero_ratios_and_no_roc_auc(spark):
     scored = scores_of(spark, {"losers": ([0, 0], [0.5, 0.1])})
     row = metrics.all_metrics(scored, ["model"]).first()
-    assert [row[name] for name in metrics.CONFUSION + metrics.METRICS] == [2, 0, 0, 0, 1, 0, 0, 0, None]
+    assert [row[name] for name in metrics.CONFUSION] == [2, 0, 0, 0]
+    assert [row[name] for name in metrics.METRICS] == [1, 0, 0, 0, None]
     assert metrics.approximate_roc_auc(scored, ["model"]).collect() == [("losers", 0, 2, None)]
 
 
 def test_versions_are_compared_with_their_own_baseline_only(spark):
     rows = [
-        *[("a", "Baseline", 0.5, None), ("a", "Baseline", 1.0, None)],
-        *[("a", "Experimental", 0.25, 0.5), ("b", "Experimental", 0.5, 0.5)],
+        ("a", "Baseline", 0.5, None), ("a", "Baseline", 1.0, None),
+        ("a", "Experimental", 0.25, 0.5), ("b", "Experimental", 0.5, 0.5),
     ]
     folds = local_table(spark, rows, "model string, version string, f1 double, roc_auc double")
     folds = folds.selectExpr("*", "f1 AS accuracy", "f1 AS precision", "f1 AS recall")
-    compared = {r[:3]: r[3:] for r in metrics.compare_versions_across_folds(folds, ["model"]).collect()}
+    compared = {
+        r[:3]: r[3:] for r in metrics.compare_versions_across_folds(folds, ["model"]).collect()
+    }
     assert compared["a", "Baseline", "f1"] == (0.75, 0.25, 0, 0)
     assert compared["a", "Experimental", "f1"] == (0.25, 0, -0.5, -0.25)
     assert compared["a", "Experimental", "roc_auc"] == (0.5, 0, None, None)

@@ -14,7 +14,9 @@ def skewed(spark, many_ranges):
     """Half of the rows in one group, many in the null group, and heavily tied scores."""
     pick = random.Random(1).choice
     groups = ["hot"] * 30 + [None] * 10 + [f"g{number}" for number in range(20)]
-    rows = [(pick(groups), pick([0.1, 0.5, 0.5, 0.5, None]), n, pick([1, 5, None])) for n in range(900)]
+    rows = [
+        (pick(groups), pick([0.1, 0.5, 0.5, 0.5, None]), n, pick([1, 5, None])) for n in range(900)
+    ]
     return local_table(spark, rows, "team string, score double, id int, amount int")
 
 

@@ -19,8 +19,12 @@ def test_medians_are_exact_across_ranges(spark, many_ranges):
         "halves": [1.0] * 250 + [4.0] * 250,
         "lopsided": [0.0] * 251 + list(rng.random(249)),
     }
-    rows = local_table(spark, zip(*columns.values()), ", ".join(f"{name} double" for name in columns))
-    medians = dict(profiles.profile_features(rows, list(columns)).select("feature", "median_value").collect())
+    rows = local_table(
+        spark, zip(*columns.values()), ", ".join(f"{name} double" for name in columns)
+    )
+    medians = dict(
+        profiles.profile_features(rows, list(columns)).select("feature", "median_value").collect()
+    )
     assert medians == pytest.approx(pd.DataFrame(columns).median().to_dict(), abs=1e-15)
 
 
@@ -28,24 +32,45 @@ def test_infinities_count_only_as_infinities(spark):
     values = [math.inf, math.inf, -math.inf, None, 0.0, -0.0, -2.0, 8.0]
     rows = local_table(spark, [(value, None) for value in values], "x double, kind_of string")
     text, number = sorted(profiles.profile_features(rows, ["x"], ["kind_of"]).collect())
-    assert (number.min_value, number.max_value, number.mean_value, number.median_value) == (-2, 8, 1.5, 0)
-    assert (number.inf_count, number.missing_count, number.unique_count, number.nonpositive_count) == (3, 1, 3, 3)
-    assert (text.kind, text.missing_count, text.unique_count, text.median_value) == ("categorical", 8, 0, None)
+    assert (number.min_value, number.max_value) == (-2, 8)
+    assert (number.mean_value, number.median_value) == (1.5, 0)
+    assert (number.inf_count, number.missing_count) == (3, 1)
+    assert (number.unique_count, number.nonpositive_count) == (3, 3)
+    assert (text.kind, text.missing_count, text.unique_count, text.median_value) == (
+        "categorical",
+        8,
+        0,
+        None,
+    )
 
 
 def test_profiles_of_no_rows_still_list_everything(spark):
     nothing = runners_of(spark, [])
     (age,) = profiles.profile_features(nothing, ["age"]).collect()
-    assert (age.missing_count, age.zero_count, age.missing_rate, age.mean_value) == (0, 0, None, None)
-    assert [row[1:] for row in profiles.distance_band_distribution(nothing).collect()] == [(0, None)] * 10
-    assert [row[1:] for row in profiles.missing_cells(nothing).collect()] == [(0, 0, None, False)] * 17
+    assert (
+        age.missing_count,
+        age.zero_count,
+        age.missing_rate,
+        age.mean_value,
+    ) == (0, 0, None, None)
+    bands, cells = profiles.distance_band_distribution(nothing), profiles.missing_cells(nothing)
+    assert [row[1:] for row in bands.collect()] == [(0, None)] * 10
+    assert [row[1:] for row in cells.collect()] == [(0, 0, None, False)] * 17
 
 
 def test_distances_fall_into_left_closed_bands(spark):
     distances = [-1.0, 999.9, 1000.0, 1199.5, 1200.0, 2599.0, 2600.0, 9000.0, None]
-    bands = profiles.distance_band_distribution(runners_of(spark, [runner(distance_m=m) for m in distances]))
+    bands = profiles.distance_band_distribution(
+        runners_of(spark, [runner(distance_m=m) for m in distances])
+    )
     filled = {row.distance_band: row.row_count for row in bands.collect() if row.rate}
-    assert filled == {"under_1000": 2, "1000_1199": 2, "1200_1399": 1, "2400_2599": 1, "2600_and_over": 2}
+    assert filled == {
+        "under_1000": 2,
+        "1000_1199": 2,
+        "1200_1399": 1,
+        "2400_2599": 1,
+        "2600_and_over": 2,
+    }
 
 
 def test_the_sketched_profile_is_close_to_the_exact_one(spark, small_data):
@@ -58,6 +83,8 @@ def test_the_sketched_profile_is_close_to_the_exact_one(spark, small_data):
         assert row.approx_distinct == pytest.approx(values.nunique(), rel=0.05, abs=2)
         if row.column_name in BASE_FEATURES.numeric:
             assert row[3:6] == pytest.approx((values.min(), values.max(), values.mean()))
-            assert max((values < row.approx_median).mean(), (values > row.approx_median).mean()) <= 0.501
+            assert max(
+                (values < row.approx_median).mean(), (values > row.approx_median).mean()
+            ) <= 0.501
         else:
             assert row[3:] == (None,) * 4

@@ -31,12 +31,16 @@ def scored(spark):
 
 
 def drafts_of(spark, drafts):
-    rows = [(number, race, datetime(2021, 1, day), "any", text) for number, race, day, text in drafts]
+    rows = [
+        (number, race, datetime(2021, 1, day), "any", text) for number, race, day, text in drafts
+    ]
     return local_table(spark, rows, DRAFT_SCHEMA)
 
 
 def test_ties_are_ranked_by_gate_and_then_horse(scored):
-    ranked = race_views.ranked_race(scored, RACE).select("horse_id", "race_rank", "predicted_target")
+    ranked = race_views.ranked_race(scored, RACE).select(
+        "horse_id", "race_rank", "predicted_target"
+    )
     assert ranked.collect() == [("c", 1, 1), ("b", 2, 0), ("a", 3, 0), ("d", 4, 0), ("e", 5, 0)]
     with pytest.raises(DataError, match="no predictions"):
         race_views.ranked_race(scored, RACE.lower())
@@ -55,7 +59,10 @@ def test_leader_profiles_skip_nulls_and_keep_the_order_of_conditions(scored):
 
 def test_the_index_lists_races_by_number_with_unknowns_last(spark):
     rows = [prediction("a", 0.1, race_id=race) for race in ("x_10", "y_02", "a")]
-    rows += [prediction("0", 0.1, race_id="a", race_class_name=None), prediction("a", 0.1, racecourse=None)]
+    rows += [
+        prediction("0", 0.1, race_id="a", race_class_name=None),
+        prediction("a", 0.1, racecourse=None),
+    ]
     rows += [prediction("0", 0.1, race_id="x_10", race_class_name="other", gate_number=None)]
     assert column(race_views.race_index(predictions_of(spark, rows)), "label", "list_position") == [
         "2020-01-01｜東京｜2R｜未勝利",
@@ -65,19 +72,29 @@ def test_the_index_lists_races_by_number_with_unknowns_last(spark):
 
 
 def test_a_request_names_only_the_eight_best_rated(spark):
-    rows = [prediction(f"{n:02d}", n / 10, distance_m=1600.0, finish_position=11 - n) for n in range(10)]
+    rows = [
+        prediction(f"{n:02d}", n / 10, distance_m=1600.0, finish_position=11 - n) for n in range(10)
+    ]
     (request,) = explanations.service_requests(predictions_of(spark, rows)).collect()
     lines = request.runner_lines.split("\n")
     assert (request.listed_runners, len(lines)) == (8, 8)
     assert lines[0] == "- 馬番1 馬09: 推定確率90.0%、実際の着順2着"
-    for expected in (request.runner_lines, "1600m", "ROC-AUC 1.000", "F1 0.667", *FINAL_FEATURES.names):
+    for expected in (
+        request.runner_lines,
+        "1600m",
+        "ROC-AUC 1.000",
+        "F1 0.667",
+        *FINAL_FEATURES.names,
+    ):
         assert expected in request.prompt
     assert "馬01" not in request.prompt
 
 
 def test_screening_reads_the_whole_text_and_normalises_nothing(spark):
     texts = [None, "　\n", "あ" * 50_000 + "本命の馬券、本命", "# オッズ", "ｵｯｽﾞと馬 券"]
-    screened = explanations.screen_drafts(drafts_of(spark, [(n, "r", 1, text) for n, text in enumerate(texts)]))
+    screened = explanations.screen_drafts(
+        drafts_of(spark, [(n, "r", 1, text) for n, text in enumerate(texts)])
+    )
     assert [row[2:] for row in sorted(screened.collect())] == [
         ("failed", []),
         ("empty", []),
@@ -89,7 +106,11 @@ def test_screening_reads_the_whole_text_and_normalises_nothing(spark):
 
 def test_the_newest_draft_decides_even_if_it_is_unusable(spark, output):
     rows = predictions_of(spark, [prediction("a", 0.1, race_id=race) for race in "pqrs"])
-    newer = [(1, "p", 9, "　# 題\r\n 一 # 二\r\r三\xa0\n#"), (3, "q", 5, "賭け"), (4, "r", 1, "# 題")]
+    newer = [
+        (1, "p", 9, "　# 題\r\n 一 # 二\r\r三\xa0\n#"),
+        (3, "q", 5, "賭け"),
+        (4, "r", 1, "# 題"),
+    ]
     older = [(7, "p", 1, "古い"), (2, "q", 5, "良い"), (9, "unknown", 1, "他")]
     for batch in (newer, older, older):
         current = publishing.merge_drafts(spark, rows, drafts_of(spark, batch), output)
@@ -101,7 +122,9 @@ def test_the_newest_draft_decides_even_if_it_is_unusable(spark, output):
     ]
 
 
-def test_a_report_holds_the_table_the_misses_and_the_overall_figures(spark, scored, output, monkeypatch):
+def test_a_report_holds_the_table_the_misses_and_the_overall_figures(
+    spark, scored, output, monkeypatch
+):
     monkeypatch.setattr(digests, "PAGE_LINES", 2)
     drafts = drafts_of(spark, [(1, RACE, 1, "# 題\n本文{x}")])
     (row,) = publishing.write_reports(spark, scored, output, drafts=drafts).collect()
@@ -112,8 +135,20 @@ def test_a_report_holds_the_table_the_misses_and_the_overall_figures(spark, scor
         "| 1 | 馬d | 10.0% | 0 | 2 | 1 |",
         "| 1 | 馬e | 10.0% | 0 | 9 | 0 |",
     ]
-    figures = ["| 行数 | 5 |", "| 入力の欠損セル数 | 3 |", "| Recall | 0.333 |", "| ROC-AUC | 0.667 |"]
-    for expected in (row.prediction_table, "2020-01-01", "- A\\|1 2（", "- 馬d（", "本文{x}", *figures):
+    figures = [
+        "| 行数 | 5 |",
+        "| 入力の欠損セル数 | 3 |",
+        "| Recall | 0.333 |",
+        "| ROC-AUC | 0.667 |",
+    ]
+    for expected in (
+        row.prediction_table,
+        "2020-01-01",
+        "- A\\|1 2（",
+        "- 馬d（",
+        "本文{x}",
+        *figures,
+    ):
         assert expected in row.report
     assert publishing.fetch_report(spark, output, f"race_analysis_{RACE}.md") == row.report
     with pytest.raises(DataError, match="no report"):
@@ -122,12 +157,18 @@ def test_a_report_holds_the_table_the_misses_and_the_overall_figures(spark, scor
 
 def test_unusable_answers_fall_back_and_are_asked_again(spark, output):
     answers = {"good": "## 題\n説明", "blank": " ", "tip": "おすすめ"}
-    rows = [prediction("a", 0.1, race_id=race, horse_name=f"<{race}>") for race in (*answers, "down")]
+    rows = [
+        prediction("a", 0.1, race_id=race, horse_name=f"<{race}>") for race in (*answers, "down")
+    ]
 
     def explain(answer):
         service = answer and (lambda: nullcontext(answer))
-        explained = publishing.explain_races(spark, predictions_of(spark, rows), output, service=service)
-        return {row.race_id: (row.service_verdict, row.explanation[:6]) for row in explained.collect()}
+        explained = publishing.explain_races(
+            spark, predictions_of(spark, rows), output, service=service
+        )
+        return {
+            row.race_id: (row.service_verdict, row.explanation[:6]) for row in explained.collect()
+        }
 
     assert set(explain(None).values()) == {("not_asked", "### 1.")}
     assert explain(lambda prompt: answers[prompt.partition("<")[2].partition(">")[0]]) == {
@@ -148,15 +189,22 @@ def test_every_stored_race_gets_its_texts(spark, small_data):
     )
     assert sorted(row[:4] for row in local) == sorted(counts.values())
     assert {row.explanation.count("### ") for row in local} == {5}
-    assert not any(term in row.explanation for row in local for term in explanations.PROHIBITED_TERMS)
+    assert not any(
+        term in row.explanation for row in local for term in explanations.PROHIBITED_TERMS
+    )
     sizes = {race_id: row.runner_count for race_id, row in counts.items()}
     assert {row.race_id: len(row.prediction_table.split("\n")) for row in reports} == sizes
-    assert {row.race_id: row.listed_runners for row in requests} == {r: min(n, 8) for r, n in sizes.items()}
+    assert {row.race_id: row.listed_runners for row in requests} == {
+        r: min(n, 8) for r, n in sizes.items()
+    }
 
 
 def test_publishing_reports_missing_files_columns_and_official_rows(spark, tmp_path, caplog):
     fixed, summary = tmp_path / "fixed.csv", tmp_path / "summary.csv"
-    fixed.write_text("model,experiment,version,accuracy,precision,recall,f1,roc_auc\r\nm,e,Experimental,1,1,1,1,\r\n")
+    fixed.write_text(
+        "model,experiment,version,accuracy,precision,recall,f1,roc_auc\r\n"
+        "m,e,Experimental,1,1,1,1,\r\n"
+    )
     with pytest.raises(LocationError):
         published_metrics(spark, str(fixed), str(summary))
     with pytest.raises(DataError, match="missing columns mean_value, metric, std_value"):

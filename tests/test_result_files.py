@@ -14,7 +14,15 @@ from podium.schema import FEED_FIELDS, MODEL_READY_COLUMNS
 from podium.session import local_table
 from podium.sources.result_files import accepted_records, file_manifest
 from podium.sources.tables import current_folder, latest_version, read_csv_table, read_table
-from tests.helpers import assert_same_rows, column, csv_bytes, duckdb_over, feed_of, line, result_file
+from tests.helpers import (
+    assert_same_rows,
+    column,
+    csv_bytes,
+    duckdb_over,
+    feed_of,
+    line,
+    result_file,
+)
 
 
 def files_of(spark, contents):
@@ -47,14 +55,30 @@ def test_each_file_gets_the_first_status_that_applies(spark):
         (csv_bytes([["x"] * 53]), "bad_layout", None),
         (csv_bytes([["x"] * 53]), "bad_layout", None),
     ]
-    manifest = sorted(file_manifest(files_of(spark, [content for content, _, _ in expected])).collect())
+    manifest = sorted(
+        file_manifest(files_of(spark, [content for content, _, _ in expected])).collect()
+    )
     assert [(row.status, row.record_count) for row in manifest] == [case[1:] for case in expected]
-    assert (manifest[0].byte_count, manifest[0].sha256) == (len(good), hashlib.sha256(good).hexdigest())
+    assert (manifest[0].byte_count, manifest[0].sha256) == (
+        len(good),
+        hashlib.sha256(good).hexdigest(),
+    )
     assert (manifest[3].byte_count, manifest[3].sha256) == (0, hashlib.sha256().hexdigest())
 
 
 def test_fields_survive_any_quoting_and_line_ending(spark):
-    texts = ["㈱髙～", " 007 ", "NaN", "", 'a,"b"', "ソ\\", "x\r\ny\n\nz", "x\ry", "\0", "長" * 200_000]
+    texts = [
+        "㈱髙～",
+        " 007 ",
+        "NaN",
+        "",
+        'a,"b"',
+        "ソ\\",
+        "x\r\ny\n\nz",
+        "x\ry",
+        "\0",
+        "長" * 200_000,
+    ]
     lines = [line(year_2digit=text, owner_name=text, pci_like_index=text) for text in texts]
     contents = [
         result_file(lines, lineterminator="\n"),
@@ -78,7 +102,8 @@ def test_a_bare_return_or_inner_quote_is_an_ordinary_character(spark):
 def delivered_records(small_data):
     """(file_id, SHA-256, record number, fields) of the readable files, read one by one."""
     records, seen = [], set()
-    for file in pd.read_parquet(f"{small_data}/result_files.parquet").sort_values("file_id").itertuples():
+    files = pd.read_parquet(f"{small_data}/result_files.parquet")
+    for file in files.sort_values("file_id").itertuples():
         content = file.content or b""
         try:
             text = io.StringIO(content.decode("cp932"), newline="")
@@ -100,7 +125,9 @@ def test_the_delivered_files_are_read_in_full(spark, small_data, delivered_recor
     assert {row.sha256: row.record_count for row in readable} == last_numbers
 
 
-def test_files_convert_and_stream_like_a_feed_of_their_records(spark, small_data, delivered_records):
+def test_files_convert_and_stream_like_a_feed_of_their_records(
+    spark, small_data, delivered_records
+):
     lines = [dict(zip(FEED_FIELDS, fields)) for *_, fields in delivered_records]
     connection = duckdb_over(race_results=feed_of(spark, lines))
     converted = connection.sql(statement("model_ready")).fetchall()
@@ -108,7 +135,9 @@ def test_files_convert_and_stream_like_a_feed_of_their_records(spark, small_data
 
     landed = streams.stream_result_files(spark, small_data)
     wanted = ", ".join(landed.columns[2:])
-    cleaned = connection.sql(f"SELECT {wanted} FROM ({statement('clean_results')}) ORDER BY source_row")
+    cleaned = connection.sql(
+        f"SELECT {wanted} FROM ({statement('clean_results')}) ORDER BY source_row"
+    )
     expected = [(*record[1:3], *row) for record, row in zip(delivered_records, cleaned.fetchall())]
     assert_same_rows(landed.collect(), expected)
 
@@ -117,7 +146,9 @@ def test_a_folder_of_files_becomes_an_ordered_csv(spark, tmp_path, output):
     name = 'ア,"オ"\nバ'
     folder = deliver(
         tmp_path / "files of 100%",
-        a=result_file([line(7, horse_number=10, horse_name=name), line(7, horse_id="9", horse_number=2)]),
+        a=result_file(
+            [line(7, horse_number=10, horse_name=name), line(7, horse_id="9", horse_number=2)]
+        ),
         b=result_file([line(0), line(3, horse_id="twice")]),
         c=result_file([line(3, horse_id="twice")]),
         d=b"",
@@ -126,19 +157,26 @@ def test_a_folder_of_files_becomes_an_ordered_csv(spark, tmp_path, output):
     converted = conversion.convert_result_files(spark, folder, output)
 
     assert column(converted, "days_since_last", "race_id gate_number") == [None, None, 7]
-    parts = sorted(Path(current_folder(spark, f"{output}/model_ready").removeprefix("file:")).glob("*.csv"))
+    parts = sorted(
+        Path(current_folder(spark, f"{output}/model_ready").removeprefix("file:")).glob("*.csv")
+    )
     written = pd.concat(pd.read_csv(part, dtype=str, encoding="utf-8") for part in parts)
     assert list(written.columns) == MODEL_READY_COLUMNS
     assert list(written.race_date) == ["2020-01-01", "2020-01-08", "2020-01-08"]
     assert list(written.horse_id) == ["001", "9", "001"]
     assert written.horse_name.iloc[-1] == name
     assert column(read_table(spark, f"{output}/quarantine"), "file_id", "file_id") == [2, 3]
-    assert read_table(spark, f"{output}/refused_files").select("file_id", "status").collect() == [(4, "empty")]
-    summary = read_csv_table(spark, f"{output}/summary", "input_rows int, valid_rows int, horse_count int")
+    refused = read_table(spark, f"{output}/refused_files")
+    assert refused.select("file_id", "status").collect() == [(4, "empty")]
+    summary = read_csv_table(
+        spark, f"{output}/summary", "input_rows int, valid_rows int, horse_count int"
+    )
     assert summary.collect() == [(5, 3, 2)]
 
 
-def test_nothing_is_published_if_an_input_changes_during_the_run(spark, tmp_path, output, monkeypatch):
+def test_nothing_is_published_if_an_input_changes_during_the_run(
+    spark, tmp_path, output, monkeypatch
+):
     folder = deliver(tmp_path / "files", a=result_file([line()]))
     model_ready = conversion.model_ready
 
@@ -152,8 +190,8 @@ def test_nothing_is_published_if_an_input_changes_during_the_run(spark, tmp_path
     assert latest_version(spark, f"{output}/model_ready") == 0
 
 
-@pytest.mark.parametrize("suffix", ["", "/", "/inside", "/../files"])
-def test_the_output_may_not_lie_in_the_input(spark, tmp_path, suffix):
+@pytest.mark.parametrize("suffix", ["", "/", "/inside", "/../files", "/.."])
+def test_the_output_may_not_overlap_the_input(spark, tmp_path, suffix):
     folder = deliver(tmp_path / "files", a=result_file([line()]))
     with pytest.raises(LocationError, match="outside the input"):
         conversion.convert_result_files(spark, folder, f"file:{folder}{suffix}")

@@ -13,7 +13,13 @@ def calendar(count):
 
 
 @pytest.mark.parametrize(
-    ("days", "ratio", "training_days"), [(2, 0.75, 1), (7, 0.75, 5), (8, 0.75, 6), (5, 0.01, 1), (5, 0.99, 4)]
+    ("days", "ratio", "training_days"), [
+        (2, 0.75, 1),
+        (7, 0.75, 5),
+        (8, 0.75, 6),
+        (5, 0.01, 1),
+        (5, 0.99, 4),
+    ]
 )
 def test_the_fixed_split_counts_days_and_leaves_one_on_each_side(days, ratio, training_days):
     split = splits.fixed_split(calendar(days), ratio)
@@ -45,7 +51,10 @@ def test_impossible_splits_are_refused(impossible):
 @pytest.mark.parametrize(
     ("rows", "problem"),
     [
-        ([*learnable_runners(), runner(11, race_id=runner(0)["race_id"])], "1 races lie on both sides"),
+        (
+            [*learnable_runners(), runner(11, race_id=runner(0)["race_id"])],
+            "1 races lie on both sides",
+        ),
         ([runner(day, finish_position=day + 2) for day in range(8)], "fewer than 10 training rows"),
         ([runner(day, finish_position=day // 15 * 8 + 1) for day in range(20)], "only one class"),
     ],
@@ -56,7 +65,11 @@ def test_an_unusable_fixed_split_is_refused(spark, rows, problem):
 
 
 def test_a_fold_needs_both_classes_in_its_validation_rows(spark):
-    rows = [row for row in learnable_runners(days=6) if row["race_date"].day != 3 or row["finish_position"] > 3]
+    rows = [
+        row
+        for row in learnable_runners(days=6)
+        if row["race_date"].day != 3 or row["finish_position"] > 3
+    ]
     with pytest.raises(DataError, match="fold 2: the validation rows have only one class"):
         splits.checked_expanding_folds(runners_of(spark, rows))
 
@@ -75,11 +88,17 @@ def test_the_summary_reports_a_shared_race_without_failing(spark):
 
 
 @pytest.mark.parametrize(
-    ("days", "blocks"), [([], []), ([0, 0], []), ([0, 1], [(1, 7)]), ([0, 1, 2, 3], [(1, 2), (3, 7)])]
+    ("days", "blocks"), [
+        ([], []),
+        ([0, 0], []),
+        ([0, 1], [(1, 7)]),
+        ([0, 1, 2, 3], [(1, 2), (3, 7)]),
+    ]
 )
 def test_leaks_are_found_even_with_few_dates(spark, days, blocks):
     rows = runners_of(spark, [runner(day, race_id=f"race {n // 2}") for n, day in enumerate(days)])
-    assert sorted(splits.races_across_blocks(rows).select("first_block", "last_block").collect()) == blocks
+    leaks = splits.races_across_blocks(rows).select("first_block", "last_block")
+    assert sorted(leaks.collect()) == blocks
 
 
 def test_the_majority_class_is_0_on_a_tie():

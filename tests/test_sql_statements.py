@@ -42,6 +42,7 @@ STATED_UNDER_THEIR_NAME = [
     metrics.cv_version_differences,
     metrics.fixed_test_differences,
     races.race_lookup,
+    races.race_overviews,
     races.ranked_race_predictions,
     races.miss_lists,
     races.race_miss_counts,

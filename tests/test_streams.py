@@ -65,7 +65,8 @@ def test_each_distinct_file_lands_exactly_once(spark, landing, output):
         (landing / name).write_bytes(content)
 
     assert column(run(), "horse_id", "record_number") == ["a", "a", None]
-    assert column(read_batches(spark, f"{output}/refused_files"), "status", "sha256") == ["bad_encoding"]
+    refused = read_batches(spark, f"{output}/refused_files")
+    assert column(refused, "status", "sha256") == ["bad_encoding"]
 
 
 @pytest.mark.parametrize(
@@ -82,7 +83,9 @@ def test_feed_streams_end_like_a_full_conversion(spark, landing, output, job, ta
     land(feed_of(spark, lines[1::2]), landing)
 
     connection = duckdb_over(race_results=feed_of(spark, lines))
-    assert_same_rows(job(spark, str(landing), output).collect(), connection.sql(statement(table)).fetchall())
+    assert_same_rows(
+        job(spark, str(landing), output).collect(), connection.sql(statement(table)).fetchall()
+    )
 
 
 def test_each_runner_is_scored_exactly_once(spark, tiny_data, landing, output):
@@ -90,7 +93,9 @@ def test_each_runner_is_scored_exactly_once(spark, tiny_data, landing, output):
     cards = table_of(spark, entries, CARD_SCHEMA)
 
     def run():
-        return jobs.stream_scores(spark, str(landing), cards, f"{tiny_data}/saved_models.parquet", output)
+        return jobs.stream_scores(
+            spark, str(landing), cards, f"{tiny_data}/saved_models.parquet", output
+        )
 
     land(runners_of(spark, [runner(horse="a"), runner(horse="no card")]), landing)
     stop_after_writing("predictions", run)

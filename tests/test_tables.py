@@ -33,7 +33,21 @@ def test_only_complete_versions_are_read(spark, output):
 
 
 def test_csv_changes_no_text_number_or_null(spark, output):
-    texts = [None, "", " a ", "#", "null", "007", 'x,"y"\\', "\\N", "a\r\nb\nc", "d\re", "\n", '"', "髙　"]
+    texts = [
+        None,
+        "",
+        " a ",
+        "#",
+        "null",
+        "007",
+        'x,"y"\\',
+        "\\N",
+        "a\r\nb\nc",
+        "d\re",
+        "\n",
+        '"',
+        "髙　",
+    ]
     numbers = [None, 0.1 + 0.2, 1e-300, -1 / 3]
     rows = [(n, text, numbers[n % 4], date(2020, 2, 29)) for n, text in enumerate(texts)]
     schema = "n int, text string, number double, day date"
@@ -44,7 +58,8 @@ def test_csv_changes_no_text_number_or_null(spark, output):
 def test_a_batch_is_appended_only_once(spark, output):
     for batch in (1, 2, 2, 1):
         append_once(spark.range(batch), output, batch)
-    assert (read_batches(spark, output).count(), read_batches(spark, output, after=1).count()) == (3, 2)
+    assert read_batches(spark, output).count() == 3
+    assert read_batches(spark, output, after=1).count() == 2
 
 
 @pytest.mark.parametrize("compact_every", [2, 16])

@@ -30,7 +30,9 @@ def training_scores(design, classifier, by_hand):
 def test_gradient_boosting_equals_an_exhaustive_search(design, by_hand):
     x, y = by_hand.x[by_hand.train], by_hand.y[by_hand.train]
     expected = brute_force.gradient_boosting(x, y, ShortBoosting.tree_count)
-    np.testing.assert_allclose(training_scores(design, short_boosting, by_hand), expected, atol=1e-5)
+    np.testing.assert_allclose(
+        training_scores(design, short_boosting, by_hand), expected, atol=1e-5
+    )
 
 
 def test_adaboost_equals_explicit_reweighting(design, by_hand):
@@ -41,13 +43,19 @@ def test_adaboost_equals_explicit_reweighting(design, by_hand):
 
 @pytest.mark.parametrize(
     "classifier",
-    [short_boosting, replace(forests.random_forest, trees=5), replace(forests.extra_trees, trees=5)],
+    [
+        short_boosting,
+        replace(forests.random_forest, trees=5),
+        replace(forests.extra_trees, trees=5),
+    ],
     ids=["boosting", "random forest", "extra trees"],
 )
 def test_scores_depend_neither_on_row_order_nor_on_test_results(design, classifier):
     flipped = F.when(F.col("is_train"), F.col("target")).otherwise(1 - F.col("target"))
     shuffled = design.rows.withColumn("target", flipped).repartition(5).sortWithinPartitions("age")
-    assert probabilities(classifier(shuffled, design.trials)) == probabilities(design.score(classifier))
+    assert probabilities(classifier(shuffled, design.trials)) == probabilities(
+        design.score(classifier)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +71,9 @@ def test_equal_features_give_an_even_chance(inseparable, classifier):
 
 
 def test_adaboost_stops_at_a_perfect_split(spark):
-    rows = [runner(n // 10, horse=str(n), age=n % 2 + 2.0, finish_position=n % 2 + 3) for n in range(40)]
+    rows = [
+        runner(n // 10, horse=str(n), age=n % 2 + 2.0, finish_position=n % 2 + 3) for n in range(40)
+    ]
     scores = fixed_split_design(runners_of(spark, rows)).score(boosting.adaboost).collect()
     assert {(row.target, row.top3_probability > 0.5) for row in scores} == {(0, False), (1, True)}
 
@@ -71,10 +81,14 @@ def test_adaboost_stops_at_a_perfect_split(spark):
 def test_an_unpruned_tree_separates_all_that_can_be_separated(design, by_hand):
     x, y = by_hand.x[by_hand.train], by_hand.y[by_hand.train]
     share_among_equals = [y[(x == point).all(axis=1)].mean() for point in x]
-    np.testing.assert_allclose(training_scores(design, forests.decision_tree, by_hand), share_among_equals)
+    np.testing.assert_allclose(
+        training_scores(design, forests.decision_tree, by_hand), share_among_equals
+    )
 
 
-@pytest.mark.parametrize("forest", [forests.decision_tree, forests.random_forest, forests.extra_trees])
+@pytest.mark.parametrize(
+    "forest", [forests.decision_tree, forests.random_forest, forests.extra_trees]
+)
 def test_a_tree_is_the_same_wherever_its_trunk_ends(design, forest):
     few_trees = replace(forest, trees=min(forest.trees, 3))
     deep_trunk = replace(few_trees, branch_rows=60)
@@ -90,7 +104,12 @@ def test_a_forest_is_the_same_when_grown_in_groups(design, monkeypatch):
 
 @pytest.mark.parametrize(
     "query",
-    [models.gradient_boosting_scores, models.adaboost_scores, models.random_forest_scores, models.extra_trees_scores],
+    [
+        models.gradient_boosting_scores,
+        models.adaboost_scores,
+        models.random_forest_scores,
+        models.extra_trees_scores,
+    ],
 )
 def test_ensembles_rank_nearly_as_well_as_the_logistic_model(spark, small_data, query):
     data = brute_force.prepare(pd.read_parquet(f"{small_data}/runner_features.parquet"))

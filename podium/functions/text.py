@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 # The code points with Unicode's White_Space property. Spark's own trim knows only U+0020.
 WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0 "
+    "\t\n\v\f\r \x85\xa0\u1680"
     + "".join(map(chr, range(0x2000, 0x200B)))
-    + "    　"
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
 WHITE_SPACE_PATTERN = r"\p{IsWhite_Space}"
 

@@ -3,9 +3,9 @@
 A run sees only runs in a strictly earlier slot (race date, race number), so neither its own result
 nor a simultaneous race at another course leaks into its features.
 
-Windows never see the runs themselves. Runs are first tallied per slot and race conditions, the
-windows go over these tallies, and the result is joined back. The calendar therefore bounds the
-work of a task, even for a placeholder id that stands on a third of all rows.
+No task receives all runs of a horse or jockey. Runs are first tallied per slot and race conditions,
+the windows over time go over these tallies, and the result is joined back. The calendar therefore
+bounds such a window, even for a placeholder id that stands on a third of all rows.
 """
 
 from collections.abc import Sequence

@@ -50,7 +50,7 @@ class Ledger:
         lines = materialize(
             clean_lines(with_raw_fields(spread(feed)), ["source_row", "raw"]).withColumns(
                 {
-                    "raw": F.when(rejected, F.col("raw")),
+                    "raw": F.when(rejected, F.to_json("raw")),
                     "known_verdict": F.lit(None).cast("string"),
                     "batch": F.lit(0).cast("bigint"),
                 }
@@ -80,7 +80,7 @@ class Ledger:
         return self._entries(after).where((F.col("verdict") == ACCEPTED) | F.col("withdrawn"))
 
     def rejected_lines(self, after: int) -> DataFrame:
-        """The rejections in the batches above `after`. Faulty lines have their `raw` fields."""
+        """The rejections in the batches above `after`. Faulty lines keep `raw`, as JSON."""
         return self._entries(after).where(F.col("verdict") != ACCEPTED).drop("withdrawn")
 
     def _entries(self, after: int = 0) -> DataFrame:

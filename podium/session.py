@@ -1,11 +1,13 @@
 """The Spark session, its shared working folder, and small helpers for running jobs on it."""
 
 import atexit
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -44,11 +46,13 @@ def shared_folder(spark: SparkSession) -> str:
     as long as the process.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
+    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named and posixpath.normpath(urlsplit(named).path) not in (in_use or ""):
+        context.setCheckpointDir(named)
+    elif in_use is None:
+        if context.master.partition("[")[0] != "local":
             raise LocationError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or _temporary_folder())
+        context.setCheckpointDir(_temporary_folder())
     return context.getCheckpointDir()
 
 

@@ -36,7 +36,7 @@ _CSV_DIALECT = {
 }
 _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV_DIALECT}
 # With an unused null token, a bare empty field reads as null and a quoted one as empty text.
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "multiLine": True, "nullValue": "￿"}}
+_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "multiLine": True, "nullValue": "\uffff"}}
 
 
 @dataclass(frozen=True)

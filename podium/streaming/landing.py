@@ -1,11 +1,13 @@
 """Landing folders: reading them as a stream, and filling one from an archived table."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.session import scratch_location
+from podium.sources.tables import matching_paths
 
 
 @dataclass(frozen=True)
@@ -44,12 +46,12 @@ class Pace:
         )
 
 
-def replay(archive: DataFrame, arrival: Sequence[str], batches: int = 3) -> tuple[str, int]:
+def replay(archive: DataFrame, batches: int = 3) -> tuple[str, int]:
     """Lay an archived table out as a landing folder, to backfill a stream from it.
 
     Returns the folder and the files per batch that take it in as about `batches` batches.
     """
     landing = scratch_location(archive.sparkSession, "landing")
-    files_per_batch = max(1, archive.rdd.getNumPartitions())
-    archive.repartitionByRange(batches * files_per_batch, *arrival).write.parquet(landing)
-    return landing, files_per_batch
+    archive.write.option("maxRecordsPerFile", math.ceil(archive.count() / batches)).parquet(landing)
+    files = matching_paths(archive.sparkSession, f"{landing}/*.parquet")
+    return landing, max(1, len(files) // batches)

@@ -3,6 +3,7 @@ import os
 import pandas as pd
 import pytest
 
+from podium.models.boosting import AdaBoost, GradientBoosting
 from podium.plans.training import fixed_split_design
 from podium.session import build_session
 from tests import brute_force
@@ -14,7 +15,10 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.sql.shuffle.partitions": 4,
+        "spark.sql.shuffle.partitions": 2,
+        "spark.default.parallelism": 2,
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.maxPlanStringLength": 4096,
         "spark.ui.showConsoleProgress": False,
         "spark.driver.memory": "4g",
         # The tests run many small plans once each, so the optimising compiler never pays off.
@@ -55,6 +59,13 @@ def many_ranges(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def few_trees(monkeypatch):
+    """Shorten boosting in tests of the jobs around it. The tree tests cover the full length."""
+    for kind in (GradientBoosting, AdaBoost):
+        monkeypatch.setattr(kind, "tree_count", 4)
+
+
 @pytest.fixture(scope="session")
 def design(spark):
     """The made-up learnable rows, prepared on their fixed split."""

@@ -16,11 +16,11 @@ def cleaned(spark, field, texts, name=None):
 
 
 def test_only_finite_ascii_decimals_are_numbers(spark):
-    numbers = {" 7": 7, "07": 7, "7.": 7, "+7": 7, "　-.5\n": -0.5, "1.6E3": 1600, "1e-999": 0}
+    numbers = {" 7": 7, "07": 7, "7.": 7, "+7": 7, "\u3000-.5\n": -0.5, "1.6E3": 1600, "1e-999": 0}
     # Deliberately corrupted values, made up for this test.
     others = [
         "55d",
-        "1f",
+        "0123456789f",
         "1,600",
         "４８０",
         "inf",
@@ -42,8 +42,8 @@ def test_counters_must_be_whole_and_from_0_to_99(spark):
 
 
 def test_text_loses_surrounding_white_space_only(spark):
-    texts = ["　Ａ b\t", "\xa0x ", "​x", " \r\n", ""]
-    assert cleaned(spark, "horse_name", texts) == ["Ａ b", "x", "​x", None, None]
+    texts = ["\u3000Ａ b\t", "\xa0x ", "\u200bx", " \r\n", ""]
+    assert cleaned(spark, "horse_name", texts) == ["Ａ b", "x", "\u200bx", None, None]
 
 
 def test_short_labels_become_full_ones(spark):
@@ -58,7 +58,7 @@ def test_a_horse_that_was_not_weighed_has_no_weight(spark):
 
 def test_race_date_and_key_need_all_their_pieces(spark):
     lines = [
-        line(year_2digit="00", month=2, day=29, racecourse=" 中　山 ", race_number="+11"),
+        line(year_2digit="00", month=2, day=29, racecourse=" 中\u3000山 ", race_number="+11"),
         line(year_2digit=19, month=2, day=29),
         line(month=0),
         line(meeting_day=""),
@@ -89,7 +89,7 @@ def test_each_line_gets_the_first_verdict_that_applies(spark, output):
         ("duplicate_runner", line(horse_id=" d", race_number="01", race_status_code=1)),
         ("no_result", line(horse_id="e", finish_position=0, horse_name="")),
         ("no_result", line(horse_id="f", race_status_code="?")),
-        ("missing_name", line(horse_id="g", horse_name="　")),
+        ("missing_name", line(horse_id="g", horse_name="\u3000")),
     ]
     feed = feed_of(spark, [fields for _, fields in expected])
 

@@ -17,7 +17,7 @@ def test_each_row_is_either_matched_once_or_quarantined_with_its_fault(spark, ou
     horses = ["repeated", "absent", "revised", "blank", "empty field", "moved"]
     rows = [*[runner(horse=horse) for horse in horses], runner(horse="no gate", gate_number=None)]
     cards = [
-        card("repeated"), card("repeated"), card("repeated", racecourse="　東京 "),
+        card("repeated"), card("repeated"), card("repeated", racecourse="\u3000東京 "),
         card("revised"), card("revised", race_class_name="g1"),
         card("blank", race_class_name=" ", field_size=0),
         card("empty field", field_size=0, horse_number=2),

@@ -91,7 +91,7 @@ def test_a_request_names_only_the_eight_best_rated(spark):
 
 
 def test_screening_reads_the_whole_text_and_normalises_nothing(spark):
-    texts = [None, "　\n", "あ" * 50_000 + "本命の馬券、本命", "# オッズ", "ｵｯｽﾞと馬 券"]
+    texts = [None, "\u3000\n", "あ" * 50_000 + "本命の馬券、本命", "# オッズ", "ｵｯｽﾞと馬 券"]
     screened = explanations.screen_drafts(
         drafts_of(spark, [(n, "r", 1, text) for n, text in enumerate(texts)])
     )
@@ -107,7 +107,7 @@ def test_screening_reads_the_whole_text_and_normalises_nothing(spark):
 def test_the_newest_draft_decides_even_if_it_is_unusable(spark, output):
     rows = predictions_of(spark, [prediction("a", 0.1, race_id=race) for race in "pqrs"])
     newer = [
-        (1, "p", 9, "　# 題\r\n 一 # 二\r\r三\xa0\n#"),
+        (1, "p", 9, "\u3000# 題\r\n 一 # 二\r\r三\xa0\n#"),
         (3, "q", 5, "賭け"),
         (4, "r", 1, "# 題"),
     ]

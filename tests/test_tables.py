@@ -46,7 +46,7 @@ def test_csv_changes_no_text_number_or_null(spark, output):
         "d\re",
         "\n",
         '"',
-        "髙　",
+        "髙\u3000",
     ]
     numbers = [None, 0.1 + 0.2, 1e-300, -1 / 3]
     rows = [(n, text, numbers[n % 4], date(2020, 2, 29)) for n, text in enumerate(texts)]

@@ -4,8 +4,9 @@ import atexit
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -21,6 +22,9 @@ from podium.errors import LocationError
 BROADCAST_BYTES = 64 * 2**20
 CONCURRENT_JOBS = 8
 
+# Small row groups, measured from the first row on, keep memory bounded when rows are very wide.
+_STAGE_OPTIONS = {"parquet.block.size": 32 * 2**20, "parquet.page.size.row.check.min": 1}
+
 
 def build_session(
     name: str = "podium", master: str | None = None, settings: Mapping[str, Any] | None = None
@@ -73,6 +77,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: smaller, of known size, and read column by column.
+
+    The files are in a new folder of their own, which goes when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = scratch_location(spark, "stage")
+    rows.write.options(**_STAGE_OPTIONS).parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free a query's shuffle files as soon as it ends, for steps that store all rows."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small stored table, if most cores would otherwise be idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

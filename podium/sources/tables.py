@@ -51,6 +51,11 @@ def _resolve(spark: SparkSession, location: str):
     return file_system, file_system.makeQualified(path)
 
 
+def location_uri(spark: SparkSession, location: str) -> str:
+    """A location with its file system spelt out, for tasks that open files by themselves."""
+    return _resolve(spark, location)[1].toUri().toASCIIString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     file_system, path = _resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])

@@ -28,12 +28,15 @@ _BYTES_AT_ONCE = 2**21
 class Features:
     """Counts of word n-grams up to `order`, in 2 ** `hash_bits` columns.
 
-    Each run of ASCII punctuation is a word of its own, and case is kept. A value is the square root
-    of the n-gram's share of the text, so texts of any length have vectors of length one.
+    Each run of ASCII punctuation is a word of its own, and case is kept. A word that repeats one of
+    the `echoes` words before it also counts as a marker word for that distance, so that stuttering
+    is recognised in words never seen in training. A value is the square root of the n-gram's share
+    of the text, so texts of any length have vectors of length one.
     """
 
     order: int = 2
     hash_bits: int = 20
+    echoes: int = 4
 
     def __post_init__(self):
         if self.order < 1 or not 1 <= self.hash_bits <= MAX_HASH_BITS:
@@ -50,6 +53,10 @@ class Features:
             columns = (hashes >> np.uint64(64 - self.hash_bits)).view(np.int64)
             in_one_text = rows[extra:] == rows[: len(hashes)]
             cells.append((rows[extra:] << self.hash_bits | columns)[in_one_text])
+        for distance in range(1, self.echoes + 1):
+            later, earlier = slice(distance, None), slice(None, -distance)
+            echoing = (tokens[later] == tokens[earlier]) & (rows[later] == rows[earlier])
+            cells.append(rows[later][echoing] << self.hash_bits | distance % 2**self.hash_bits)
         cells, counts = np.unique(np.concatenate(cells), return_counts=True)
         rows, columns = cells >> self.hash_bits, cells & (2**self.hash_bits - 1)
         return rows, columns, np.sqrt(counts / np.bincount(rows, counts)[rows])

@@ -71,7 +71,7 @@ def test_ngrams_stay_within_their_text():
         _, own_columns, own_values = Features(order=3).of(pa.array([text], pa.string()))
         assert columns[rows == row].tolist() == own_columns.tolist()
         assert values[rows == row].tolist() == own_values.tolist()
-    assert sorted(np.round(values[rows == 0] ** 2 * 9)) == [1, 1, 1, 2, 2, 2]
+    assert sorted(np.round(values[rows == 0] ** 2 * 11)) == [1, 1, 1, 2, 2, 2, 2]
 
 
 def test_odd_rows_and_labels_give_scores(spark):

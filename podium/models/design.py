@@ -63,13 +63,18 @@ class Trial:
     def code_type(self) -> np.dtype:
         return np.min_scalar_type(max(self.code_counts))
 
-    def codes(self, batch: pa.RecordBatch | pa.Table) -> np.ndarray:
-        """Prepared rows as the small integers that trees split on, shaped (columns, rows)."""
-        bins = [np.searchsorted(cuts, batch[name].to_numpy()) for name, cuts in self.cuts.items()]
+    def values(self, batch: pa.RecordBatch | pa.Table) -> np.ndarray:
+        """The prepared numbers and category indexes of some rows, shaped (columns, rows)."""
+        numbers = [batch[name].to_numpy() for name in self.cuts]
         indexes = [
             batch[name].fill_null(count).to_numpy() for name, count in self.category_counts.items()
         ]
-        return np.array([*bins, *indexes], self.code_type)
+        return np.array([*numbers, *indexes], float)
+
+    def codes(self, values: np.ndarray) -> np.ndarray:
+        """`values` as the small integers that histograms count: bins and category indexes."""
+        bins = [np.searchsorted(cuts, column) for cuts, column in zip(self.cuts.values(), values)]
+        return np.array([*bins, *values[len(bins) :]], self.code_type)
 
     def scores(self, rows: DataFrame, probability: Column) -> DataFrame:
         """Prepared rows and their probability in the form that every classifier returns."""

@@ -5,9 +5,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from podium.models import boosting, forests
+from podium.models import boosting, forests, splitting
 from podium.plans.training import fixed_split_design
-from podium.queries import models
+from podium.queries import models, table
+from podium.schema import BASE_FEATURES
 from tests import brute_force
 from tests.helpers import probabilities, runner, runners_of
 
@@ -95,6 +96,45 @@ def test_a_tree_is_the_same_wherever_its_trunk_ends(design, forest):
     assert probabilities(design.score(deep_trunk)) == probabilities(design.score(few_trees))
 
 
+def test_a_tree_fits_rows_that_differ_only_in_two_noisy_numbers(spark, small_data):
+    constants = dict.fromkeys(BASE_FEATURES.numeric, F.lit(1.0))
+    constants |= dict.fromkeys(BASE_FEATURES.categorical, F.lit("same"))
+    for name in ("surface_top3_rate", "jockey_top3_rate"):
+        constants[name] = F.pmod(F.xxhash64("race_id", "horse_id", F.lit(name)), 2**40) / 2**40
+    noisy = fixed_split_design(table(spark, small_data, "runner_features").withColumns(constants))
+    scores = noisy.score(forests.decision_tree, training_rows_too=True).where("is_train").toPandas()
+    assert ((scores.top3_probability > 0.5) == scores.target).mean() >= 0.95
+
+
+@pytest.mark.parametrize("branch_rows", [4, 1000])
+def test_rows_within_one_bin_are_told_apart_in_trunk_and_branch(spark, branch_rows):
+    rows = [
+        runner(n % 4, horse=str(n), age=min(n, 590) + 0.0, finish_position=4 - (n in (301, 593)))
+        for n in range(600)
+    ]
+    tree = replace(forests.decision_tree, branch_rows=branch_rows)
+    scores = fixed_split_design(runners_of(spark, rows)).score(tree, training_rows_too=True)
+    shares = {int(row.horse_id): row.top3_probability for row in scores.where("is_train").collect()}
+    assert shares == pytest.approx({n: 1 / 7 if n >= 590 else float(n == 301) for n in shares})
+
+
+@pytest.mark.parametrize("count", [1, 1000, 300_001])
+def test_a_bootstrap_sample_is_exactly_as_large_as_the_training_set(count):
+    places = np.arange(count)
+    draws = splitting.bootstrap_draws(7, places, range(count), count)
+    assert draws.sum() == count
+    assert (draws == 0).mean() == pytest.approx((1 - 1 / count) ** count, abs=count**-0.5)
+    held_by_one_task = splitting.bootstrap_draws(7, places[::-97], range(count), count)
+    assert held_by_one_task.tolist() == draws[::-97].tolist()
+
+
+def test_every_bootstrapped_tree_counts_as_many_rows_as_there_are(inseparable):
+    one_tree = replace(forests.random_forest, trees=1)
+    for seed in range(3):
+        (share,) = set(probabilities(inseparable.score(replace(one_tree, seed=seed))).values())
+        assert share * 30 == pytest.approx(round(share * 30))
+
+
 def test_a_forest_is_the_same_when_grown_in_groups(design, monkeypatch):
     forest = replace(forests.random_forest, trees=5, branch_rows=480)
     together = probabilities(design.score(forest))

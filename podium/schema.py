@@ -6,28 +6,30 @@ from dataclasses import dataclass
 from podium.errors import ModelError
 
 # The 52 positional fields of the raw result feed, in feed order.
-FEED_FIELDS = tuple(
-    """
-    year_2digit month day meeting_round racecourse meeting_day race_number race_class_name
-    race_condition_code surface course_code distance_m track_condition
-    horse_name sex age jockey_name carried_weight field_size horse_number
-    finish_position finish_position_dup race_status_code time_diff popularity_rank
-    running_time_sec running_time_code unknown_constant_27
-    corner_1_position corner_2_position corner_3_position corner_4_position last_3f
-    horse_weight trainer_name trainer_region prize_money_10k_yen
-    horse_id jockey_id trainer_id runner_record_id owner_name breeder_name
-    sire dam broodmare_sire coat_color birth_date_yymmdd
-    reserved_48 reserved_49 reserved_50 pci_like_index
-    """.split()
+FEED_FIELDS = (
+    "year_2digit", "month", "day", "meeting_round", "racecourse", "meeting_day", "race_number",
+    "race_class_name", "race_condition_code", "surface", "course_code", "distance_m",
+    "track_condition", "horse_name", "sex", "age", "jockey_name", "carried_weight", "field_size",
+    "horse_number", "finish_position", "finish_position_dup", "race_status_code", "time_diff",
+    "popularity_rank", "running_time_sec", "running_time_code", "unknown_constant_27",
+    "corner_1_position", "corner_2_position", "corner_3_position", "corner_4_position", "last_3f",
+    "horse_weight", "trainer_name", "trainer_region", "prize_money_10k_yen",
+    "horse_id", "jockey_id", "trainer_id", "runner_record_id", "owner_name", "breeder_name",
+    "sire", "dam", "broodmare_sire", "coat_color", "birth_date_yymmdd",
+    "reserved_48", "reserved_49", "reserved_50", "pci_like_index",
 )
 
 # Feed fields that are known only once the race has been run.
 POST_RACE_FIELDS = (
-    *FEED_FIELDS[FEED_FIELDS.index("finish_position") : FEED_FIELDS.index("horse_weight")],
-    "prize_money_10k_yen",
-    "pci_like_index",
+    "finish_position", "finish_position_dup", "race_status_code", "time_diff",
+    "popularity_rank", "running_time_sec", "running_time_code", "unknown_constant_27",
+    "corner_1_position", "corner_2_position", "corner_3_position", "corner_4_position", "last_3f",
+    "prize_money_10k_yen", "pci_like_index",
 )
 
+# The spellings of a missing value in model-ready files.
+NULL_SPELLINGS = ("", "NA", "NaN")
+
 RUNNER_KEY = ["race_id", "horse_id"]
 IDENTITY_COLUMNS = ["race_id", "race_date", "horse_id", "horse_name", "jockey_id"]
 

@@ -7,22 +7,32 @@ reader would pick up, and a rerun simply adds the next version:
     model_ready/v000001-5f0c2a1e/part-*.parquet     stopped: no marker, ignored
     model_ready/v000001-b7d94c03/part-*.parquet
     model_ready/v000001-b7d94c03/_COMMITTED
+
+The marker records the format and the schema, so a later job can open a CSV or a table that is
+partitioned by date just like plain Parquet.
 """
 
+import json
+import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from podium.errors import LocationError
-from podium.operators.validation import require_columns
+from podium.errors import DataError, LocationError
+from podium.operators.validation import raise_problems, require_columns
+from podium.schema import FEATURE_SETS, NULL_SPELLINGS, FeatureSet
 
 # Jobs take their input tables by location or as DataFrames.
 Source = str | DataFrame
 
+# From this many rows on, a table gets a folder per race day. Below, those would hold tiny files.
+DATE_PARTITION_ROWS = 20_000_000
+
 _MARKER = "_COMMITTED"
 
 # RFC 4180 quoting with nothing trimmed, so that every text survives a write and a read.
@@ -56,6 +66,11 @@ def location_uri(spark: SparkSession, location: str) -> str:
     return _resolve(spark, location)[1].toUri().toASCIIString()
 
 
+def task_file_system(uri: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path of a URI, which may use Hadoop's name for S3."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     file_system, path = _resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
@@ -90,20 +105,24 @@ def write_table(
     file_format: str = "parquet",
     check: Callable[[DataFrame], None] | None = None,
     version: int | None = None,
+    about_rows: int = 0,
 ) -> DataFrame:
     """Store `rows` as the next version of a table and return them as read back.
 
-    `check` sees the stored rows before anyone else can, and vetoes the version by raising.
+    `check` sees the stored rows before anyone else can, and vetoes the version by raising. If
+    `about_rows` says that a Parquet table is large, it is partitioned by its `race_date`.
     """
     spark = rows.sparkSession
     number = version or latest_version(spark, location) + 1
     folder = f"{location}/v{number:06d}-{uuid.uuid4().hex[:8]}"
-    rows.write.save(folder, file_format, **_WRITE_OPTIONS[file_format])
-    stored = spark.read.load(folder, file_format, rows.schema, **_READ_OPTIONS[file_format])
+    writer = rows.write
+    if about_rows >= DATE_PARTITION_ROWS and file_format == "parquet":
+        writer = rows.hint("rebalance", "race_date").write.partitionBy("race_date")
+    writer.save(folder, file_format, **_WRITE_OPTIONS[file_format])
+    stored = _load(spark, folder, file_format, rows.schema)
     if check:
         check(stored)
-    file_system, marker = _resolve(spark, f"{folder}/{_MARKER}")
-    file_system.create(marker, False).close()
+    _commit(spark, folder, {"format": file_format, "schema": rows.schema.jsonValue()})
     return stored
 
 
@@ -122,8 +141,17 @@ def current_folder(spark: SparkSession, location: str) -> str:
 
 
 def read_table(spark: SparkSession, location: str) -> DataFrame:
-    """Read plain Parquet, or the newest complete version that a job wrote."""
-    return spark.read.parquet(current_folder(spark, location))
+    """Read the newest complete version that a job wrote, or else plain Parquet or a feature CSV."""
+    return read_folder(spark, current_folder(spark, location))
+
+
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    if description := _description(spark, folder):
+        schema = StructType.fromJson(description["schema"])
+        return _load(spark, folder, description["format"], schema)
+    if folder.endswith(".csv") or matching_paths(spark, f"{folder}/*.csv"):
+        return _read_feature_csv(spark, folder)
+    return spark.read.parquet(folder)
 
 
 def open_input(spark: SparkSession, source: Source, output: str) -> DataFrame:
@@ -134,9 +162,66 @@ def open_input(spark: SparkSession, source: Source, output: str) -> DataFrame:
     return read_table(spark, source)
 
 
+def read_csv_text(spark: SparkSession, location: str) -> DataFrame:
+    """Read a CSV table with a header as text. It is refused if it is empty or not UTF-8."""
+    folder = current_folder(spark, location)
+    lines = spark.read.text(folder).where(F.col("value") != "")
+    is_utf8 = lines.agg(F.bool_and(F.is_valid_utf8("value"))).first()[0]
+    if not is_utf8:
+        raise DataError(f"{location}: {'empty' if is_utf8 is None else 'not UTF-8'}")
+    return spark.read.load(folder, "csv", enforceSchema=False, **_READ_OPTIONS["csv"])
+
+
 def read_csv_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """Read the columns of `schema`, found by header name, from a UTF-8 CSV table."""
+    return typed_columns(read_csv_text(spark, location), schema, location)
+
+
+def typed_columns(text: DataFrame, schema: str, subject: str) -> DataFrame:
+    """The columns of `schema`. One that is missing or holds another kind of value is an error."""
     fields = StructType.fromDDL(schema)
-    text = spark.read.load(current_folder(spark, location), "csv", **_READ_OPTIONS["csv"])
-    require_columns(text, fields.names, location)
-    return text.select(*[F.col(field.name).cast(field.dataType) for field in fields])
+    require_columns(text, fields.names, subject)
+    typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in fields}
+    _require_readable(text, typed, subject)
+    return text.withColumns(typed).select(*typed)
+
+
+def _require_readable(text: DataFrame, typed: Mapping[str, Column], subject: str) -> None:
+    lost = [F.count(name) - F.count(value) for name, value in typed.items()]
+    counts = zip(typed, text.agg(*lost).first())
+    raise_problems(subject, [f"{n} unreadable values in {name}" for name, n in counts if n])
+
+
+def _read_feature_csv(spark: SparkSession, location: str) -> DataFrame:
+    """The identifiers, features and result that a CSV from elsewhere has, in their usual types."""
+    text, known = read_csv_text(spark, location), FeatureSet.union(FEATURE_SETS.values())
+    require_columns(text, FEATURE_SETS["base"].table_columns, location)
+    names = tuple(name for name in known.names if name in text.columns)
+    given = FeatureSet(names, tuple(name for name in names if name in known.categorical))
+    nulled = text.replace(list(NULL_SPELLINGS), None, list(given.numeric))
+    return typed_columns(nulled, given.table_schema, location)
+
+
+def _load(spark: SparkSession, folder: str, file_format: str, schema: StructType) -> DataFrame:
+    stored = spark.read.load(folder, file_format, schema, **_READ_OPTIONS[file_format])
+    return stored if stored.columns == schema.names else stored.select(*schema.names)
+
+
+def _commit(spark: SparkSession, folder: str, description: dict) -> None:
+    file_system, marker = _resolve(spark, f"{folder}/{_MARKER}")
+    stream = file_system.create(draft := marker.suffix(".draft"), False)
+    stream.write(json.dumps(description).encode())
+    stream.close()
+    if not file_system.rename(draft, marker):
+        raise LocationError(f"cannot commit {folder}")
+
+
+def _description(spark: SparkSession, folder: str) -> dict | None:
+    if not matching_paths(spark, f"{folder}/{_MARKER}"):
+        return None
+    file_system, marker = _resolve(spark, f"{folder}/{_MARKER}")
+    stream = file_system.open(marker)
+    try:
+        return json.loads(stream.readAllBytes() or "null")
+    finally:
+        stream.close()

@@ -4,6 +4,7 @@ import csv
 import io
 import math
 import random
+import re
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -153,6 +154,13 @@ def probabilities(scores):
     return {(row.race_id, row.horse_id): row.top3_probability for row in scores.collect()}
 
 
+def plan_nodes(rows):
+    """The names of the operators in a DataFrame's physical plan, before it adapts."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    plan = plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+    return re.findall(r'"class":"[\w.]+\.(\w+)Exec"', plan.toJSON())
+
+
 def duckdb_over(data_dir=None, **frames):
     """A DuckDB connection with a folder's tables, or the given DataFrames, as views."""
     connection = duckdb.connect()

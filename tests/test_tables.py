@@ -11,8 +11,15 @@ from podium.plans.conversion import convert_feed
 from podium.schema import BASE_FEATURES
 from podium.session import broadcast_if_small, local_table, shared_folder
 from podium.sources.batches import KeyedTable, append_once, read_batches
-from podium.sources.tables import read_csv_table, read_table, versions, write_result, write_table
-from tests.helpers import feed_of, line, runner, runners_of
+from podium.sources.tables import (
+    DATE_PARTITION_ROWS,
+    read_csv_table,
+    read_table,
+    versions,
+    write_result,
+    write_table,
+)
+from tests.helpers import csv_bytes, feed_of, line, runner, runners_of
 
 
 def stop(_):
@@ -55,6 +62,37 @@ def test_csv_changes_no_text_number_or_null(spark, output):
     assert sorted(read_csv_table(spark, output, schema).collect()) == rows
 
 
+def test_a_large_table_is_partitioned_by_date_and_keeps_its_columns(spark, output):
+    rows = runners_of(spark, [runner(0), runner(1), runner(1, horse="2")])
+    write_table(rows, output, about_rows=DATE_PARTITION_ROWS)
+    stored = read_table(spark, output)
+    assert sorted(stored.collect()) == sorted(rows.collect())
+    days = sorted(path.split("/")[-2] for path in stored.inputFiles())
+    assert days == ["race_date=2020-01-01", "race_date=2020-01-02"]
+
+
+def test_a_feature_csv_from_elsewhere_is_typed_by_its_header(spark, tmp_path):
+    row = runner(horse="007", horse_name='a,"b"\nc', age=None)
+    cells = {"target": "stale", **row, "age": "NA"}
+    (tmp_path / "rows.csv").write_bytes(csv_bytes([cells, cells.values()], "utf-8-sig"))
+    assert read_table(spark, f"{tmp_path}/rows.csv").collect() == runners_of(spark, [row]).collect()
+
+
+@pytest.mark.parametrize(
+    "content, problem",
+    [
+        (b"", "empty"),
+        (csv_bytes([runner(), runner().values()], "cp932"), "not UTF-8"),
+        (b"race_id\n1\n", "missing columns age"),
+        (csv_bytes([runner(), runner(age="3x").values()], "utf-8"), "1 unreadable values in age"),
+    ],
+)
+def test_an_unusable_feature_csv_is_refused(spark, tmp_path, content, problem):
+    (tmp_path / "rows.csv").write_bytes(content)
+    with pytest.raises(DataError, match=problem):
+        read_table(spark, f"{tmp_path}/rows.csv")
+
+
 def test_a_batch_is_appended_only_once(spark, output):
     for batch in (1, 2, 2, 1):
         append_once(spark.range(batch), output, batch)

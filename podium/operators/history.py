@@ -3,12 +3,13 @@
 A run sees only runs in a strictly earlier slot (race date, race number), so neither its own result
 nor a simultaneous race at another course leaks into its features.
 
-No task receives all runs of a horse or jockey. Runs are first tallied per slot and race conditions,
-the windows over time go over these tallies, and the result is joined back. The calendar therefore
-bounds such a window, even for a placeholder id that stands on a third of all rows.
+Ordinary horses are handled in place, after one shuffle by horse. Jockeys, and horse ids with very
+many runs, are first tallied per slot; the windows over time go over these tallies, and the result
+is joined back. The calendar bounds such a window, even for a placeholder id on a third of all rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from podium.schema import (
     MODEL_READY_COLUMNS,
     SLOT,
 )
+from podium.session import broadcast_if_small, stage
 
 RECENT_RUNS = 5
 AVERAGED_RUNS = 3
@@ -33,50 +35,51 @@ RECENT_DAYS = 180
 # The order of one horse's runs; the columns after the slot only settle ties within it.
 RUN_ORDER = [*SLOT, "racecourse", "meeting_round", "meeting_day"]
 
+# The most runs of one horse that a task takes in one piece. It changes the plan, not the result.
+ORDINARY_RUNS = 1000
+
+JOCKEY_SLOT = ["jockey_id", *SLOT]
+
 _CONDITIONS = ["distance_m", "surface"]
-_HORSE_TALLY = ["horse_id", *SLOT, *_CONDITIONS]
-_JOCKEY_TALLY = ["jockey_id", *SLOT]
+
+# Adds features to rows that each stand for some `runs`, with `top3` placings and the `last_runs`.
+_Step = Callable[[DataFrame], DataFrame]
 
 
 def model_ready(runs: DataFrame) -> DataFrame:
     """Accepted runs with their eight history features, in the model-ready column order."""
-    return with_jockey_record(with_horse_history(runs, runs), runs).select(*MODEL_READY_COLUMNS)
+    featured = with_jockey_record(with_horse_history(runs), jockey_tallies(runs))
+    return featured.select(*MODEL_READY_COLUMNS)
 
 
-def with_horse_history(runs: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the horse's recent form and its top-3 rates at this distance and on this surface.
-
-    `history` holds all accepted runs of the horses in `runs`, these included.
-    """
-    in_slot = Window.partitionBy("horse_id", *SLOT).orderBy(*map(F.desc, RUN_ORDER))
-    late_in_slot = F.when(F.col("recency") <= RECENT_RUNS, _run_record())
-    tallies = _tally(
-        history.withColumn("recency", F.row_number().over(in_slot)),
-        _HORSE_TALLY,
-        F.collect_list(late_in_slot).alias("last_runs"),
-    )
+def with_horse_history(runs: DataFrame) -> DataFrame:
+    """Add the horse's recent form and its top-3 rates at this distance and on this surface."""
     rates = {
-        rate: _earlier_top3_rate("horse_id", condition)
+        condition: _adding(rate, _earlier_top3_rate("horse_id", condition))
         for rate, condition in zip(CONDITION_RATES, _CONDITIONS)
     }
-    features = _with_recent_form(tallies).withColumns(rates)
-    joined = _look_up(runs, features.drop("runs", "top3", "last_runs"), _HORSE_TALLY)
-    return joined.withColumn(
+    featured = _per_horse(runs, {None: _with_recent_form, **rates}, with_last_runs=True)
+    return featured.withColumn(
         "weight_change", F.col("horse_weight") - F.col("previous_weight")
     ).select(*runs.columns, *FORM_FEATURES, *CONDITION_RATES)
 
 
-def with_jockey_record(runs: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the jockey's `earlier_rides` and `jockey_top3_rate`.
+def jockey_tallies(runs: DataFrame, sign: Column | int = 1) -> DataFrame:
+    """The `runs` and `top3` placings per jockey and slot. A `sign` of -1 takes a run back."""
+    return runs.groupBy(*JOCKEY_SLOT).agg(
+        F.sum(F.lit(sign)).alias("runs"), F.sum(_placing() * sign).alias("top3")
+    )
+
 
-    `history` holds all accepted runs of the jockeys in `runs`, these included.
-    """
-    record = _tally(history, _JOCKEY_TALLY).select(
-        *_JOCKEY_TALLY,
+def with_jockey_record(runs: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Add `earlier_rides` and `jockey_top3_rate`; both are null for a jockey without `tallies`."""
+    record = tallies.select(
+        *JOCKEY_SLOT,
         _earlier("runs", "jockey_id").alias("earlier_rides"),
         _earlier_top3_rate("jockey_id").alias("jockey_top3_rate"),
     )
-    return _look_up(runs, record, _JOCKEY_TALLY)
+    # A stored side lets Spark split the join of a crowded slot without any special setting.
+    return runs.join(stage(record), JOCKEY_SLOT, "left")
 
 
 def rows_without_slot(rows: DataFrame) -> DataFrame:
@@ -88,38 +91,34 @@ def rows_without_slot(rows: DataFrame) -> DataFrame:
 def with_history_counts(rows: DataFrame) -> DataFrame:
     """Add to model-ready rows how many earlier runs stand behind each history feature."""
     runs = _with_slot(rows)
-    counts = _tally(runs, _HORSE_TALLY).select(
-        *_HORSE_TALLY,
-        _earlier("runs", "horse_id").alias("horse_history_count"),
-        _earlier("runs", "horse_id", "distance_m").alias("distance_history_count"),
-        _earlier("runs", "horse_id", "surface").alias("surface_history_count"),
-    )
+    counts = {
+        None: _adding("horse_history_count", _earlier("runs", "horse_id")),
+        "distance_m": _adding("distance_history_count", _earlier("runs", "horse_id", "distance_m")),
+        "surface": _adding("surface_history_count", _earlier("runs", "horse_id", "surface")),
+    }
+    rides = _earlier("runs", "jockey_id").alias("jockey_history_count")
+    jockeys = stage(jockey_tallies(runs).select(*JOCKEY_SLOT, rides))
+    counted = _per_horse(runs, counts).join(jockeys, JOCKEY_SLOT, "left")
     flags = {flag: (F.col(n) > 0).cast("int") for flag, n in zip(HISTORY_FLAGS, HISTORY_COUNTS)}
-    rides = _tally(runs, _JOCKEY_TALLY).select(
-        *_JOCKEY_TALLY, _earlier("runs", "jockey_id").alias("jockey_history_count")
-    )
-    counted = _look_up(_look_up(runs, counts, _HORSE_TALLY), rides, _JOCKEY_TALLY)
     return counted.withColumns(flags).select(*HISTORY_COUNT_FEATURES.table_columns)
 
 
 def with_distance_band_rate(rows: DataFrame) -> DataFrame:
     """Add to model-ready rows the horse's earlier top-3 rate within the same distance band."""
     runs = _with_slot(rows).withColumn("band", distance_band(F.col("distance_m")))
-    key = ["horse_id", *SLOT, "band"]
-    rates = _tally(runs, key).select(
-        *key, _earlier_top3_rate("horse_id", "band").alias("distance_band_top3_rate")
-    )
-    return _look_up(runs, rates, key).select(*DISTANCE_BAND_FEATURES.table_columns)
+    rate = _adding("distance_band_top3_rate", _earlier_top3_rate("horse_id", "band"))
+    return _per_horse(runs, {"band": rate}).select(*DISTANCE_BAND_FEATURES.table_columns)
 
 
-def current_records(horse_runs: DataFrame, jockey_runs: DataFrame) -> DataFrame:
-    """Each horse's and jockey's record after all given runs: what their next race will see."""
+def current_records(horse_runs: DataFrame, jockey_slots: DataFrame) -> DataFrame:
+    """The records that the next race will see, from horses' runs and from `jockey_tallies`."""
 
-    def totals(runs: DataFrame, kind: str) -> DataFrame:
-        return runs.groupBy(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("entity_id")).agg(
-            F.count("*").alias("run_count"),
-            F.count_if(placed()).alias("top3_count"),
-            (F.count_if(placed()) / F.count("*")).alias("top3_rate"),
+    def totals(tallies: DataFrame, kind: str) -> DataFrame:
+        entity = [F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("entity_id")]
+        return tallies.groupBy(*entity).agg(
+            F.sum("runs").alias("run_count"),
+            F.sum("top3").alias("top3_count"),
+            (F.sum("top3") / F.sum("runs")).alias("top3_rate"),
             F.max("race_date").alias("last_race_date"),
         )
 
@@ -133,8 +132,8 @@ def current_records(horse_runs: DataFrame, jockey_runs: DataFrame) -> DataFrame:
             F.element_at(recent, -1)["horse_weight"].alias("last_weight"),
         )
     )
-    horses = totals(horse_runs, "horse").join(form, "entity_id")
-    return totals(jockey_runs, "jockey").unionByName(horses, allowMissingColumns=True)
+    horses = totals(_singly(horse_runs), "horse").join(form, "entity_id")
+    return totals(jockey_slots, "jockey").unionByName(horses, allowMissingColumns=True)
 
 
 def _with_slot(rows: DataFrame) -> DataFrame:
@@ -142,10 +141,59 @@ def _with_slot(rows: DataFrame) -> DataFrame:
     return numbered.where(F.col("race_number").isNotNull())
 
 
-def _tally(runs: DataFrame, key: Sequence[str], *more: Column) -> DataFrame:
-    return runs.groupBy(*key).agg(
-        F.count("*").alias("runs"), F.count_if(placed()).alias("top3"), *more
-    )
+def _adding(name: str, feature: Column) -> _Step:
+    return lambda tallies: tallies.withColumn(name, feature)
+
+
+def _placing() -> Column:
+    return placed().eqNullSafe(True).cast("int")
+
+
+def _singly(runs: DataFrame) -> DataFrame:
+    """Each run as a tally of one."""
+    return runs.withColumns({"runs": F.lit(1), "top3": _placing()})
+
+
+def _per_horse(
+    runs: DataFrame, steps: Mapping[str | None, _Step], with_last_runs: bool = False
+) -> DataFrame:
+    """Apply steps that each look at a horse's runs under one condition, or under none at all."""
+    counts = runs.groupBy(F.col("horse_id").alias("hot_id")).count()
+    hot = counts.where(F.col("count") > ORDINARY_RUNS).select("hot_id")
+    if hot.isEmpty():
+        return _in_place(runs, steps, with_last_runs)
+    hot, is_hot = broadcast_if_small(stage(hot)), F.col("horse_id").eqNullSafe(F.col("hot_id"))
+    ordinary = _in_place(runs.join(hot, is_hot, "left_anti"), steps, with_last_runs)
+    crowded = _by_tallies(stage(runs.join(hot, is_hot, "left_semi")), steps, with_last_runs)
+    return ordinary.unionByName(crowded)
+
+
+def _in_place(
+    runs: DataFrame, steps: Mapping[str | None, _Step], with_last_runs: bool
+) -> DataFrame:
+    tallies = _singly(runs.repartition("horse_id"))
+    if with_last_runs:
+        in_order = Window.partitionBy("horse_id").orderBy(*RUN_ORDER)
+        tallies = tallies.withColumn("recency", -F.row_number().over(in_order))
+        tallies = tallies.withColumn("last_runs", F.array(_run_record()))
+    featured = reduce(DataFrame.transform, steps.values(), tallies)
+    return featured.drop("runs", "top3", "recency", "last_runs")
+
+
+def _by_tallies(
+    runs: DataFrame, steps: Mapping[str | None, _Step], with_last_runs: bool
+) -> DataFrame:
+    featured, sums = runs, [F.sum(name).alias(name) for name in ("runs", "top3")]
+    for condition, step in steps.items():
+        key = ["horse_id", *SLOT, condition] if condition else ["horse_id", *SLOT]
+        tallies = _singly(runs).groupBy(*key).agg(*sums)
+        if with_last_runs and not condition:
+            latest = first_rows(runs, key, [*map(F.desc, RUN_ORDER)], RECENT_RUNS, "recency")
+            records = latest.groupBy(*key).agg(F.collect_list(_run_record()).alias("last_runs"))
+            tallies = _look_up(tallies, records, key)
+        features = stage(step(tallies).drop("runs", "top3", "last_runs"))
+        featured = _look_up(featured, broadcast_if_small(features), key)
+    return featured
 
 
 def _look_up(runs: DataFrame, features: DataFrame, key: Sequence[str]) -> DataFrame:

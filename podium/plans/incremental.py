@@ -3,24 +3,37 @@
 Arriving lines are first recorded in a ledger. Each derived table remembers the last ledger batch
 it has seen and catches up from there. Both steps can be repeated without effect, so a stop at any
 point loses and doubles nothing.
+
+A batch rebuilds the history of its own horses only. Jockeys are kept as tallies per slot, to which
+a batch adds its runs and from which it takes its withdrawals; their later rows get just a new rate.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium.functions.racing import race_number_of
 from podium.operators import history, triage
 from podium.operators.cleaning import CLEAN_COLUMNS, clean_lines, with_raw_fields
+from podium.operators.history import JOCKEY_SLOT
 from podium.operators.ordering import newest_per_key
 from podium.operators.triage import ACCEPTED
-from podium.schema import BASE_FEATURES, MODEL_READY_COLUMNS, RUNNER_KEY, SLOT
-from podium.session import broadcast_if_small, concurrently, materialize, spread
-from podium.sources.batches import KeyedTable, read_batches
-from podium.sources.tables import Source, latest_version, open_input, write_table
+from podium.schema import BASE_FEATURES, FEED_FIELDS, MODEL_READY_COLUMNS, RUNNER_KEY, SLOT
+from podium.session import broadcast_if_small, concurrently, spread, stage
+from podium.sources.batches import KeyedTable
+from podium.sources.tables import (
+    Source,
+    latest_version,
+    open_input,
+    read_folder,
+    versions,
+    write_table,
+)
 
 # Numbers that differ by no more than this count as unchanged.
 TOLERANCE = 1e-12
@@ -34,61 +47,73 @@ class Ledger:
     """Every distinct feed line, cleaned and judged; a line is entered again if its verdict changes.
 
     The only possible change is that a later line makes a runner a duplicate. If the runner had been
-    accepted, that entry is marked `withdrawn`.
+    accepted, that entry is marked `withdrawn`. The raw fields stay in the archived `delivery`.
     """
 
     spark: SparkSession
     store: str
 
+    @property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.store}/ledger", ["source_row"], by_date=True)
+
     @property
     def last_batch(self) -> int:
-        return latest_version(self.spark, f"{self.store}/ledger")
+        return self.table.last_batch
 
     def record(self, feed: DataFrame) -> None:
         """Enter the lines that are new, and the known lines that they turn into duplicates."""
-        rejected = triage.verdict(F.lit(False)) != ACCEPTED
-        lines = materialize(
-            clean_lines(with_raw_fields(spread(feed)), ["source_row", "raw"]).withColumns(
-                {
-                    "raw": F.when(rejected, F.to_json("raw")),
-                    "known_verdict": F.lit(None).cast("string"),
-                    "batch": F.lit(0).cast("bigint"),
-                }
-            )
-        )
+        archive = f"{self.store}/deliveries"
+        raw = with_raw_fields(spread(feed)).select("source_row", "raw.*")
+        delivered = write_table(raw, archive)
+        marks = {
+            "delivery": F.lit(latest_version(self.spark, archive)).cast("bigint"),
+            "known_verdict": F.lit(None).cast("string"),
+            "batch": F.lit(0).cast("bigint"),
+        }
+        lines = stage(clean_lines(delivered)).withColumns(marks)
         if self.last_batch:
-            known = _matching(self._entries(), lines, RUNNER_KEY)
+            known = _matching(self.table.stored().where(_on_days_of(lines)), lines, RUNNER_KEY)
             lines = lines.union(known.withColumnRenamed("verdict", "known_verdict")[lines.columns])
         duplicates = triage.duplicated_keys(triage.group_by_runner(lines))
         entries = (
             triage.with_verdict(newest_per_key(lines, ["source_row"], ["batch"]), duplicates)
             .where(~F.col("verdict").eqNullSafe(F.col("known_verdict")))
             .withColumn("withdrawn", F.col("known_verdict").eqNullSafe(ACCEPTED))
-            .withColumn("batch", F.lit(self.last_batch + 1).cast("bigint"))
         )
-        write_table(entries.drop("known_verdict"), f"{self.store}/ledger")
+        self.table.upsert(entries.drop("known_verdict"), about_rows=delivered.count())
 
-    def runs(self) -> DataFrame:
-        """The runs that are accepted now."""
-        entries = self._entries()
+    def runs(self, horses: DataFrame | None = None) -> DataFrame:
+        """The runs that are accepted now, or only those with a `horse_id` among `horses`."""
+        entries = self.table.stored().select(*CLEAN_COLUMNS, "source_row", "verdict", "withdrawn")
+        if horses is not None:
+            entries = stage(_matching(entries, horses, ["horse_id"]))
         withdrawn = broadcast_if_small(entries.where("withdrawn").select("source_row"))
         accepted = entries.where(F.col("verdict") == ACCEPTED)
         return accepted.join(withdrawn, "source_row", "left_anti").select(*CLEAN_COLUMNS)
 
     def changed_runs(self, after: int) -> DataFrame:
         """The runs that were accepted or withdrawn in the batches numbered above `after`."""
-        return self._entries(after).where((F.col("verdict") == ACCEPTED) | F.col("withdrawn"))
+        return self.table.changes(after).where((F.col("verdict") == ACCEPTED) | F.col("withdrawn"))
 
     def rejected_lines(self, after: int) -> DataFrame:
-        """The rejections in the batches above `after`. Faulty lines keep `raw`, as JSON."""
-        return self._entries(after).where(F.col("verdict") != ACCEPTED).drop("withdrawn")
-
-    def _entries(self, after: int = 0) -> DataFrame:
-        return read_batches(self.spark, f"{self.store}/ledger", after)
+        """The lines rejected in the batches above `after`, each once and with its `raw` fields."""
+        rejected = self.table.changes(after).where(F.col("verdict") != ACCEPTED)
+        *older, newest = versions(self.spark, f"{self.store}/deliveries")
+        needed = rejected.agg(F.collect_set("delivery")).first()[0]
+        folders = [newest.folder, *[old.folder for old in older if old.number in needed]]
+        archived = reduce(DataFrame.union, [read_folder(self.spark, name) for name in folders])
+        raw = archived.select("source_row", F.struct(*FEED_FIELDS).alias("raw"))
+        judged = broadcast_if_small(rejected.drop("withdrawn", "delivery"))
+        return newest_per_key(raw.join(judged, "source_row"), ["source_row"], ["batch"])
 
 
 def model_ready_table(spark: SparkSession, store: str) -> KeyedTable:
-    return KeyedTable(spark, f"{store}/model_ready", RUNNER_KEY)
+    return KeyedTable(spark, f"{store}/model_ready", RUNNER_KEY, by_date=True)
+
+
+def jockey_slot_table(spark: SparkSession, store: str) -> KeyedTable:
+    return KeyedTable(spark, f"{store}/jockey_slots", JOCKEY_SLOT)
 
 
 def history_state_table(spark: SparkSession, store: str) -> KeyedTable:
@@ -102,49 +127,47 @@ def quarantine_table(spark: SparkSession, store: str) -> KeyedTable:
 def catch_up_quarantine(ledger: Ledger) -> None:
     table, batch = quarantine_table(ledger.spark, ledger.store), ledger.last_batch
     if table.last_batch < batch:
-        rejected = ledger.rejected_lines(after=table.last_batch)
-        table.upsert(newest_per_key(rejected, ["source_row"], ["batch"]), batch)
+        table.upsert(ledger.rejected_lines(after=table.last_batch), batch)
 
 
-def catch_up_model_ready(ledger: Ledger) -> None:
-    """Recompute the runs that the unseen batches can have changed, and store those that did change.
+def catch_up_jockey_slots(ledger: Ledger) -> KeyedTable:
+    """Add the unseen batches' runs to the stored tallies, and take their withdrawals away."""
+    table, batch = jockey_slot_table(ledger.spark, ledger.store), ledger.last_batch
+    if table.last_batch < batch:
+        changed = ledger.changed_runs(after=table.last_batch)
+        tallies = history.jockey_tallies(changed, F.when(F.col("withdrawn"), -1).otherwise(1))
+        if table.last_batch:
+            known = table.read(lambda rows: _matching(rows, changed, JOCKEY_SLOT))
+            sums = [F.sum(name).alias(name) for name in ("runs", "top3")]
+            tallies = tallies.unionByName(known).groupBy(*JOCKEY_SLOT).agg(*sums)
+        table.upsert(tallies.withColumn("deleted", F.col("runs") == 0), batch)
+    return table
 
-    These are the changed runs themselves and the later runs of their horses and jockeys.
-    """
+
+def catch_up_model_ready(ledger: Ledger) -> None:
+    """Store what the unseen batches change: their runs, and later ones of horse or jockey."""
     table, batch = model_ready_table(ledger.spark, ledger.store), ledger.last_batch
     if table.last_batch == batch:
         return
-    runs = ledger.runs()
+    changed = ledger.changed_runs(after=table.last_batch)
+    change_count, first_day = changed.agg(F.count("*"), F.min("race_date")).first()
     if table.last_batch:
-        changed = ledger.changed_runs(after=table.last_batch)
-        affected = materialize(_from_first_change(runs, changed))
-        keys = affected.select(*RUNNER_KEY).union(changed.where("withdrawn").select(*RUNNER_KEY))
-        horse_runs, jockey_runs, stored = concurrently(
-            ledger.spark,
-            [
-                lambda: _matching(runs, affected, ["horse_id"]),
-                lambda: _matching(runs, affected, ["jockey_id"]),
-                lambda: table.read(broadcast_if_small(keys)),
-            ],
-        )
-        fresh = history.with_jockey_record(
-            history.with_horse_history(affected, horse_runs), jockey_runs
-        )
-        changes = _differences(stored, fresh)
+        changes = _model_ready_changes(ledger, table, changed, first_day)
     else:
-        changes = history.model_ready(runs).withColumn("change", F.lit("inserted"))
-    table.upsert(changes.withColumn("deleted", F.col("change") == "deleted"), batch)
+        tallies = catch_up_jockey_slots(ledger).read()
+        rows = history.with_jockey_record(history.with_horse_history(ledger.runs()), tallies)
+        changes = rows.select(*MODEL_READY_COLUMNS, F.lit("inserted").alias("change"))
+    table.upsert(changes.withColumn("deleted", F.col("change") == "deleted"), batch, change_count)
 
 
 def catch_up_history_state(ledger: Ledger) -> None:
-    """Recompute the records of the horses and jockeys that the unseen batches touch."""
+    """Renew the records of the horses and jockeys that the unseen batches touch."""
     table, batch = history_state_table(ledger.spark, ledger.store), ledger.last_batch
     if table.last_batch == batch:
         return
-    runs, changed = ledger.runs(), ledger.changed_runs(after=table.last_batch)
-    records = history.current_records(
-        _matching(runs, changed, ["horse_id"]), _matching(runs, changed, ["jockey_id"])
-    )
+    changed = ledger.changed_runs(after=table.last_batch)
+    steps = [lambda: ledger.runs(horses=changed), lambda: _slots_of_jockeys(ledger, changed)]
+    records = history.current_records(*concurrently(ledger.spark, steps))
     ids = [F.col("horse_id").alias("horse"), F.col("jockey_id").alias("jockey")]
     lost_a_run = changed.where("withdrawn").unpivot([], ids, "kind", "entity_id").distinct()
     changes = records.join(lost_a_run, ["kind", "entity_id"], "full")
@@ -156,7 +179,7 @@ def refresh_model_ready(spark: SparkSession, feed: Source, store: str) -> DataFr
 
     Afterwards the table equals a full conversion of all lines ever given. The result lists its
     rows, and those just removed, with their `change`: 'inserted', 'updated', 'deleted' or
-    'unchanged'. Maintains `ledger`, `model_ready` and `quarantine`.
+    'unchanged'. Maintains `deliveries`, `ledger`, `jockey_slots`, `model_ready` and `quarantine`.
     """
     ledger = Ledger(spark, store)
     ledger.record(open_input(spark, feed, store))
@@ -174,7 +197,7 @@ def merge_deliveries(spark: SparkSession, feed: Source, store: str) -> DataFrame
     them. Maintains `current_lines`, and `unusable_lines` for those without a runner key.
     """
     delivered = spread(open_input(spark, feed, store))
-    lines = materialize(clean_lines(with_raw_fields(delivered), [*DELIVERY_ORDER, "raw"]))
+    lines = stage(clean_lines(with_raw_fields(delivered), [*DELIVERY_ORDER, "raw"]))
     winners = newest_per_key(triage.attributable_lines(lines), RUNNER_KEY, DELIVERY_ORDER)
     unusable = lines.select(*DELIVERY_ORDER, triage.key_fault().alias("verdict"), "raw.*")
     current = KeyedTable(spark, f"{store}/current_lines", RUNNER_KEY, DELIVERY_ORDER)
@@ -196,21 +219,56 @@ def _matching(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFra
     return rows.join(broadcast_if_small(keys), same_key, "left_semi")
 
 
-def _from_first_change(runs: DataFrame, changed: DataFrame) -> DataFrame:
-    """The runs that are not earlier than the first changed run of their horse or jockey."""
-    slot, marked = F.struct(*SLOT), runs
-    for entity in ("horse_id", "jockey_id"):
-        first = changed.groupBy(entity).agg(F.min(slot).alias(f"{entity}_since"))
-        marked = marked.join(broadcast_if_small(first), entity, "left")
-    return marked.where(slot >= F.least("horse_id_since", "jockey_id_since")).select(*runs.columns)
+def _on_days_of(lines: DataFrame) -> Column:
+    """A filter on the lines' race days, which the calendar bounds, so that other days go unread."""
+    days = lines.agg(F.collect_set("race_date")).first()[0]
+    listed = ", ".join(["NULL", *[f"DATE '{day}'" for day in days]])
+    return F.expr(f"race_date IN ({listed}) OR race_date IS NULL")
 
 
-def _differences(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The inserted and updated rows with their new values, and the deleted ones with their old."""
+def _slots_of_jockeys(ledger: Ledger, changed: DataFrame) -> DataFrame:
+    return catch_up_jockey_slots(ledger).read(lambda rows: _matching(rows, changed, ["jockey_id"]))
+
+
+def _model_ready_changes(
+    ledger: Ledger, table: KeyedTable, changed: DataFrame, first_day: date | None
+) -> DataFrame:
+    """Pair the stored rows that `changed` can affect with their new form, and keep what differs."""
+    horses, jockeys = (
+        broadcast_if_small(changed.groupBy(key).agg(F.min(F.struct(*SLOT)).alias(f"{key}_since")))
+        for key in ("horse_id", "jockey_id")
+    )
+    slot = F.struct("race_date", race_number_of("race_id").alias("race_number"))
+    is_rebuilt = (slot >= F.col("horse_id_since")).eqNullSafe(True)
+
+    def affected(rows: DataFrame) -> DataFrame:
+        recent = rows.where(F.col("race_date") >= F.lit(first_day))
+        marked = recent.join(horses, "horse_id", "left").join(jockeys, "jockey_id", "left")
+        return marked.where(slot >= F.least("horse_id_since", "jockey_id_since"))
+
+    steps = [
+        lambda: history.with_horse_history(ledger.runs(horses=changed)),
+        lambda: _slots_of_jockeys(ledger, changed),
+    ]
+    horse_rows, tallies = concurrently(ledger.spark, steps)
     row = F.struct(*MODEL_READY_COLUMNS)
-    both = stored.select(*RUNNER_KEY, row.alias("old")).join(
-        fresh.select(*RUNNER_KEY, row.alias("new")), RUNNER_KEY, "full"
+    rebuilt = horse_rows.join(horses, "horse_id").where(is_rebuilt)
+    rebuilt = rebuilt.withColumn("jockey_top3_rate", F.lit(None).cast("double"))
+    stored = table.read(affected).join(horses, "horse_id", "left")
+    before = stored.select(*RUNNER_KEY, row.alias("old"), F.when(~is_rebuilt, row).alias("kept"))
+    both = before.join(rebuilt.select(*RUNNER_KEY, row.alias("rebuilt")), RUNNER_KEY, "full")
+    new = F.coalesce("rebuilt", "kept")
+    rides = {name: new[name] for name in ("jockey_id", "race_date")}
+    rated = history.with_jockey_record(
+        both.withColumns({**rides, "race_number": race_number_of("race_id")}), tallies
     )
+    untouched = F.when(F.col("earlier_rides").isNull(), F.col("old.jockey_top3_rate"))
+    rate = untouched.otherwise(F.col("jockey_top3_rate"))
+    return _differences(rated.select("old", new.withField("jockey_top3_rate", rate).alias("new")))
+
+
+def _differences(both: DataFrame) -> DataFrame:
+    """The inserted and updated rows with their `new` values, and the deleted with their `old`."""
     old, new = F.col("old"), F.col("new")
     same = {name: old[name].eqNullSafe(new[name]) for name in MODEL_READY_COLUMNS}
     for name in BASE_FEATURES.numeric:

@@ -1,14 +1,18 @@
 """Tables that grow batch by batch. A batch is one version in the sense of `sources.tables`."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.errors import LocationError
 from podium.operators.ordering import newest_per_key
-from podium.sources.tables import latest_version, versions, write_table
+from podium.sources.tables import latest_version, read_folder, versions, write_table
+
+# Picks some keys' entries before the winners are chosen, so it must keep all or none of each key.
+Narrowing = Callable[[DataFrame], DataFrame]
 
 
 def read_batches(spark: SparkSession, location: str, after: int = 0) -> DataFrame:
@@ -19,10 +23,10 @@ def read_batches(spark: SparkSession, location: str, after: int = 0) -> DataFram
     return spark.read.parquet(*folders)
 
 
-def append_once(rows: DataFrame, location: str, batch: int) -> None:
+def append_once(rows: DataFrame, location: str, batch: int, about_rows: int = 0) -> None:
     """Append a numbered batch, unless an earlier attempt already completed it."""
     if latest_version(rows.sparkSession, location) < batch:
-        write_table(rows, location, version=batch)
+        write_table(rows, location, version=batch, about_rows=about_rows)
 
 
 @dataclass(frozen=True)
@@ -32,6 +36,7 @@ class KeyedTable:
     Each batch is appended, and a read keeps the winning row of each key: the one that is highest
     in the `newest` columns, then the one from the latest batch. Every `compact_every` batches the
     winners are stored as a snapshot, which bounds both the files and the rows per key of a read.
+    With `by_date`, large batches and snapshots are partitioned by their `race_date`.
     """
 
     spark: SparkSession
@@ -39,36 +44,49 @@ class KeyedTable:
     key: Sequence[str]
     newest: Sequence[str] = ()
     compact_every: int = 16
+    by_date: bool = False
 
     @property
     def last_batch(self) -> int:
         return latest_version(self.spark, f"{self.location}/changes")
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch: int | None = None, about_rows: int = 0) -> None:
         """Merge rows that are unique by key. A true `deleted` column removes the row's key."""
         batch = batch or self.last_batch + 1
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
         stamped = rows.withColumns({"deleted": deleted, "batch": F.lit(batch).cast("bigint")})
-        append_once(stamped, f"{self.location}/changes", batch)
+        append_once(stamped, f"{self.location}/changes", batch, about_rows * self.by_date)
         if len(self._live_folders()) > self.compact_every:
-            write_table(self.entries(), f"{self.location}/snapshots", version=self.last_batch)
+            snapshots, size = f"{self.location}/snapshots", self.stored().count() * self.by_date
+            write_table(self.entries(), snapshots, version=self.last_batch, about_rows=size)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those with the given keys."""
-        return self.entries(keys).where(~F.col("deleted")).drop("deleted", "batch")
+    def read(self, narrow: Narrowing | None = None) -> DataFrame:
+        """The current rows, or only those of the keys that `narrow` keeps."""
+        return self.entries(narrow).where(~F.col("deleted")).drop("deleted", "batch")
 
-    def entries(self, keys: DataFrame | None = None) -> DataFrame:
+    def entries(self, narrow: Narrowing | None = None) -> DataFrame:
         """The winning entry of each key with its `batch`, including the `deleted` ones."""
-        folders = self._live_folders()
-        if not folders:
-            raise LocationError(f"there is no complete batch at {self.location}")
-        entries = self.spark.read.parquet(*folders)
-        if keys is not None:
-            entries = entries.join(keys, list(self.key), "left_semi").select(*entries.columns)
-        if len(folders) == 1:
+        entries = self.stored()
+        if narrow:
+            entries = narrow(entries).select(*entries.columns)
+        if len(self._live_folders()) == 1:
             return entries
         return newest_per_key(entries, self.key, [*self.newest, "batch"])
 
+    def stored(self) -> DataFrame:
+        """The last snapshot and all entries since, superseded ones too. This needs no shuffle."""
+        return self._read(self._live_folders())
+
+    def changes(self, after: int) -> DataFrame:
+        """All entries of the batches numbered above `after`."""
+        batches = versions(self.spark, f"{self.location}/changes")
+        return self._read([batch.folder for batch in batches if batch.number > after])
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            raise LocationError(f"there is no complete batch at {self.location}")
+        return reduce(DataFrame.unionByName, [read_folder(self.spark, name) for name in folders])
+
     def _live_folders(self) -> list[str]:
         snapshot = versions(self.spark, f"{self.location}/snapshots")[-1:]
         covered = snapshot[0].number if snapshot else 0

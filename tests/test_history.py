@@ -7,6 +7,7 @@ from podium.plans import features
 from podium.plans.conversion import TriagedFeed
 from podium.queries.sql import statement
 from podium.schema import FORM_FEATURES
+from podium.session import stage
 from podium.sources.tables import read_csv_table, read_table
 from tests.helpers import (
     assert_same_rows,
@@ -14,6 +15,7 @@ from tests.helpers import (
     duckdb_over,
     feed_of,
     line,
+    plan_nodes,
     runner,
     runners_of,
     tangled_lines,
@@ -95,8 +97,25 @@ def test_runs_within_a_slot_are_ordered_by_course(careers):
     assert [row[name] for name in FORM_FEATURES] == [480 - 408, 1, 8, 7, 0]
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_a_tangled_feed_matches_the_run_by_run_statement(spark, seed):
+def test_ordinary_horses_need_one_shuffle_and_their_jockeys_one_join(spark):
+    runs = TriagedFeed.of(feed_of(spark, tangled_lines(50, seed=1))).runs()
+    assert plan_nodes(history.with_horse_history(runs)).count("ShuffleExchange") == 1
+    nodes = plan_nodes(history.model_ready(runs))
+    assert nodes.count("ShuffleExchange") <= 3 and sum("Join" in node for node in nodes) == 1
+
+
+@pytest.mark.parametrize("extend", [history.with_history_counts, history.with_distance_band_rate])
+def test_a_hot_horse_gets_the_same_rows_from_its_tallies(spark, monkeypatch, extend):
+    rows = stage(convert(spark, tangled_lines(400, seed=3)))
+    in_place = extend(rows).collect()
+    monkeypatch.setattr(history, "ORDINARY_RUNS", 50)
+    assert "Union" in plan_nodes(tallied := extend(rows))
+    assert_same_rows(tallied.collect(), in_place)
+
+
+@pytest.mark.parametrize("seed, ordinary_runs", [(1, 1000), (2, 1000), (2, 60), (3, 0)])
+def test_a_tangled_feed_matches_the_run_by_run_statement(spark, monkeypatch, seed, ordinary_runs):
+    monkeypatch.setattr(history, "ORDINARY_RUNS", ordinary_runs)
     lines = tangled_lines(700, seed)
     connection = duckdb_over(race_results=feed_of(spark, lines))
     expected = connection.sql(statement("model_ready")).fetchall()
@@ -126,7 +145,8 @@ def test_current_records_match_their_statement(spark):
     feed = feed_of(spark, tangled_lines(400, seed=4))
     runs, connection = runs_of_feed(feed), duckdb_over(race_results=feed)
     expected = connection.sql(statement("history_state")).fetchall()
-    assert_same_rows(history.current_records(runs, runs).collect(), expected)
+    records = history.current_records(runs, history.jockey_tallies(runs))
+    assert_same_rows(records.collect(), expected)
 
 
 def test_counts_order_races_by_number_and_leave_out_those_without(spark, output):

@@ -1,13 +1,16 @@
 import random
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from podium.operators import history
 from podium.plans import incremental
 from podium.queries import feed, table
 from podium.queries.sql import statement
 from podium.schema import FEED_FIELDS
+from podium.sources import tables
 from podium.sources.batches import KeyedTable
 from tests.helpers import assert_same_rows, duckdb_over, feed_of, line, numbered, tangled_lines
 
@@ -47,7 +50,34 @@ def test_a_refresh_touches_only_what_the_new_lines_change(spark, output):
     )
 
 
-def test_tables_catch_up_on_batches_that_a_stop_left_unapplied(spark, output):
+def test_a_batch_rebuilds_its_own_horses_and_tallies_its_own_runs(spark, output, monkeypatch):
+    old = [line(on, horse_id=horse, owner_name=horse) for horse in "abc" for on in (0, 8, 16)]
+    lines = numbered([*old, line(4, horse_id="a", finish_position=9), line(8, horse_id="b")])
+    incremental.refresh_model_ready(spark, feed_of(spark, lines[:9]), output)
+    seen = {}
+
+    def watch(step, runs, *more):
+        seen[step.__name__] = sorted(row.horse_id for row in runs.collect())
+        return step(runs, *more)
+
+    for step in (history.with_horse_history, history.jockey_tallies):
+        monkeypatch.setattr(history, step.__name__, partial(watch, step))
+    refreshed = incremental.refresh_model_ready(spark, feed_of(spark, lines[9:]), output)
+
+    assert seen == {"with_horse_history": list("aaaabb"), "jockey_tallies": list("ab")}
+    assert changes(refreshed)["c", 17] == "updated"
+    current = refreshed.where("change != 'deleted'").drop("change")
+    assert_same_rows(current.collect(), stated(feed_of(spark, lines), "model_ready"))
+    rejected = incremental.quarantine_table(spark, output).read()
+    assert sorted(rejected.select("source_row", "verdict", "raw.owner_name").collect()) == [
+        (5, "duplicate_runner", "b"),
+        (11, "duplicate_runner", ""),
+    ]
+
+
+def test_tables_catch_up_on_batches_that_a_stop_left_unapplied(spark, output, monkeypatch):
+    monkeypatch.setattr(incremental, "KeyedTable", partial(KeyedTable, compact_every=2))
+    monkeypatch.setattr(tables, "DATE_PARTITION_ROWS", 151)
     lines = tangled_lines(400, seed=6)
     random.Random(0).shuffle(lines)
     only_run = [line(horse_id="once", jockey_id="once", source_row=row) for row in (1001, 1002)]
@@ -61,6 +91,7 @@ def test_tables_catch_up_on_batches_that_a_stop_left_unapplied(spark, output):
             incremental.catch_up_history_state(ledger)
             incremental.catch_up_quarantine(ledger)
 
+    assert any("/snapshots/" in f and "race_date=" in f for f in ledger.table.stored().inputFiles())
     everything = feed_of(spark, sum(batches, []))
     stored = incremental.model_ready_table(spark, output).read().drop("change")
     assert_same_rows(stored.collect(), stated(everything, "model_ready"))

@@ -30,20 +30,33 @@ def conditions_of_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-def match_cards(rows: DataFrame, cards: DataFrame) -> DataFrame:
-    """Give every model-ready row its card's conditions, its `card_count` and its `fault`, if any.
+def cards_per_runner(cards: DataFrame) -> DataFrame:
+    """One row per runner, with its number of different `cards`, so that a join multiplies nothing.
 
-    Cards are reduced to one row per runner before the join, so no row is ever multiplied.
+    `cards` are race cards, or conditions as `conditions_of_runs` extracts them.
     """
-    require_columns(rows, MODEL_READY_COLUMNS, "the model-ready table")
+    if "horse_number" not in cards.columns and "relative_horse_number" in cards.columns:
+        # Rounding undoes the error of the division that made the ratio.
+        number = F.round(F.col("relative_horse_number") * F.col("field_size"), 9)
+        cards = cards.withColumn("horse_number", number)
     require_columns(cards, CARD_COLUMNS, "the race cards")
-    per_runner = (
+    return (
         cards.select(*CARD_COLUMNS)
         .withColumns({name: strip_to_null(name) for name in ("racecourse", "race_class_name")})
         .distinct()
         .groupBy(*RUNNER_KEY)
         .agg(F.count("*").alias("cards"), *[F.max(name).alias(name) for name in _CARD_VALUES])
     )
+
+
+def match_cards(rows: DataFrame, cards: DataFrame) -> DataFrame:
+    """Give every model-ready row its card's conditions, its `card_count` and any `fault`."""
+    return match_runner_cards(rows, cards_per_runner(cards))
+
+
+def match_runner_cards(rows: DataFrame, per_runner: DataFrame) -> DataFrame:
+    """`match_cards`, for cards that `cards_per_runner` has already reduced."""
+    require_columns(rows, MODEL_READY_COLUMNS, "the model-ready table")
     fault = (
         F.when(F.col("cards").isNull(), "no_card")
         .when(F.col("cards") > 1, "several_cards")

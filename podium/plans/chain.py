@@ -1,4 +1,4 @@
-"""The whole way from the raw feed to ranked predictions, resumable at every stored stage."""
+"""The whole way from raw results to ranked predictions, resumable at every stored stage."""
 
 from collections.abc import Callable
 from functools import cache, partial
@@ -10,15 +10,20 @@ from podium.operators.history import model_ready
 from podium.operators.race_views import with_race_rank
 from podium.operators.splits import TRAIN_RATIO
 from podium.operators.validation import check_feature_table
-from podium.plans.conversion import TriagedFeed
+from podium.plans.conversion import TriagedFeed, convert_result_files, extract_conditions
+from podium.plans.features import add_race_conditions
 from podium.plans.training import score_final_model, train_final_model
-from podium.schema import BASE_FEATURES, FINAL_FEATURES, IDENTITY_COLUMNS, RUNNER_KEY, FeatureSet
+from podium.schema import (
+    BASE_FEATURES,
+    FINAL_FEATURES,
+    IDENTITY_COLUMNS,
+    RACE_CONDITIONS,
+    RUNNER_KEY,
+    FeatureSet,
+)
 from podium.sources.tables import Source, latest_version, open_input, read_table, write_table
 
-_RANKED_COLUMNS = [
-    *IDENTITY_COLUMNS,
-    "finish_position", "target", "top3_probability", "predicted_target", "race_rank",
-]
+_OUTCOME = ["finish_position", "target", "top3_probability", "predicted_target", "race_rank"]
 
 
 def feed_to_ranked_predictions(
@@ -33,15 +38,9 @@ def feed_to_ranked_predictions(
     raw = open_input(spark, feed, output)
     triaged = cache(lambda: TriagedFeed.of(raw))
 
-    def stage(name: str, build: Callable[[str], object]) -> DataFrame:
-        location = f"{output}/{name}"
-        if not latest_version(spark, location):
-            build(location)
-        return read_table(spark, location)
-
     def store_features(rows: DataFrame, features: FeatureSet, location: str) -> None:
-        check = partial(check_feature_table, features=features)
-        write_table(rows.select(*features.table_columns), location, check=check)
+        check, size = partial(check_feature_table, features=features), triaged().runners.count()
+        write_table(rows.select(*features.table_columns), location, check=check, about_rows=size)
 
     def convert(location: str) -> None:
         store_features(model_ready(triaged().runs()), BASE_FEATURES, location)
@@ -50,15 +49,59 @@ def feed_to_ranked_predictions(
         complete = conditions_of_runs(triaged().runs()).dropna()
         store_features(converted.join(complete, RUNNER_KEY), FINAL_FEATURES, location)
 
+    _once(spark, f"{output}/quarantine", lambda _: triaged().quarantine(output))
+    converted = _once(spark, f"{output}/model_ready", convert)
+    final = _once(spark, f"{output}/final_features", add_conditions)
+    return _train_and_rank(final, output, train_ratio, IDENTITY_COLUMNS)
+
+
+def result_files_to_ranked_predictions(
+    spark: SparkSession, files: str, output: str, *, train_ratio: float = TRAIN_RATIO
+) -> DataFrame:
+    """Take delivered CP932 files through the model-ready CSV to the official model's ranking.
+
+    Each stage is a job that can also run alone, and opens what the one before it wrote: the CSV
+    `conversion/model_ready`, `conditions/race_conditions`, the 20-feature CSV
+    `final_features/rows`, `model`, `predictions` and `ranking`. The first three have a `quarantine`
+    beside them. A rerun into the same `output` reuses the finished stages.
+    """
+    conversion, conditions = f"{output}/conversion", f"{output}/conditions"
+    final_features = f"{output}/final_features"
+
+    def extract(_: str) -> None:
+        extract_conditions(spark, f"{conversion}/records", conditions)
+
+    def join(_: str) -> None:
+        add_race_conditions(spark, converted, extracted, final_features, file_format="csv")
+
+    converted = _once(
+        spark, f"{conversion}/model_ready", lambda _: convert_result_files(spark, files, conversion)
+    )
+    extracted = _once(spark, f"{conditions}/race_conditions", extract)
+    final = _once(spark, f"{final_features}/rows", join)
+    shown = [*IDENTITY_COLUMNS, "gate_number", *RACE_CONDITIONS]
+    return _train_and_rank(final, output, train_ratio, shown)
+
+
+def _once(spark: SparkSession, location: str, build: Callable[[str], object]) -> DataFrame:
+    """The table at a location, built first unless an earlier run finished it."""
+    if not latest_version(spark, location):
+        build(location)
+    return read_table(spark, location)
+
+
+def _train_and_rank(
+    rows: DataFrame, output: str, train_ratio: float, shown: list[str]
+) -> DataFrame:
+    spark, model = rows.sparkSession, f"{output}/model"
+
     def score(_: str) -> None:
-        score_final_model(spark, final, f"{output}/model", output, train_ratio=train_ratio)
+        score_final_model(spark, rows, model, output, train_ratio=train_ratio)
 
     def rank(location: str) -> None:
-        write_table(with_race_rank(predictions).select(*_RANKED_COLUMNS), location)
-
-    stage("quarantine", lambda _: triaged().quarantine(output))
-    converted = stage("model_ready", convert)
-    final = stage("final_features", add_conditions)
-    stage("model", partial(train_final_model, spark, final, train_ratio=train_ratio))
-    predictions = stage("predictions", score)
-    return stage("ranking", rank)
+        ranked = with_race_rank(predictions).select(*shown, *_OUTCOME)
+        write_table(ranked, location, about_rows=predictions.count())
+
+    _once(spark, model, partial(train_final_model, spark, rows, train_ratio=train_ratio))
+    predictions = _once(spark, f"{output}/predictions", score)
+    return _once(spark, f"{output}/ranking", rank)

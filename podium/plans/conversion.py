@@ -1,6 +1,5 @@
 """Jobs that turn the raw result feed, or its delivered files, into the model-ready table."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,7 +12,7 @@ from podium.operators.conditions import bad_field_size, conditions_of_runs
 from podium.operators.history import model_ready
 from podium.operators.validation import any_not_finite, check_feature_table, check_runner_rows
 from podium.schema import BASE_FEATURES, RUNNER_KEY
-from podium.session import broadcast_if_small, concurrently, materialize, spread
+from podium.session import broadcast_if_small, concurrently, spread, stage
 from podium.sources import result_files
 from podium.sources.delivered import read_delivered_files
 from podium.sources.tables import Source, open_input, refuse_overlap, write_result, write_table
@@ -31,9 +30,12 @@ class TriagedFeed:
     runners: DataFrame
 
     @classmethod
-    def of(cls, feed: DataFrame, line_id: Sequence[str] = ("source_row",)) -> "TriagedFeed":
-        lines = materialize(clean_lines(spread(feed), line_id))
-        return cls(feed, list(line_id), lines, materialize(triage.group_by_runner(lines, line_id)))
+    def of(cls, feed: DataFrame) -> "TriagedFeed":
+        """Lines are known by their `source_row`, and file records by their place in the file."""
+        from_files = "source_row" not in feed.columns and set(FILE_LINE_ID) <= set(feed.columns)
+        line_id = list(FILE_LINE_ID) if from_files else ["source_row"]
+        lines = stage(clean_lines(spread(feed), line_id))
+        return cls(feed, line_id, lines, stage(triage.group_by_runner(lines, line_id)))
 
     def runs(self) -> DataFrame:
         return triage.accepted_runs(self.runners)
@@ -46,7 +48,7 @@ class TriagedFeed:
     def quarantine(self, output: str, judged: DataFrame | None = None) -> DataFrame:
         """Store each line that was not accepted once, with its `verdict` and its `raw` fields."""
         rejected = (judged or self.judged_lines()).where(F.col("verdict") != triage.ACCEPTED)
-        reasons = materialize(rejected.select(*self.line_id, *RUNNER_KEY, "verdict").distinct())
+        reasons = stage(rejected.select(*self.line_id, *RUNNER_KEY, "verdict").distinct())
         raw = with_raw_fields(self.feed).select(*self.line_id, "raw")
         lines = (
             raw.join(broadcast_if_small(reasons), self.line_id)
@@ -97,10 +99,11 @@ def convert_feed(spark: SparkSession, feed: Source, output: str) -> DataFrame:
     """
     triaged = TriagedFeed.of(open_input(spark, feed, output))
     check = partial(check_feature_table, features=BASE_FEATURES)
+    store = partial(write_table, check=check, about_rows=triaged.runners.count())
     converted, _ = concurrently(
         spark,
         [
-            lambda: write_table(model_ready(triaged.runs()), f"{output}/model_ready", check=check),
+            lambda: store(model_ready(triaged.runs()), f"{output}/model_ready"),
             lambda: triaged.quarantine(output),
         ],
     )
@@ -110,6 +113,7 @@ def convert_feed(spark: SparkSession, feed: Source, output: str) -> DataFrame:
 def extract_conditions(spark: SparkSession, feed: Source, output: str) -> DataFrame:
     """Extract from the raw feed the four race conditions that are known before the start.
 
+    The feed may also be the `records` that were read from result files.
     Writes `race_conditions` and `quarantine`, which also takes impossible field sizes.
     """
     triaged = TriagedFeed.of(open_input(spark, feed, output))
@@ -148,10 +152,10 @@ def convert_result_files(spark: SparkSession, files: str, output: str) -> DataFr
     The CSV is not published if an input file changes during the run.
     """
     manifest, records = _store_records(spark, files, output)
-    triaged = TriagedFeed.of(records, FILE_LINE_ID)
+    triaged = TriagedFeed.of(records)
     converted, _ = concurrently(
         spark,
-        [lambda: materialize(model_ready(triaged.runs())), lambda: triaged.quarantine(output)],
+        [lambda: stage(model_ready(triaged.runs())), lambda: triaged.quarantine(output)],
     )
 
     def check(stored: DataFrame) -> None:
@@ -166,9 +170,9 @@ def convert_result_files(spark: SparkSession, files: str, output: str) -> DataFr
 
 def _store_records(spark: SparkSession, files: str, output: str) -> tuple[DataFrame, DataFrame]:
     refuse_overlap(spark, output, files)
-    delivered = read_delivered_files(spark, files)
-    manifest = write_table(result_files.file_manifest(delivered), f"{output}/manifest")
-    accepted = result_files.accepted_records(delivered, manifest)
+    scanned = result_files.scan_files(read_delivered_files(spark, files))
+    manifest = write_table(result_files.file_manifest(scanned), f"{output}/manifest")
+    accepted = result_files.accepted_records(scanned, manifest)
     records, _ = concurrently(
         spark,
         [

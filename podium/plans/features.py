@@ -20,7 +20,7 @@ from podium.schema import (
     FeatureSet,
     named_feature_set,
 )
-from podium.session import concurrently, materialize
+from podium.session import concurrently, stage
 from podium.sources import feature_files
 from podium.sources.delivered import read_delivered_files
 from podium.sources.tables import Source, open_input, refuse_overlap, write_result, write_table
@@ -42,8 +42,8 @@ def load_feature_files(
     records, _ = concurrently(
         spark,
         [
-            lambda: materialize(feature_files.typed_records(delivered, features)),
-            lambda: write_table(refused.drop("content"), f"{output}/refused_files"),
+            lambda: stage(feature_files.typed_records(delivered, features)),
+            lambda: write_table(refused.drop("content", "records"), f"{output}/refused_files"),
         ],
     )
     write_table(feature_files.unusable_records(records), f"{output}/quarantine")
@@ -81,16 +81,19 @@ def add_distance_band_rate(spark: SparkSession, data: Source, output: str) -> Da
     return _store(baseline, extended, left_out, DISTANCE_BAND_FEATURES, faults, output)
 
 
-def add_race_conditions(spark: SparkSession, data: Source, cards: Source, output: str) -> DataFrame:
+def add_race_conditions(
+    spark: SparkSession, data: Source, cards: Source, output: str, *, file_format: str = "parquet"
+) -> DataFrame:
     """Join the race cards' conditions one-to-one onto the model-ready rows: the 20-feature table.
 
+    `cards` may also be the `race_conditions` that `extract_conditions` wrote.
     Writes `rows` and `quarantine`.
     """
     baseline = _open_baseline(spark, data, output)
-    matches = materialize(conditions.match_cards(baseline, open_input(spark, cards, output)))
+    matches = stage(conditions.match_cards(baseline, open_input(spark, cards, output)))
     faults = {"a missing race condition": validation.any_null(RACE_CONDITIONS)}
     extended, left_out = conditions.matched_rows(matches), conditions.unmatched_rows(matches)
-    return _store(baseline, extended, left_out, FINAL_FEATURES, faults, output)
+    return _store(baseline, extended, left_out, FINAL_FEATURES, faults, output, file_format)
 
 
 def _open_baseline(spark: SparkSession, data: Source, output: str) -> DataFrame:
@@ -107,6 +110,7 @@ def _store(
     features: FeatureSet,
     faults: Mapping[str, Column],
     output: str,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Publish the extended rows only if they and the quarantine account for the whole baseline."""
     quarantined = write_table(left_out, f"{output}/quarantine")
@@ -120,4 +124,4 @@ def _store(
             ],
         )
 
-    return write_table(extended, f"{output}/rows", check=check)
+    return write_table(extended, f"{output}/rows", file_format, check, about_rows=baseline.count())

@@ -103,7 +103,8 @@ def _score_held_out(
     held_out = rows.where(F.col("race_date") > F.lit(split.train_end_date))
     columns = FINAL_FEATURES.table_columns
     scored = scorer.score(held_out.select(*columns, target().alias("target")))
-    return write_table(_prediction_table(scored, columns, split), f"{output}/predictions"), split
+    predictions, size = _prediction_table(scored, columns, split), split.validation_rows
+    return write_table(predictions, f"{output}/predictions", about_rows=size), split
 
 
 def _prediction_table(scored: DataFrame, columns: Sequence[str], split: Row) -> DataFrame:

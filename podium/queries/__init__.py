@@ -7,7 +7,7 @@ outputs in a new place in the session's shared folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.operators.conditions import match_cards, matched_rows
-from podium.session import materialize, spread
+from podium.session import spread, stage
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -30,4 +30,4 @@ def card_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20-feature rows, computed once for the several passes that follow."""
-    return materialize(matched_rows(card_matches(spark, data_dir)))
+    return stage(matched_rows(card_matches(spark, data_dir)))

@@ -8,15 +8,15 @@ from podium.operators.cleaning import clean_lines
 from podium.plans import conversion, incremental
 from podium.queries import result_feed, table, table_location
 from podium.schema import CONDITION_RATES, FORM_FEATURES, RUNNER_KEY
-from podium.session import materialize, scratch_location
-from podium.sources.result_files import file_manifest
+from podium.session import scratch_location, stage
+from podium.sources.result_files import file_manifest, scan_files
 
 REFRESH_DAYS = 30
 
 
 def result_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every delivered result file, and whether it can be read."""
-    return file_manifest(table(spark, data_dir, "result_files"))
+    return file_manifest(scan_files(table(spark, data_dir, "result_files")))
 
 
 def read_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,20 +49,18 @@ def duplicate_runner_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def horse_recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each horse's weight change, rest, recent starts and recent finishes before each race."""
-    runs = _runs(spark, data_dir)
-    return history.with_horse_history(runs, runs).select(*RUNNER_KEY, *FORM_FEATURES)
+    return history.with_horse_history(_runs(spark, data_dir)).select(*RUNNER_KEY, *FORM_FEATURES)
 
 
 def horse_condition_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each horse's earlier top-3 rate at the same distance and on the same surface."""
-    runs = _runs(spark, data_dir)
-    return history.with_horse_history(runs, runs).select(*RUNNER_KEY, *CONDITION_RATES)
+    return history.with_horse_history(_runs(spark, data_dir)).select(*RUNNER_KEY, *CONDITION_RATES)
 
 
 def jockey_place_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each jockey's rides and top-3 rate before each ride."""
     runs = _runs(spark, data_dir)
-    return history.with_jockey_record(runs, runs).select(
+    return history.with_jockey_record(runs, history.jockey_tallies(runs)).select(
         *RUNNER_KEY, "jockey_id", "earlier_rides", "jockey_top3_rate"
     )
 
@@ -105,7 +103,7 @@ def refresh_model_ready(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(triage.runs_of_feed(result_feed(spark, data_dir)))
+    return stage(triage.runs_of_feed(result_feed(spark, data_dir)))
 
 
 def _older_and_recent(feed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -12,7 +12,7 @@ from podium.operators.metrics import confusion_metrics
 from podium.plans import chain, evaluation, training
 from podium.queries import card_matches, final_rows, table, table_location
 from podium.schema import IDENTITY_COLUMNS, RUNNER_KEY
-from podium.session import materialize, scratch_location
+from podium.session import scratch_location, stage
 
 
 def train_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,10 +48,16 @@ def raw_results_to_ranked_predictions(spark: SparkSession, data_dir: str) -> Dat
     return chain.feed_to_ranked_predictions(spark, feed, scratch_location(spark, "chain"))
 
 
+def result_files_to_ranked_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranked predictions that the whole chain makes of the delivered result files."""
+    files = table_location(data_dir, "result_files")
+    return chain.result_files_to_ranked_predictions(spark, files, scratch_location(spark, "chain"))
+
+
 def saved_model_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which saved models still match the final features and the current data's split."""
     matched = matched_rows(card_matches(spark, data_dir))
-    rows = materialize(matched.select("race_id", "race_date", "finish_position"))
+    rows = stage(matched.select("race_id", "race_date", "finish_position"))
     split = splits.describe_folds(rows, [splits.fixed_split(splits.race_days(rows))]).first()
     return saved.compare_with_split(table(spark, data_dir, "saved_models"), split)
 
@@ -135,25 +141,25 @@ def cv_inside_training_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_counts_experiment_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What history counts and flags change for three models on the fixed split."""
-    rows = materialize(history.with_history_counts(_runner_features(spark, data_dir)))
+    rows = stage(history.with_history_counts(_runner_features(spark, data_dir)))
     return evaluation.experiment_on_fixed_split(spark, "history_counts", rows, _results(spark))
 
 
 def history_counts_experiment_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three models with and without history counts and flags, in five folds."""
-    rows = materialize(history.with_history_counts(_runner_features(spark, data_dir)))
+    rows = stage(history.with_history_counts(_runner_features(spark, data_dir)))
     return evaluation.experiment_across_folds(spark, "history_counts", rows, _results(spark))
 
 
 def distance_band_experiment_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the distance-band rate changes for three models on the fixed split."""
-    rows = materialize(history.with_distance_band_rate(_runner_features(spark, data_dir)))
+    rows = stage(history.with_distance_band_rate(_runner_features(spark, data_dir)))
     return evaluation.experiment_on_fixed_split(spark, "distance_band", rows, _results(spark))
 
 
 def distance_band_experiment_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three models with and without the distance-band rate, in five folds."""
-    rows = materialize(history.with_distance_band_rate(_runner_features(spark, data_dir)))
+    rows = stage(history.with_distance_band_rate(_runner_features(spark, data_dir)))
     return evaluation.experiment_across_folds(spark, "distance_band", rows, _results(spark))
 
 

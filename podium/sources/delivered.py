@@ -4,32 +4,38 @@ Spark's CSV reader judges records one by one and repairs bad bytes silently, whe
 accepted or refused as a whole, with a reason, and its records keep their position. So files are
 read as binary content. The task that holds a file does only what must be done in order: decoding it
 and finding where its records end. The records are then spread over the cluster and split into
-fields there, so that one huge file does not hold up the job.
+fields there, so that one huge file does not hold up the job. All of this runs in the JVM, except
+the decoding of encodings other than UTF-8.
 
 A record ends at LF, CRLF or the end of the file, and empty lines are no records. A field that
 starts with a double quote may hold commas, line breaks and doubled quotes.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
 
-from podium.session import local_table
-from podium.sources.tables import current_folder, matching_paths
+from podium.operators.cleaning import evaluated_once
+from podium.operators.ordering import with_position
+from podium.session import stage
+from podium.sources.tables import current_folder, location_uri, matching_paths, task_file_system
 
-RECORDS_PER_BATCH = 10_000
+UTF8 = "utf-8"
 
-# One field, in a syntax that Python and Java share.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+'
+_EMPTY_LINES = r"\A(?:\r?\n)*+"
+_FIRST_LINE = rf"{_EMPTY_LINES}({_FIELD}(?:,{_FIELD})*+(?:\n|\z))"
+# Each match starts where the last one ended, so matching stops at the first faulty record.
+_NEXT_LINE = rf"\G(?:\r?\n|{_FIELD}(?:,{_FIELD}){{%d}}+(?:\n|\z))"
 
-_LAYOUT_SCHEMA = "fault string, header string, record_count bigint"
-_LAYOUT_TYPE = pa.struct({"fault": pa.string(), "header": pa.string(), "record_count": pa.int64()})
+# What Spark, Hadoop and this library leave beside the files that they write.
+_BOOKKEEPING = r"/(_SUCCESS|_COMMITTED|\.[^/]*\.crc)$"
+_BYTES_PER_TASK = 2**27
 
 
 @dataclass(frozen=True)
@@ -44,18 +50,19 @@ def read_delivered_files(spark: SparkSession, location: str) -> DataFrame:
     """Files as rows (file_id, file_name, content).
 
     The location holds either such a table in Parquet, or the files themselves, which are then
-    numbered in the order of their paths.
+    numbered in the order of their paths. Tasks list and open these on their own, since Spark's file
+    sources pass over empty files and over names that start with an underscore or a dot. Only names
+    are shuffled to number them; contents are read afterwards.
     """
     folder = current_folder(spark, location)
     if folder.endswith(".parquet") or matching_paths(spark, f"{folder}/*.parquet"):
         return spark.read.parquet(folder)
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    names = enumerate(sorted(files.inputFiles()), start=1)
-    listed = local_table(spark, names, "file_id bigint, file_name string")
-    contents = files.select(F.input_file_name().alias("file_name"), "content")
-    # A file without a single byte is listed, but the scan yields no row for it.
-    blank = listed.join(contents, "file_name", "left_anti")
-    return listed.join(contents, "file_name").unionByName(blank, allowMissingColumns=True)
+    listed = _list_files(spark, folder).where(~F.col("file_name").rlike(_BOOKKEEPING))
+    numbered = stage(with_position(listed, [], ["file_name"], "file_id"))
+    size = numbered.agg(F.sum("size")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+    dealt = numbered.select("file_id", "file_name").repartition(tasks)
+    return dealt.mapInArrow(_with_contents, "file_id bigint, file_name string, content binary")
 
 
 def file_bytes() -> Column:
@@ -63,15 +70,31 @@ def file_bytes() -> Column:
     return F.coalesce("content", F.lit(b""))
 
 
-def layout_of(content: Column, csv_format: CsvFormat) -> Column:
-    """A struct of the `fault` that makes a file unreadable, or its `header` and `record_count`."""
-
-    @F.arrow_udf(_LAYOUT_SCHEMA)
-    def inspect(contents: pa.Array) -> pa.Array:
-        return pa.array([_layout(file.as_py(), csv_format) for file in contents], _LAYOUT_TYPE)
-
-    # The flag keeps the optimizer from copying the call into filters and scanning files twice.
-    return inspect.asNondeterministic()(content)
+def with_layout(files: DataFrame, csv_format: CsvFormat) -> DataFrame:
+    """Add the `fault` that makes a file unreadable, or its `header`, `records`, `record_count`."""
+    decoded = evaluated_once(files.withColumn("text", _text(csv_format.encoding)), ["text"])
+    if csv_format.field_count:
+        header, field_count = F.lit(None).cast("array<string>"), F.lit(csv_format.field_count)
+    else:
+        first_line = F.regexp_extract("text", _FIRST_LINE, 1)
+        header, field_count = fields_of(_without_line_end(first_line)), F.size("header")
+    lines = F.regexp_extract_all("text", F.format_string(_NEXT_LINE, field_count - 1), F.lit(0))
+    cut = evaluated_once(decoded.withColumn("header", header).withColumn("lines", lines), ["lines"])
+
+    matched = F.aggregate("lines", F.lit(0), lambda total, line: total + F.octet_length(line))
+    fault = (
+        F.when(F.col("text").isNull(), "bad_encoding")
+        .when(F.col("text").rlike(rf"{_EMPTY_LINES}\z"), "empty")
+        .when(matched < F.octet_length("text"), "bad_layout")
+    )
+    records = F.filter("lines", lambda line: ~line.isin("", "\n", "\r\n"))
+    if not csv_format.field_count:
+        records = F.filter(records, lambda _, place: place > 0)
+    judged, readable = cut.withColumn("fault", fault), F.col("fault").isNull()
+    found = {"header": F.when(readable, F.col("header")), "records": F.when(readable, records)}
+    laid_out = judged.withColumns(found).drop("text", "lines")
+    once = evaluated_once(laid_out, ["fault", "header", "records"])
+    return once.withColumn("record_count", F.array_size("records").cast("bigint"))
 
 
 def fields_of(record: Column) -> Column:
@@ -86,65 +109,67 @@ def fields_of(record: Column) -> Column:
     return plain.otherwise(F.transform(matched, unquoted))
 
 
-def split_records(files: DataFrame, csv_format: CsvFormat) -> DataFrame:
-    """Replace the `content` of readable files by a `record_number` and `fields` per data record."""
-    carried = StructType([field for field in files.schema if field.name != "content"])
-    schema = carried.add("record_number", LongType()).add("record", StringType())
-
-    def data_records(content: bytes) -> Iterator[str]:
-        records = _records(content.decode(csv_format.encoding))
-        return records if csv_format.field_count else islice(records, 1, None)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            records = (
-                (row, number, record)
-                for row, file in enumerate(batch["content"])
-                for number, record in enumerate(data_records(file.as_py()), start=1)
-            )
-            while chunk := list(islice(records, RECORDS_PER_BATCH)):
-                rows, numbers, texts = zip(*chunk)
-                yield (
-                    batch.drop_columns("content")
-                    .take(pa.array(rows))
-                    .append_column("record_number", pa.array(numbers, pa.int64()))
-                    .append_column("record", pa.array(texts, pa.string()))
-                )
-
-    records = files.mapInArrow(cut, schema).hint("rebalance")
-    return records.withColumn("fields", fields_of(F.col("record"))).drop("record")
-
-
-class _BadLayout(Exception):
-    """A quote is never closed, or a record has the wrong number of fields."""
-
-
-def _layout(content: bytes, csv_format: CsvFormat) -> dict:
-    try:
-        text = content.decode(csv_format.encoding)
-        first = next(_records(text), None)
-        if first is None:
-            return {"fault": "empty"}
-        field_count = csv_format.field_count or len(re.findall(f"{_FIELD},", f"{first},"))
-        record_count = sum(1 for _ in _records(text, field_count))
-    except UnicodeDecodeError:
-        return {"fault": "bad_encoding"}
-    except _BadLayout:
-        return {"fault": "bad_layout"}
-    if csv_format.field_count:
-        return {"record_count": record_count}
-    return {"header": first, "record_count": record_count - 1}
-
-
-def _records(text: str, field_count: int | None = None) -> Iterator[str]:
-    """The records of a text, which must all have `field_count` fields if that is given."""
-    more_fields = f"{{{field_count - 1}}}" if field_count else "*"
-    line = re.compile(rf"\r?\n|{_FIELD}(?:,{_FIELD}){more_fields}+(?:\n|\Z)")
-    position = 0
-    while position < len(text):
-        match = line.match(text, position)
-        if match is None:
-            raise _BadLayout
-        position = match.end()
-        if record := match[0].removesuffix("\r\n").removesuffix("\n"):
-            yield record
+def split_records(files: DataFrame) -> DataFrame:
+    """Replace the `records` of `with_layout` by a `record_number` and `fields` per record."""
+    carried = [name for name in files.columns if name != "records"]
+    lines = files.select(*carried, F.posexplode("records").alias("place", "line")).hint("rebalance")
+    return lines.select(
+        *carried,
+        (F.col("place") + 1).cast("bigint").alias("record_number"),
+        _without_line_end(F.col("line")).alias("record"),
+    ).select(*carried, "record_number", fields_of(F.col("record")).alias("fields"))
+
+
+def _without_line_end(line: Column) -> Column:
+    ending = F.when(line.endswith("\r\n"), 2).when(line.endswith("\n"), 1).otherwise(0)
+    return F.left(line, F.length(line) - ending)
+
+
+def _text(encoding: str) -> Column:
+    """A file's text, without a byte order mark; null if its bytes are not in the encoding."""
+    if encoding == UTF8:
+        text = F.try_validate_utf8(file_bytes().cast("string"))
+        return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+
+    def decoded(content: bytes) -> str | None:
+        try:
+            return content.decode(encoding)
+        except UnicodeDecodeError:
+            return None
+
+    @F.arrow_udf("string")
+    def decode(contents: pa.Array) -> pa.Array:
+        return pa.array([decoded(content.as_py()) for content in contents], pa.string())
+
+    return decode(file_bytes())
+
+
+def _list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_name` and `size` of all files below a folder, listed one depth at a time."""
+    folders = spark.range(1).select(F.lit(location_uri(spark, folder)).alias("file_name"))
+    files = None
+    while not folders.isEmpty():
+        dealt = folders.repartition(spark.sparkContext.defaultParallelism)
+        entries = stage(dealt.mapInArrow(_entries, "file_name string, size bigint"))
+        found, folders = entries.where("size IS NOT NULL"), entries.where("size IS NULL")
+        files = found if files is None else files.union(found)
+    return files
+
+
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What is in each folder, with no size for a subfolder. A file stands for itself."""
+    for uri in (uri for batch in batches for uri in batch["file_name"].to_pylist()):
+        file_system, path = task_file_system(uri)
+        if (own := file_system.get_file_info(path)).is_file:
+            yield pa.record_batch({"file_name": [uri], "size": [own.size]})
+        elif inside := file_system.get_file_info(FileSelector(path)):
+            names = [f"{uri.rstrip('/')}/{quote(entry.base_name)}" for entry in inside]
+            sizes = [entry.size if entry.is_file else None for entry in inside]
+            yield pa.record_batch({"file_name": names, "size": pa.array(sizes, pa.int64())})
+
+
+def _with_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+        file_system, path = task_file_system(row["file_name"][0].as_py())
+        with file_system.open_input_file(path) as file:
+            yield row.append_column("content", pa.array([file.readall()], pa.binary()))

@@ -7,35 +7,32 @@ from podium.functions.racing import target
 from podium.functions.text import parse_iso_date, parse_numbers, two_digit_whole
 from podium.operators.cleaning import evaluated_once
 from podium.operators.validation import require_columns
-from podium.schema import BASE_FEATURES, MODEL_READY_COLUMNS, FeatureSet
-from podium.sources.delivered import CsvFormat, fields_of, file_bytes, layout_of, split_records
+from podium.schema import BASE_FEATURES, MODEL_READY_COLUMNS, NULL_SPELLINGS, FeatureSet
+from podium.sources.delivered import UTF8, CsvFormat, split_records, with_layout
 
-FEATURE_FILE_FORMAT = CsvFormat("utf-8-sig")
-
-# The spellings of a missing value.
-NULL_SPELLINGS = ("", "NA", "NaN")
+FEATURE_FILE_FORMAT = CsvFormat(UTF8)
 
 
 def check_files(files: DataFrame, features: FeatureSet = BASE_FEATURES) -> DataFrame:
-    """Add each file's `status`, `missing_columns`, `record_count` and `header`.
+    """Add each file's `status`, `missing_columns`, `record_count`, `header` and `records`.
 
     The status is 'bad_encoding', 'empty', 'bad_layout', 'missing_columns', 'no_rows' or 'ok'.
     """
     require_columns(files, ["file_id", "content"], "the feature files")
     missing = F.array_except(F.lit(sorted(features.table_columns)), "header")
     status = (
-        F.when(F.col("layout.fault").isNotNull(), F.col("layout.fault"))
+        F.when(F.col("fault").isNotNull(), F.col("fault"))
         .when(F.size(missing) > 0, "missing_columns")
-        .when(F.col("layout.record_count") == 0, "no_rows")
+        .when(F.col("record_count") == 0, "no_rows")
         .otherwise("ok")
     )
-    inspected = files.withColumn("layout", layout_of(file_bytes(), FEATURE_FILE_FORMAT))
-    return inspected.withColumn("header", fields_of(F.col("layout.header"))).select(
+    return with_layout(files, FEATURE_FILE_FORMAT).select(
         *files.columns,
         status.alias("status"),
         missing.alias("missing_columns"),
-        "layout.record_count",
+        "record_count",
         "header",
+        "records",
     )
 
 
@@ -48,9 +45,7 @@ def typed_records(files: DataFrame, features: FeatureSet = BASE_FEATURES) -> Dat
     columns = features.table_columns
     places = F.transform(F.lit(columns), lambda name: F.array_position("header", name).cast("int"))
     readable = check_files(files, features).where(F.col("status") == "ok")
-    records = split_records(
-        readable.select("file_id", places.alias("places"), "content"), FEATURE_FILE_FORMAT
-    )
+    records = split_records(readable.select("file_id", places.alias("places"), "records"))
     texts = records.selectExpr(
         "file_id",
         "record_number",

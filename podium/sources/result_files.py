@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from podium.errors import DataError
 from podium.operators.validation import require_columns
 from podium.schema import FEED_FIELDS
-from podium.session import broadcast_if_small
-from podium.sources.delivered import CsvFormat, file_bytes, layout_of, split_records
+from podium.session import broadcast_if_small, stage
+from podium.sources.delivered import CsvFormat, file_bytes, split_records, with_layout
 
 RESULT_FILE_FORMAT = CsvFormat("cp932", len(FEED_FIELDS))
 
@@ -16,31 +16,30 @@ def fingerprint() -> Column:
     return F.sha2(file_bytes(), 256)
 
 
-def file_manifest(files: DataFrame) -> DataFrame:
-    """Size, SHA-256, status and record count of every file.
+def scan_files(files: DataFrame) -> DataFrame:
+    """Read, hash and decode every file once, and store all that later steps need of it."""
+    require_columns(files, ["file_name", "content"], "the result files")
+    measures = {"byte_count": F.length(file_bytes()).cast("bigint"), "sha256": fingerprint()}
+    return stage(with_layout(files.withColumns(measures), RESULT_FILE_FORMAT).drop("content"))
+
+
+def file_manifest(scanned: DataFrame) -> DataFrame:
+    """Size, SHA-256, status and record count of every file of `scan_files`.
 
     The status is 'bad_encoding', 'empty', 'bad_layout', 'repeat' (a file with a lower id has the
     same bytes) or 'ok'. Only fingerprints are shuffled, never contents.
     """
-    require_columns(files, ["file_id", "file_name", "content"], "the result files")
-    described = files.select(
-        "file_id",
-        "file_name",
-        F.length(file_bytes()).cast("bigint").alias("byte_count"),
-        fingerprint().alias("sha256"),
-        layout_of(file_bytes(), RESULT_FILE_FORMAT).alias("layout"),
-    )
-    originals = files.groupBy(fingerprint().alias("first_with")).agg(
-        F.min("file_id").alias("file_id")
-    )
+    require_columns(scanned, ["file_id"], "the result files")
+    contents = scanned.groupBy(F.col("sha256").alias("first_with"))
+    originals = contents.agg(F.min("file_id").alias("file_id"))
     repeat = F.when(F.col("first_with").isNull(), "repeat")
-    return described.join(originals, "file_id", "left").select(
+    return scanned.join(originals, "file_id", "left").select(
         "file_id",
         "file_name",
         "byte_count",
         "sha256",
-        F.coalesce("layout.fault", repeat, F.lit("ok")).alias("status"),
-        "layout.record_count",
+        F.coalesce("fault", repeat, F.lit("ok")).alias("status"),
+        "record_count",
     )
 
 
@@ -50,15 +49,15 @@ def refused_files(manifest: DataFrame) -> DataFrame:
 
 def feed_records(readable_files: DataFrame) -> DataFrame:
     """The records of readable files as the 52 named text fields, exactly as delivered."""
-    records = split_records(readable_files, RESULT_FILE_FORMAT)
+    records = split_records(readable_files)
     named = [f"fields[{position}] AS {name}" for position, name in enumerate(FEED_FIELDS)]
     return records.selectExpr("* EXCEPT (fields)", *named)
 
 
-def accepted_records(files: DataFrame, manifest: DataFrame) -> DataFrame:
+def accepted_records(scanned: DataFrame, manifest: DataFrame) -> DataFrame:
     """The records of the files that the manifest rates 'ok', by file_id and record_number."""
     refused = broadcast_if_small(refused_files(manifest).select("file_id"))
-    return feed_records(files.select("file_id", "content").join(refused, "file_id", "left_anti"))
+    return feed_records(scanned.select("file_id", "records").join(refused, "file_id", "left_anti"))
 
 
 def require_unchanged(files: DataFrame, manifest: DataFrame) -> None:

@@ -24,11 +24,10 @@ from podium.schema import (
     PREDICTION_SCHEMA,
     RUNNER_KEY,
 )
-from podium.session import broadcast_if_small, concurrently, materialize
+from podium.session import broadcast_if_small, concurrently, materialize, stage
 from podium.sources import result_files
 from podium.sources.batches import KeyedTable, append_once, read_batches
-from podium.sources.delivered import file_bytes, layout_of
-from podium.sources.tables import Source, latest_version, open_input, refuse_overlap
+from podium.sources.tables import Source, open_input, refuse_overlap
 from podium.streaming.landing import Pace
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -60,13 +59,14 @@ def stream_result_files(
         files = pace.read(spark, landing, _BINARY_FILE_SCHEMA, "binaryFile")
         files = files.withColumnRenamed("path", "file_name")
 
+    fingerprints = KeyedTable(spark, f"{store}/fingerprints", ["sha256"])
+
     def take_in(arrived: DataFrame, batch: int) -> None:
-        unseen = _unseen_files(arrived, f"{store}/fingerprints")
-        fault = layout_of(file_bytes(), result_files.RESULT_FILE_FORMAT)["fault"]
-        checked = materialize(unseen.withColumn("status", fault))
-        records = result_files.feed_records(checked.where(F.col("status").isNull()))
+        scanned = result_files.scan_files(_unseen_files(arrived, fingerprints))
+        records = result_files.feed_records(scanned.select("sha256", "records"))
         cleaned = clean_lines(records, ["sha256", "record_number"])
-        refused = checked.dropna(subset="status").drop("content")
+        faulty = scanned.dropna(subset="fault")
+        refused = faulty.select("file_name", "sha256", F.col("fault").alias("status"))
         concurrently(
             spark,
             [
@@ -75,7 +75,7 @@ def stream_result_files(
             ],
         )
         # Last, so that a batch which stops halfway does not find its own files already seen.
-        append_once(checked.select("sha256"), f"{store}/fingerprints", batch)
+        fingerprints.upsert(scanned.select("sha256"), batch)
 
     pace.run(files.select("file_name", "content"), f"{store}/_progress/result_files", take_in)
     return read_batches(spark, f"{store}/records")
@@ -113,7 +113,7 @@ def stream_history_state(
 ) -> DataFrame:
     """Keep every horse's and jockey's current record while feed lines land.
 
-    Maintains `ledger` and `history_state`.
+    Maintains `deliveries`, `ledger`, `jockey_slots` and `history_state`.
     """
     refuse_overlap(spark, store, landing)
     ledger, pace = incremental.Ledger(spark, store), Pace(files_per_batch, interval)
@@ -141,14 +141,14 @@ def stream_scores(
     Appends to `predictions`, and to `quarantine` the rows without exactly one usable card.
     """
     refuse_overlap(spark, store, landing)
-    all_cards, pace = open_input(spark, cards, store), Pace(files_per_batch, interval)
+    all_cards = stage(conditions.cards_per_runner(open_input(spark, cards, store)).sort("race_id"))
+    pace = Pace(files_per_batch, interval)
     scorer = Scorer.load(open_input(spark, models, store), newest_only=True)
 
     def score(rows: DataFrame, batch: int) -> None:
-        races = broadcast_if_small(rows.select("race_id").distinct())
-        matches = materialize(
-            conditions.match_cards(rows, all_cards.join(races, "race_id", "left_semi"))
-        )
+        # Race keys start with their date, so a batch's range of them skips most stored cards.
+        in_range = F.col("race_id").between(*rows.agg(F.min("race_id"), F.max("race_id")).first())
+        matches = materialize(conditions.match_runner_cards(rows, all_cards.where(in_range)))
         scores = scorer.score(conditions.matched_rows(matches)).select(
             *RUNNER_KEY, "race_date", "model_id", "top3_probability", "predicted_target"
         )
@@ -198,13 +198,12 @@ def stream_daily_metrics(
     return table.read()
 
 
-def _unseen_files(arrived: DataFrame, fingerprints: str) -> DataFrame:
+def _unseen_files(arrived: DataFrame, fingerprints: KeyedTable) -> DataFrame:
     """One file of each content that no earlier batch has recorded, with its `sha256`."""
-    spark = arrived.sparkSession
     files = arrived.withColumn("sha256", result_files.fingerprint())
-    if latest_version(spark, fingerprints):
+    if fingerprints.last_batch:
         in_batch = broadcast_if_small(files.select("sha256").distinct())
-        seen = read_batches(spark, fingerprints).join(in_batch, "sha256", "left_semi")
+        seen = fingerprints.stored().join(in_batch, "sha256", "left_semi")
         files = files.join(seen, "sha256", "left_anti")
     return first_rows(files, ["sha256"], ["file_name"], 1, "copy").drop("copy")
 

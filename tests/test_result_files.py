@@ -7,13 +7,15 @@ import pandas as pd
 import pytest
 
 from podium.errors import DataError, LocationError
-from podium.plans import conversion
-from podium.queries import feed, streams
+from podium.plans import conversion, features
+from podium.queries import feed, models, streams, table
 from podium.queries.sql import statement
-from podium.schema import FEED_FIELDS, MODEL_READY_COLUMNS
+from podium.schema import FEED_FIELDS, FINAL_FEATURES, MODEL_READY_COLUMNS
 from podium.session import local_table
-from podium.sources.result_files import accepted_records, file_manifest
+from podium.sources.delivered import UTF8, CsvFormat, read_delivered_files, with_layout
+from podium.sources.result_files import accepted_records, file_manifest, scan_files
 from podium.sources.tables import current_folder, latest_version, read_csv_table, read_table
+from tests import brute_force
 from tests.helpers import (
     assert_same_rows,
     column,
@@ -21,13 +23,15 @@ from tests.helpers import (
     duckdb_over,
     feed_of,
     line,
+    plan_nodes,
+    probabilities,
     result_file,
 )
 
 
 def files_of(spark, contents):
     rows = [(number, f"{number}.csv", content) for number, content in enumerate(contents, start=1)]
-    return local_table(spark, rows, "file_id bigint, file_name string, content binary")
+    return scan_files(local_table(spark, rows, "file_id bigint, file_name string, content binary"))
 
 
 def deliver(folder: Path, **contents: bytes) -> str:
@@ -142,6 +146,48 @@ def test_files_convert_and_stream_like_a_feed_of_their_records(
     assert_same_rows(landed.collect(), expected)
 
 
+def test_delivered_files_are_ranked_like_the_optimum(spark, small_data, delivered_records):
+    lines = [dict(zip(FEED_FIELDS, fields)) for *_, fields in delivered_records]
+    connection = duckdb_over(race_results=feed_of(spark, lines))
+    converted, conditions = (
+        connection.sql(statement(name)).df() for name in ("model_ready", "extract_race_conditions")
+    )
+    rows = converted.merge(conditions.dropna())
+    data = brute_force.prepare(rows, FINAL_FEATURES)
+
+    ranked = models.result_files_to_ranked_predictions(spark, small_data)
+
+    optimum = data.by_key(brute_force.logistic(data)[1])
+    assert probabilities(ranked) == pytest.approx(optimum, rel=0.02)
+    found = ranked.drop("race_date").toPandas()
+    assert len(found.merge(rows)) == len(found)
+    by_rank = found.sort_values("race_rank").groupby("race_id")
+    assert by_rank.top3_probability.is_monotonic_decreasing.all()
+    assert (by_rank.race_rank.max() == by_rank.size()).all()
+
+
+@pytest.mark.parametrize("encoding, python_steps", [(UTF8, 0), ("cp932", 1)])
+def test_python_only_decodes_and_only_once(spark, tiny_data, encoding, python_steps):
+    laid_out = with_layout(table(spark, tiny_data, "result_files"), CsvFormat(encoding))
+    nodes = plan_nodes(laid_out.where("fault IS NULL AND record_count > 0"))
+    assert sum("Python" in node or "Arrow" in node for node in nodes) == python_steps
+
+
+def test_no_file_in_a_folder_is_passed_over(spark, tmp_path):
+    folder = deliver(tmp_path / "files", **{".hidden": b"1", "_late": b"2", "a b": b""})
+    deliver(tmp_path / "files/_more", c=b"3")
+    (tmp_path / "files/_SUCCESS").touch()
+    (tmp_path / "files/nothing").mkdir()
+    found = sorted(read_delivered_files(spark, folder).collect())
+    assert [(row[0], row[1].partition("/files/")[2], row[2]) for row in found] == [
+        (1, ".hidden.csv", b"1"),
+        (2, "_late.csv", b"2"),
+        (3, "_more/c.csv", b"3"),
+        (4, "a%20b.csv", b""),
+    ]
+    assert read_delivered_files(spark, f"{folder}/_late.csv").first().content == b"2"
+
+
 def test_a_folder_of_files_becomes_an_ordered_csv(spark, tmp_path, output):
     name = 'ア,"オ"\nバ'
     folder = deliver(
@@ -172,6 +218,8 @@ def test_a_folder_of_files_becomes_an_ordered_csv(spark, tmp_path, output):
         spark, f"{output}/summary", "input_rows int, valid_rows int, horse_count int"
     )
     assert summary.collect() == [(5, 3, 2)]
+    counted = features.add_history_counts(spark, f"{output}/model_ready", f"{tmp_path}/counts")
+    assert column(counted, "horse_history_count", "race_id gate_number") == [0, 0, 1]
 
 
 def test_nothing_is_published_if_an_input_changes_during_the_run(

@@ -21,7 +21,7 @@ from podium.plans import (
     training,
 )
 from podium.queries.by_name import query
-from podium.reporting.published import published_metrics
+from podium.reporting.published import published_fold_metrics, published_metrics
 from podium.reporting.service import Connector
 from podium.session import build_session
 from podium.streaming import jobs as streams
@@ -53,13 +53,16 @@ JOBS = (
     evaluation.experiment_on_fixed_split,
     evaluation.experiment_across_folds,
     chain.feed_to_ranked_predictions,
+    chain.result_files_to_ranked_predictions,
     publishing.list_races,
     publishing.show_race,
     publishing.merge_drafts,
     publishing.explain_races,
     publishing.write_reports,
     publishing.fetch_report,
+    publishing.analyse_held_out_races,
     published_metrics,
+    published_fold_metrics,
     streams.stream_result_files,
     streams.stream_model_ready,
     streams.stream_history_state,
@@ -86,11 +89,8 @@ def argument_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         description = inspect.getdoc(job)
-        command = commands.add_parser(
-            job.__name__.replace(
-                "_", "-"
-            ), help=description.splitlines()[0], description=description
-        )
+        name, summary = job.__name__.replace("_", "-"), description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:

@@ -1,15 +1,21 @@
 """Jobs that explain scored races and write and fetch their reports."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.errors import DataError
+from podium.functions.racing import DECISION_THRESHOLD
 from podium.operators import race_views
+from podium.operators.splits import TRAIN_RATIO
+from podium.plans.training import score_final_model
 from podium.reporting import explanations
-from podium.reporting.reports import compose_reports
+from podium.reporting.digests import overall_figures
+from podium.reporting.reports import compose_reports, race_texts
 from podium.reporting.service import Connector, request_drafts
 from podium.schema import DRAFT_SCHEMA
-from podium.session import local_table
+from podium.session import local_table, stage
 from podium.sources.batches import KeyedTable
 from podium.sources.tables import Source, open_input, read_table, write_table
 
@@ -41,22 +47,35 @@ def explain_races(
     service: Connector | None = None,
     service_model: str = "unnamed",
     connections: int | None = None,
+    timeout: float = 60.0,
+    requests_per_batch: int = 10_000,
+    threshold: float = DECISION_THRESHOLD,
 ) -> DataFrame:
     """Explain every scored race, by a text service if one is given and else by the local text.
 
-    Failed, empty and prohibited answers fall back to the local text too. A race that already has an
-    accepted answer is not sent again.
-    Writes `drafts` and `explanations`; maintains `current_drafts`.
+    Failed, empty and prohibited answers fall back to the local text too, as do those with nothing
+    but headings. A race that already has a usable answer is not sent again, and answers are stored
+    after about every `requests_per_batch`, so a stop wastes few paid calls. The review of misses
+    counts a probability of `threshold` or more as a high rating.
+    Writes `explanations`; appends to `drafts`; maintains `current_drafts`.
     """
+
+    def usable_drafts() -> DataFrame:
+        return explanations.without_bare_headings(_stored_drafts(spark, store))
+
     scored = open_input(spark, predictions, store)
     if service:
-        answered = _stored_drafts(spark, store).where(F.col("body").isNotNull())
-        requests = explanations.service_requests(scored).join(answered, "race_id", "left_anti")
-        answers = request_drafts(requests, service, service_model, connections)
-        drafts = write_table(answers, f"{store}/drafts")
-        current_drafts(spark, store).upsert(explanations.newest_drafts(drafts))
-    local = explanations.local_explanations(scored)
-    explained = explanations.with_current_draft(local, _stored_drafts(spark, store)).select(
+        answered = usable_drafts().where(F.col("body").isNotNull())
+        prompts = explanations.service_requests(scored).select("race_id", "prompt")
+        requests = stage(prompts.join(answered, "race_id", "left_anti"))
+        batches = math.ceil(requests.count() / requests_per_batch)
+        for batch in range(batches):
+            due = requests.where(F.pmod(F.xxhash64("race_id"), batches) == batch)
+            answers = request_drafts(due, service, service_model, connections, timeout)
+            drafts = write_table(answers, f"{store}/drafts")
+            current_drafts(spark, store).upsert(explanations.newest_drafts(drafts))
+    local = explanations.local_explanations(scored, threshold)
+    explained = explanations.with_current_draft(local, usable_drafts()).select(
         "race_id",
         "source",
         F.coalesce("verdict", F.lit("not_asked")).alias("service_verdict"),
@@ -67,7 +86,12 @@ def explain_races(
 
 
 def write_reports(
-    spark: SparkSession, predictions: Source, store: str, *, drafts: Source | None = None
+    spark: SparkSession,
+    predictions: Source,
+    store: str,
+    *,
+    drafts: Source | None = None,
+    threshold: float = DECISION_THRESHOLD,
 ) -> DataFrame:
     """Write a Markdown analysis report for every scored race.
 
@@ -78,8 +102,35 @@ def write_reports(
         newest = _stored_drafts(spark, store)
     else:
         newest = explanations.newest_drafts(open_input(spark, drafts, store))
-    reports = compose_reports(open_input(spark, predictions, store), newest)
-    return write_table(reports.sortWithinPartitions("file_name"), f"{store}/reports")
+    reports = compose_reports(open_input(spark, predictions, store), newest, threshold)
+    return _store_reports(reports, store)
+
+
+def analyse_held_out_races(
+    spark: SparkSession,
+    data: Source,
+    model: str,
+    store: str,
+    *,
+    threshold: float = DECISION_THRESHOLD,
+    train_ratio: float = TRAIN_RATIO,
+) -> DataFrame:
+    """Score, measure, explain and report every held-out race with the saved official model.
+
+    `data` is the 20-feature table, as CSV or Parquet, whose split the model must match. Nothing is
+    trained. Writes `predictions`, and `reports` with each race's texts and the overall counts.
+    """
+    rows = stage(open_input(spark, data, store))
+    predictions = score_final_model(spark, rows, model, store, train_ratio=train_ratio)
+    figures = overall_figures(predictions, source=rows)
+    counts = ("source_rows", "evaluation_rows", "missing_cells")
+    analysed = race_texts(predictions, _stored_drafts(spark, store), figures, threshold).select(
+        "race_id", "race_date", "file_name", "runner_count", "top_probability",
+        *[F.lit(figures[name]).cast("bigint").alias(name) for name in counts],
+        F.lit(figures["exact_roc_auc"]).cast("double").alias("roc_auc"),
+        "prediction_table", "explanation", F.col("miss_review").alias("review"), "report",
+    )
+    return _store_reports(analysed, store)
 
 
 def fetch_report(spark: SparkSession, store: str, file_name: str) -> str:
@@ -102,6 +153,11 @@ def show_race(spark: SparkSession, predictions: str, race_id: str) -> DataFrame:
     return race_views.ranked_race(read_table(spark, predictions), race_id)
 
 
+def _store_reports(reports: DataFrame, store: str) -> DataFrame:
+    """Each file gets its own range of names, so fetching one report skips all other files."""
+    return write_table(reports.orderBy("file_name"), f"{store}/reports")
+
+
 def _stored_drafts(spark: SparkSession, store: str) -> DataFrame:
     table = current_drafts(spark, store)
     if table.last_batch:

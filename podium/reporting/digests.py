@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.display import UNKNOWN, fill_template, percent, whole_part
-from podium.functions.racing import predicted_target, target
+from podium.functions.racing import DECISION_THRESHOLD, predicted_target, target
 from podium.operators import race_views
 from podium.operators.metrics import METRICS, all_metrics
 from podium.operators.race_views import HIGH_BUT_MISSED, LOW_BUT_PLACED, in_rank_order
@@ -17,31 +17,45 @@ from podium.session import concurrently
 # A race's lines are sorted and joined in pages of this many, so only finished text meets in a task.
 PAGE_LINES = 10_000
 
+# An explanation names this many runners; the prediction table has them all.
+LISTED_RUNNERS = 8
 
-def overall_figures(predictions: DataFrame) -> dict[str, str]:
-    """The whole table's size, missing cells, metrics and feature names, worded for templates."""
+Figures = dict[str, str | float | None]
+
+
+def overall_figures(predictions: DataFrame, source: DataFrame | None = None) -> Figures:
+    """The whole table's size, missing cells, metrics and feature names, worded for templates.
+
+    With the `source` table of the scored rows, its records and missing cells are stated instead.
+    """
     missing = F.expr(" + ".join(f"int({name} IS NULL)" for name in FINAL_FEATURES.names))
     labelled = predictions.withColumns({"missing": missing, "target": target()})
     runners = race_views.distinct_runners(labelled, "missing", "target")
-    measured, (row_count, missing_cells) = concurrently(
+    records = runners if source is None else source.select(missing.alias("missing"))
+    measured, (source_rows, missing_cells) = concurrently(
         predictions.sparkSession,
         [
             lambda: all_metrics(runners, []).first(),
-            runners.agg(F.count("*"), F.sum("missing")).first,
+            records.agg(F.count("*"), F.sum("missing")).first,
         ],
     )
     return {
         **{
             name: UNKNOWN if measured[name] is None else f"{measured[name]:.3f}" for name in METRICS
         },
-        "evaluation_rows": str(row_count),
-        "missing_cells": str(missing_cells or 0),
+        "exact_roc_auc": measured.roc_auc,
+        "source_rows": source_rows,
+        "evaluation_rows": measured.evaluation_rows,
+        "missing_cells": missing_cells or 0,
         "feature_names": "、".join(FINAL_FEATURES.names),
     }
 
 
-def race_digests(predictions: DataFrame) -> DataFrame:
-    """One row per race with its counts, its runners and misses as Markdown, and its leaders."""
+def race_digests(predictions: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
+    """One row per race with its counts, its runners and misses as Markdown, and its leaders.
+
+    In the lists of misses, a probability of `threshold` or more counts as a high rating.
+    """
     ranked = race_views.with_race_rank(
         race_views.distinct_runners(predictions, "race_date", "horse_name")
     )
@@ -56,8 +70,8 @@ def race_digests(predictions: DataFrame) -> DataFrame:
     kinds = [HIGH_BUT_MISSED, LOW_BUT_PLACED]
     lines = {
         "prediction_table": fill_template(templates.TABLE_LINE, **shown),
-        "runner_list": listed,
-        **{kind: F.when(race_views.miss_kind() == kind, listed) for kind in kinds},
+        "runner_list": F.when(F.col("race_rank") <= LISTED_RUNNERS, listed),
+        **{kind: F.when(race_views.miss_kind(threshold) == kind, listed) for kind in kinds},
     }
     means = [
         F.when(F.col(f"mean_{name}").isNotNull(), F.format_string(wording, f"mean_{name}"))
@@ -81,12 +95,14 @@ def _join_lines(ranked: DataFrame, lines: Mapping[str, Column]) -> DataFrame:
         .groupBy("race_id", "page")
         .agg(
             F.min("race_date").alias("race_date"),
+            F.max("top3_probability").alias("top_probability"),
             *race_views.miss_counts(),
             *[joined(F.col(name), "race_rank").alias(name) for name in lines],
         )
     )
     return pages.groupBy("race_id").agg(
         F.min("race_date").alias("race_date"),
+        F.max("top_probability").alias("top_probability"),
         *[
             F.sum(name).alias(name)
             for name in ("runner_count", "false_negatives", "false_positives")

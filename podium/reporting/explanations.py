@@ -4,15 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.display import fill_template, percent, plain_number, whole_part
-from podium.functions.racing import race_number_of
+from podium.functions.racing import DECISION_THRESHOLD, race_number_of
 from podium.functions.text import strip, without_headings
 from podium.operators import race_views
 from podium.operators.ordering import newest_per_key
 from podium.operators.validation import require_columns
 from podium.reporting import templates
-from podium.reporting.digests import overall_figures, race_digests
-
-LISTED_RUNNERS = 8
+from podium.reporting.digests import LISTED_RUNNERS, Figures, overall_figures, race_digests
 
 # Betting and money terms that an explanation must not use.
 PROHIBITED_TERMS = (
@@ -52,13 +50,22 @@ def service_requests(predictions: DataFrame) -> DataFrame:
     )
 
 
-def local_explanations(predictions: DataFrame) -> DataFrame:
+def local_explanations(predictions: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Per race, a five-section `explanation` and a `miss_review`, written without any service."""
-    figures = overall_figures(predictions)
-    return race_digests(predictions).select(
+    return locally_explained(predictions, overall_figures(predictions), threshold).select(
         "race_id", "runner_count", "false_negatives", "false_positives",
-        fill_template(templates.LOCAL_EXPLANATION, **figures).alias("explanation"),
-        fill_template(templates.MISS_REVIEW, **figures).alias("miss_review"),
+        "explanation", "miss_review",
+    )
+
+
+def locally_explained(predictions: DataFrame, figures: Figures, threshold: float) -> DataFrame:
+    """The race digests with their `explanation`, `miss_review` and the `threshold` in percent."""
+    digests = race_digests(predictions, threshold)
+    return digests.withColumn("threshold", F.lit(f"{100 * threshold:g}")).withColumns(
+        {
+            "explanation": fill_template(templates.LOCAL_EXPLANATION, **figures),
+            "miss_review": fill_template(templates.MISS_REVIEW, **figures),
+        }
     )
 
 
@@ -94,6 +101,17 @@ def newest_drafts(drafts: DataFrame) -> DataFrame:
     )
 
 
+def without_bare_headings(newest: DataFrame) -> DataFrame:
+    """Call a draft of `newest_drafts` empty if nothing is left of it once its headings are gone."""
+    is_bare = strip("body") == ""
+    return newest.withColumns(
+        {
+            "verdict": F.when(is_bare, "empty").otherwise(F.col("verdict")),
+            "body": F.when(~is_bare, F.col("body")),
+        }
+    )
+
+
 def with_current_draft(races: DataFrame, newest: DataFrame) -> DataFrame:
     """Add each race's row of `newest_drafts`, and the `source` of its explanation."""
     source = F.when(F.col("body").isNotNull(), "service").otherwise("local")

@@ -7,13 +7,29 @@ from pyspark.sql import functions as F
 
 from podium.functions.text import relabel
 from podium.operators.metrics import EXPERIMENTAL, METRICS
-from podium.sources.tables import read_csv_table
+from podium.sources.tables import read_csv_table, read_csv_text, typed_columns
 
 log = logging.getLogger(__name__)
 
 OFFICIAL_EXPERIMENT, OFFICIAL_MODEL = "race_conditions", "Logistic Regression"
 DISPLAY_NAMES = dict(zip(METRICS, ["Accuracy", "Precision", "Recall", "F1", "ROC-AUC"]))
 
+# The columns of a fold file that are shown, with their types and display names.
+FOLD_TABLE = {
+    "model": ("string", "Model"),
+    "fold": ("int", "Fold"),
+    "train_start_date": ("date", "Train Start"),
+    "train_end_date": ("date", "Train End"),
+    "validation_start_date": ("date", "Validation Start"),
+    "validation_end_date": ("date", "Validation End"),
+    "train_rows": ("bigint", "Train Rows"),
+    "validation_rows": ("bigint", "Validation Rows"),
+    "train_races": ("bigint", "Train Races"),
+    "validation_races": ("bigint", "Validation Races"),
+    "validation_positive_rate": ("double", "Validation Top3 Rate"),
+    **{name: ("double", shown) for name, shown in DISPLAY_NAMES.items()},
+}
+
 _VERSION_KEY = "experiment string, model string, version string"
 _FIXED_TEST_SCHEMA = ", ".join([_VERSION_KEY, *[f"{name} double" for name in METRICS]])
 _CV_SUMMARY_SCHEMA = f"{_VERSION_KEY}, metric string, mean_value double, std_value double"
@@ -44,3 +60,29 @@ def published_metrics(spark: SparkSession, fixed_test: str, cv_summary: str) ->
             official.alias("is_official"),
         )
     )
+
+
+def read_fold_metrics(spark: SparkSession, cv_folds: str) -> DataFrame:
+    """The experimental models' folds, from files whose headers may be plain or display names.
+
+    Files without a `version` keep all their records, and without an `experiment` that is null.
+    """
+    text = read_csv_text(spark, cv_folds)
+    plain = {shown: name for name, (_, shown) in FOLD_TABLE.items()}
+    text = text.toDF(*[plain.get(header, header.lower()) for header in text.columns])
+    if "version" in text.columns:
+        text = text.where(F.col("version") == EXPERIMENTAL)
+    if "experiment" not in text.columns:
+        text = text.withColumn("experiment", F.lit(None))
+    columns = ["experiment string", *[f"{name} {kind}" for name, (kind, _) in FOLD_TABLE.items()]]
+    return typed_columns(text, ", ".join(columns), cv_folds)
+
+
+def published_fold_metrics(spark: SparkSession, cv_folds: str) -> DataFrame:
+    """Show every fold of the experimental models under display names: periods, sizes and metrics.
+
+    `cv_folds` is what a cross-validation job wrote. A missing file or column is an error.
+    """
+    names = {"experiment": "Experiment", **{name: shown for name, (_, shown) in FOLD_TABLE.items()}}
+    folds = read_fold_metrics(spark, cv_folds)
+    return folds.orderBy("experiment", "model", "fold").withColumnsRenamed(names)

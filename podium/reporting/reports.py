@@ -4,29 +4,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.display import fill_template
+from podium.functions.racing import DECISION_THRESHOLD
 from podium.functions.text import relabel, without_headings
 from podium.reporting import templates
-from podium.reporting.digests import overall_figures, race_digests
-from podium.reporting.explanations import with_current_draft
+from podium.reporting.digests import Figures, overall_figures
+from podium.reporting.explanations import locally_explained, with_current_draft
 
 
-def compose_reports(predictions: DataFrame, newest_drafts: DataFrame) -> DataFrame:
+def compose_reports(
+    predictions: DataFrame, newest_drafts: DataFrame, threshold: float = DECISION_THRESHOLD
+) -> DataFrame:
     """Per race a `report` with its runners, misses, explanation and the model's overall figures.
 
     The explanation is the race's newest draft if screening accepts it, else the local text.
     """
-    figures = overall_figures(predictions)
-    local_text = without_headings(fill_template(templates.LOCAL_EXPLANATION, **figures))
+    texts = race_texts(predictions, newest_drafts, overall_figures(predictions), threshold)
+    return texts.select("race_id", "file_name", "runner_count", "prediction_table", "report")
+
+
+def race_texts(
+    predictions: DataFrame, newest_drafts: DataFrame, figures: Figures, threshold: float
+) -> DataFrame:
+    """All that `locally_explained` gives per race, with its `report` and that one's `file_name`."""
     report = fill_template(
         templates.REPORT,
-        explanation=F.coalesce("body", local_text),
+        explanation=F.coalesce("body", without_headings("explanation")),
         origin=relabel(F.col("source"), templates.ORIGINS),
         **figures,
     )
-    return with_current_draft(race_digests(predictions), newest_drafts).select(
-        "race_id",
-        fill_template("race_analysis_{race_id}.md").alias("file_name"),
-        "runner_count",
-        "prediction_table",
-        report.alias("report"),
-    )
+    races = with_current_draft(locally_explained(predictions, figures, threshold), newest_drafts)
+    file_name = fill_template("race_analysis_{race_id}.md")
+    return races.withColumns({"file_name": file_name, "report": report})

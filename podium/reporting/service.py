@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, ExitStack, suppress
 
 import pyarrow as pa
@@ -14,20 +15,25 @@ Connector = Callable[[], AbstractContextManager[Callable[[str], str | None]]]
 
 
 def request_drafts(
-    requests: DataFrame, connect: Connector, model_name: str, connections: int | None = None
+    requests: DataFrame,
+    connect: Connector,
+    model_name: str,
+    connections: int | None = None,
+    timeout: float = 60.0,
 ) -> DataFrame:
     """Send each race's `prompt` and return the answers as drafts; a failed call has no text.
 
-    At most `connections` are open at a time, by default one per core. Every evaluation of the
-    result calls the service again, so store it before using it.
+    At most `connections` are open at a time, by default one per core. A call fails after `timeout`
+    seconds. Every evaluation of the result calls the service again, so store it before using it.
     """
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         connection = ExitStack()
-        ask = _attempt(lambda: connection.enter_context(connect()))
+        ask = _attempt(timeout, lambda: connection.enter_context(connect()))
         try:
             for batch in batches:
-                answers = [ask and _attempt(ask, prompt) for prompt in batch["prompt"].to_pylist()]
+                prompts = batch["prompt"].to_pylist()
+                answers = [ask and _attempt(timeout, ask, prompt) for prompt in prompts]
                 texts = [answer if isinstance(answer, str) else None for answer in answers]
                 yield batch.select(["race_id"]).append_column(
                     "response_text", pa.array(texts, "str")
@@ -47,10 +53,14 @@ def request_drafts(
     )
 
 
-def _attempt(call: Callable, *arguments):
+def _attempt(timeout: float, call: Callable, *arguments):
+    """The result of a call, or None. A call that hangs is left behind in a thread of its own."""
+    caller = ThreadPoolExecutor(1)
     try:
-        return call(*arguments)
+        return caller.submit(call, *arguments).result(timeout)
     except Exception as error:
         # Only the kind of error is logged, as its message may quote a credential.
         logging.getLogger(__name__).warning("the text service failed: %s", type(error).__name__)
         return None
+    finally:
+        caller.shutdown(wait=False)

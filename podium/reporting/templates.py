@@ -40,7 +40,7 @@ REQUEST = """\
 LOCAL_EXPLANATION = """\
 ### 1. 結果の概要
 
-レース {race_id} の{runner_count}頭を、3着以内に入る推定確率の高い順に並べると次のとおりです。
+レース {race_id} の{runner_count}頭を、3着以内に入る推定確率の高い順に並べると、上位は次のとおりです。
 
 {runner_list}
 
@@ -60,7 +60,7 @@ F1 {f1}、ROC-AUC {roc_auc} でした。
 
 ### 4. この分析の限界
 
-成績は採点済みの{evaluation_rows}行から求めました。入力のうち{missing_cells}セルは欠けており、\
+成績は採点済みの{evaluation_rows}行から求めました。全{source_rows}行の入力のうち{missing_cells}セルは欠けており、\
 学習期間の中央値または最頻値で埋めています。対象期間が変われば数値も変わり、将来の結果は保証されません。
 
 ### 5. 次に試すこと
@@ -70,6 +70,8 @@ F1 {f1}、ROC-AUC {roc_auc} でした。
 """
 
 MISS_REVIEW = """\
+推定確率{threshold}%以上を高評価としています。
+
 #### 高く評価したが4着以下だった馬
 
 {high_but_missed}
@@ -89,7 +91,7 @@ MISS_REVIEW = """\
 
 #### 件数についての注意
 
-採点済みは{evaluation_rows}行、補完した入力は{missing_cells}セルです。\
+全{source_rows}行のうち採点済みは{evaluation_rows}行、補完した入力は{missing_cells}セルです。\
 一つのレースのずれだけでモデルの良し悪しは判断できません。
 """
 
@@ -106,7 +108,7 @@ REPORT = """\
 
 ## 評価と着順のずれ
 
-推定確率50%以上を高評価としています。
+推定確率{threshold}%以上を高評価としています。
 
 ### 高く評価したが4着以下だった馬
 
@@ -126,6 +128,7 @@ REPORT = """\
 
 | 項目 | 値 |
 |:--|--:|
+| 元データの行数 | {source_rows} |
 | 行数 | {evaluation_rows} |
 | 入力の欠損セル数 | {missing_cells} |
 | Accuracy | {accuracy} |

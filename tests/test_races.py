@@ -1,5 +1,6 @@
 """Race views, explanations and reports. All drafts and service answers here are made up."""
 
+import time
 from contextlib import nullcontext
 from datetime import datetime
 
@@ -156,7 +157,7 @@ def test_a_report_holds_the_table_the_misses_and_the_overall_figures(
 
 
 def test_unusable_answers_fall_back_and_are_asked_again(spark, output):
-    answers = {"good": "## 題\n説明", "blank": " ", "tip": "おすすめ"}
+    answers = {"good": "## 題\n説明", "blank": " ", "tip": "おすすめ", "bare": "## 概要"}
     rows = [
         prediction("a", 0.1, race_id=race, horse_name=f"<{race}>") for race in (*answers, "down")
     ]
@@ -174,11 +175,34 @@ def test_unusable_answers_fall_back_and_are_asked_again(spark, output):
     assert explain(lambda prompt: answers[prompt.partition("<")[2].partition(">")[0]]) == {
         "good": ("accepted", "説明"),
         "blank": ("empty", "### 1."),
+        "bare": ("empty", "### 1."),
         "tip": ("blocked", "### 1."),
         "down": ("failed", "### 1."),
     }
     retried = explain(lambda prompt: "再試行")
     assert (retried["good"], retried["down"]) == (("accepted", "説明"), ("accepted", "再試行"))
+    assert retried["bare"] == ("accepted", "再試行")
+
+
+def test_answers_are_stored_in_batches_and_a_slow_one_fails(spark, output):
+    def answer(prompt):
+        time.sleep(3 * ("<0>" in prompt))
+        return "説明"
+
+    rows = [prediction("a", 0.1, race_id=str(n), horse_name=f"<{n}>") for n in range(4)]
+    options = {"service": lambda: nullcontext(answer), "timeout": 1, "requests_per_batch": 2}
+    explained = publishing.explain_races(spark, predictions_of(spark, rows), output, **options)
+    assert column(explained, "service_verdict", "race_id") == ["failed"] + ["accepted"] * 3
+    assert publishing.current_drafts(spark, output).last_batch == 2
+
+
+def test_the_threshold_decides_what_counts_as_a_miss(spark, output):
+    rows = predictions_of(spark, [prediction("a", 0.4, finish_position=9), prediction("b", 0.35)])
+    usual, lower = (explanations.local_explanations(rows, t).first() for t in (0.5, 0.3))
+    assert "馬b" in usual.miss_review and "馬a" not in usual.miss_review
+    assert "馬a" in lower.miss_review and "馬b" not in lower.miss_review
+    (stored,) = publishing.write_reports(spark, rows, output, threshold=0.3).collect()
+    assert "推定確率30%以上" in stored.report
 
 
 def test_every_stored_race_gets_its_texts(spark, small_data):

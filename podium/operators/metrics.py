@@ -89,6 +89,26 @@ def approximate_roc_auc(scored: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, group: Sequence[str], bands: int = 10) -> DataFrame:
+    """Per group and equal `band` of probability: the mean estimate beside the rate that came true.
+
+    A cut belongs to the band above it. `calibration_error` is the group's mean gap between the two.
+    """
+    probability, whole_group = F.col("top3_probability"), Window.partitionBy(*group)
+    band = sum(((probability >= cut / bands).cast("int") for cut in range(1, bands)), F.lit(0))
+    gaps = F.abs(F.col("mean_probability") - F.col("top3_rate")) * F.col("runner_count")
+    error = F.sum(gaps).over(whole_group) / F.sum("runner_count").over(whole_group)
+    return (
+        scored.groupBy(*group, band.alias("band"))
+        .agg(
+            F.count("*").alias("runner_count"),
+            F.avg(probability).alias("mean_probability"),
+            F.avg("target").alias("top3_rate"),
+        )
+        .withColumn("calibration_error", error)
+    )
+
+
 def summarize_folds(fold_metrics: DataFrame, group: Sequence[str]) -> DataFrame:
     """Mean, population deviation and range across folds, one row per group and metric."""
     return (

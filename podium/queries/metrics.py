@@ -27,6 +27,11 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.approximate_roc_auc(_scores(spark, data_dir), TRIAL)
 
 
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each trial's estimates match how often runners placed, in ten probability bands."""
+    return metrics.calibration(_scores(spark, data_dir), TRIAL)
+
+
 def fold_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, deviation and range of each model version's metrics across its folds."""
     return metrics.summarize_folds(_fold_metrics(spark, data_dir), [*_MODEL, "version"])

@@ -1,9 +1,12 @@
 """Every query that SQL can state returns what its statement returns in DuckDB."""
 
+import os
+
 import pytest
 
 from podium.queries import features, feed, metrics, models, preparation, races, streams
 from podium.queries.sql import statement
+from podium.session import concurrently
 from tests.helpers import assert_same_rows, duckdb_over
 
 STATED_UNDER_THEIR_NAME = [
@@ -38,6 +41,7 @@ STATED_UNDER_THEIR_NAME = [
     models.majority_baseline,
     metrics.classification_metrics,
     metrics.exact_roc_auc,
+    metrics.probability_calibration,
     metrics.fold_metric_summary,
     metrics.cv_version_differences,
     metrics.fixed_test_differences,
@@ -70,3 +74,15 @@ def test_query_matches_its_statement(spark, small_data, query):
     assert rows
     assert result.columns == list(expected.columns)
     assert_same_rows(rows, expected.fetchall())
+
+
+def test_batch_queries_match_their_statements_on_the_odd_tables(spark):
+    odd_data = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(odd_data):
+        pytest.skip("the data folder has no tables with odd rows")
+    queries = [query for query in STATEMENTS if query.__module__ != streams.__name__]
+    steps = [lambda query=query: query(spark, odd_data).collect() for query in queries]
+    connection = duckdb_over(odd_data)
+    for query, rows in zip(queries, concurrently(spark, steps)):
+        print(query.__name__)
+        assert_same_rows(rows, connection.sql(statement(STATEMENTS[query])).fetchall())

@@ -12,17 +12,18 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.errors import DataError
 from podium.llm.zip_directory import DEFLATED, STORED, read_members
 from podium.session import broadcast_if_small, stage
+from podium.sources.tables import task_file_system
 
 _READ_BYTES = 2**20
 _GZIP, _GZIP_MAGIC = zlib.MAX_WBITS | 16, b"\x1f\x8b"
 _BLANK_LINE = b"\r\n\r\n"
+_INDEX_NAME = r"^indexes/.*\.cdxj?(\.gz)?$"
 _MEMBER = "path string, name string, method bigint, offset bigint, length bigint, size bigint"
 _CDXJ = "url string, mime string, digest string, filename string, offset string, length string"
 _RECORD = pa.schema(
@@ -55,7 +56,7 @@ def read_index(packages: DataFrame, split_bytes: int = 2**24) -> DataFrame:
     stream. A capture must point into a WARC member that is stored without ZIP compression.
     """
     members = stage(list_members(packages))
-    indexes = members.where(F.col("name").rlike(r"^indexes/.*\.cdxj?(\.gz)?$") & (F.col("size") > 0))
+    indexes = members.where(F.col("name").rlike(_INDEX_NAME) & (F.col("size") > 0))
     plain = (F.col("method") == STORED) & ~F.col("name").endswith(".gz")
     step = F.when(plain, split_bytes).otherwise(F.col("length"))
     starts = F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, step)
@@ -63,10 +64,9 @@ def read_index(packages: DataFrame, split_bytes: int = 2**24) -> DataFrame:
     tasks = packages.sparkSession.sparkContext.defaultParallelism
     lines = pieces.repartition(tasks).mapInArrow(_read_lines, "path string, line string")
 
-    fields = F.split("line", " ", 3)
-    captures = lines.select(
-        "path", F.get(fields, 1).alias("timestamp"), F.from_json(F.get(fields, 2), _CDXJ).alias("at")
-    ).withColumn("name", F.concat(F.lit("archive/"), "at.filename"))
+    timestamp, json = (F.get(F.split("line", " ", 3), place) for place in (1, 2))
+    captures = lines.withColumns({"timestamp": timestamp, "at": F.from_json(json, _CDXJ)})
+    captures = captures.withColumn("name", F.concat(F.lit("archive/"), "at.filename"))
     warcs = members.where(F.col("name").startswith("archive/") & (F.col("method") == STORED))
     located = captures.join(broadcast_if_small(warcs), ["path", "name"], "left")
     start, length = (F.col("at")[name].try_cast("bigint") for name in ("offset", "length"))
@@ -123,7 +123,7 @@ def resolve_revisits(records: DataFrame, own: Column, inherited: Column) -> Data
 
 @contextmanager
 def _opened(path: str) -> Iterator[pa.NativeFile]:
-    file_system, name = FileSystem.from_uri(path)
+    file_system, name = task_file_system(path)
     with file_system.open_input_file(name) as file:
         try:
             yield file

@@ -17,19 +17,20 @@ from string import punctuation
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.main_text import host_of
 from podium.session import broadcast_if_small, stage
-from podium.sources.tables import location_uri, write_table
+from podium.sources.tables import location_uri, task_file_system, write_table
 
 PAGE_ID_HEADER = "WARC-Page-ID"
 
 _WARC_NAME = "data.warc.gz"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _GZIP = zlib.MAX_WBITS | 16
 # A package's index is sorted in memory.
 _PACKAGE_RECORDS = 100_000
@@ -49,8 +50,8 @@ def write_packages(
 ) -> DataFrame:
     """Write one record per row, and return the manifest: `path`, `records` and `bytes` per package.
 
-    The manifest is also stored at `{location}/manifest`. The payload is the HTML in UTF-8, and empty
-    for null. Of equal payloads of at least `min_revisit_bytes`, that of the smallest id is a
+    The manifest is also stored at `{location}/manifest`. The payload is the HTML in UTF-8, and
+    empty for null. Of equal payloads of at least `min_revisit_bytes`, that of the smallest id is a
     response, and the others are revisits of it. Rows that repeat an id with its payload repeat its
     record. The id is in the header `PAGE_ID_HEADER`, which a null id omits. Ids and URLs are
     percent-encoded where they are not printable ASCII, and a null URL becomes `about:blank`.
@@ -102,7 +103,7 @@ def _write_partition(
 ) -> Iterator[pa.RecordBatch]:
     parts = (batch.slice(at, 256) for batch in batches for at in range(0, len(batch), 256))
     rows = (row for part in parts for row in part.to_pylist())
-    file_system, directory = FileSystem.from_uri(folder)
+    file_system, directory = task_file_system(folder)
     for first in rows:
         name = f"{uuid.uuid4().hex}.wacz"
         file_system.create_dir(directory)
@@ -134,7 +135,8 @@ def _fill(
                 "offset": offset,
                 "length": len(record),
             }
-            captures.append(f"{_printable(row['key'], '/),?=&%')} {timestamp} {json.dumps(capture)}")
+            key = quote(row["key"], "/),?=&%")
+            captures.append(f"{key} {timestamp} {json.dumps(capture)}")
             pages.append(json.dumps({"url": url, "ts": date}))
             offset += len(record)
             if offset >= limit or len(captures) >= _PACKAGE_RECORDS:
@@ -168,8 +170,8 @@ def _record(row: dict, url: str, date: str) -> bytes:
     return b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (lines.encode(), block)
 
 
-def _printable(text: str, safe: str = punctuation) -> str:
-    return quote(text, safe)
+def _printable(text: str) -> str:
+    return quote(text, punctuation)
 
 
 def _resource(path: str, sha256: str, size: int) -> dict:

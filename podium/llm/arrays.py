@@ -1,4 +1,4 @@
-"""Helpers for ragged data inside tasks: flat values, with offsets that say where each row starts."""
+"""Helpers for ragged data inside tasks: flat values, and the offsets at which rows start."""
 
 from collections.abc import Iterator
 

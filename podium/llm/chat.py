@@ -108,8 +108,8 @@ def format_conversations(
     """One row per `page_turns` turns of a conversation, which for most is all of it.
 
     The columns are the id, `page` from 0, `n_turns`, `segments` (each a `text` and a `loss` flag),
-    `text` (all segments joined), `faults` (the places in the conversation, from 0, of the turns that
-    the machine does not allow) and `state` (the machine's after the page).
+    `text` (all segments joined), `faults` (the places in the conversation, from 0, of the turns
+    that the machine does not allow) and `state` (the machine's after the page).
 
     Every row is a turn and none is dropped: a repeated row or an unknown role is a fault, after
     which the machine goes on from that role. Turns are ordered by `turn` with nulls last, and ties

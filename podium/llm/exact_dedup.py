@@ -1,8 +1,8 @@
 """Exact deduplication by recipes of content-defined chunks.
 
 Texts are cut where a rolling hash says so, each distinct chunk gets an identifier that is verified
-against its bytes, and two texts are equal exactly if their lists of identifiers are. A chunk's bytes
-cross the network at most once per task that holds it; whole documents never do.
+against its bytes, and two texts are equal exactly if their lists of identifiers are. A chunk's
+bytes cross the network at most once per task that holds it; whole documents never do.
 """
 
 import hashlib

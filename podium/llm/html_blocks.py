@@ -91,7 +91,8 @@ def page_blocks(html: str, known: dict) -> Iterator[Block]:
             if joined := " ".join("".join(pieces).split()):
                 headline = place.in_heading and place.in_article
                 furniture = place.furniture or (place.in_header and not headline)
-                yield Block(joined, place.box, place.in_article, furniture, 2 * linked > len(joined))
+                mostly_links = 2 * linked > len(joined)
+                yield Block(joined, place.box, place.in_article, furniture, mostly_links)
             pieces, linked = [], 0
         if tag in _VOID_TAGS:
             if tag == "br" and pieces:
@@ -122,7 +123,7 @@ def _opened(parent: _Element, tag: str, attribute_text: str) -> _Element:
     words = set() if whole_page else set(re.findall("[a-z]+", _MODIFIER.sub("", names)))
     named_furniture = not words.isdisjoint(_FURNITURE_WORDS) and tag not in _HEADINGS
     is_article = tag in ("article", "main") or role in ("article", "main")
-    is_box = tag in _BOX_TAGS or tag in _FURNITURE_TAGS or (tag in _PROSE_TAGS and words and classes)
+    is_box = tag in _BLOCK_TAGS and (tag not in _PROSE_TAGS or (words and classes))
     hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
     inline_furniture = named_furniture and tag not in _BLOCK_TAGS
     return _Element(

@@ -60,7 +60,7 @@ def score_documents(
     if not 1 <= order <= MAX_ORDER:
         raise PodiumError(f"the order must be 1 to {MAX_ORDER}")
     training = F.lit(True) if held_out is None else ~held_out.eqNullSafe(True)
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), training.alias("training"))
+    texts = docs.select(doc_id, text, training).toDF("id", "text", "training")
     corpus = count_ngrams(texts, order, block_bytes)
     score = partial(_score_block, _model(corpus, order), learn_weights(corpus, order), delete_own)
     schema = StructType.fromDDL(_SCORES).add("id", texts.schema["id"].dataType)

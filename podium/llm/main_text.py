@@ -2,8 +2,9 @@
 
 The token streams of a host's pages are concatenated, and a suffix array finds the long substrings
 that occur on distinct pages. Repetition alone does not make boilerplate, as articles get quoted and
-republished. So the evidence is pooled per box, a place in the site's template: where most of a box's
-text is covered by repeats across the host, the box is boilerplate, unless it is a page's main one.
+republished. So the evidence is pooled per box, a place in the site's template: where most of a
+box's text is covered by repeats across the host, the box is boilerplate, unless it is a page's main
+one.
 
 What a host shows only once, such as a reader comment or the menu of its only page, cannot be found
 by repetition. The unique runs are therefore checked against their markup afterwards.
@@ -57,8 +58,9 @@ def extract_main_text(
     text. Pages without a host count as one host. Repeated rows each get their result, and pages
     with the same blocks are no evidence against each other.
 
-    A host with more than `shard_bytes` of HTML or `shard_pages` pages is dealt at random into shards
-    of about that size, each with a suffix array of its own, in which the template recurs as well.
+    A host with more than `shard_bytes` of HTML or `shard_pages` pages is dealt at random into
+    shards of about that size, each with a suffix array of its own, in which the template recurs as
+    well.
     """
     if min_tokens < 2 or shard_bytes < 1 or shard_pages < 1:
         raise PodiumError("repeats need at least two tokens, and shards a positive size")

@@ -44,8 +44,9 @@ def plan_mix(
     """The id, source, `size`, `source_size`, `target`, `copies` and `taken` of each document.
 
     Sources share `budget_ratio` times the total size by their `weights`. A mapping gives them by
-    name, and 0 to all others; a sequence is repeated over the sources in order, with the null source
-    last. A target stops at `max_epochs` times its source's size, and the excess goes to the others.
+    name, and 0 to all others; a sequence is repeated over the sources in order, with the null
+    source last. A target stops at `max_epochs` times its source's size, and the excess goes to the
+    others.
 
     `size` defaults to `word_count()`. A source's `taken` misses its target by at most half of one
     document. The chance to be in the partial epoch grows with `quality`, which defaults to 1;

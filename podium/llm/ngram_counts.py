@@ -34,7 +34,7 @@ _ANSWER = "block bigint, range bigint, counts binary, first_seen bigint"
 
 
 class Corpus(NamedTuple):
-    """Stored blocks of tokens, the counts of their n-grams, and totals of the training documents."""
+    """Stored blocks of tokens, the counts of their n-grams, and totals of the training rows."""
 
     blocks: DataFrame
     counts: DataFrame

@@ -144,7 +144,7 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
 
 def mix_plan(docs: DataFrame) -> DataFrame:
-    """One and a half times the corpus, with sources weighing 3, 1, 2 in turn, in up to two epochs."""
+    """One and a half times the corpus, in up to two epochs; sources weigh 3, 1, 2 in turn."""
     weights, quality = (3, 1, 2), mixing.prose_weight()
     return mixing.plan_mix(docs, weights, budget_ratio=1.5, max_epochs=2, quality=quality)
 

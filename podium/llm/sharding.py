@@ -28,8 +28,8 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's `shard`, from 0, and its `slot` in that shard, gapless from 0.
 
-    Keys and the `virtual_nodes` of each shard are hashed to `positions` places on a ring. A row goes
-    clockwise to the first node with room, and shards hold equally many rows, give or take one.
+    Keys and the `virtual_nodes` of each shard are hashed to `positions` places on a ring. A row
+    goes clockwise to the first node with room, and shards hold equally many rows, give or take one.
     Changing the number of shards moves only a small share of the rows.
 
     The key is `row_id` unless `key` is given. Rows with equal keys are neighbours on the ring, so

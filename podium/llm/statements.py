@@ -1,4 +1,4 @@
-"""What some corpus queries return, stated independently as plain DuckDB SQL over the same tables."""
+"""What some corpus queries return, stated independently as DuckDB SQL over the same tables."""
 
 _LOWER_CASED = (
     "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -63,7 +63,8 @@ WITH tokens AS (
 )
 SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known,
     (SELECT sum(seen) FROM counts)::BIGINT AS train_tokens,
-    sum(log10((coalesce(seen, 0) + 1) / (SELECT sum(seen) + count(*) + 1 FROM counts))) AS base_score
+    sum(log10((coalesce(seen, 0) + 1) / (SELECT sum(seen) + count(*) + 1 FROM counts)))
+        AS base_score
 FROM tokens LEFT JOIN counts USING (token)
 GROUP BY doc_id, held_out
 """

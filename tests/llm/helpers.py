@@ -4,9 +4,8 @@ import random
 import re
 import string
 
-import duckdb
+from tests.helpers import plan_nodes
 
-DOCUMENTS = "doc_id bigint, text string"
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 # Made up for the tests: texts with nothing, odd white space, other scripts, and a very long one.
@@ -32,27 +31,20 @@ def words_of(text, pattern=r"[^\x20\x09-\x0D]+"):
     return re.findall(pattern, (text or "").translate(_LOWER))
 
 
-def documents(spark, rows, clashing=()):
-    """A table of (id, text) rows, with extra columns that are named like working ones."""
-    schema = ", ".join([DOCUMENTS, *[f"`{name}` string" for name in clashing]])
-    return spark.createDataFrame([(*row, *clashing) for row in rows], schema)
+def with_clashing(spark, rows, schema, names):
+    """A table of the rows, with extra columns that are named like working ones and say so."""
+    extended = ", ".join([schema, *[f"`{name}` string" for name in names]])
+    return spark.createDataFrame([(*row, *names) for row in rows], extended)
 
 
-def corpus_tables(data_dir):
-    connection = duckdb.connect()
-    for name in ("documents", "benchmark", "labels", "pages", "conversations"):
-        connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-    return connection
+def documents(spark, rows, clashing=()):
+    return with_clashing(spark, rows, "doc_id bigint, text string", clashing)
 
 
 def unordered(rows):
     return sorted(map(tuple, rows), key=repr)
 
 
-def plan_nodes(rows):
-    return re.findall(r'"class":"[\w.]+\.(\w+)"', rows._jdf.queryExecution().sparkPlan().toJSON())
-
-
 def assert_no_python(rows):
     assert not [node for node in plan_nodes(rows) if re.search("Python|Arrow|Pandas", node)]
 

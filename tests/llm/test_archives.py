@@ -15,7 +15,8 @@ from podium.llm import queries
 from podium.llm.archive_reader import read_index, read_records, resolve_revisits
 from podium.llm.archive_writer import write_packages
 from podium.llm.zip_directory import read_members
-from tests.llm.helpers import ODD_TEXTS, corpus_tables, unordered
+from tests.helpers import duckdb_over
+from tests.llm.helpers import ODD_TEXTS, unordered, with_clashing
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -94,7 +95,8 @@ def test_payloads_survive_a_round_trip_through_small_packages_and_pieces(spark,
 
 @pytest.fixture
 def foreign_members():
-    record = b"WARC/1.0\r\nWARC-Type: resource\r\nX-Note: a\r\n b\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+    head = b"WARC/1.0\r\nWARC-Type: resource\r\nX-Note: a\r\n b\r\nContent-Length: 2"
+    record = head + b"\r\n\r\nhi\r\n\r\n"
 
     def line(name, offset, length):
         place = {"filename": name, "offset": str(offset), "length": str(length)}
@@ -127,13 +129,13 @@ def test_odd_pages_and_empty_tables_are_described_as_by_hand(spark, tmp_path, co
     pages = [*ODD_TEXTS, *ODD_TEXTS, *["é" * 50, "e" * 99] * 2]
     rows = [(50 - n, [None, "", "http://é/a b\r\nX: y"][n % 3], p) for n, p in enumerate(pages)]
     rows = [*rows, rows[8], rows[18], (None, None, "é" * 50), (None, None, "z" * 200)][:count]
-    table = spark.createDataFrame([(*row, "x", "y") for row in rows], f"{PAGES}, id string, key string")
+    table = with_clashing(spark, rows, PAGES, ["id", "key", "digest"])
     table.write.parquet(f"{tmp_path}/pages.parquet")
     found = queries.archived_pages(spark, str(tmp_path)).collect()
     assert unordered(found) == unordered(described_by_hand(rows))
 
 
 def test_the_pages_are_read_back(spark, small_data):
-    rows = corpus_tables(small_data).sql("FROM pages").fetchall()
+    rows = duckdb_over(small_data).sql("FROM pages").fetchall()
     found = queries.archived_pages(spark, small_data).collect()
     assert unordered(found) == unordered(described_by_hand(rows))

@@ -10,7 +10,8 @@ from podium.errors import PodiumError
 from podium.llm.chat import START, Template, format_conversations, parse_turns, verdicts
 from podium.llm.queries import conversation_digests
 from podium.queries import table
-from tests.llm.helpers import ODD_TEXTS, assert_no_python, corpus_tables, unordered
+from tests.helpers import duckdb_over
+from tests.llm.helpers import ODD_TEXTS, assert_no_python, unordered, with_clashing
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "?": None}
@@ -79,15 +80,14 @@ def test_any_mixture_of_control_strings_survives_a_round_trip(spark, template):
     pages = format_conversations(spark.createDataFrame(rows, TURNS), template)
     for n, text, turns in pages.select("conv_id", "text", parse_turns("text", template)).collect():
         assert [tuple(turn) for turn in turns] == [rows[n][2:]]
-        assert [text.count(c) for c in controls] == ["".join(controls[:3]).count(c) for c in controls]
+        assert all(text.count(part) == "".join(controls[:3]).count(part) for part in controls)
 
 
 def test_odd_repeated_and_very_many_turns_are_all_read_back(spark):
     rows = [(1, at, ROLES["ua"[at % 2]], text) for at, text in enumerate(ODD_TEXTS)]
     rows += [rows[3], (1, 3, None, "tie"), (1, None, "assistant", "last"), (None, 0, None, None)]
     rows += [(2, 3 * at, ROLES["ua"[at % 2]], f"t{at}") for at in range(51_000)]
-    schema = f"{TURNS}, page string, place string, id string"
-    turns = spark.createDataFrame([(*row, "x", "y", "z") for row in rows], schema)
+    turns = with_clashing(spark, rows, TURNS, ["page", "place", "id"])
     found = conversation_digests(turns).collect()
     assert unordered(row[:5] for row in found) == unordered(digests_by_hand(rows))
     assert {row.conv_id: row.valid for row in found} == {1: False, 2: True, None: False}
@@ -103,6 +103,6 @@ def test_ambiguous_templates_are_refused(changes):
 
 
 def test_the_conversations_are_read_back(spark, small_data):
-    rows = corpus_tables(small_data).sql("FROM conversations").fetchall()
+    rows = duckdb_over(small_data).sql("FROM conversations").fetchall()
     found = conversation_digests(table(spark, small_data, "conversations")).collect()
     assert unordered(row[:5] for row in found) == unordered(digests_by_hand(rows))

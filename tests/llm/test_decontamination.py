@@ -9,15 +9,8 @@ from podium.llm import queries, statements
 from podium.llm.decontamination import drop_contaminated, find_contamination, without_spans
 from podium.llm.fm_index import FmIndex
 from podium.llm.suffixes import sort_suffixes
-from tests.llm.helpers import (
-    ODD_TEXTS,
-    corpus_tables,
-    documents,
-    plan_nodes,
-    prose,
-    unordered,
-    words_of,
-)
+from tests.helpers import duckdb_over, plan_nodes
+from tests.llm.helpers import ODD_TEXTS, documents, prose, unordered, words_of
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 STREAMS = st.lists(st.integers(0, 3), max_size=150)
@@ -82,7 +75,8 @@ def test_hits_equal_a_plain_search_whatever_the_shards_and_blocks(spark, options
 
 def test_spans_are_merged_and_cut_out(spark):
     rows = [(1, "Größe: A b, c d! 🐎 and a B."), (2, None), (3, "clean")]
-    found = find_contamination(documents(spark, rows), benchmark_of(spark, [(1, "a b"), (2, "c d")]))
+    benchmark = benchmark_of(spark, [(1, "a b"), (2, "c d")])
+    found = find_contamination(documents(spark, rows), benchmark)
     cleaned = found.select("doc_id", without_spans()).collect()
     assert unordered(cleaned) == [(1, "Größe: ! 🐎 and ."), (2, None), (3, "clean")]
 
@@ -92,7 +86,8 @@ def test_only_contaminated_rows_go_and_nothing_is_shuffled(spark):
     table = documents(spark, rows, ["contaminated"])
     kept = drop_contaminated(table, benchmark_of(spark, [(1, "a b")]))
     assert unordered(kept.collect()) == [(*row, "contaminated") for row in rows[1:]]
-    assert plan_nodes(kept).count("ArrowEvalPythonExec") == 1
+    nodes = plan_nodes(kept)
+    assert nodes.count("ArrowEvalPython") == 1 and "ShuffleExchange" not in nodes
 
 
 def test_either_table_may_be_empty(spark):
@@ -104,7 +99,7 @@ def test_either_table_may_be_empty(spark):
 
 
 def test_the_documents_are_checked_as_in_sql(spark, small_data):
-    expected = corpus_tables(small_data).sql(statements.BENCHMARK_CONTAMINATION).fetchall()
+    expected = duckdb_over(small_data).sql(statements.BENCHMARK_CONTAMINATION).fetchall()
     found = queries.benchmark_contamination(spark, small_data).collect()
     assert unordered(found) == unordered(expected)
     assert any(row.contaminated for row in found)

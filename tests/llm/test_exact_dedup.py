@@ -8,7 +8,8 @@ import pytest
 from podium.errors import PodiumError
 from podium.llm import queries, statements
 from podium.llm.exact_dedup import Chunking, chunk_recipes, chunked, exact_duplicate_groups
-from tests.llm.helpers import ODD_TEXTS, corpus_tables, documents, prose, unordered
+from tests.helpers import duckdb_over
+from tests.llm.helpers import ODD_TEXTS, documents, prose, unordered
 
 SMALL_CHUNKS = {"min_bytes": 16, "spacing": 32, "max_bytes": 128}
 
@@ -63,5 +64,5 @@ def test_an_empty_table_has_no_groups_and_bounds_are_checked(spark):
 
 
 def test_the_documents_are_grouped_as_in_sql(spark, small_data):
-    expected = corpus_tables(small_data).sql(statements.EXACT_DUPLICATES).fetchall()
+    expected = duckdb_over(small_data).sql(statements.EXACT_DUPLICATES).fetchall()
     assert unordered(queries.exact_duplicates(spark, small_data).collect()) == unordered(expected)

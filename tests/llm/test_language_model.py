@@ -12,8 +12,8 @@ from podium.errors import PodiumError
 from podium.llm import queries, statements
 from podium.llm.language_model import learn_weights, maximise_expectation, score_documents
 from podium.llm.ngram_counts import count_ngrams
-from tests.helpers import assert_same_rows
-from tests.llm.helpers import ODD_TEXTS, corpus_tables, documents, words_of
+from tests.helpers import assert_same_rows, duckdb_over
+from tests.llm.helpers import ODD_TEXTS, documents, words_of
 
 
 def chain_texts(count):
@@ -109,7 +109,7 @@ def test_without_training_rows_scores_are_zero_and_without_rows_there_are_none(s
 
 def test_the_model_beats_the_unigram_yardstick_on_held_out_documents(spark, small_data):
     scored = queries.language_model_scores(spark, small_data).collect()
-    tables = corpus_tables(small_data)
+    tables = duckdb_over(small_data)
     ids = [doc_id for (doc_id,) in tables.sql("SELECT doc_id FROM documents").fetchall()]
     flags = [zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in ids]
     tables.register("held_out_flags", pa.table({"doc_id": ids, "held_out": flags}))

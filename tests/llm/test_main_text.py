@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from podium.llm import queries
 from podium.llm.html_blocks import page_blocks
 from podium.llm.main_text import extract_main_text, repeated_tokens
-from tests.llm.helpers import ODD_TEXTS, corpus_tables, prose, unordered
+from tests.helpers import duckdb_over
+from tests.llm.helpers import ODD_TEXTS, prose, unordered, with_clashing
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -32,7 +33,7 @@ def unmarked_page(blocks, advert):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(0, 2), max_size=25), min_size=1, max_size=5), st.integers(2, 6))
+@given(st.lists(st.lists(st.integers(0, 2), max_size=25), min_size=1), st.integers(2, 6))
 def test_covered_tokens_are_those_of_substrings_on_distinct_pages(pages, length):
     pieces = [{tuple(p[at : at + length]) for at in range(len(p) - length + 1)} for p in pages]
     symbols, owners, expected = [], [], []
@@ -49,7 +50,7 @@ def test_covered_tokens_are_those_of_substrings_on_distinct_pages(pages, length)
 def test_repeats_alone_remove_a_template_and_spare_shared_passages(spark, options):
     generator = random.Random(1)
     quote, adverts = prose(generator, 60), [prose(generator, 9) for _ in range(3)]
-    articles = [[prose(generator, 80), quote, prose(generator, 30)][:: 1 + n % 2] for n in range(70)]
+    articles = [[prose(generator, 110), *[quote] * (n % 2)] for n in range(70)]
     articles += [articles[0], [*articles[1], "An update."], ["Short."]]
     pages = [
         (f"https://News.example.org:80/{n}", unmarked_page(blocks, adverts[n % 3]))
@@ -88,7 +89,7 @@ def test_odd_and_repeated_rows_each_get_a_result(spark):
     broken = ["<p", "<!--x", "<script>x", "<a href='x>y", "</p></div>", "<div>" * 20_000]
     rows = [(n, None, page) for n, page in enumerate([*ODD_TEXTS, *broken])]
     rows += [(None, "no url", "<p>a&#" + "9" * 5000), *[(3, "//b/", "<p>one two 3 4 5 6 7")] * 2]
-    table = spark.createDataFrame([(*r, "x", "y") for r in rows], f"{PAGES}, host string, text string")
+    table = with_clashing(spark, rows, PAGES, ["host", "text", "shard"])
     texts = [" ".join(re.sub("</?s>", "", text or "").split()) for text in ODD_TEXTS]
     texts += [""] * len(broken) + ["a�", "one two 3 4 5 6 7", "one two 3 4 5 6 7"]
     expected = [(*row[:2], text) for row, text in zip(rows, texts, strict=True)]
@@ -97,7 +98,7 @@ def test_odd_and_repeated_rows_each_get_a_result(spark):
 
 def test_empty_tables_and_hosts_without_text(spark):
     assert extracted(spark, []) == []
-    assert [row.text for row in extracted(spark, [("http://a/", None), ("http://a/", "")])] == ["", ""]
+    assert [row.text for row in extracted(spark, [("//a/", None), ("//a/", "")])] == ["", ""]
 
 
 @settings(deadline=None, database=None)
@@ -109,7 +110,7 @@ def test_any_markup_gives_trimmed_blocks(pieces):
 
 def test_every_page_gives_exactly_its_article(spark, small_data):
     expected = []
-    for page_id, url, page in corpus_tables(small_data).sql("FROM pages").fetchall():
+    for page_id, url, page in duckdb_over(small_data).sql("FROM pages").fetchall():
         article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
         parts = (re.sub("<.*?>", "", part) for part in re.split("</?(?:p|h1)>", article))
         text = "\n\n".join(filter(None, (" ".join(html.unescape(p).split()) for p in parts)))

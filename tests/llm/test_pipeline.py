@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from podium.queries import table
 from podium.session import stage
-from tests.llm.helpers import ODD_TEXTS, corpus_tables
+from tests.helpers import duckdb_over
+from tests.llm.helpers import ODD_TEXTS
 
 
 @pytest.fixture(scope="module")
 def planted(tiny_data):
     """Made-up rows from the folder's own texts, each meant to go in one stage, and odd rows."""
-    tables = corpus_tables(tiny_data)
-    longest = "SELECT arg_max(text, n_chars) FROM documents JOIN labels USING (doc_id) WHERE quality"
+    tables = duckdb_over(tiny_data)
+    longest = "SELECT arg_max(text, n_chars) FROM documents NATURAL JOIN labels WHERE quality"
     (good,), (junk,) = (tables.sql(f"{longest} = {label}").fetchone() for label in (1, 0))
     (items,) = tables.sql("SELECT string_agg(text, ' ') FROM benchmark").fetchone()
     words = good.split()

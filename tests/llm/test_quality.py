@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from podium.llm import queries
 from podium.llm.quality import Features, Ftrl, drop_low_quality, train_quality_model
-from tests.llm.helpers import ODD_TEXTS, corpus_tables, documents, unordered
+from tests.helpers import duckdb_over
+from tests.llm.helpers import ODD_TEXTS, documents, unordered
 
 SMALL = Features(hash_bits=12)
 
@@ -93,7 +94,7 @@ def test_without_examples_every_score_is_a_half(spark):
 
 
 def test_held_out_labels_are_predicted(spark, small_data):
-    labels = dict(corpus_tables(small_data).sql("SELECT doc_id, quality FROM labels").fetchall())
+    labels = dict(duckdb_over(small_data).sql("SELECT doc_id, quality FROM labels").fetchall())
     scored = queries.quality_scores(spark, small_data).collect()
     tested = [row for row in scored if row.held_out and row.doc_id in labels]
     for label in (0, 1):

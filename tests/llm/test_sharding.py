@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from podium.errors import PodiumError
 from podium.llm import queries
 from podium.llm.sharding import assign_shards
-from tests.llm.helpers import ODD_TEXTS, assert_no_python, corpus_tables, documents, unordered
+from tests.helpers import duckdb_over
+from tests.llm.helpers import ODD_TEXTS, assert_no_python, documents, unordered
 
 
 def ids(spark, count):
@@ -97,6 +98,6 @@ def test_an_empty_table_stays_empty_and_a_ring_needs_shards(spark):
 def test_the_documents_fill_forty_shards(spark, small_data):
     placed = queries.document_shards(spark, small_data).collect()
     assert_balanced(placed, 40)
-    texts = corpus_tables(small_data).sql("SELECT doc_id, encode(text) FROM documents").fetchall()
+    texts = duckdb_over(small_data).sql("SELECT doc_id, encode(text) FROM documents").fetchall()
     expected = [(doc_id, len(data) + 16, zlib.crc32(data), "rows") for doc_id, data in texts]
     assert unordered(row[:4] for row in placed) == unordered(expected)

@@ -9,15 +9,8 @@ from podium.llm import queries
 from podium.llm.components import connected_components
 from podium.llm.hamming import close_pairs, link_fingerprints
 from podium.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.llm.helpers import (
-    ODD_TEXTS,
-    components_of,
-    corpus_tables,
-    documents,
-    prose,
-    unordered,
-    words_of,
-)
+from tests.helpers import duckdb_over
+from tests.llm.helpers import ODD_TEXTS, components_of, documents, prose, unordered, words_of
 
 
 def simhash(text):
@@ -98,7 +91,8 @@ def rows():
 
 def test_groups_equal_the_comparison_of_all_pairs(spark, rows):
     table = documents(spark, rows, ["fingerprint", "component", "id"])
-    found = [(i, value % 2**64, first) for i, value, first in near_duplicate_groups(table).collect()]
+    groups = near_duplicate_groups(table).collect()
+    found = [(doc_id, value % 2**64, first) for doc_id, value, first in groups]
     assert unordered(found) == unordered(groups_by_hand(rows))
     assert len({first for _, _, first in found}) < len({value for _, value, _ in found})
 
@@ -117,6 +111,6 @@ def test_an_empty_table_has_no_groups(spark):
 
 
 def test_the_documents_are_grouped_as_by_hand(spark, tiny_data):
-    rows = corpus_tables(tiny_data).sql("SELECT doc_id, text FROM documents").fetchall()
+    rows = duckdb_over(tiny_data).sql("SELECT doc_id, text FROM documents").fetchall()
     expected = [(doc_id, f"{value:016x}", first) for doc_id, value, first in groups_by_hand(rows)]
     assert unordered(queries.near_duplicates(spark, tiny_data).collect()) == unordered(expected)

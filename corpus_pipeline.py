@@ -2,9 +2,9 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
 
-`DATA_DIR` holds `documents.parquet`, `labels.parquet` and `benchmark.parquet`. Every stage takes the
-rows that the one before it kept, and passes all their columns on unchanged. A null text counts as
-empty, and an empty table stays empty.
+`DATA_DIR` holds `documents.parquet`, `labels.parquet` and `benchmark.parquet`. Every stage takes
+the rows that the one before it kept, and passes all their columns on unchanged. A null text counts
+as empty, and an empty table stays empty.
 """
 
 import argparse

@@ -3,7 +3,9 @@
 The corpus is stored as blocks of whole documents. For each n-gram order, a block sends its distinct
 n-grams with their training counts to the tasks that own their hash ranges, and gets the totals back
 in the same order. However frequent an n-gram is, it travels once per block, so nothing is skewed.
-Sorted hashes and small counts are packed by the parcel, at about seven bytes per distinct n-gram.
+A request costs nine bytes per distinct n-gram and an answer one. Parcels are cut and joined as
+whole arrays, so they stay cheap when a huge corpus has so many ranges that each holds only a few
+n-grams.
 
 N-grams are identified by 64-bit hashes: among 10^12 distinct ones, about one in twenty million
 shares its count with another.
@@ -21,16 +23,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from podium.llm.arrays import offsets_of, owners, run_starts
-from podium.llm.words import extend_hashes, hashed_vocabulary, split_words, text_slices
+from podium.llm.words import (
+    cut_bytes,
+    extend_hashes,
+    hashed_vocabulary,
+    raw_bytes,
+    split_words,
+    text_slices,
+)
 from podium.session import short_lived_shuffles, stage
 
 _START, _END = np.uint64(0x5BD1E9955BD1E995), np.uint64(0xC6A4A7935BD1E995)
 _BLOCK = (
     "training array<boolean>, lengths array<bigint>, vocabulary binary, tokens binary,"
-    " n_tokens bigint, train_tokens bigint, train_documents bigint"
+    " train_tokens bigint, train_documents bigint"
 )
-_REQUEST = "range bigint, block bigint, gaps binary, counts binary"
-_ANSWER = "block bigint, range bigint, counts binary, first_seen bigint"
+_REQUEST = "range bigint, block bigint, hashes binary, small binary, large binary"
+_ANSWER = "block bigint, range bigint, first_seen bigint, small binary, large binary"
+_LARGE = 255
 
 
 class Corpus(NamedTuple):
@@ -50,7 +60,7 @@ class Block:
         self.training = row["training"][0].values.to_numpy(zero_copy_only=False)
         self.offsets = offsets_of(row["lengths"][0].values.to_numpy())
         self.documents = owners(self.offsets)
-        self.tokens = _unpack(row["vocabulary"])[_unpack(row["tokens"]).view(np.int64)]
+        self.tokens = _unpack(row["vocabulary"][0])[_unpack(row["tokens"][0]).view(np.int64)]
 
     def preceding(self, values: np.ndarray, at_start) -> np.ndarray:
         """The value of the token before each token, or `at_start` for a document's first."""
@@ -71,7 +81,7 @@ class Block:
         hashes = self.ngrams(order)
         places = np.argsort(hashes)
         distinct = np.cumsum(run_starts(hashes[places])) - 1
-        totals = _unpack(parcels["counts"]).view(np.int64)[distinct]
+        totals = _counts_in(parcels)[distinct]
         if delete_own:
             places = np.sort(distinct << 32 | places) & 0xFFFFFFFF
             documents = self.documents[places]
@@ -126,7 +136,6 @@ def _pack_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterato
                     "lengths": [lengths],
                     "vocabulary": [_pack(np.append(vocabulary, _END))],
                     "tokens": [_pack(np.insert(tokens, words.offsets[1:], len(vocabulary)))],
-                    "n_tokens": [lengths.sum()],
                     "train_tokens": [lengths[training].sum()],
                     "train_documents": [training.sum()],
                     "ids": pa.ListArray.from_arrays([0, len(docs)], docs["id"]),
@@ -145,33 +154,48 @@ def _request(
         unlearnt, repeats = np.unique(hashes[~block.training[block.documents]], return_counts=True)
         counts[np.searchsorted(distinct, unlearnt)] -= repeats
         ranges = ((distinct >> 32) * np.uint64(range_count) >> 32).view(np.int64)
-        starts = np.flatnonzero(run_starts(ranges))
-        gaps = np.diff(distinct, prepend=np.uint64(0))
-        gaps[starts] = distinct[starts]
-        yield pa.record_batch(
-            {
-                "range": ranges[starts],
-                "block": pa.repeat(row["block"][0], len(starts)),
-                "gaps": [_pack(part) for part in np.split(gaps, starts[1:])],
-                "counts": [_pack(part) for part in np.split(counts, starts[1:])],
-            }
-        )
+        offsets = np.append(np.flatnonzero(run_starts(ranges)), len(ranges))
+        addressed = {
+            "range": ranges[offsets[:-1]],
+            "block": pa.repeat(row["block"][0], len(offsets) - 1),
+            "hashes": _cut(distinct, offsets),
+        }
+        yield pa.record_batch(addressed | _parcelled_counts(counts, offsets))
 
 
 def _answer(parcels: pa.Table) -> pa.Table:
     """Sum the counts of one hash range, and give each parcel the totals of its n-grams."""
-    asked = [np.cumsum(_unpack([gaps])) for gaps in parcels["gaps"]]
-    _, distinct = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.bincount(distinct, _unpack(parcels["counts"]).view(np.int64))
-    replies = np.split(totals[distinct], np.cumsum([len(hashes) for hashes in asked[:-1]]))
-    return pa.table(
-        {
-            "block": parcels["block"],
-            "range": parcels["range"],
-            "counts": [_pack(reply) for reply in replies],
-            "first_seen": [np.count_nonzero(totals)] + [0] * (len(asked) - 1),
-        }
-    )
+    asked, offsets = _joined(parcels["hashes"], np.uint64)
+    _, distinct = np.unique(asked, return_inverse=True)
+    totals = np.bincount(distinct, _counts_in(parcels)).astype(np.int64)
+    first_seen = np.zeros(len(parcels), np.int64)
+    first_seen[0] = np.count_nonzero(totals)
+    addressed = {"block": parcels["block"], "range": parcels["range"], "first_seen": first_seen}
+    return pa.table(addressed | _parcelled_counts(totals[distinct], offsets))
+
+
+def _parcelled_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """One byte per count in `small`; the few that do not fit there are also in `large`."""
+    large = np.flatnonzero(counts >= _LARGE)
+    return {
+        "small": _cut(np.minimum(counts, _LARGE).astype(np.uint8), offsets),
+        "large": _cut(counts[large], np.searchsorted(large, offsets)),
+    }
+
+
+def _counts_in(parcels: pa.Table) -> np.ndarray:
+    counts = _joined(parcels["small"], np.uint8)[0].astype(np.int64)
+    counts[counts == _LARGE] = _joined(parcels["large"], np.int64)[0]
+    return counts
+
+
+def _cut(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return cut_bytes(values, offsets * values.itemsize).cast(pa.binary())
+
+
+def _joined(parcels: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = raw_bytes(parcels.cast(pa.large_binary()).combine_chunks())
+    return np.frombuffer(data, kind), offsets // np.dtype(kind).itemsize
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -181,13 +205,10 @@ def _pack(values: np.ndarray) -> bytes:
     return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
 
 
-def _unpack(parcels) -> np.ndarray:
-    """The numbers of some packed Arrow values, one after the other."""
-    unpacked = []
-    for packed in (parcel.as_py() for parcel in parcels):
-        planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-        numbers = np.zeros((planes.shape[1], 8), np.uint8)
-        for at, plane in enumerate(planes):
-            numbers[:, at] = plane
-        unpacked.append(numbers.view("<u8").ravel())
-    return np.concatenate(unpacked)
+def _unpack(stored: pa.BinaryScalar) -> np.ndarray:
+    packed = stored.as_py()
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    numbers = np.zeros((planes.shape[1], 8), np.uint8)
+    for at, plane in enumerate(planes):
+        numbers[:, at] = plane
+    return numbers.view("<u8").ravel()

@@ -11,26 +11,27 @@ from typing import NamedTuple
 _RAW_TAGS = "script|style|title|textarea|noscript|iframe|noembed|noframes"
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PROSE_TAGS = _HEADINGS | set(
-    "p li ul ol dl dt dd blockquote pre table caption thead tbody tfoot tr td th figure figcaption "
+    "p li ul ol dl dt dd blockquote pre table caption thead tbody tfoot tr th figure figcaption "
     "hgroup header address details summary html head body".split()
 )
-_BOX_TAGS = {"article", "main", "section", "div", "center", "fieldset"}
-_FURNITURE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog"}
+_BOX_TAGS = {"article", "main", "section", "div", "center", "fieldset", "form", "td"}
+_FURNITURE_TAGS = {"nav", "footer", "aside", "menu", "dialog"}
 _BLOCK_TAGS = _PROSE_TAGS | _BOX_TAGS | _FURNITURE_TAGS
 _UNSEEN_TAGS = {"template", "svg", "button", "select", "object", "video", "audio", "canvas"}
 _VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_SIBLING = {"li", "dt", "dd", "tr", "td", "th", "a"}
 
 # Words by which class names, ids and roles commonly announce what is not the article.
+_HEADER_WORDS = {"header", "masthead", "banner"}
+_COMMENT_WORDS = {"comment", "comments", "reply", "replies"}
 _FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo banner "
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo "
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar "
-    "masthead footer contentinfo copyright sidebar complementary widget related share social "
-    "notice cookie cookies consent alert popup modal newsletter subscribe signup login "
-    "comment comments reply replies".split()
+    "footer contentinfo copyright sidebar complementary widget related share social "
+    "notice cookie cookies consent alert popup modal newsletter subscribe signup login".split()
 )
-# Class names that describe a wrapper's state or topic, as in "has-sidebar" or "tag-social".
-_MODIFIER = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S*")
+# Parts of names that belong to the page and not to the template: "has-ads", "tag-menu", "post-12".
+_INCIDENTAL = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*|[-_]\d+|\d{3,}")
 
 _ATTRIBUTES = r"""(?:=\s*"[^"]*"?|=\s*'[^']*'?|[^>])*+"""
 _MARKUP = re.compile(
@@ -40,6 +41,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_NAMED = re.compile(r"\s(?:class|id|role)\s*=", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
@@ -58,7 +60,11 @@ class Block(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """An open element, with what it inherits from those around it."""
+    """An open element, with what it inherits from those around it.
+
+    A form, or an element named like furniture, is only `suspect`: it may turn out to wrap the
+    page's headline or main part, and is then cleared.
+    """
 
     tag: str = ""
     box: int = 0
@@ -67,6 +73,7 @@ class _Element(NamedTuple):
     in_heading: bool = False
     in_link: bool = False
     furniture: bool = False
+    suspect: bool = False
     unseen: bool = False
 
 
@@ -75,7 +82,7 @@ def page_blocks(html: str, known: dict) -> Iterator[Block]:
 
     Unclosed and stray tags are tolerated. `known` remembers elements from earlier pages.
     """
-    stack, open_tags = [_Element()], Counter()
+    stack, open_tags, bare_children = [_Element()], Counter(), Counter()
     pieces, linked, place = [], 0, stack[0]
     parts = [*_MARKUP.split(html), None, "", "hr", ""]
     for text, _, closing, tag, attributes in zip(*[iter(parts)] * 5, strict=True):
@@ -90,7 +97,7 @@ def page_blocks(html: str, known: dict) -> Iterator[Block]:
         if is_block and pieces:
             if joined := " ".join("".join(pieces).split()):
                 headline = place.in_heading and place.in_article
-                furniture = place.furniture or (place.in_header and not headline)
+                furniture = place.furniture or place.suspect or (place.in_header and not headline)
                 mostly_links = 2 * linked > len(joined)
                 yield Block(joined, place.box, place.in_article, furniture, mostly_links)
             pieces, linked = [], 0
@@ -105,7 +112,13 @@ def page_blocks(html: str, known: dict) -> Iterator[Block]:
             if closed == ended:
                 break
         if not closing and (is_block or not attributes.endswith("/")):
-            key = (stack[-1], tag, attributes)
+            if tag in ("h1", "main"):
+                stack = [element._replace(suspect=False) for element in stack]
+            # Outside an article, containers without a name are told apart by their position.
+            is_bare = tag in _BOX_TAGS and not (stack[-1].in_article or _NAMED.search(attributes))
+            bare_children[len(stack)] += is_bare
+            bare_children[len(stack) + 1] = 0
+            key = (stack[-1], tag, attributes, is_bare * bare_children[len(stack)])
             stack.append(known.get(key) or known.setdefault(key, _opened(*key)))
             open_tags[tag] += 1
 
@@ -114,25 +127,27 @@ def _decoded(text: str) -> str:
     return unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
 
 
-def _opened(parent: _Element, tag: str, attribute_text: str) -> _Element:
+def _opened(parent: _Element, tag: str, attribute_text: str, position: int) -> _Element:
     found = _ATTRIBUTE.findall(attribute_text.lower())
     attributes = {name: "".join(values) for name, *values in found}
     role, classes = attributes.get("role", ""), attributes.get("class", "")
-    names = f"{classes} {attributes.get('id', '')} {role}"
-    whole_page = tag in ("html", "body", "main")
-    words = set() if whole_page else set(re.findall("[a-z]+", _MODIFIER.sub("", names)))
-    named_furniture = not words.isdisjoint(_FURNITURE_WORDS) and tag not in _HEADINGS
+    names = _INCIDENTAL.sub("", f"{classes} {attributes.get('id', '')} {role}")
+    has_telling_name = tag not in _HEADINGS and tag not in ("html", "body", "main")
+    words = set(re.findall("[a-z]+", names)) if has_telling_name else set()
+    is_comment, is_suspect = bool(words & _COMMENT_WORDS), bool(words & _FURNITURE_WORDS)
     is_article = tag in ("article", "main") or role in ("article", "main")
-    is_box = tag in _BLOCK_TAGS and (tag not in _PROSE_TAGS or (words and classes))
+    is_block = tag in _BLOCK_TAGS
+    is_box = is_block and (tag not in _PROSE_TAGS or (words and classes))
+    identity = repr((tag, names.split(), position))
     hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
-    inline_furniture = named_furniture and tag not in _BLOCK_TAGS
     return _Element(
-        tag,
-        zlib.crc32(repr((tag, sorted(words))).encode(), parent.box) if is_box else parent.box,
-        parent.in_article or is_article or attributes.get("itemprop") == "articlebody",
-        parent.in_header or tag == "header" or ("header" in words and tag in _BOX_TAGS),
-        parent.in_heading or tag in _HEADINGS,
-        parent.in_link or (tag == "a" and "href" in attributes),
-        parent.furniture or tag in _FURNITURE_TAGS or named_furniture,
-        parent.unseen or tag in _UNSEEN_TAGS or hidden or inline_furniture,
+        tag=tag,
+        box=zlib.crc32(identity.encode(), parent.box) if is_box else parent.box,
+        in_article=parent.in_article or is_article or attributes.get("itemprop") == "articlebody",
+        in_header=parent.in_header or tag == "header" or (is_block and bool(words & _HEADER_WORDS)),
+        in_heading=parent.in_heading or tag in _HEADINGS,
+        in_link=parent.in_link or (tag == "a" and "href" in attributes),
+        furniture=parent.furniture or tag in _FURNITURE_TAGS or (is_block and is_comment),
+        suspect=parent.suspect or tag == "form" or is_suspect,
+        unseen=parent.unseen or tag in _UNSEEN_TAGS or hidden or (is_suspect and not is_block),
     )

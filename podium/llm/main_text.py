@@ -30,6 +30,8 @@ from podium.session import broadcast_if_small, stage
 _IN_ARTICLE, _FURNITURE, _MOSTLY_LINKS = 1, 2, 4
 # A repeated word counts this much when a page's main box is chosen, so copies still have one.
 _REPEAT_WORTH = 0.1
+# A page is republished if more than this share of its main box is covered by repeats.
+_COPY_SHARE = 0.8
 _BYTES_AT_ONCE = 2**21
 _PARSED = "lines string, boxes array<bigint>, marks array<tinyint>"
 _EXTRACTED = "text string, repeated_words bigint, marked_words bigint"
@@ -139,8 +141,10 @@ def _extract(min_tokens: int, shard: pa.Table) -> pa.Table:
 
     main = _main_boxes(boxes, pages, marks, sizes - (1 - _REPEAT_WORTH) * covered)
     in_main = boxes == boxes[main]
-    mostly_repeated = 2 * np.bincount(boxes, covered) > np.bincount(boxes, sizes)
-    repeated = mostly_repeated[boxes] & ~in_main
+    # On a republished page everything repeats, so such pages count only where there are no others.
+    is_copy = np.bincount(pages, (covered - _COPY_SHARE * sizes) * in_main)[pages] > 0
+    evidence = (2 * covered - sizes) * (~is_copy | is_copy.all())
+    repeated = (np.bincount(boxes, evidence)[boxes] > 0) & ~in_main
 
     beside_article = (marks[main] & ~marks & _IN_ARTICLE) > 0
     link_list = (marks & _MOSTLY_LINKS > 0) & ~in_main

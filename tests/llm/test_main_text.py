@@ -62,6 +62,36 @@ def test_repeats_alone_remove_a_template_and_spare_shared_passages(spark, option
     assert rows[-1].repeated_words == 0 and "All rights reserved" in rows[-1].text
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<table><tr><td>{menu}<td>{article}<td>{advert}</table><div>{legal}</div>",
+        "<div><div>{menu}</div><div>{article}</div><div>{advert}</div></div><div>{legal}</div>",
+        "<div class=c1>{menu}</div><div class=c2 id=post-{n}>{article}</div><p class=c3>{legal}",
+        "<form><div class=x>{menu}</div><div class=content-sidebar-wrap>{article}</div></form>",
+    ],
+    ids=["table", "bare containers", "numbered names", "wrappers named like furniture"],
+)
+def test_the_article_is_found_in_any_layout(spark, layout):
+    generator = random.Random(3)
+    parts = {name: prose(generator, 40) for name in ("menu", "advert", "legal")}
+    articles = [(f"Title {n}", prose(generator, 20), prose(generator, 9)) for n in range(6)]
+    pages = [
+        ("//a/", layout.format(n=n, article="<h1>{}</h1><p>{}<p>{}</p>".format(*blocks), **parts))
+        for n, blocks in enumerate(articles)
+    ]
+    assert [row.text for row in extracted(spark, pages)] == [*map("\n\n".join, articles)]
+
+
+def test_a_box_that_only_republished_pages_have_is_no_template(spark):
+    generator = random.Random(4)
+    story, inset = prose(generator, 100), prose(generator, 20)
+    articles = [[prose(generator, 50)] for _ in range(3)]
+    articles += [[story, f"{update}<div class=inset>{inset}</div>"] for update in ("Old.", "New.")]
+    rows = extracted(spark, [("//a/", unmarked_page(blocks, "")) for blocks in articles])
+    assert rows[-1].text == f"{story}\n\nNew.\n\n{inset}"
+
+
 def test_markup_settles_what_a_host_shows_only_once(spark):
     page = """<!DOCTYPE html><html><head><title>Tab <b></title><style>p{}</style></head>
         <body class="single has-sidebar"><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>

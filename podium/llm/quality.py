@@ -175,13 +175,12 @@ def _vector(features: Features, text: str) -> Column:
 
 
 def _training_shards(examples: DataFrame, shard_features: int) -> DataFrame:
-    """One stored row per shard: about `shard_features` features' worth of examples, shuffled."""
-    total = examples.agg(F.sum(F.size("vector.columns") + 1)).first()[0] or 0
-    shard = F.pmod("draw", F.lit(total // shard_features + 1)).alias("shard")
-    dealt = examples.select(shard, "draw", "target", "vector.*").repartition("shard")
-    example = F.struct("draw", "target", "columns", "values")
-    distinct = dealt.dropDuplicates(["shard", "draw"])
-    return stage(distinct.groupBy("shard").agg(F.collect_list(example).alias("examples")))
+    """One stored row per shard: about `shard_features` features' worth of distinct examples."""
+    sizes = examples.select("draw", (F.size("vector.columns") + 1).alias("size")).distinct()
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    dealt = examples.withColumn("shard", F.pmod("draw", F.lit(total // shard_features + 1)))
+    example = F.struct("draw", "target", "vector.columns", "vector.values")
+    return stage(dealt.groupBy("shard").agg(F.collect_set(example).alias("examples")))
 
 
 def _learn(ftrl: Ftrl, shared: Broadcast, batches):

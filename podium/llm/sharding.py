@@ -33,7 +33,7 @@ def assign_shards(
     Changing the number of shards moves only a small share of the rows.
 
     The key is `row_id` unless `key` is given. Rows with equal keys are neighbours on the ring, so
-    they are parted only where a node's share ends; a key larger than a shard fills several. A null
+    they are parted only where a node's share ends; a key larger than a shard is scattered. A null
     key hashes like any other. Rows that tie on key and id take consecutive places, in any order.
     """
     if not (shards >= 1 and virtual_nodes >= 1 and 1 <= positions <= MAX_RING_SIZE):
@@ -49,6 +49,7 @@ def assign_shards(
     )
     total = rows.count()
     laned = _with_lanes(hashed, max(_MIN_LANE_ROWS, 4 * total // positions))
+    laned = _with_huge_keys_spread(laned, total // shards, positions)
     cells = laned.groupBy("position", "lane").count().repartition(1)
     cells = materialize(cells.withColumn("first_rank", _before("count", [], ["position", "lane"])))
 
@@ -67,11 +68,18 @@ def assign_shards(
 def _with_lanes(hashed: DataFrame, lane_rows: int) -> DataFrame:
     """Split the positions of hot keys by id. At most a quarter of all positions can be hot."""
     hot = hashed.groupBy("position").count().where(F.col("count") > lane_rows)
-    lanes = materialize(hot.select("position", F.ceil(F.col("count") / lane_rows).alias("lanes")))
+    lanes = materialize(hot.withColumn("lanes", F.ceil(F.col("count") / lane_rows)))
     lane = F.pmod(F.xxhash64("id"), F.coalesce("lanes", F.lit(1)))
     return hashed.join(F.broadcast(lanes), "position", "left").withColumn("lane", lane)
 
 
+def _with_huge_keys_spread(laned: DataFrame, shard_rows: int, positions: int) -> DataFrame:
+    """Scatter the lanes of a key that fits no shard, as it would fill one shard per pass."""
+    scattered = F.pmod(F.xxhash64("position", "lane"), F.lit(positions))
+    position = F.when(F.col("count") > shard_rows, scattered).otherwise(F.col("position"))
+    return laned.withColumn("position", position).drop("count")
+
+
 def _nodes(cells: DataFrame, shards: int, replicas: int, positions: int, seed: int) -> DataFrame:
     """The virtual nodes. A node's place does not depend on how many shards there are."""
     ids = cells.sparkSession.range(shards * replicas, numPartitions=1)

@@ -15,8 +15,8 @@ def planted(tiny_data):
     """Made-up rows from the folder's own texts, each meant to go in one stage, and odd rows."""
     tables = duckdb_over(tiny_data)
     longest = "SELECT arg_max(text, n_chars) FROM documents NATURAL JOIN labels WHERE quality"
-    (good,), (junk,) = (tables.sql(f"{longest} = {label}").fetchone() for label in (1, 0))
-    (items,) = tables.sql("SELECT string_agg(text, ' ') FROM benchmark").fetchone()
+    (good,), (junk,) = (tables.sql(f"{longest} = {label}").fetchall()[0] for label in (1, 0))
+    (items,) = tables.sql("SELECT string_agg(text, ' ') FROM benchmark").fetchall()[0]
     words = good.split()
     clean = " ".join(reversed(words))
     rows = [(9001, junk), (9002, "  ".join(words)), (9003, items), (9004, clean), (9004, clean)]

@@ -13,7 +13,7 @@ from podium.errors import ModelError
 from podium.models.preparation import Preparation, index_column
 from podium.operators.splits import CheckedFolds
 from podium.schema import RUNNER_KEY, FeatureSet
-from podium.session import BROADCAST_BYTES, concurrently, materialize
+from podium.session import BROADCAST_BYTES, concurrently, stage
 
 SEED = 42
 
@@ -117,7 +117,7 @@ class Design:
         """A feature is prepared alike in every version, so versions are just subsets of columns."""
         preparation = Preparation.fit(rows, FeatureSet.union(versions.values()), folds.folds)
         handles = {"row_id": F.monotonically_increasing_id(), "row_hash": F.xxhash64(*RUNNER_KEY)}
-        prepared = materialize(preparation.apply(rows).withColumns(handles))
+        prepared = stage(preparation.apply(rows).withColumns(handles), partition_by=["fold"])
         trials = [
             _trial(version, features, folds.descriptions[fold.number], preparation)
             for version, features in versions.items()

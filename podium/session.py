@@ -77,14 +77,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like `materialize`, but as Parquet: smaller, of known size, and read column by column.
 
-    The files are in a new folder of their own, which goes when the application ends.
+    The files are in a new folder of their own, which goes when the application ends. The columns
+    of `partition_by` come last in the result.
     """
     spark = rows.sparkSession
     folder = scratch_location(spark, "stage")
-    rows.write.options(**_STAGE_OPTIONS).parquet(folder)
+    rows.write.options(**_STAGE_OPTIONS).parquet(folder, partitionBy=list(partition_by))
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)

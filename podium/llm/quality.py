@@ -5,6 +5,7 @@ training shards continue from the shared state side by side, and Spark combines
 feature. Only that state, whose size is set by `hash_bits`, is collected and broadcast.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,6 +23,9 @@ from podium.session import broadcast_if_small, short_lived_shuffles, stage
 # The shared state is two doubles per feature: 256 MB at this width.
 MAX_HASH_BITS = 24
 _BYTES_AT_ONCE = 2**21
+# Changes to the state travel and are summed in stretches of this many features.
+_STRETCH = 2**14
+_CHANGE = "start bigint, change binary"
 
 
 @dataclass(frozen=True)
@@ -72,7 +76,7 @@ class Ftrl:
     l2: float = 0.01
     epochs: int = 4
     batch_rows: int = 8
-    shard_features: int = 2**21
+    shard_bytes: int = 2**23
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The regularised leader, given the adjusted gradient sums and the squared ones."""
@@ -127,21 +131,19 @@ def train_quality_model(
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     present = targets.join(texts.select("id"), "id", "left_semi")
     sample = stage(present.orderBy(F.xxhash64("id"), "id").limit(max_examples))
-    examples = texts.join(broadcast_if_small(sample), "id").select(
-        F.xxhash64("id", "text").alias("draw"), "target", _vector(features, "text").alias("vector")
-    )
-    with short_lived_shuffles(docs.sparkSession):
-        shards = _training_shards(stage(examples), ftrl.shard_features)
-
+    examples = texts.join(broadcast_if_small(sample), "id")
     state = np.zeros((2, 2**features.hash_bits + 1))
-    shard_count = max(shards.count(), 1)
-    for _ in range(ftrl.epochs):
-        shared = docs.sparkSession.sparkContext.broadcast(state)
-        changes = shards.mapInArrow(partial(_learn, ftrl, shared), "column int, z double, n double")
-        summed = changes.groupBy("column").agg(F.sum("z"), F.sum("n")).toArrow()
-        column, *change = (values.to_numpy() for values in summed.columns)
-        state[:, column] += np.array(change) / shard_count
-        shared.destroy()
+    with short_lived_shuffles(docs.sparkSession):
+        shards = _training_shards(examples, features, ftrl.shard_bytes)
+        shard_count = shards.count()
+        for _ in range(ftrl.epochs):
+            shared = docs.sparkSession.sparkContext.broadcast(state)
+            changes = shards.mapInArrow(partial(_learn, ftrl, shared), _CHANGE)
+            summed = stage(changes.groupBy("start").applyInArrow(_sum_changes, _CHANGE))
+            for start, change in summed.collect():
+                mean = np.frombuffer(change, np.float32).reshape(2, -1) / shard_count
+                state[:, start : start + _STRETCH] += mean
+            shared.destroy()
     return QualityModel(features, ftrl.weights(*state))
 
 
@@ -174,16 +176,19 @@ def _vector(features: Features, text: str) -> Column:
     return hashed_ngrams(_spaced(text))
 
 
-def _training_shards(examples: DataFrame, shard_features: int) -> DataFrame:
-    """One stored row per shard: about `shard_features` features' worth of distinct examples."""
-    sizes = examples.select("draw", (F.size("vector.columns") + 1).alias("size")).distinct()
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    dealt = examples.withColumn("shard", F.pmod("draw", F.lit(total // shard_features + 1)))
+def _training_shards(examples: DataFrame, features: Features, shard_bytes: int) -> DataFrame:
+    """One stored row per shard: the vectors of about `shard_bytes` of distinct examples."""
+    drawn = examples.withColumn("draw", F.xxhash64("id", "text"))
+    sizes = drawn.select("draw", F.octet_length("text").alias("size")).distinct()
+    shard = F.pmod("draw", F.lit((sizes.agg(F.sum("size")).first()[0] or 0) // shard_bytes + 1))
+    dealt = drawn.withColumns({"shard": shard, "vector": _vector(features, "text")})
     example = F.struct("draw", "target", "vector.columns", "vector.values")
     return stage(dealt.groupBy("shard").agg(F.collect_set(example).alias("examples")))
 
 
-def _learn(ftrl: Ftrl, shared: Broadcast, batches):
+def _learn(
+    ftrl: Ftrl, shared: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Run one epoch on each shard, and report how it changed the shared state."""
     for shard in (shard for batch in batches for shard in batch["examples"]):
         examples = shard.values.sort(by="draw")
@@ -204,6 +209,13 @@ def _learn(ftrl: Ftrl, shared: Broadcast, batches):
             gradient = np.bincount(places, errors[rows] * x)
             n[used] = grown = squares + gradient**2
             z[used] += gradient - (np.sqrt(grown) - np.sqrt(squares)) / ftrl.alpha * weights
-        touched = np.flatnonzero(n != shared.value[1]).astype(np.int32)
-        dz, dn = state[:, touched] - shared.value[:, touched]
-        yield pa.record_batch({"column": touched, "z": dz, "n": dn})
+        change, starts = (state - shared.value).astype(np.float32), range(0, len(z), _STRETCH)
+        stretches = [change[:, start : start + _STRETCH].tobytes() for start in starts]
+        yield pa.record_batch({"start": starts, "change": stretches})
+
+
+def _sum_changes(changes: pa.Table) -> pa.Table:
+    """Add in a fixed order, so that rounding is the same in every run."""
+    parts = sorted(changes["change"].to_pylist())
+    total = sum(np.frombuffer(part, np.float32) for part in parts)
+    return pa.table({"start": changes["start"][:1], "change": [total.tobytes()]})

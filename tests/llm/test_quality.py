@@ -57,7 +57,7 @@ def test_one_shard_learns_as_the_published_update_rule(spark):
 def test_many_shards_learn_word_order_whatever_the_partitioning(spark):
     table = documents(spark, enumerate(ordered_texts(600)))
     labels = labels_of(spark, [(n, n % 2) for n in range(400)])
-    options = {"features": SMALL, "ftrl": Ftrl(shard_features=1000), "max_examples": 300}
+    options = {"features": SMALL, "ftrl": Ftrl(shard_bytes=1700), "max_examples": 300}
     model = train_quality_model(table, labels, **options)
     kept = drop_low_quality(table.where("doc_id >= 400"), model, 0.7)
     assert sorted(row.doc_id for row in kept.collect()) == list(range(401, 600, 2))

@@ -7,6 +7,10 @@ from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
+# What the markup says about a block, as bits of its `marks`.
+IN_MAIN, IN_ARTICLE, FURNITURE, MOSTLY_LINKS = 1, 2, 4, 8
+DECLARED = IN_MAIN | IN_ARTICLE
+
 # HTML elements, by what they mean for the text inside them.
 _RAW_TAGS = "script|style|title|textarea|noscript|iframe|noembed|noframes"
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -23,6 +27,7 @@ _CLOSED_BY_SIBLING = {"li", "dt", "dd", "tr", "td", "th", "a"}
 
 # Words by which class names, ids and roles commonly announce what is not the article.
 _HEADER_WORDS = {"header", "masthead", "banner"}
+_STORY_WORDS = {"article", "post", "entry", "story"}
 _COMMENT_WORDS = {"comment", "comments", "reply", "replies"}
 _FURNITURE_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo "
@@ -54,9 +59,7 @@ class Block(NamedTuple):
 
     text: str
     box: int
-    in_article: bool
-    furniture: bool
-    mostly_links: bool
+    marks: int
 
 
 class _Element(NamedTuple):
@@ -68,7 +71,7 @@ class _Element(NamedTuple):
 
     tag: str = ""
     box: int = 0
-    in_article: bool = False
+    declared: int = 0
     in_header: bool = False
     in_heading: bool = False
     in_link: bool = False
@@ -76,19 +79,56 @@ class _Element(NamedTuple):
     suspect: bool = False
     unseen: bool = False
 
+    @property
+    def marks(self) -> int:
+        is_headline = self.in_heading and self.declared
+        is_furniture = self.furniture or self.suspect or (self.in_header and not is_headline)
+        return self.declared | FURNITURE * is_furniture
+
+
+class _OpenElements:
+    """The elements around the place that is being read. Unclosed and stray tags are tolerated."""
+
+    def __init__(self, known: dict):
+        self.stack, self._known = [_Element()], known
+        self._counts, self._bare_children = Counter(), Counter()
+
+    def close(self, tag: str) -> None:
+        while self._counts.get(tag):
+            self._counts[closed := self.stack.pop().tag] -= 1
+            if closed == tag:
+                return
+
+    def open(self, tag: str, attributes: str) -> None:
+        if tag in _BLOCK_TAGS:
+            self.close("p")
+        if tag in _CLOSED_BY_SIBLING and self.stack[-1].tag == tag:
+            self.close(tag)
+        depth = wrapper = len(self.stack)
+        while tag in ("h1", "main") and self.stack[wrapper := wrapper - 1].suspect:
+            self.stack[wrapper] = self.stack[wrapper]._replace(suspect=False)
+        # Outside the declared content, containers without a name are told apart by their position.
+        is_bare = tag in _BOX_TAGS and not (self.stack[-1].declared or _NAMED.search(attributes))
+        self._bare_children[depth] += is_bare
+        self._bare_children[depth + 1] = 0
+        key = (self.stack[-1], tag, attributes, is_bare * self._bare_children[depth])
+        self.stack.append(self._known.get(key) or self._known.setdefault(key, _opened(*key)))
+        self._counts[tag] += 1
+
 
 def page_blocks(html: str, known: dict) -> Iterator[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed.
 
-    Unclosed and stray tags are tolerated. `known` remembers elements from earlier pages.
+    `known` remembers the elements of earlier pages, which mostly recur.
     """
-    stack, open_tags, bare_children = [_Element()], Counter(), Counter()
-    pieces, linked, place = [], 0, stack[0]
-    parts = [*_MARKUP.split(html), None, "", "hr", ""]
-    for text, _, closing, tag, attributes in zip(*[iter(parts)] * 5, strict=True):
-        if text and not stack[-1].unseen and (pieces or not text.isspace()):
-            place = place if pieces else stack[-1]
-            linked += len(text) * stack[-1].in_link
+    elements = _OpenElements(known)
+    pieces, linked, place = [], 0, elements.stack[0]
+    # A rule after the last text ends the last block.
+    for text, _, closing, tag, attributes in _in_fives([*_MARKUP.split(html), None, "", "hr", ""]):
+        inner = elements.stack[-1]
+        if text and not inner.unseen and (pieces or not text.isspace()):
+            place = place if pieces else inner
+            linked += len(text) * inner.in_link
             pieces.append(_decoded(text) if "&" in text else text)
         if not tag:
             continue
@@ -96,31 +136,20 @@ def page_blocks(html: str, known: dict) -> Iterator[Block]:
         is_block = tag in _BLOCK_TAGS or tag == "hr"
         if is_block and pieces:
             if joined := " ".join("".join(pieces).split()):
-                headline = place.in_heading and place.in_article
-                furniture = place.furniture or place.suspect or (place.in_header and not headline)
                 mostly_links = 2 * linked > len(joined)
-                yield Block(joined, place.box, place.in_article, furniture, mostly_links)
+                yield Block(joined, place.box, place.marks | MOSTLY_LINKS * mostly_links)
             pieces, linked = [], 0
-        if tag in _VOID_TAGS:
-            if tag == "br" and pieces:
-                pieces.append(" ")
-            continue
-        ends_own = closing or (tag in _CLOSED_BY_SIBLING and stack[-1].tag == tag)
-        ended = tag if ends_own else "p" if is_block else None
-        while open_tags.get(ended):
-            open_tags[closed := stack.pop().tag] -= 1
-            if closed == ended:
-                break
-        if not closing and (is_block or not attributes.endswith("/")):
-            if tag in ("h1", "main"):
-                stack = [element._replace(suspect=False) for element in stack]
-            # Outside an article, containers without a name are told apart by their position.
-            is_bare = tag in _BOX_TAGS and not (stack[-1].in_article or _NAMED.search(attributes))
-            bare_children[len(stack)] += is_bare
-            bare_children[len(stack) + 1] = 0
-            key = (stack[-1], tag, attributes, is_bare * bare_children[len(stack)])
-            stack.append(known.get(key) or known.setdefault(key, _opened(*key)))
-            open_tags[tag] += 1
+        if tag == "br" and pieces:
+            pieces.append(" ")
+        elif closing:
+            elements.close(tag)
+        elif tag not in _VOID_TAGS and (is_block or not attributes.endswith("/")):
+            elements.open(tag, attributes)
+
+
+def _in_fives(parts: list) -> Iterator[tuple]:
+    """Each text of a split by `_MARKUP`, with the four groups of the markup after it."""
+    return zip(*[iter(parts)] * 5, strict=True)
 
 
 def _decoded(text: str) -> str:
@@ -135,7 +164,8 @@ def _opened(parent: _Element, tag: str, attribute_text: str, position: int) -> _
     has_telling_name = tag not in _HEADINGS and tag not in ("html", "body", "main")
     words = set(re.findall("[a-z]+", names)) if has_telling_name else set()
     is_comment, is_suspect = bool(words & _COMMENT_WORDS), bool(words & _FURNITURE_WORDS)
-    is_article = tag in ("article", "main") or role in ("article", "main")
+    is_article = "article" in (tag, role) or attributes.get("itemprop") == "articlebody"
+    is_header = bool(words & _HEADER_WORDS) and not words & _STORY_WORDS
     is_block = tag in _BLOCK_TAGS
     is_box = is_block and (tag not in _PROSE_TAGS or (words and classes))
     identity = repr((tag, names.split(), position))
@@ -143,8 +173,8 @@ def _opened(parent: _Element, tag: str, attribute_text: str, position: int) -> _
     return _Element(
         tag=tag,
         box=zlib.crc32(identity.encode(), parent.box) if is_box else parent.box,
-        in_article=parent.in_article or is_article or attributes.get("itemprop") == "articlebody",
-        in_header=parent.in_header or tag == "header" or (is_block and bool(words & _HEADER_WORDS)),
+        declared=parent.declared | IN_MAIN * ("main" in (tag, role)) | IN_ARTICLE * is_article,
+        in_header=parent.in_header or tag == "header" or (is_block and is_header),
         in_heading=parent.in_heading or tag in _HEADINGS,
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
         furniture=parent.furniture or tag in _FURNITURE_TAGS or (is_block and is_comment),

@@ -22,12 +22,11 @@ from pyspark.sql.types import StructType
 
 from podium.errors import PodiumError
 from podium.llm.arrays import flatten, nest, owners, run_starts
-from podium.llm.html_blocks import page_blocks
+from podium.llm.html_blocks import DECLARED, FURNITURE, MOSTLY_LINKS, page_blocks
 from podium.llm.suffixes import sort_suffixes
 from podium.llm.words import split_words, text_slices
 from podium.session import broadcast_if_small, stage
 
-_IN_ARTICLE, _FURNITURE, _MOSTLY_LINKS = 1, 2, 4
 # A repeated word counts this much when a page's main box is chosen, so copies still have one.
 _REPEAT_WORTH = 0.1
 # A page is republished if more than this share of its main box is covered by repeats.
@@ -114,14 +113,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 blocks = list(page_blocks(html, known))
                 lines.append("\n".join([block.text for block in blocks]) or None)
                 boxes.append([block.box for block in blocks])
-                marks.append(
-                    [
-                        block.in_article * _IN_ARTICLE
-                        + block.furniture * _FURNITURE
-                        + block.mostly_links * _MOSTLY_LINKS
-                        for block in blocks
-                    ]
-                )
+                marks.append([block.marks for block in blocks])
             yield (
                 batch[part]
                 .drop_columns("html")
@@ -146,9 +138,9 @@ def _extract(min_tokens: int, shard: pa.Table) -> pa.Table:
     evidence = (2 * covered - sizes) * (~is_copy | is_copy.all())
     repeated = (np.bincount(boxes, evidence)[boxes] > 0) & ~in_main
 
-    beside_article = (marks[main] & ~marks & _IN_ARTICLE) > 0
-    link_list = (marks & _MOSTLY_LINKS > 0) & ~in_main
-    marked = ~repeated & ((marks & _FURNITURE > 0) | beside_article | link_list)
+    beside_article = (marks[main] & ~marks & DECLARED) > 0
+    link_list = (marks & MOSTLY_LINKS > 0) & ~in_main
+    marked = ~repeated & ((marks & FURNITURE > 0) | beside_article | link_list)
 
     kept = ~repeated & ~marked
     removed = {"repeated_words": repeated, "marked_words": marked}
@@ -196,8 +188,8 @@ def _main_boxes(
 
     Prose goes before furniture, and a declared article before what is outside it.
     """
-    is_prose = marks & (_FURNITURE | _MOSTLY_LINKS) == 0
+    is_prose = marks & (FURNITURE | MOSTLY_LINKS) == 0
     box_worth = np.round(np.bincount(boxes, worth * is_prose), 3)
-    ranked = np.lexsort([-box_worth[boxes], marks & _IN_ARTICLE == 0, ~is_prose, pages])
+    ranked = np.lexsort([-box_worth[boxes], marks & DECLARED == 0, ~is_prose, pages])
     leads = run_starts(pages)
     return ranked[leads][np.cumsum(leads) - 1]

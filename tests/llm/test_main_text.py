@@ -95,14 +95,14 @@ def test_a_box_that_only_republished_pages_have_is_no_template(spark):
 def test_markup_settles_what_a_host_shows_only_once(spark):
     page = """<!DOCTYPE html><html><head><title>Tab <b></title><style>p{}</style></head>
         <body class="single has-sidebar"><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
-        <div id="cookie-notice">We use cookies</div><p>Teaser outside</p>
+        <div id="cookie-notice">We use cookies</div><p>Teaser</p><main><div>Beside</div>
         <article><header><h1>The  &lt;Title&gt;</h1><span>By nobody</span></header>
         <P title="a > b">One<b>word</b>,\n two<br>three &amp;amp; 1 < 2 &#x1F40E;<!-- <p>no -->
         <script>if (a<b) write("</p>")</script><p hidden>Unseen</p>
         <div class="ad-slot"><p>Buy now</p></div><ul><li>First<li><a href=/x>Second</a></ul>
         <form><label>Mail</label><button>Send</button></form>
         <section id=comments><article><p>A made-up reader comment</p></article></section>
-        <p>Last</article><aside>More</aside><footer>&copy; Us"""
+        <p>Last</article></main><aside>More</aside><footer>&copy; Us"""
     (row,) = extracted(spark, [("http://example.org/a", page)])
     blocks = ["The <Title>", "Oneword, two three &amp; 1 < 2 🐎", "First", "Second", "Last"]
     assert row.text == "\n\n".join(blocks)

@@ -48,8 +48,9 @@ def stream_result_files(
     """Take in CP932 result files as they land, cleaning each distinct content exactly once.
 
     With `packed`, the landing folder receives Parquet tables of files instead of the files.
-    Otherwise Spark skips files without a single byte, so those are not listed as refused.
-    Appends to `records`, `refused_files` and `fingerprints`.
+    Otherwise Spark skips empty files, and takes a name that starts with an underscore or a dot for
+    a file that is still being written; neither is listed as refused. Appends to `records`,
+    `refused_files` and `fingerprints`.
     """
     refuse_overlap(spark, store, landing)
     pace = Pace(files_per_batch, interval)

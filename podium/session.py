@@ -24,6 +24,7 @@ CONCURRENT_JOBS = 8
 
 # Small row groups, measured from the first row on, keep memory bounded when rows are very wide.
 _STAGE_OPTIONS = {"parquet.block.size": 32 * 2**20, "parquet.page.size.row.check.min": 1}
+_STAGE_FOLDER = "podium.stage.folder"
 
 
 def build_session(
@@ -71,6 +72,13 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def hadoop_path(spark: SparkSession, location: str):
+    """The Hadoop file system of a location, and its full path there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where losing an executor cannot lose them."""
     shared_folder(rows.sparkSession)
@@ -84,13 +92,29 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     of `partition_by` come last in the result.
     """
     spark = rows.sparkSession
-    folder = scratch_location(spark, "stage")
+    temporary = spark.sparkContext.getLocalProperty(_STAGE_FOLDER)
+    folder = f"{temporary}/{uuid.uuid4().hex}" if temporary else scratch_location(spark, "stage")
     rows.write.options(**_STAGE_OPTIONS).parquet(folder, partitionBy=list(partition_by))
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    if not temporary:
+        file_system, path = hadoop_path(spark, folder)
+        file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Stage into a new folder that goes when the block ends, for steps that repeat without end."""
+    context, folder = spark.sparkContext, scratch_location(spark, "stages")
+    outer = context.getLocalProperty(_STAGE_FOLDER)
+    context.setLocalProperty(_STAGE_FOLDER, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_STAGE_FOLDER, outer)
+        file_system, path = hadoop_path(spark, folder)
+        file_system.delete(path, True)
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark free a query's shuffle files as soon as it ends, for steps that store all rows."""

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from podium.errors import DataError, LocationError
 from podium.operators.validation import raise_problems, require_columns
 from podium.schema import FEATURE_SETS, NULL_SPELLINGS, FeatureSet
+from podium.session import hadoop_path
 
 # Jobs take their input tables by location or as DataFrames.
 Source = str | DataFrame
@@ -55,15 +56,9 @@ class Version:
     folder: str
 
 
-def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return file_system, file_system.makeQualified(path)
-
-
 def location_uri(spark: SparkSession, location: str) -> str:
     """A location with its file system spelt out, for tasks that open files by themselves."""
-    return _resolve(spark, location)[1].toUri().toASCIIString()
+    return hadoop_path(spark, location)[1].toUri().toASCIIString()
 
 
 def task_file_system(uri: str) -> tuple[FileSystem, str]:
@@ -72,14 +67,14 @@ def task_file_system(uri: str) -> tuple[FileSystem, str]:
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = hadoop_path(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
 def refuse_overlap(spark: SparkSession, output: str, source: str) -> None:
     """Refuse an output location that is the input, lies inside it or contains it."""
     written, read = (
-        _resolve(spark, location)[1].toString().rstrip("/") + "/" for location in (output, source)
+        hadoop_path(spark, place)[1].toString().rstrip("/") + "/" for place in (output, source)
     )
     if written.startswith(read) or read.startswith(written):
         raise LocationError(f"the output {output} must lie outside the input {source}")
@@ -208,7 +203,7 @@ def _load(spark: SparkSession, folder: str, file_format: str, schema: StructType
 
 
 def _commit(spark: SparkSession, folder: str, description: dict) -> None:
-    file_system, marker = _resolve(spark, f"{folder}/{_MARKER}")
+    file_system, marker = hadoop_path(spark, f"{folder}/{_MARKER}")
     stream = file_system.create(draft := marker.suffix(".draft"), False)
     stream.write(json.dumps(description).encode())
     stream.close()
@@ -219,7 +214,7 @@ def _commit(spark: SparkSession, folder: str, description: dict) -> None:
 def _description(spark: SparkSession, folder: str) -> dict | None:
     if not matching_paths(spark, f"{folder}/{_MARKER}"):
         return None
-    file_system, marker = _resolve(spark, f"{folder}/{_MARKER}")
+    file_system, marker = hadoop_path(spark, f"{folder}/{_MARKER}")
     stream = file_system.open(marker)
     try:
         return json.loads(stream.readAllBytes() or "null")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.session import scratch_location
+from podium.session import scratch_location, temporary_stages
 from podium.sources.tables import matching_paths
 
 
@@ -37,9 +37,14 @@ class Pace:
 
         After a stop the unfinished batch comes again, under the same number.
         """
+
+        def handle_batch(rows: DataFrame, batch: int) -> None:
+            with temporary_stages(stream.sparkSession):
+                handle(rows, batch + 1)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         (
-            stream.writeStream.foreachBatch(lambda rows, batch: handle(rows, batch + 1))
+            stream.writeStream.foreachBatch(handle_batch)
             .trigger(**trigger)
             .start(outputMode=output_mode, checkpointLocation=checkpoint)
             .awaitTermination()

@@ -9,10 +9,18 @@ from podium.errors import DataError, LocationError
 from podium.operators.validation import check_feature_table
 from podium.plans.conversion import convert_feed
 from podium.schema import BASE_FEATURES
-from podium.session import broadcast_if_small, local_table, shared_folder
+from podium.session import (
+    broadcast_if_small,
+    concurrently,
+    local_table,
+    shared_folder,
+    stage,
+    temporary_stages,
+)
 from podium.sources.batches import KeyedTable, append_once, read_batches
 from podium.sources.tables import (
     DATE_PARTITION_ROWS,
+    matching_paths,
     read_csv_table,
     read_table,
     versions,
@@ -93,6 +101,16 @@ def test_an_unusable_feature_csv_is_refused(spark, tmp_path, content, problem):
         read_table(spark, f"{tmp_path}/rows.csv")
 
 
+def test_temporary_stages_go_with_their_block_and_others_stay(spark):
+    lasting = stage(spark.range(3))
+    with temporary_stages(spark):
+        (passing,) = concurrently(spark, [lambda: stage(spark.range(2))])
+        files = passing.inputFiles()
+        assert passing.count() == 2
+    assert files and not any(matching_paths(spark, path) for path in files)
+    assert lasting.count() == 3 and stage(lasting).count() == 3
+
+
 def test_a_batch_is_appended_only_once(spark, output):
     for batch in (1, 2, 2, 1):
         append_once(spark.range(batch), output, batch)

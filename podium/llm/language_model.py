@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from podium.errors import PodiumError
 from podium.llm.ngram_counts import Block, Corpus, count_ngrams, map_blocks
+from podium.session import short_lived_shuffles, stage
 
 # Held-out tokens are tallied by bucket and by the binary exponents of their estimates. With three
 # orders that table has fewer than 64 ** 4 rows for any corpus, and in practice under a million.
@@ -80,7 +81,9 @@ def learn_weights(corpus: Corpus, order: int) -> np.ndarray:
     """The mixture weights per bucket: of the uniform distribution, then of each order."""
     model = _model(corpus, order)
     tallies = map_blocks(corpus, partial(_tally_block, model), "cell bigint, tokens bigint")
-    summed = tallies.groupBy("cell").agg(F.sum("tokens").alias("tokens")).toArrow().sort_by("cell")
+    with short_lived_shuffles(tallies.sparkSession):
+        cells = stage(tallies.groupBy("cell").agg(F.sum("tokens").alias("tokens")))
+    summed = cells.toArrow().sort_by("cell")
     buckets, *octaves = np.unravel_index(summed["cell"].to_numpy(), _cell_shape(order))
     centres = [np.where(octave > 0, 2.0 ** (1.5 - octave), 0).clip(max=1) for octave in octaves]
     estimates = np.stack([np.full(len(buckets), model.uniform), *centres])

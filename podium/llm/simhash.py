@@ -75,8 +75,10 @@ def drop_near_duplicates(
 
     Rows that tie on the id are told apart by a hash of their text, and then of the whole row.
     """
-    key = F.struct(F.col(doc_id).isNull().alias("last"), F.col(doc_id).alias("id"))
-    key = key.withField("tie", F.xxhash64(text))
+    # With the type that the key has once stored, the join and the window below share one shuffle.
+    id_type = docs.schema[doc_id].dataType.simpleString()
+    key = F.struct(F.col(doc_id).isNull(), doc_id, F.xxhash64(text))
+    key = key.cast(f"struct<is_null: boolean, id: {id_type}, tie: bigint>")
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
     texts = keyed.select("key", F.col("row")[text].alias("text"))
     groups = near_duplicate_groups(texts, doc_id="key", **options)

@@ -9,7 +9,7 @@ from podium.llm import queries
 from podium.llm.components import connected_components
 from podium.llm.hamming import close_pairs, link_fingerprints
 from podium.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.helpers import duckdb_over
+from tests.helpers import duckdb_over, plan_nodes
 from tests.llm.helpers import ODD_TEXTS, components_of, documents, prose, unordered, words_of
 
 
@@ -97,8 +97,17 @@ def test_groups_equal_the_comparison_of_all_pairs(spark, rows):
     assert len({first for _, _, first in found}) < len({value for _, value, _ in found})
 
 
-def test_exactly_one_row_of_each_group_stays(spark, rows):
-    kept = drop_near_duplicates(documents(spark, rows, ["key", "row"])).collect()
+@pytest.fixture
+def without_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_exactly_one_row_of_each_group_stays(spark, rows, without_broadcasts):
+    filtered = drop_near_duplicates(documents(spark, rows, ["key", "row"]))
+    assert plan_nodes(filtered).count("ShuffleExchange") == 2
+    kept = filtered.collect()
     groups = linked([simhash(text) for _, text in rows], 2)
     firsts = {}
     for doc_id, text in rows:

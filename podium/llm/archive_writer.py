@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.main_text import host_of
+from podium.llm.host_shards import host_of
 from podium.session import broadcast_if_small, stage
 from podium.sources.tables import location_uri, task_file_system, write_table
 

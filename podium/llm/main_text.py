@@ -10,38 +10,27 @@ What a host shows only once, such as a reader comment or the menu of its only pa
 by repetition. The unique runs are therefore checked against their markup afterwards.
 """
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from podium.errors import PodiumError
-from podium.llm.arrays import flatten, nest, owners, run_starts
-from podium.llm.html_blocks import DECLARED, FURNITURE, MOSTLY_LINKS, page_blocks
-from podium.llm.suffixes import sort_suffixes
-from podium.llm.words import split_words, text_slices
-from podium.session import broadcast_if_small, stage
-
-# A repeated word counts this much when a page's main box is chosen, so copies still have one.
-_REPEAT_WORTH = 0.1
+from podium.llm.arrays import flatten, nest, owners
+from podium.llm.host_repeats import covered_parts
+from podium.llm.host_shards import Shard, map_shards, shard_members, store_shards
+from podium.llm.html_blocks import DECLARED, FURNITURE, MOSTLY_LINKS
+from podium.session import broadcast_if_small, short_lived_shuffles, stage
+
+# When a page's main box is chosen, a unique word counts as this many repeated ones.
+_UNIQUE_WORTH = 10
 # A page is republished if more than this share of its main box is covered by repeats.
 _COPY_SHARE = 0.8
-_BYTES_AT_ONCE = 2**21
-_PARSED = "lines string, boxes array<bigint>, marks array<tinyint>"
+_REMOVED = ["repeated_words", "marked_words"]
 _EXTRACTED = "text string, repeated_words bigint, marked_words bigint"
 
 
-def host_of(url: Column | str) -> Column:
-    """The lower-case host of a URL, or the empty text if it has none."""
-    host = F.regexp_extract(url, r"^(?:[^/?#]*//)(?:[^/?#]*@)?([^/?#:]*)", 1)
-    return F.coalesce(F.lower(host), F.lit(""))
-
-
 def extract_main_text(
     pages: DataFrame,
     *,
@@ -57,139 +46,87 @@ def extract_main_text(
     `repeated_words` were removed as repeats of at least `min_tokens` tokens, which are words and
     block borders, and `marked_words` then for their markup. Null or empty HTML gives the empty
     text. Pages without a host count as one host. Repeated rows each get their result, and pages
-    with the same blocks are no evidence against each other.
+    with the same blocks count as one page, so they are no evidence against each other.
 
-    A host with more than `shard_bytes` of HTML or `shard_pages` pages is dealt at random into
-    shards of about that size, each with a suffix array of its own, in which the template recurs as
-    well.
+    A task holds about `shard_bytes` of HTML or `shard_pages` pages at once. Neither changes a
+    result: repeats are found, and boxes judged, over all pages of a host.
     """
     if min_tokens < 2 or shard_bytes < 1 or shard_pages < 1:
         raise PodiumError("repeats need at least two tokens, and shards a positive size")
-    hosted = pages.select(
-        F.col(page_id).alias("id"),
-        F.col(url).alias("url"),
-        host_of(url).alias("host"),
-        F.coalesce(html, F.lit("")).alias("html"),
-    )
-    load = F.greatest(F.sum(F.octet_length("html")) / shard_bytes, F.count("*") / shard_pages)
-    large = hosted.groupBy("host").agg(F.ceil(load).alias("shards")).where(F.col("shards") > 1)
-    shard = F.pmod(F.xxhash64("id", "url", "html"), F.coalesce("shards", F.lit(1)))
-    dealt = hosted.join(broadcast_if_small(stage(large)), "host", "left")
-    dealt = dealt.select("id", "url", "host", shard.alias("shard"), "html")
-
-    parsed = dealt.mapInArrow(_parse, _extended(dealt.drop("html"), _PARSED))
-    extract = partial(_extract, min_tokens)
-    schema = _extended(dealt.select("id", "url"), _EXTRACTED)
-    texts = parsed.groupBy("host", "shard").applyInArrow(lambda shard: extract(shard), schema)
+    named = pages.select(page_id, url, html).toDF("id", "url", "html")
+    with short_lived_shuffles(pages.sparkSession):
+        shards = store_shards(named, shard_bytes, shard_pages)
+        parts = stage(_with_main_boxes(covered_parts(shards, min_tokens)))
+        judged = shard_members(shards).join(stage(_verdicts(parts)), "version", "left")
+        kept = F.coalesce("kept", F.array()).alias("kept")
+        verdicts = stage(judged.select("shard", "page", kept, *_REMOVED).fillna(0, _REMOVED))
+    schema = StructType([*named.drop("html").schema.toNullable(), *StructType.fromDDL(_EXTRACTED)])
+    texts = map_shards(shards.drop("version"), verdicts, _kept_texts, schema)
     return texts.toDF(page_id, url, *texts.columns[2:])
 
 
-def repeated_tokens(symbols: np.ndarray, pages: np.ndarray, min_tokens: int) -> np.ndarray:
-    """Whether each token lies in a substring of `min_tokens` or more that distinct pages share.
+def _has(marks: int) -> Column:
+    return F.col("marks").bitwiseAND(marks) > 0
 
-    `pages` names each token's page, and every page must end in a symbol of its own. A longer repeat
-    is the union of its substrings of that length, so suffixes need be sorted only that deep.
+
+def _with_main_boxes(parts: DataFrame) -> DataFrame:
+    """Relate each part to its page's main box: the one with most unique text on the host.
+
+    Prose goes before furniture, a declared article before what is outside it, and in a tie the
+    first box on the page is the main one.
     """
-    order, rank = sort_suffixes(symbols, min_tokens)
-    leads, sorted_pages = run_starts(rank[order]), pages[order]
-    runs = np.flatnonzero(leads)
-    shared = np.minimum.reduceat(sorted_pages, runs) < np.maximum.reduceat(sorted_pages, runs)
-    reach = np.zeros(len(symbols), np.int64)
-    starts = order[shared[np.cumsum(leads) - 1]]
-    reach[starts] = starts + min_tokens
-    return np.maximum.accumulate(reach) > np.arange(len(symbols))
-
-
-def _extended(rows: DataFrame, columns: str) -> StructType:
-    return StructType([*rows.schema.toNullable(), *StructType.fromDDL(columns)])
-
-
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each page's HTML by its blocks, one per line, so that no markup is shuffled."""
-    for batch in batches:
-        for part in text_slices(batch["html"], _BYTES_AT_ONCE):
-            known, lines, boxes, marks = {}, [], [], []
-            for html in batch["html"][part].to_pylist():
-                blocks = list(page_blocks(html, known))
-                lines.append("\n".join([block.text for block in blocks]) or None)
-                boxes.append([block.box for block in blocks])
-                marks.append([block.marks for block in blocks])
-            yield (
-                batch[part]
-                .drop_columns("html")
-                .append_column("lines", pa.array(lines, pa.string()))
-                .append_column("boxes", pa.array(boxes, pa.list_(pa.int64())))
-                .append_column("marks", pa.array(marks, pa.list_(pa.int8())))
-            )
-
-
-def _extract(min_tokens: int, shard: pa.Table) -> pa.Table:
-    lines = shard["lines"].combine_chunks()
-    texts = pc.split_pattern(lines, "\n").flatten()
-    (boxes, offsets), (marks, _) = (flatten(shard[n].combine_chunks()) for n in ("boxes", "marks"))
-    pages, boxes = owners(offsets), np.unique(boxes, return_inverse=True)[1]
-    versions = lines.fill_null("").dictionary_encode().indices.to_numpy()
-    sizes, covered = _coverage(texts, boxes, pages, versions, min_tokens)
-
-    main = _main_boxes(boxes, pages, marks, sizes - (1 - _REPEAT_WORTH) * covered)
-    in_main = boxes == boxes[main]
-    # On a republished page everything repeats, so such pages count only where there are no others.
-    is_copy = np.bincount(pages, (covered - _COPY_SHARE * sizes) * in_main)[pages] > 0
-    evidence = (2 * covered - sizes) * (~is_copy | is_copy.all())
-    repeated = (np.bincount(boxes, evidence)[boxes] > 0) & ~in_main
-
-    beside_article = (marks[main] & ~marks & DECLARED) > 0
-    link_list = (marks & MOSTLY_LINKS > 0) & ~in_main
-    marked = ~repeated & ((marks & FURNITURE > 0) | beside_article | link_list)
-
-    kept = ~repeated & ~marked
-    removed = {"repeated_words": repeated, "marked_words": marked}
-    return pa.table(
-        {
-            "id": shard["id"],
-            "url": shard["url"],
-            "text": pc.binary_join(nest(texts.filter(kept), pages[kept], len(shard)), "\n\n"),
-        }
-        | {
-            name: np.bincount(pages, sizes * blocks, len(shard)).astype(np.int64)
-            for name, blocks in removed.items()
-        }
+    is_prose = ~_has(FURNITURE | MOSTLY_LINKS)
+    worth = _UNIQUE_WORTH * (F.col("words") - F.col("covered")) + F.col("covered")
+    boxes = parts.groupBy("host", "box").agg(F.sum(worth * is_prose.cast("int")).alias("worth"))
+    weighed = parts.join(broadcast_if_small(stage(boxes)), ["host", "box"])
+
+    page = Window.partitionBy("version")
+    rank = F.struct(~is_prose, ~_has(DECLARED), -F.col("worth"), F.array_min("blocks"))
+    placed = weighed.withColumn("main", F.min_by(F.struct("box", "marks"), rank).over(page))
+    in_main = F.col("box") == F.col("main.box")
+    covered, words = (F.sum(F.when(in_main, F.col(n))).over(page) for n in ("covered", "words"))
+    lacking = F.col("main.marks").bitwiseAND(F.bitwise_not("marks"))
+    return placed.select(
+        *parts.columns,
+        in_main.alias("in_main"),
+        (lacking.bitwiseAND(DECLARED) > 0).alias("beside_article"),
+        (covered > _COPY_SHARE * words).alias("republished"),
     )
 
 
-def _coverage(
-    texts: pa.Array, boxes: np.ndarray, pages: np.ndarray, versions: np.ndarray, min_tokens: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The words of each block, and how many of them are covered by repeats.
+def _template_boxes(parts: DataFrame) -> DataFrame:
+    """The boxes of each host whose text is mostly covered by repeats.
 
-    In the stream, a block is its words between two tokens that name its box.
+    On a republished page everything repeats, so such pages count only on a host without others.
     """
-    words = split_words(texts, lower=False)
-    encoded, sizes = words.spaced.dictionary_encode(), np.diff(words.offsets)
-    blocks = np.arange(len(texts))
-    shift = 2 * blocks + pages
-    openings, closings = words.offsets[:-1] + shift, words.offsets[1:] + shift + 1
-    places = np.arange(len(encoded)) + np.repeat(shift + 1, sizes)
-
-    # The places that nothing below overwrites are the ends of the pages.
-    first_unique = len(encoded.dictionary) + len(texts)
-    symbols = first_unique + np.arange(len(encoded) + 2 * len(texts) + len(versions))
-    symbols[places] = encoded.indices.to_numpy()
-    symbols[openings] = symbols[closings] = len(encoded.dictionary) + boxes
-    page_ends = symbols >= first_unique
-    covered = repeated_tokens(symbols, versions[np.cumsum(page_ends) - page_ends], min_tokens)
-    return sizes, np.bincount(owners(words.offsets), covered[places], len(texts))
-
-
-def _main_boxes(
-    boxes: np.ndarray, pages: np.ndarray, marks: np.ndarray, worth: np.ndarray
-) -> np.ndarray:
-    """For each block, a block of its page's main box: the one with most unique text on the host.
-
-    Prose goes before furniture, and a declared article before what is outside it.
-    """
-    is_prose = marks & (FURNITURE | MOSTLY_LINKS) == 0
-    box_worth = np.round(np.bincount(boxes, worth * is_prose), 3)
-    ranked = np.lexsort([-box_worth[boxes], marks & DECLARED == 0, ~is_prose, pages])
-    leads = run_starts(pages)
-    return ranked[leads][np.cumsum(leads) - 1]
+    surplus = 2 * F.col("covered") - F.col("words")
+    hosts = parts.groupBy("host").agg(F.every("republished").alias("republished"))
+    witnesses = parts.join(broadcast_if_small(stage(hosts)), ["host", "republished"])
+    boxes = witnesses.groupBy("host", "box").agg((F.sum(surplus) > 0).alias("is_template"))
+    return stage(boxes.where("is_template"))
+
+
+def _verdicts(parts: DataFrame) -> DataFrame:
+    """The places of the blocks that each page version keeps, and how many words it loses."""
+    judged = parts.join(broadcast_if_small(_template_boxes(parts)), ["host", "box"], "left")
+    repeated = F.col("is_template").isNotNull() & ~F.col("in_main")
+    link_list = _has(MOSTLY_LINKS) & ~F.col("in_main")
+    marked = ~repeated & (_has(FURNITURE) | F.col("beside_article") | link_list)
+    kept = F.collect_list(F.when(~repeated & ~marked, F.col("blocks")))
+    return judged.groupBy("version").agg(
+        F.sort_array(F.flatten(kept)).alias("kept"),
+        F.sum(F.when(repeated, F.col("words"))).alias("repeated_words"),
+        F.sum(F.when(marked, F.col("words"))).alias("marked_words"),
+    )
+
+
+def _kept_texts(row: pa.Table, verdicts: pa.Table) -> pa.Table:
+    shard, verdicts = Shard(row), verdicts.sort_by("page")
+    places, offsets = flatten(verdicts["kept"].combine_chunks())
+    pages = owners(offsets)
+    blocks = nest(shard.texts.take(shard.offsets[pages] + places), pages, len(verdicts))
+    return pa.table(
+        {name: row[name][0].values for name in ("id", "url")}
+        | {"text": pc.binary_join(blocks, "\n\n")}
+        | {name: verdicts[name] for name in _REMOVED}
+    )

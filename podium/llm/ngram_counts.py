@@ -23,14 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from podium.llm.arrays import offsets_of, owners, run_starts
-from podium.llm.words import (
-    cut_bytes,
-    extend_hashes,
-    hashed_vocabulary,
-    raw_bytes,
-    split_words,
-    text_slices,
-)
+from podium.llm.parcels import cut_parcels, hash_ranges, join_parcels
+from podium.llm.words import extend_hashes, hashed_vocabulary, split_words, text_slices
 from podium.session import short_lived_shuffles, stage
 
 _START, _END = np.uint64(0x5BD1E9955BD1E995), np.uint64(0xC6A4A7935BD1E995)
@@ -153,19 +147,19 @@ def _request(
         distinct, counts = np.unique(hashes, return_counts=True)
         unlearnt, repeats = np.unique(hashes[~block.training[block.documents]], return_counts=True)
         counts[np.searchsorted(distinct, unlearnt)] -= repeats
-        ranges = ((distinct >> 32) * np.uint64(range_count) >> 32).view(np.int64)
+        ranges = hash_ranges(distinct, range_count)
         offsets = np.append(np.flatnonzero(run_starts(ranges)), len(ranges))
         addressed = {
             "range": ranges[offsets[:-1]],
             "block": pa.repeat(row["block"][0], len(offsets) - 1),
-            "hashes": _cut(distinct, offsets),
+            "hashes": cut_parcels(distinct, offsets),
         }
         yield pa.record_batch(addressed | _parcelled_counts(counts, offsets))
 
 
 def _answer(parcels: pa.Table) -> pa.Table:
     """Sum the counts of one hash range, and give each parcel the totals of its n-grams."""
-    asked, offsets = _joined(parcels["hashes"], np.uint64)
+    asked, offsets = join_parcels(parcels["hashes"], np.uint64)
     _, distinct = np.unique(asked, return_inverse=True)
     totals = np.bincount(distinct, _counts_in(parcels)).astype(np.int64)
     first_seen = np.zeros(len(parcels), np.int64)
@@ -178,26 +172,17 @@ def _parcelled_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.A
     """One byte per count in `small`; the few that do not fit there are also in `large`."""
     large = np.flatnonzero(counts >= _LARGE)
     return {
-        "small": _cut(np.minimum(counts, _LARGE).astype(np.uint8), offsets),
-        "large": _cut(counts[large], np.searchsorted(large, offsets)),
+        "small": cut_parcels(np.minimum(counts, _LARGE).astype(np.uint8), offsets),
+        "large": cut_parcels(counts[large], np.searchsorted(large, offsets)),
     }
 
 
 def _counts_in(parcels: pa.Table) -> np.ndarray:
-    counts = _joined(parcels["small"], np.uint8)[0].astype(np.int64)
-    counts[counts == _LARGE] = _joined(parcels["large"], np.int64)[0]
+    counts = join_parcels(parcels["small"], np.uint8)[0].astype(np.int64)
+    counts[counts == _LARGE] = join_parcels(parcels["large"], np.int64)[0]
     return counts
 
 
-def _cut(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return cut_bytes(values, offsets * values.itemsize).cast(pa.binary())
-
-
-def _joined(parcels: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = raw_bytes(parcels.cast(pa.large_binary()).combine_chunks())
-    return np.frombuffer(data, kind), offsets // np.dtype(kind).itemsize
-
-
 def _pack(values: np.ndarray) -> bytes:
     """Compress whole numbers byte plane by byte plane, so that unused high bytes cost nothing."""
     width = max(1, -(-int(values.max()).bit_length() // 8))

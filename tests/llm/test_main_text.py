@@ -8,8 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from podium.llm import queries
+from podium.llm.host_repeats import covered_parts, repeated_tokens
+from podium.llm.host_shards import store_shards
 from podium.llm.html_blocks import page_blocks
-from podium.llm.main_text import extract_main_text, repeated_tokens
+from podium.llm.main_text import extract_main_text
 from tests.helpers import duckdb_over
 from tests.llm.helpers import ODD_TEXTS, prose, unordered, with_clashing
 
@@ -62,6 +64,41 @@ def test_repeats_alone_remove_a_template_and_spare_shared_passages(spark, option
     assert rows[-1].repeated_words == 0 and "All rights reserved" in rows[-1].text
 
 
+def test_shards_find_the_same_repeats_as_a_search_of_the_whole_host(spark, many_ranges):
+    generator, length = random.Random(5), 4
+    texts = [(host, prose(generator, generator.randrange(1, 40), 8)) for host in "ab" * 25]
+    rows = [(n, f"//{host}/", text) for n, (host, text) in enumerate([*texts, *texts[:6] * 4])]
+    rows += [(None, "//a/", None)] * 9
+    streams = {page: ["|", *page[1].split(), "|"] for page in texts}
+    pieces = {
+        page: [tuple(stream[at : at + length]) for at in range(len(stream) - length + 1)]
+        for page, stream in streams.items()
+    }
+    expected = []
+    for page, stream in streams.items():
+        others = set().union(*[pieces[p] for p in pieces if p != page and p[0] == page[0]])
+        starts = [at for at, piece in enumerate(pieces[page]) if piece in others]
+        words = range(1, len(stream) - 1)
+        covered = sum(any(0 <= at - start < length for start in starts) for at in words)
+        expected.append((page[0], len(words), covered))
+
+    pages = spark.createDataFrame(rows, "id bigint, url string, html string")
+    parts = covered_parts(store_shards(pages, shard_bytes=2**20, shard_pages=2), length)
+    assert unordered(parts.select("host", "words", "covered").collect()) == unordered(expected)
+
+
+def test_a_notice_on_two_pages_of_a_large_host_is_removed(spark):
+    generator = random.Random(6)
+    notice = f"<div class=f>{prose(generator, 12)}</div>"
+    articles = [prose(generator, 50) for _ in range(40)]
+    pages = [
+        ("//a/", unmarked_page([text], "") + notice * (n < 2)) for n, text in enumerate(articles)
+    ]
+    rows = extracted(spark, pages, shard_pages=1)
+    assert [row.text for row in rows] == articles
+    assert rows == extracted(spark, pages)
+
+
 @pytest.mark.parametrize(
     "layout",
     [

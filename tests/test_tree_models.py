@@ -1,3 +1,4 @@
+import itertools
 from dataclasses import replace
 
 import numpy as np
@@ -36,6 +37,33 @@ def test_gradient_boosting_equals_an_exhaustive_search(design, by_hand):
     )
 
 
+def test_trials_that_share_passes_may_advance_at_their_own_pace(design):
+    class Misled(ShortBoosting):
+        def expected_root(self, histogram):
+            return 0, 2, 1
+
+    (trial,) = design.trials
+    ensembles = [ShortBoosting(trial), Misled(replace(trial, version="misled"))]
+    boosting.boost(design.rows, ensembles)
+    assert len(ensembles[0].trees) == ShortBoosting.tree_count
+    np.testing.assert_equal(*[model.trees for model in ensembles])
+
+
+def test_boosting_saves_passes_and_survives_the_loss_of_its_cache(spark, design, monkeypatch):
+    expected = probabilities(design.score(short_boosting))
+    one_pass, passes = boosting._sum_histograms, itertools.count()
+
+    def forgetful_pass(*arguments):
+        if next(passes) == 3 * boosting.TREES_PER_REFRESH + 1:
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+        return one_pass(*arguments)
+
+    monkeypatch.setattr(boosting, "_sum_histograms", forgetful_pass)
+    assert probabilities(design.score(short_boosting)) == expected
+    assert 2 * ShortBoosting.tree_count < next(passes) < 3 * ShortBoosting.tree_count
+
+
 def test_adaboost_equals_explicit_reweighting(design, by_hand):
     votes = brute_force.adaboost_votes(by_hand.x[by_hand.train], by_hand.y[by_hand.train], 50)
     scores = training_scores(design, boosting.adaboost, by_hand)

@@ -82,7 +82,7 @@ def drop_near_duplicates(
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
     texts = keyed.select("key", F.col("row")[text].alias("text"))
     groups = near_duplicate_groups(texts, doc_id="key", **options)
-    leaders = stage(groups.where(F.col("key") == F.col("component_id")).select("key"))
+    leaders = stage(groups.where(F.col("key") == F.col("component_id")).select("key").distinct())
     distinct = first_rows(keyed, ["key"], [F.xxhash64(F.col("row").cast("string"))], 1, "repeat")
     return distinct.join(leaders, "key", "left_semi").select("row.*")
 

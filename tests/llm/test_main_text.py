@@ -99,25 +99,23 @@ def test_a_notice_on_two_pages_of_a_large_host_is_removed(spark):
     assert rows == extracted(spark, pages)
 
 
-@pytest.mark.parametrize(
-    "layout",
-    [
+def test_the_article_is_found_in_any_layout(spark):
+    layouts = [
         "<table><tr><td>{menu}<td>{article}<td>{advert}</table><div>{legal}</div>",
         "<div><div>{menu}</div><div>{article}</div><div>{advert}</div></div><div>{legal}</div>",
         "<div class=c1>{menu}</div><div class=c2 id=post-{n}>{article}</div><p class=c3>{legal}",
         "<form><div class=x>{menu}</div><div class=content-sidebar-wrap>{article}</div></form>",
-    ],
-    ids=["table", "bare containers", "numbered names", "wrappers named like furniture"],
-)
-def test_the_article_is_found_in_any_layout(spark, layout):
-    generator = random.Random(3)
+    ]
+    generator, story = random.Random(3), "<h1>{}</h1><p>{}<p>{}</p>"
     parts = {name: prose(generator, 40) for name in ("menu", "advert", "legal")}
     articles = [(f"Title {n}", prose(generator, 20), prose(generator, 9)) for n in range(6)]
     pages = [
-        ("//a/", layout.format(n=n, article="<h1>{}</h1><p>{}<p>{}</p>".format(*blocks), **parts))
+        (f"//host{host}/", layout.format(n=n, article=story.format(*blocks), **parts))
+        for host, layout in enumerate(layouts)
         for n, blocks in enumerate(articles)
     ]
-    assert [row.text for row in extracted(spark, pages)] == [*map("\n\n".join, articles)]
+    expected = [*map("\n\n".join, articles)] * len(layouts)
+    assert [row.text for row in extracted(spark, pages)] == expected
 
 
 def test_a_box_that_only_republished_pages_have_is_no_template(spark):

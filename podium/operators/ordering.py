@@ -5,11 +5,12 @@ ranges, or discard the losers before the shuffle, so one huge race or model is n
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from podium.session import materialize
+from podium.session import broadcast_if_small, materialize
 
 # The largest group that is sorted in a single task.
 WINDOW_ROWS = 50_000
@@ -49,12 +50,32 @@ def with_running_totals(
 def with_position(
     rows: DataFrame, group: Sequence[str], order: Order, name: str, window_rows: int = WINDOW_ROWS
 ) -> DataFrame:
-    """Number each group's rows from 1: by a window if all groups are small, else by ranges."""
-    if rows.groupBy(*group).count().where(F.col("count") > window_rows).isEmpty():
-        within = Window.partitionBy(*group).orderBy(*order)
-        return rows.withColumn(name, F.row_number().over(within).cast("bigint"))
-    counted = with_running_totals(rows, group, order, {name: F.lit(1)})
-    return counted.select(*rows.columns, (F.col(f"{name}_before") + 1).alias(name))
+    """Number each group's rows from 1, in the column `name`. Rows that tie go in any order."""
+    return reduce(DataFrame.unionByName, numbered_parts(rows, group, order, name, window_rows))
+
+
+def numbered_parts(
+    rows: DataFrame, group: Sequence[str], order: Order, name: str, window_rows: int = WINDOW_ROWS
+) -> list[DataFrame]:
+    """The rows of `with_position`, with the ordinary and the large groups in separate tables.
+
+    Only groups of more than `window_rows` are cut into ranges. The others are numbered by a window
+    and stay partitioned by group, so that further work on them needs no second shuffle.
+    """
+    in_window = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint")
+    sizes = rows.groupBy(*group).agg(F.count("*").alias("_rows"))
+    smallest, largest = sizes.agg(F.min("_rows"), F.max("_rows")).first()
+    if (largest or 0) <= window_rows:
+        return [rows.withColumn(name, in_window)]
+    if smallest > window_rows:
+        return [_numbered_by_ranges(rows, group, order, name)]
+    key = F.struct(*group).alias("_group")
+    large = broadcast_if_small(materialize(sizes.where(F.col("_rows") > window_rows).select(key)))
+    ordinary, hot = (
+        rows.select("*", key).join(large, "_group", how).drop("_group")
+        for how in ("left_anti", "left_semi")
+    )
+    return [ordinary.withColumn(name, in_window), _numbered_by_ranges(hot, group, order, name)]
 
 
 def first_rows(
@@ -74,6 +95,28 @@ def newest_per_key(rows: DataFrame, key: Sequence[str], newest: Sequence[str]) -
     return first_rows(rows, key, [F.desc(name) for name in newest], 1, "_age").drop("_age")
 
 
+def _numbered_by_ranges(
+    rows: DataFrame, group: Sequence[str], order: Order, name: str
+) -> DataFrame:
+    """Count off each sorted range, then shift every piece of a group behind its earlier pieces."""
+    ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    counters = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    counted = materialize(ranged.withColumns(counters))
+    pieces = counted.groupBy("_range", *group).agg(
+        F.min(name).alias("_first"), F.count("*").alias("_rows")
+    )
+    in_order = Window.partitionBy(F.struct(*group)).orderBy("_range")
+    before, _ = _before_and_total(F.col("_rows"), in_order)
+    piece = F.struct("_range", *group).alias("_piece")
+    shifts = pieces.select(piece, (F.zeroifnull(before) + 1 - F.col("_first")).alias("_shift"))
+    return (
+        counted.select("*", piece)
+        .join(broadcast_if_small(materialize(shifts)), "_piece")
+        .withColumn(name, F.col(name) + F.col("_shift"))
+        .drop("_range", "_piece", "_shift")
+    )
+
+
 def _sums_across_ranges(
     ranged: DataFrame, group: Sequence[str], amounts: Mapping[str, Column]
 ) -> DataFrame:

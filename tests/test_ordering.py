@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from podium.operators.ordering import first_rows, with_position, with_running_totals
+from podium.operators.ordering import first_rows, numbered_parts, with_position, with_running_totals
 from podium.session import local_table
 from tests.helpers import assert_same_rows
 
@@ -30,10 +30,19 @@ def test_running_totals_by_ranges_equal_a_plain_window(skewed, group):
     assert_same_rows(totals.collect(), expected.collect())
 
 
-def test_positions_are_the_same_whether_or_not_a_group_is_split(skewed):
+@pytest.mark.parametrize("group, window_rows", [(["team"], 100), (["team"], 1), ([], 100)])
+def test_positions_are_the_same_whether_or_not_a_group_is_split(skewed, group, window_rows):
     order = [F.asc_nulls_last("score"), F.desc("id")]
-    split = with_position(skewed, ["team"], order, "position", window_rows=100)
-    assert_same_rows(split.collect(), with_position(skewed, ["team"], order, "position").collect())
+    split = with_position(skewed, group, order, "position", window_rows)
+    assert_same_rows(split.collect(), with_position(skewed, group, order, "position").collect())
+
+
+def test_only_large_groups_are_cut_into_ranges_and_ties_leave_no_gaps(skewed):
+    ordinary, large = numbered_parts(skewed, ["team"], ["score"], "position", window_rows=100)
+    positions = large.groupBy("team").agg(F.sort_array(F.collect_list("position"))).collect()
+    assert {team for team, _ in positions} == {"hot", None}
+    assert all(taken == list(range(1, len(taken) + 1)) for _, taken in positions)
+    assert ordinary.count() + large.count() == skewed.count()
 
 
 def test_a_hot_group_is_numbered_by_several_tasks(skewed):

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -115,12 +115,20 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Let Spark free a query's shuffle files as soon as it ends, for steps that store all rows."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
+
+
+def arrow_batches_of(spark: SparkSession, size: int) -> AbstractContextManager[None]:
+    """Hand Python about `size` bytes at a time, for steps whose output outweighs their input."""
+    return _setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: bool | int) -> Iterator[None]:
     usual = spark.conf.get(name)
-    spark.conf.set(name, True)
+    spark.conf.set(name, value)
     try:
         yield
     finally:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.errors import PodiumError
-from podium.operators.ordering import with_position
+from podium.operators.ordering import numbered_parts
 
 START = "(start)"
 
@@ -124,15 +124,8 @@ def format_conversations(
         F.coalesce(text, F.lit("")).alias("text"),
     )
     order = [F.col("turn").asc_nulls_last(), "role", "text"]
-    placed = with_position(rows, ["id"], order, "place").withColumn("place", F.col("place") - 1)
-    # The last turn of a page also hands its role to the next page, as the state to start from.
-    home, onward = (F.floor((F.col("place") + step) / page_turns) for step in (0, 1))
-    paged = placed.withColumn("page", F.explode(F.sequence(home, onward)))
-    own = F.when(F.col("page") == home, F.struct("place", "role", "text"))
-    pages = paged.groupBy("id", "page").agg(
-        F.sort_array(F.collect_list(own)).alias("turns"),
-        F.coalesce(F.max(F.when(own.isNull(), F.col("role"))), F.lit(START)).alias("entry"),
-    )
+    parts = numbered_parts(rows, ["id"], order, "number")
+    pages = reduce(DataFrame.unionByName, [_pages(part, page_turns) for part in parts])
 
     def step(machine: Column, turn: Column) -> Column:
         allowed = template.allows(machine["state"], turn["role"])
@@ -185,3 +178,16 @@ def loss_text(segments: Column | str, template: Template = Template()) -> Column
     """All text under the loss, unescaped, with nothing between its segments."""
     learnt = F.filter(segments, lambda segment: segment["loss"])
     return template.unescaped(F.array_join(learnt["text"], ""))
+
+
+def _pages(numbered: DataFrame, page_turns: int) -> DataFrame:
+    """The `turns` of each page in order, and the machine's state on `entry` to it."""
+    placed = numbered.withColumn("place", F.col("number") - 1)
+    # The last turn of a page also hands its role to the next page, as the state to start from.
+    home, onward = (F.floor((F.col("place") + step) / page_turns) for step in (0, 1))
+    paged = placed.withColumn("page", F.explode(F.sequence(home, onward)))
+    own = F.when(F.col("page") == home, F.struct("place", "role", "text"))
+    return paged.groupBy("id", "page").agg(
+        F.sort_array(F.collect_list(own)).alias("turns"),
+        F.coalesce(F.max(F.when(own.isNull(), F.col("role"))), F.lit(START)).alias("entry"),
+    )

@@ -10,7 +10,7 @@ from podium.errors import PodiumError
 from podium.llm.chat import START, Template, format_conversations, parse_turns, verdicts
 from podium.llm.queries import conversation_digests
 from podium.queries import table
-from tests.helpers import duckdb_over
+from tests.helpers import duckdb_over, plan_nodes
 from tests.llm.helpers import ODD_TEXTS, assert_no_python, unordered, with_clashing
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -94,6 +94,15 @@ def test_odd_repeated_and_very_many_turns_are_all_read_back(spark):
     assert conversation_digests(turns.limit(0)).collect() == []
 
 
+def test_a_huge_conversation_costs_the_others_no_further_shuffle(spark):
+    turns = spark.range(60_000).selectExpr(
+        "if(id < 51000, -1, id div 2) AS conv_id", "id AS turn", "'user' AS role", "'x' AS text"
+    )
+    pages = format_conversations(turns)
+    assert plan_nodes(pages).count("ShuffleExchange") == 2
+    assert pages.selectExpr("sum(n_turns)", "max(n_turns)").first() == (60_000, 256)
+
+
 @pytest.mark.parametrize(
     "changes", [{"close_turn": "##"}, {"open_text": ""}, {"escape": "<"}, {"reserved": ["1"]}]
 )

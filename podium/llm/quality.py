@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from podium.errors import ModelError
 from podium.llm.arrays import flatten, nest, owners
 from podium.llm.words import extend_hashes, hashed_vocabulary, split_words, text_slices
-from podium.session import broadcast_if_small, short_lived_shuffles, stage
+from podium.session import arrow_batches_of, broadcast_if_small, short_lived_shuffles, stage
 
 # The shared state is two doubles per feature: 256 MB at this width.
 MAX_HASH_BITS = 24
@@ -132,12 +132,12 @@ def train_quality_model(
     present = targets.join(texts.select("id"), "id", "left_semi")
     sample = stage(present.orderBy(F.xxhash64("id"), "id").limit(max_examples))
     examples = texts.join(broadcast_if_small(sample), "id")
-    state = np.zeros((2, 2**features.hash_bits + 1))
-    with short_lived_shuffles(docs.sparkSession):
+    spark, state = docs.sparkSession, np.zeros((2, 2**features.hash_bits + 1))
+    with short_lived_shuffles(spark), arrow_batches_of(spark, _BYTES_AT_ONCE):
         shards = _training_shards(examples, features, ftrl.shard_bytes)
         shard_count = shards.count()
         for _ in range(ftrl.epochs):
-            shared = docs.sparkSession.sparkContext.broadcast(state)
+            shared = spark.sparkContext.broadcast(state)
             changes = shards.mapInArrow(partial(_learn, ftrl, shared), _CHANGE)
             summed = stage(changes.groupBy("start").applyInArrow(_sum_changes, _CHANGE))
             for start, change in summed.collect():

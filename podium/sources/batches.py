@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from podium.errors import LocationError
 from podium.operators.ordering import newest_per_key
+from podium.operators.sieves import newest_in_place
 from podium.sources.tables import latest_version, read_folder, versions, write_table
 
 # Picks some keys' entries before the winners are chosen, so it must keep all or none of each key.
@@ -71,7 +72,8 @@ class KeyedTable:
             entries = narrow(entries).select(*entries.columns)
         if len(self._live_folders()) == 1:
             return entries
-        return newest_per_key(entries, self.key, [*self.newest, "batch"])
+        winners = newest_per_key if narrow else newest_in_place
+        return winners(entries, self.key, [*self.newest, "batch"])
 
     def stored(self) -> DataFrame:
         """The last snapshot and all entries since, superseded ones too. This needs no shuffle."""

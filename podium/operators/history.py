@@ -73,13 +73,18 @@ def jockey_tallies(runs: DataFrame, sign: Column | int = 1) -> DataFrame:
 
 def with_jockey_record(runs: DataFrame, tallies: DataFrame) -> DataFrame:
     """Add `earlier_rides` and `jockey_top3_rate`; both are null for a jockey without `tallies`."""
+    return runs.join(jockey_records(tallies), JOCKEY_SLOT, "left")
+
+
+def jockey_records(tallies: DataFrame) -> DataFrame:
+    """The `earlier_rides` and `jockey_top3_rate` before each slot of `jockey_tallies`."""
     record = tallies.select(
         *JOCKEY_SLOT,
         _earlier("runs", "jockey_id").alias("earlier_rides"),
         _earlier_top3_rate("jockey_id").alias("jockey_top3_rate"),
     )
     # A stored side lets Spark split the join of a crowded slot without any special setting.
-    return runs.join(stage(record), JOCKEY_SLOT, "left")
+    return stage(record)
 
 
 def rows_without_slot(rows: DataFrame) -> DataFrame:

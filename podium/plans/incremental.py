@@ -246,23 +246,29 @@ def _model_ready_changes(
 
     steps = [
         lambda: history.with_horse_history(ledger.runs(horses=changed)),
-        lambda: _slots_of_jockeys(ledger, changed),
+        lambda: history.jockey_records(_slots_of_jockeys(ledger, changed)),
+        lambda: stage(table.read(affected).join(horses, "horse_id", "left")),
     ]
-    horse_rows, tallies = concurrently(ledger.spark, steps)
+    horse_rows, records, stored = concurrently(ledger.spark, steps)
     row = F.struct(*MODEL_READY_COLUMNS)
-    rebuilt = horse_rows.join(horses, "horse_id").where(is_rebuilt)
-    rebuilt = rebuilt.withColumn("jockey_top3_rate", F.lit(None).cast("double"))
-    stored = table.read(affected).join(horses, "horse_id", "left")
-    before = stored.select(*RUNNER_KEY, row.alias("old"), F.when(~is_rebuilt, row).alias("kept"))
-    both = before.join(rebuilt.select(*RUNNER_KEY, row.alias("rebuilt")), RUNNER_KEY, "full")
-    new = F.coalesce("rebuilt", "kept")
-    rides = {name: new[name] for name in ("jockey_id", "race_date")}
-    rated = history.with_jockey_record(
-        both.withColumns({**rides, "race_number": race_number_of("race_id")}), tallies
+
+    def rated(rows: DataFrame, *carried: str) -> DataFrame:
+        rides = rows.drop("jockey_top3_rate").withColumn("race_number", race_number_of("race_id"))
+        joined = rides.join(records, JOCKEY_SLOT, "left")
+        return joined.select(*carried, row.alias("new"), "earlier_rides")
+
+    # Only rebuilt rows have to find their stored form. The others change in just their rate.
+    rebuilt = rated(horse_rows.join(horses, "horse_id").where(is_rebuilt))
+    replaced = stored.where(is_rebuilt).select(row.alias("old"))
+    same_runner = [F.col("old")[name] == F.col("new")[name] for name in RUNNER_KEY]
+    kept = stored.where(~is_rebuilt).withColumn("old_rate", F.col("jockey_top3_rate"))
+    as_stored = F.col("new").withField("jockey_top3_rate", F.col("old_rate")).alias("old")
+    both = replaced.join(rebuilt, same_runner, "full").unionByName(
+        rated(kept, "old_rate").select(as_stored, "new", "earlier_rides")
     )
     untouched = F.when(F.col("earlier_rides").isNull(), F.col("old.jockey_top3_rate"))
-    rate = untouched.otherwise(F.col("jockey_top3_rate"))
-    return _differences(rated.select("old", new.withField("jockey_top3_rate", rate).alias("new")))
+    rate = untouched.otherwise(F.col("new.jockey_top3_rate"))
+    return _differences(both.withColumn("new", F.col("new").withField("jockey_top3_rate", rate)))
 
 
 def _differences(both: DataFrame) -> DataFrame:

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from podium.errors import DataError
 from podium.operators.validation import require_columns
 from podium.schema import FEED_FIELDS
-from podium.session import broadcast_if_small, stage
+from podium.session import arrow_batches_of, broadcast_if_small, stage
 from podium.sources.delivered import CsvFormat, file_bytes, split_records, with_layout
 
 RESULT_FILE_FORMAT = CsvFormat("cp932", len(FEED_FIELDS))
 
+# Python holds the files that it decodes several times over, so it gets few at a time.
+DECODED_BYTES_AT_ONCE = 2**20
+
 
 def fingerprint() -> Column:
     return F.sha2(file_bytes(), 256)
@@ -20,7 +23,8 @@ def scan_files(files: DataFrame) -> DataFrame:
     """Read, hash and decode every file once, and store all that later steps need of it."""
     require_columns(files, ["file_name", "content"], "the result files")
     measures = {"byte_count": F.length(file_bytes()).cast("bigint"), "sha256": fingerprint()}
-    return stage(with_layout(files.withColumns(measures), RESULT_FILE_FORMAT).drop("content"))
+    with arrow_batches_of(files.sparkSession, DECODED_BYTES_AT_ONCE):
+        return stage(with_layout(files.withColumns(measures), RESULT_FILE_FORMAT).drop("content"))
 
 
 def file_manifest(scanned: DataFrame) -> DataFrame:

@@ -202,7 +202,7 @@ def merge_deliveries(spark: SparkSession, feed: Source, store: str) -> DataFrame
     """
     delivered = spread(open_input(spark, feed, store))
     lines = stage(clean_lines(with_raw_fields(delivered), [*DELIVERY_ORDER, "raw"]))
-    winners = newest_per_key(triage.attributable_lines(lines), RUNNER_KEY, DELIVERY_ORDER)
+    winners = newest_in_place(triage.attributable_lines(lines), RUNNER_KEY, DELIVERY_ORDER)
     unusable = lines.select(*DELIVERY_ORDER, triage.key_fault().alias("verdict"), "raw.*")
     current = KeyedTable(spark, f"{store}/current_lines", RUNNER_KEY, DELIVERY_ORDER)
     quarantine = KeyedTable(spark, f"{store}/unusable_lines", ["source_row"])

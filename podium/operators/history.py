@@ -8,6 +8,7 @@ many runs, are first tallied per slot; the windows over time go over these talli
 is joined back. The calendar bounds such a window, even for a placeholder id on a third of all rows.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
@@ -38,6 +39,9 @@ RUN_ORDER = [*SLOT, "racecourse", "meeting_round", "meeting_day"]
 # The most runs of one horse that a task takes in one piece. It changes the plan, not the result.
 ORDINARY_RUNS = 1000
 
+# A task holds its runs once per window that sorts them, so it gets about this many at most.
+RUNS_PER_TASK = 150_000
+
 JOCKEY_SLOT = ["jockey_id", *SLOT]
 
 _CONDITIONS = ["distance_m", "surface"]
@@ -164,19 +168,30 @@ def _per_horse(
 ) -> DataFrame:
     """Apply steps that each look at a horse's runs under one condition, or under none at all."""
     counts = runs.groupBy(F.col("horse_id").alias("hot_id")).count()
-    hot = counts.where(F.col("count") > ORDINARY_RUNS).select("hot_id")
-    if hot.isEmpty():
-        return _in_place(runs, steps, with_last_runs)
+    is_crowded = F.col("count") > ORDINARY_RUNS
+    sizes = F.count_if(is_crowded), F.zeroifnull(F.sum(F.when(~is_crowded, F.col("count"))))
+    hot_horses, ordinary_runs = counts.agg(*sizes).first()
+    if not hot_horses:
+        return _in_place(_by_horse(runs, ordinary_runs), steps, with_last_runs)
+    hot = counts.where(is_crowded).select("hot_id")
     hot, is_hot = broadcast_if_small(stage(hot)), F.col("horse_id").eqNullSafe(F.col("hot_id"))
-    ordinary = _in_place(runs.join(hot, is_hot, "left_anti"), steps, with_last_runs)
+    dealt = _by_horse(runs.join(hot, is_hot, "left_anti"), ordinary_runs)
+    ordinary = _in_place(dealt, steps, with_last_runs)
     crowded = _by_tallies(stage(runs.join(hot, is_hot, "left_semi")), steps, with_last_runs)
     return ordinary.unionByName(crowded)
 
 
+def _by_horse(runs: DataFrame, run_count: int) -> DataFrame:
+    if run_count <= RUNS_PER_TASK:
+        return runs.repartition("horse_id")
+    cores = runs.sparkSession.sparkContext.defaultParallelism
+    return runs.repartition(cores * math.ceil(run_count / (cores * RUNS_PER_TASK)), "horse_id")
+
+
 def _in_place(
     runs: DataFrame, steps: Mapping[str | None, _Step], with_last_runs: bool
 ) -> DataFrame:
-    tallies = _singly(runs.repartition("horse_id"))
+    tallies = _singly(runs)
     if with_last_runs:
         in_order = Window.partitionBy("horse_id").orderBy(*RUN_ORDER)
         tallies = tallies.withColumn("recency", -F.row_number().over(in_order))

@@ -11,6 +11,7 @@ A record ends at LF, CRLF or the end of the file, and empty lines are no records
 starts with a double quote may hold commas, line breaks and doubled quotes.
 """
 
+import codecs
 from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -36,6 +37,7 @@ _NEXT_LINE = rf"\G(?:\r?\n|{_FIELD}(?:,{_FIELD}){{%d}}+(?:\n|\z))"
 # What Spark, Hadoop and this library leave beside the files that they write.
 _BOOKKEEPING = r"/(_SUCCESS|_COMMITTED|\.[^/]*\.crc)$"
 _BYTES_PER_TASK = 2**27
+_BYTES_PER_PIECE = 2**16
 
 
 @dataclass(frozen=True)
@@ -131,19 +133,32 @@ def _text(encoding: str) -> Column:
         text = F.try_validate_utf8(file_bytes().cast("string"))
         return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
-    def decoded(content: bytes) -> str | None:
-        try:
-            return content.decode(encoding)
-        except UnicodeDecodeError:
-            return None
-
     @F.arrow_udf("string")
     def decode(contents: pa.Array) -> pa.Array:
-        return pa.array([decoded(content.as_py()) for content in contents], pa.string())
+        return _decoded(contents, encoding)
 
     return decode(file_bytes())
 
 
+def _decoded(contents: pa.Array, encoding: str) -> pa.Array:
+    """Decode files piece by piece, straight into the result, so that none is copied whole."""
+    texts, ends, readable = bytearray(), [0], []
+    for content in contents:
+        raw = memoryview(content.as_buffer())
+        starts = range(0, len(raw), _BYTES_PER_PIECE)
+        pieces = (bytes(raw[start : start + _BYTES_PER_PIECE]) for start in starts)
+        try:
+            for text in codecs.iterdecode(pieces, encoding):
+                texts += text.encode()
+            readable.append(True)
+        except UnicodeDecodeError:
+            del texts[ends[-1] :]
+            readable.append(False)
+        ends.append(len(texts))
+    layout = [pa.array(readable, pa.bool_()).buffers()[1], pa.array(ends, pa.int32()).buffers()[1]]
+    return pa.Array.from_buffers(pa.string(), len(contents), [*layout, pa.py_buffer(texts)])
+
+
 def _list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_name` and `size` of all files below a folder, listed one depth at a time."""
     folders = spark.range(1).select(F.lit(location_uri(spark, folder)).alias("file_name"))

@@ -87,8 +87,7 @@ def jockey_records(tallies: DataFrame) -> DataFrame:
         _earlier("runs", "jockey_id").alias("earlier_rides"),
         _earlier_top3_rate("jockey_id").alias("jockey_top3_rate"),
     )
-    # A stored side lets Spark split the join of a crowded slot without any special setting.
-    return stage(record)
+    return _slot_side(record)
 
 
 def rows_without_slot(rows: DataFrame) -> DataFrame:
@@ -106,7 +105,7 @@ def with_history_counts(rows: DataFrame) -> DataFrame:
         "surface": _adding("surface_history_count", _earlier("runs", "horse_id", "surface")),
     }
     rides = _earlier("runs", "jockey_id").alias("jockey_history_count")
-    jockeys = stage(jockey_tallies(runs).select(*JOCKEY_SLOT, rides))
+    jockeys = _slot_side(jockey_tallies(runs).select(*JOCKEY_SLOT, rides))
     counted = _per_horse(runs, counts).join(jockeys, JOCKEY_SLOT, "left")
     flags = {flag: (F.col(n) > 0).cast("int") for flag, n in zip(HISTORY_FLAGS, HISTORY_COUNTS)}
     return counted.withColumns(flags).select(*HISTORY_COUNT_FEATURES.table_columns)
@@ -150,6 +149,16 @@ def _with_slot(rows: DataFrame) -> DataFrame:
     return numbered.where(F.col("race_number").isNotNull())
 
 
+def _slot_side(per_slot: DataFrame) -> DataFrame:
+    """Figures per jockey and slot, ready to be joined to the runs.
+
+    A stored side lets Spark split the join of a crowded slot without any special setting. Its files
+    are so much smaller than its rows that Spark would broadcast millions of those to every task.
+    """
+    stored = stage(per_slot)
+    return stored if stored.count() <= RUNS_PER_TASK else stored.hint("merge")
+
+
 def _adding(name: str, feature: Column) -> _Step:
     return lambda tallies: tallies.withColumn(name, feature)
 

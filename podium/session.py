@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -26,6 +26,9 @@ CONCURRENT_JOBS = 8
 _STAGE_OPTIONS = {"parquet.block.size": 32 * 2**20, "parquet.page.size.row.check.min": 1}
 _STAGE_FOLDER = "podium.stage.folder"
 
+# A task that may keep a file open for each of a few partitions need not hold and sort its rows.
+_OPEN_STAGE_FILES = ("spark.sql.maxConcurrentOutputFileWriters", 8)
+
 
 def build_session(
     name: str = "podium", master: str | None = None, settings: Mapping[str, Any] | None = None
@@ -94,7 +97,8 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     temporary = spark.sparkContext.getLocalProperty(_STAGE_FOLDER)
     folder = f"{temporary}/{uuid.uuid4().hex}" if temporary else scratch_location(spark, "stage")
-    rows.write.options(**_STAGE_OPTIONS).parquet(folder, partitionBy=list(partition_by))
+    with _setting(spark, *_OPEN_STAGE_FILES) if partition_by else nullcontext():
+        rows.write.options(**_STAGE_OPTIONS).parquet(folder, partitionBy=list(partition_by))
     if not temporary:
         file_system, path = hadoop_path(spark, folder)
         file_system.deleteOnExit(path)

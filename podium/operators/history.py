@@ -44,6 +44,11 @@ RUNS_PER_TASK = 150_000
 
 JOCKEY_SLOT = ["jockey_id", *SLOT]
 
+RECORD_KEY = ["kind", "entity_id"]
+
+# What the record of a horse needs of its runs.
+RECORD_COLUMNS = ["horse_id", *RUN_ORDER, "finish_position", "horse_weight"]
+
 _CONDITIONS = ["distance_m", "surface"]
 
 # Adds features to rows that each stand for some `runs`, with `top3` placings and the `last_runs`.
@@ -120,13 +125,38 @@ def with_distance_band_rate(rows: DataFrame) -> DataFrame:
 
 def current_records(horse_runs: DataFrame, jockey_slots: DataFrame) -> DataFrame:
     """The records that the next race will see, from horses' runs and from `jockey_tallies`."""
+    return _dated_records(horse_runs, jockey_slots).drop("first_race_date")
+
+
+def continued_records(records: DataFrame | None, runs: DataFrame) -> DataFrame:
+    """The `current_records` of the horses and jockeys of further runs, given those before them.
+
+    Recent form can be continued only by later days. Any other run leaves its horse `is_stale`.
+    """
+    added, old = _dated_records(runs, _singly(runs)), F.col("old")
+    earlier = (records or added.limit(0)).select(*RECORD_KEY, F.struct("*").alias("old"))
+    counts = {name: F.col(name) + F.zeroifnull(old[name]) for name in ("run_count", "top3_count")}
+    finishes = F.coalesce(F.concat(old["last_finishes"], "last_finishes"), "last_finishes")
+    is_late = (F.col("kind") == "horse") & (F.col("first_race_date") <= old["last_race_date"])
+    continued = {
+        **counts,
+        "top3_rate": counts["top3_count"] / counts["run_count"],
+        "last_race_date": F.greatest("last_race_date", old["last_race_date"]),
+        "last_finishes": F.reverse(F.slice(F.reverse(finishes), 1, RECENT_RUNS)),
+        "is_stale": is_late.eqNullSafe(True),
+    }
+    both = added.join(earlier, RECORD_KEY, "left")
+    return both.withColumns(continued).drop("first_race_date", "old")
+
 
+def _dated_records(horse_runs: DataFrame, jockey_slots: DataFrame) -> DataFrame:
     def totals(tallies: DataFrame, kind: str) -> DataFrame:
         entity = [F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("entity_id")]
         return tallies.groupBy(*entity).agg(
             F.sum("runs").alias("run_count"),
             F.sum("top3").alias("top3_count"),
             (F.sum("top3") / F.sum("runs")).alias("top3_rate"),
+            F.min("race_date").alias("first_race_date"),
             F.max("race_date").alias("last_race_date"),
         )
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from podium.functions.racing import race_number_of
 from podium.operators import history, triage
 from podium.operators.cleaning import CLEAN_COLUMNS, clean_lines, with_raw_fields
-from podium.operators.history import JOCKEY_SLOT
+from podium.operators.history import JOCKEY_SLOT, RECORD_COLUMNS, RECORD_KEY
 from podium.operators.ordering import newest_per_key
 from podium.operators.sieves import narrowed_to, newest_in_place, split_repeated
 from podium.operators.triage import ACCEPTED
@@ -86,14 +86,16 @@ class Ledger:
         )
         self.table.upsert(entries.drop("known_verdict"), about_rows=delivered.count())
 
-    def runs(self, horses: DataFrame | None = None) -> DataFrame:
+    def runs(
+        self, horses: DataFrame | None = None, columns: Sequence[str] = tuple(CLEAN_COLUMNS)
+    ) -> DataFrame:
         """The runs that are accepted now, or those `narrowed_to` the ids among `horses`."""
-        entries = self.table.stored().select(*CLEAN_COLUMNS, "source_row", "verdict", "withdrawn")
+        entries = self.table.stored().select(*columns, "source_row", "verdict", "withdrawn")
         if horses is not None:
             entries = stage(narrowed_to(entries, horses, ["horse_id"]))
         withdrawn = broadcast_if_small(entries.where("withdrawn").select("source_row"))
         accepted = entries.where(F.col("verdict") == ACCEPTED)
-        return accepted.join(withdrawn, "source_row", "left_anti").select(*CLEAN_COLUMNS)
+        return accepted.join(withdrawn, "source_row", "left_anti").select(*columns)
 
     def changed_runs(self, after: int) -> DataFrame:
         """The runs that were accepted or withdrawn in the batches numbered above `after`."""
@@ -165,16 +167,20 @@ def catch_up_model_ready(ledger: Ledger) -> None:
 
 
 def catch_up_history_state(ledger: Ledger) -> None:
-    """Renew the records of the horses and jockeys that the unseen batches touch."""
+    """Renew the records of the horses and jockeys that the unseen batches touch.
+
+    New runs are added to the stored records. Earlier runs are needed only for those who lost a run,
+    and for horses with a late one.
+    """
     table, batch = history_state_table(ledger.spark, ledger.store), ledger.last_batch
     if table.last_batch == batch:
         return
     changed = ledger.changed_runs(after=table.last_batch)
-    steps = [lambda: ledger.runs(horses=changed), lambda: _slots_of_jockeys(ledger, changed)]
-    records = history.current_records(*concurrently(ledger.spark, steps))
-    ids = [F.col("horse_id").alias("horse"), F.col("jockey_id").alias("jockey")]
-    lost_a_run = changed.where("withdrawn").unpivot([], ids, "kind", "entity_id").distinct()
-    changes = records.join(lost_a_run, ["kind", "entity_id"], "full")
+    steps = [lambda: _continued_records(table, changed), lambda: catch_up_jockey_slots(ledger)]
+    records, slots = concurrently(ledger.spark, steps)
+    changes = records.where(~F.col("is_stale")).drop("is_stale")
+    if not (stale := records.where("is_stale").select(*RECORD_KEY)).isEmpty():
+        changes = changes.unionByName(_rebuilt_records(ledger, slots, stale))
     table.upsert(changes.withColumn("deleted", F.col("run_count").isNull()), batch)
 
 
@@ -228,6 +234,32 @@ def _slots_of_jockeys(ledger: Ledger, changed: DataFrame) -> DataFrame:
     return slots.read(lambda rows: narrowed_to(rows, changed, ["jockey_id"]))
 
 
+def _continued_records(table: KeyedTable, changed: DataFrame) -> DataFrame:
+    """The touched records with their new runs added. Losing a run also makes one `is_stale`."""
+    ids = [F.col("horse_id").alias("horse"), F.col("jockey_id").alias("jockey")]
+    touched, known = changed.unpivot("withdrawn", ids, *RECORD_KEY), None
+    if table.last_batch:
+        known = table.read(lambda rows: narrowed_to(rows, touched, RECORD_KEY))
+    records = history.continued_records(known, changed.where(~F.col("withdrawn")))
+    marked = records.join(touched.where("withdrawn").distinct(), RECORD_KEY, "full")
+    is_stale = F.coalesce("withdrawn", "is_stale")
+    return stage(marked.withColumn("is_stale", is_stale).drop("withdrawn"))
+
+
+def _rebuilt_records(ledger: Ledger, slots: KeyedTable, keys: DataFrame) -> DataFrame:
+    """The records of some keys from all their runs, with nulls for a key that has none left."""
+    horses, jockeys = (
+        keys.where(F.col("kind") == kind).select(F.col("entity_id").alias(f"{kind}_id"))
+        for kind in ("horse", "jockey")
+    )
+    steps = [
+        lambda: ledger.runs(horses, RECORD_COLUMNS),
+        lambda: slots.read(lambda rows: narrowed_to(rows, jockeys, ["jockey_id"])),
+    ]
+    records = history.current_records(*concurrently(ledger.spark, steps))
+    return keys.join(records, RECORD_KEY, "left")
+
+
 def _model_ready_changes(
     ledger: Ledger, table: KeyedTable, changed: DataFrame, first_day: date | None
 ) -> DataFrame:

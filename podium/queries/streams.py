@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.queries import table, table_location
+from podium.queries import table_location
 from podium.schema import IDENTITY_COLUMNS
 from podium.session import scratch_location
 from podium.streaming import jobs
-from podium.streaming.landing import replay
+from podium.streaming.landing import replay_table
 
 
 def stream_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned records of each distinct readable result file."""
-    landing, files = replay(table(spark, data_dir, "result_files"))
+    landing, files = replay_table(spark, table_location(data_dir, "result_files"))
     records = jobs.stream_result_files(
         spark, landing, _store(spark), packed=True, files_per_batch=files
     )
@@ -22,26 +22,26 @@ def stream_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_model_ready(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model-ready table as maintained batch by batch."""
-    landing, files = replay(table(spark, data_dir, "race_results"))
+    landing, files = replay_table(spark, table_location(data_dir, "race_results"))
     return jobs.stream_model_ready(spark, landing, _store(spark), files_per_batch=files)
 
 
 def stream_history_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every horse's and jockey's current record."""
-    landing, files = replay(table(spark, data_dir, "race_results"))
+    landing, files = replay_table(spark, table_location(data_dir, "race_results"))
     return jobs.stream_history_state(spark, landing, _store(spark), files_per_batch=files)
 
 
 def stream_score_runners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every runner's score from the newest saved 20-feature model."""
-    landing, files = replay(table(spark, data_dir, "runner_features"))
+    landing, files = replay_table(spark, table_location(data_dir, "runner_features"))
     cards, models = table_location(data_dir, "race_cards"), table_location(data_dir, "saved_models")
     return jobs.stream_scores(spark, landing, cards, models, _store(spark), files_per_batch=files)
 
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion counts and metrics of each race day."""
-    landing, files = replay(table(spark, data_dir, "race_predictions"))
+    landing, files = replay_table(spark, table_location(data_dir, "race_predictions"))
     return jobs.stream_daily_metrics(spark, landing, _store(spark), files_per_batch=files)
 
 

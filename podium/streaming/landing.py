@@ -60,3 +60,11 @@ def replay(archive: DataFrame, batches: int = 3) -> tuple[str, int]:
     archive.write.option("maxRecordsPerFile", math.ceil(archive.count() / batches)).parquet(landing)
     files = matching_paths(archive.sparkSession, f"{landing}/*.parquet")
     return landing, max(1, len(files) // batches)
+
+
+def replay_table(spark: SparkSession, location: str, batches: int = 3) -> tuple[str, int]:
+    """`replay` for a Parquet table. One with a file for every batch is read where it lies."""
+    files = matching_paths(spark, f"{location}/*.parquet")
+    if len(files) < batches:
+        return replay(spark.read.parquet(location), batches)
+    return location, len(files) // batches

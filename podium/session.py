@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -27,7 +27,8 @@ _STAGE_OPTIONS = {"parquet.block.size": 32 * 2**20, "parquet.page.size.row.check
 _STAGE_FOLDER = "podium.stage.folder"
 
 # A task that may keep a file open for each of a few partitions need not hold and sort its rows.
-_OPEN_STAGE_FILES = ("spark.sql.maxConcurrentOutputFileWriters", 8)
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 8
 
 
 def build_session(
@@ -97,8 +98,10 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     temporary = spark.sparkContext.getLocalProperty(_STAGE_FOLDER)
     folder = f"{temporary}/{uuid.uuid4().hex}" if temporary else scratch_location(spark, "stage")
-    with _setting(spark, *_OPEN_STAGE_FILES) if partition_by else nullcontext():
-        rows.write.options(**_STAGE_OPTIONS).parquet(folder, partitionBy=list(partition_by))
+    if partition_by and spark.conf.get(_OPEN_FILES_SETTING) == "0":
+        # This stays set: taking it back breaks writes that other threads have planned unsorted.
+        spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    rows.write.options(**_STAGE_OPTIONS).parquet(folder, partitionBy=list(partition_by))
     if not temporary:
         file_system, path = hadoop_path(spark, folder)
         file_system.deleteOnExit(path)

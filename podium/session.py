@@ -3,6 +3,7 @@
 import atexit
 import posixpath
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -30,6 +31,9 @@ _STAGE_FOLDER = "podium.stage.folder"
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _OPEN_FILES = 8
 
+# Threads share a session's settings, so one must not restore them while another still needs them.
+_CHARSETS_LOCK = threading.RLock()
+
 
 def build_session(
     name: str = "podium", master: str | None = None, settings: Mapping[str, Any] | None = None
@@ -132,6 +136,20 @@ def arrow_batches_of(spark: SparkSession, size: int) -> AbstractContextManager[N
     return _setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", size)
 
 
+@contextmanager
+def java_charsets(spark: SparkSession) -> Iterator[None]:
+    """Let `decode` use any charset of the JVM, and give U+FFFD for bad bytes instead of failing.
+
+    A DataFrame that is built inside the block keeps this behaviour afterwards.
+    """
+    with (
+        _CHARSETS_LOCK,
+        _setting(spark, "spark.sql.legacy.javaCharsets", True),
+        _setting(spark, "spark.sql.legacy.codingErrorAction", True),
+    ):
+        yield
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: bool | int) -> Iterator[None]:
     usual = spark.conf.get(name)

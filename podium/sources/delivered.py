@@ -5,14 +5,14 @@ accepted or refused as a whole, with a reason, and its records keep their positi
 read as binary content. The task that holds a file does only what must be done in order: decoding it
 and finding where its records end. The records are then spread over the cluster and split into
 fields there, so that one huge file does not hold up the job. All of this runs in the JVM, except
-the decoding of encodings other than UTF-8.
+the decoding of encodings other than `UTF8` and `WINDOWS_31J`, which takes whole files to Python.
 
 A record ends at LF, CRLF or the end of the file, and empty lines are no records. A field that
 starts with a double quote may hold commas, line breaks and doubled quotes.
 """
 
 import codecs
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -21,12 +21,19 @@ from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.operators.cleaning import evaluated_once
 from podium.operators.ordering import with_position
-from podium.session import stage
+from podium.session import java_charsets, stage
 from podium.sources.tables import current_folder, location_uri, matching_paths, task_file_system
 
 UTF8 = "utf-8"
+# The JVM's name for CP932.
+WINDOWS_31J = "windows-31j"
+
+# The single bytes of CP932 that the JVM's table lacks, and the characters that they stand for.
+_EXTRA_BYTES, _EXTRA_CHARACTERS = "\x80\xa0\xfd\xfe\xff", "\x80\uf8f0\uf8f1\uf8f2\uf8f3"
+# A run of such bytes or of other characters, where a lead byte takes the next byte with it.
+_BYTE_RUN = rf"(?s)[{_EXTRA_BYTES}]++|(?:[\x81-\x9f\xe0-\xfc].|[^{_EXTRA_BYTES}])++"
+_BYTE_FOR_BYTE = "iso-8859-1"
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+'
 _EMPTY_LINES = r"\A(?:\r?\n)*+"
@@ -74,29 +81,12 @@ def file_bytes() -> Column:
 
 def with_layout(files: DataFrame, csv_format: CsvFormat) -> DataFrame:
     """Add the `fault` that makes a file unreadable, or its `header`, `records`, `record_count`."""
-    decoded = evaluated_once(files.withColumn("text", _text(csv_format.encoding)), ["text"])
-    if csv_format.field_count:
-        header, field_count = F.lit(None).cast("array<string>"), F.lit(csv_format.field_count)
-    else:
-        first_line = F.regexp_extract("text", _FIRST_LINE, 1)
-        header, field_count = fields_of(_without_line_end(first_line)), F.size("header")
-    lines = F.regexp_extract_all("text", F.format_string(_NEXT_LINE, field_count - 1), F.lit(0))
-    cut = evaluated_once(decoded.withColumn("header", header).withColumn("lines", lines), ["lines"])
-
-    matched = F.aggregate("lines", F.lit(0), lambda total, line: total + F.octet_length(line))
-    fault = (
-        F.when(F.col("text").isNull(), "bad_encoding")
-        .when(F.col("text").rlike(rf"{_EMPTY_LINES}\z"), "empty")
-        .when(matched < F.octet_length("text"), "bad_layout")
-    )
-    records = F.filter("lines", lambda line: ~line.isin("", "\n", "\r\n"))
-    if not csv_format.field_count:
-        records = F.filter(records, lambda _, place: place > 0)
-    judged, readable = cut.withColumn("fault", fault), F.col("fault").isNull()
-    found = {"header": F.when(readable, F.col("header")), "records": F.when(readable, records)}
-    laid_out = judged.withColumns(found).drop("text", "lines")
-    once = evaluated_once(laid_out, ["fault", "header", "records"])
-    return once.withColumn("record_count", F.array_size("records").cast("bigint"))
+    # One expression, in a generator so that later filters do not repeat it. As columns of their
+    # own, a file's text and lines would be copied into the row of every step.
+    layout = _given(_text(csv_format.encoding), lambda text: _layout(text, csv_format))
+    with java_charsets(files.sparkSession):
+        laid_out = files.select("*", F.inline(F.array(layout)))
+    return laid_out.withColumn("record_count", F.array_size("records").cast("bigint"))
 
 
 def fields_of(record: Column) -> Column:
@@ -122,6 +112,42 @@ def split_records(files: DataFrame) -> DataFrame:
     ).select(*carried, "record_number", fields_of(F.col("record")).alias("fields"))
 
 
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _layout(text: Column, csv_format: CsvFormat) -> Column:
+    """A struct of the `fault`, `header` and `records` of a file's text."""
+    if csv_format.field_count:
+        header, field_count = F.lit(None).cast("array<string>"), F.lit(csv_format.field_count)
+    else:
+        first_line = F.regexp_extract(text, _FIRST_LINE, 1)
+        header = _given(first_line, lambda line: fields_of(_without_line_end(line)))
+        field_count = F.size(header)
+
+    def fault_of(lines: Column) -> Column:
+        matched = F.aggregate(lines, F.lit(0), lambda total, line: total + F.octet_length(line))
+        return (
+            F.when(text.isNull(), "bad_encoding")
+            .when(text.rlike(rf"{_EMPTY_LINES}\z"), "empty")
+            .when(matched < F.octet_length(text), "bad_layout")
+        )
+
+    def judged(lines: Column, fault: Column) -> Column:
+        records = F.filter(lines, lambda line: ~line.isin("", "\n", "\r\n"))
+        if not csv_format.field_count:
+            records = F.filter(records, lambda _, place: place > 0)
+        return F.struct(
+            fault.alias("fault"),
+            F.when(fault.isNull(), header).alias("header"),
+            F.when(fault.isNull(), records).alias("records"),
+        )
+
+    cut = F.regexp_extract_all(text, F.format_string(_NEXT_LINE, field_count - 1), F.lit(0))
+    return _given(cut, lambda lines: _given(fault_of(lines), lambda fault: judged(lines, fault)))
+
+
 def _without_line_end(line: Column) -> Column:
     ending = F.when(line.endswith("\r\n"), 2).when(line.endswith("\n"), 1).otherwise(0)
     return F.left(line, F.length(line) - ending)
@@ -132,6 +158,8 @@ def _text(encoding: str) -> Column:
     if encoding == UTF8:
         text = F.try_validate_utf8(file_bytes().cast("string"))
         return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+    if encoding == WINDOWS_31J:
+        return _cp932_text(file_bytes())
 
     @F.arrow_udf("string")
     def decode(contents: pa.Array) -> pa.Array:
@@ -140,6 +168,22 @@ def _text(encoding: str) -> Column:
     return decode(file_bytes())
 
 
+def _cp932_text(content: Column) -> Column:
+    """Decode in the JVM. A file that fails as a whole is tried again around its extra bytes."""
+
+    def if_intact(text: Column) -> Column:
+        return _given(text, lambda whole: F.when(~whole.contains("\ufffd"), whole))
+
+    def text_of(run: Column) -> Column:
+        extra = F.translate(run, _EXTRA_BYTES, _EXTRA_CHARACTERS)
+        usual = F.decode(F.encode(run, _BYTE_FOR_BYTE), WINDOWS_31J)
+        return F.when(F.substring(run, 1, 1).isin(*_EXTRA_BYTES), extra).otherwise(usual)
+
+    runs = F.regexp_extract_all(F.decode(content, _BYTE_FOR_BYTE), F.lit(_BYTE_RUN), F.lit(0))
+    run_by_run = F.array_join(F.transform(runs, text_of), "")
+    return F.coalesce(if_intact(F.decode(content, WINDOWS_31J)), if_intact(run_by_run))
+
+
 def _decoded(contents: pa.Array, encoding: str) -> pa.Array:
     """Decode files piece by piece, straight into the result, so that none is copied whole."""
     texts, ends, readable = bytearray(), [0], []

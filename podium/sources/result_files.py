@@ -7,11 +7,11 @@ from podium.errors import DataError
 from podium.operators.validation import require_columns
 from podium.schema import FEED_FIELDS
 from podium.session import arrow_batches_of, broadcast_if_small, stage
-from podium.sources.delivered import CsvFormat, file_bytes, split_records, with_layout
+from podium.sources.delivered import WINDOWS_31J, CsvFormat, file_bytes, split_records, with_layout
 
-RESULT_FILE_FORMAT = CsvFormat("cp932", len(FEED_FIELDS))
+RESULT_FILE_FORMAT = CsvFormat(WINDOWS_31J, len(FEED_FIELDS))
 
-# Python holds the files that it decodes several times over, so it gets few at a time.
+# Any Python step of a scan holds its input several times over, so it gets little at a time.
 DECODED_BYTES_AT_ONCE = 2**20
 
 

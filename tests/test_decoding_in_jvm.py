@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from podium.queries import models
+from podium.queries import feed, models
 from podium.session import concurrently, java_charsets, local_table
 from podium.sources import delivered
 from podium.sources.result_files import RESULT_FILE_FORMAT
@@ -67,3 +67,12 @@ def test_files_are_ranked_without_python_workers(spark, tmp_path, no_python_work
     ranked = models.result_files_to_ranked_predictions(spark, str(tmp_path))
     found = ranked.select(F.day("race_date"), "horse_name", "horse_id", "race_rank")
     assert sorted(found.collect()) == [(4, "㈱髙～", str(rank), rank) for rank in range(1, 7)]
+
+
+def test_large_files_are_converted_without_python_workers(spark, tmp_path, no_python_workers):
+    large = result_file([line(on=7, horse_id="1", owner_name="長" * 2**20)])
+    # The last file is deliberately corrupted, made up for this test.
+    stored_files(spark, tmp_path, [race_day(1), large, race_day(2) + b"\x81"])
+    converted = feed.convert_result_files(spark, str(tmp_path))
+    found = converted.select(F.day("race_date"), "horse_id", "days_since_last")
+    assert sorted(found.collect()) == [*((1, horse, None) for horse in "123456"), (8, "1", 7)]
